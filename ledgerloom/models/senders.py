@@ -3,7 +3,6 @@
 import sys
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +38,15 @@ def sender_segments(spark: SparkSession, root: str, segments: int = 8, seed: int
             total(F.when(is_real_amount(), F.col("value"))).alias("value_sent"),
         )
     )
-    if senders.isEmpty():
-        return senders.withColumn("segment", F.lit(0))
     coins = F.least("value_sent", F.lit(sys.float_info.max)) / _WEI_PER_COIN
-    logs = F.array(F.log1p("transactions"), F.log1p("recipients"), F.log1p(coins))
-    points = senders.withColumn("logs", array_to_vector(logs))
-    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
-    points = scaler.fit(points).transform(points)
+    logs = [F.log1p("transactions"), F.log1p("recipients"), F.log1p(coins)]
+    moments = senders.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    axes = [(log - mean) / spread for log, (mean, spread) in zip(logs, moments, strict=True) if spread]
+    if not axes:
+        return senders.withColumn("segment", F.lit(0))
+    points = senders.withColumn("features", array_to_vector(F.array(*axes)))
     clusters = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
-    return clusters.fit(points).transform(points).select(*senders.columns, "segment")
+    return clusters.fit(points).transform(points).drop("features")
 
 
 def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:

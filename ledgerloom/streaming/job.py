@@ -14,7 +14,7 @@ from ledgerloom.functions.rows import row_digest
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.deliveries import Delivery
 from ledgerloom.sources.replay import DEFAULT_CUTOFF, two_waves
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, Scratch, fresh_folder
 
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session chose.
 _STATE_ON_DISK = {
@@ -41,7 +41,7 @@ class StreamJob(ABC):
     tables that ignore a batch number they already hold, so no row is lost or doubled.
     """
 
-    has_large_state: ClassVar[bool] = False
+    is_stateful: ClassVar[bool] = False
 
     def __init__(self, home: Folder, *feeds: Delivery):
         self.home = home
@@ -79,11 +79,11 @@ class StreamJob(ABC):
         writer = (
             self.transform(*feeds)
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(self._run_and_store if self.is_stateful else self.store)
             .option("checkpointLocation", (self.home / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _defaults(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
+        with _defaults(self.spark, _STATE_ON_DISK if self.is_stateful else {}):
             return writer.start()
 
     def catch_up(self, source_root: str) -> None:
@@ -104,6 +104,14 @@ class StreamJob(ABC):
             self.catch_up(source.path)
         return self.result()
 
+    def _run_and_store(self, rows: DataFrame, batch: int) -> None:
+        """Evaluate a micro-batch exactly once, since that is what advances the stream's state.
+
+        `store` alone might read it twice or, when retrying a batch that it has stored, not at all.
+        """
+        with Scratch(self.spark) as scratch:
+            self.store(scratch.freeze(rows), batch)
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

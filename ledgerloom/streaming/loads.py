@@ -10,7 +10,7 @@ from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.session import side_by_side
 from ledgerloom.sinks.batch_table import BATCH, BatchTable
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS, Delivery
-from ledgerloom.storage import Folder, Scratch, fresh_folder
+from ledgerloom.storage import Folder, fresh_folder
 from ledgerloom.streaming.job import StreamJob, first_occurrences
 from ledgerloom.tables import TEXT
 
@@ -18,7 +18,7 @@ from ledgerloom.tables import TEXT
 class StreamingLoad(StreamJob):
     """Appends a feed's sound rows to its table, and the others to its quarantine table."""
 
-    has_large_state = True
+    is_stateful = True
 
     def __init__(self, home: Folder, feed: Delivery, dedup: Dedup = Dedup.RAW):
         super().__init__(home, feed)
@@ -37,10 +37,9 @@ class StreamingLoad(StreamJob):
         return rows
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with Scratch(self.spark) as scratch:
-            sound, faulty = split_by_rules(scratch.freeze(rows), self._spec)
-            writes = ((self.loaded, sound), (self.quarantine, faulty))
-            side_by_side(self.spark, (partial(table.append, part, batch) for table, part in writes))
+        sound, faulty = split_by_rules(rows, self._spec)
+        writes = ((self.loaded, sound), (self.quarantine, faulty))
+        side_by_side(self.spark, (partial(table.append, part, batch) for table, part in writes))
 
     def result(self) -> DataFrame:
         return self.loaded.read().drop(BATCH)

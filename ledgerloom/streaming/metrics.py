@@ -12,7 +12,7 @@ from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS
 from ledgerloom.sources.ledger import Ledger, trim_text
 from ledgerloom.sources.replay import DELIVERED_AT
-from ledgerloom.storage import Folder, Scratch, fresh_folder
+from ledgerloom.storage import Folder, fresh_folder
 from ledgerloom.streaming.job import StreamJob, first_occurrences
 from ledgerloom.tables import TRANSACTIONS
 
@@ -23,6 +23,8 @@ class RuleMonitor(StreamJob):
     Every delivered row counts, repeats too. The state is one small row per hour.
     """
 
+    is_stateful = True
+
     def __init__(self, home: Folder):
         super().__init__(home, RAW_TRANSACTIONS)
         self._counters = [rule.counter for rule in TRANSACTIONS.rules]
@@ -54,7 +56,7 @@ class GasPriceWindows(StreamJob):
     to `late_rows`.
     """
 
-    has_large_state = True
+    is_stateful = True
 
     def __init__(self, home: Folder, grace_seconds: int = 3600):
         super().__init__(home, RAW_TRANSACTIONS)
@@ -82,20 +84,18 @@ class GasPriceWindows(StreamJob):
         return first_occurrences(prices.select(*self.late_rows.schema.names))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with Scratch(self.spark) as scratch:
-            rows = scratch.freeze(rows)
-            self.late_rows.append(rows.where("delivered_late_at IS NOT NULL"), batch)
-            windows = (
-                rows.where("delivered_late_at IS NULL")
-                .groupBy(F.window(F.timestamp_seconds("block_timestamp"), "1 hour", "15 minutes"))
-                .agg(
-                    F.count("*").alias("transactions"),
-                    F.min("gas_price").alias("min_price"),
-                    F.max("gas_price").alias("max_price"),
-                    F.sum(exact("gas_price")).alias("price_sum"),
-                )
+        self.late_rows.append(rows.where("delivered_late_at IS NOT NULL"), batch)
+        windows = (
+            rows.where("delivered_late_at IS NULL")
+            .groupBy(F.window(F.timestamp_seconds("block_timestamp"), "1 hour", "15 minutes"))
+            .agg(
+                F.count("*").alias("transactions"),
+                F.min("gas_price").alias("min_price"),
+                F.max("gas_price").alias("max_price"),
+                F.sum(exact("gas_price")).alias("price_sum"),
             )
-            self._windows.merge(windows.withColumn("window_start", F.col("window.start")), batch)
+        )
+        self._windows.merge(windows.withColumn("window_start", F.col("window.start")), batch)
 
     def result(self) -> DataFrame:
         mean = F.col("price_sum").cast("double") / F.col("transactions")
@@ -118,7 +118,7 @@ class ContractCalls(StreamJob):
     receipt that comes later marks the call as failed without counting it again.
     """
 
-    has_large_state = True
+    is_stateful = True
 
     def __init__(self, home: Folder, contract_addresses: DataFrame):
         super().__init__(home, RAW_TRANSACTIONS)

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from ledgerloom.session import build_session
+from ledgerloom.sinks.warehouse import Warehouse
+from ledgerloom.sources.day_folders import DayFolders
+from ledgerloom.storage import Folder, Scratch
 from tests.exports import write_export
 from tests.hostile_ledger import hostile_tables
 
@@ -51,3 +54,42 @@ def empty_export(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "hostile", "empty"])
 def any_export(request) -> str:
     return request.getfixturevalue(f"{request.param}_export")
+
+
+@pytest.fixture
+def folder(spark, tmp_path) -> Folder:
+    return Folder(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse.parquet(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def source(spark, tmp_path) -> DayFolders:
+    return DayFolders(spark, str(tmp_path / "source"))
+
+
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as opened:
+        yield opened
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
