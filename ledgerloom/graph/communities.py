@@ -15,11 +15,9 @@ from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
 _SWEEPS_PER_LEVEL = 4
-# If all vertices moved at once, neighbours would swap places for ever.
-_MOVING_PERCENT = 60
 
 
-def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.02) -> DataFrame:
+def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.03) -> DataFrame:
     """Each `vertex` with the `label` of its community.
 
     `links` holds every edge in both directions, as `src`, `dst` and `weight`. Levels are added for
@@ -39,7 +37,7 @@ def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.0
     return compose(levels[1:] or levels)
 
 
-def _weight_and_modularity(links: DataFrame) -> tuple[float, float]:
+def _weight_and_modularity(links: DataFrame) -> tuple[int, float]:
     """The graph's total weight, and its modularity with every vertex as a community of its own."""
     total, inside, squares = (
         links.groupBy("src")
@@ -50,31 +48,32 @@ def _weight_and_modularity(links: DataFrame) -> tuple[float, float]:
     return (total, inside / total - squares / total**2) if total else (0, 0.0)
 
 
-def _move_vertices(links: DataFrame, total_weight: float, level: int, scratch: Scratch) -> DataFrame:
-    """Start with every vertex alone, and let a share of them move in each of a few sweeps."""
-    members = (
-        links.groupBy(F.col("src").alias("vertex"))
-        .agg(F.sum("weight").alias("degree"))
-        .withColumn("label", F.col("vertex"))
-    )
+def _move_vertices(links: DataFrame, total_weight: int, level: int, scratch: Scratch) -> DataFrame:
+    """Start with every vertex alone, and let two random halves of them move in turn.
+
+    If all moved at once, neighbours would only swap places.
+    """
+    degrees = links.groupBy("src").agg(F.sum("weight").alias("degree"))
+    members = degrees.selectExpr("src AS vertex", "degree", "src AS label")
     for sweep in range(_SWEEPS_PER_LEVEL):
-        moving = F.pmod(F.xxhash64("vertex", F.lit(level), F.lit(sweep)), 100) < _MOVING_PERCENT
-        outgoing = links.where("src != dst").selectExpr("src AS vertex", "dst AS label", "weight")
+        draw, half = divmod(level * _SWEEPS_PER_LEVEL + sweep, 2)
+        moving = links.where(f"src != dst AND xxhash64(src, {draw}) & 1 = {half}")
+        ties = lookup(moving, members.selectExpr("vertex AS dst", "label"), "dst")
         options = (
-            relabel(outgoing.where(moving), members, "label")
+            ties.selectExpr("src AS vertex", "label", "weight")
             .unionByName(members.selectExpr("vertex", "label", "0 AS weight"))
             .groupBy("vertex", "label")
             .agg(F.sum("weight").alias("weight"))
         )
         volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
         own = members.selectExpr("vertex", "degree", "label AS home")
-        stays = F.col("label") == F.col("home")
-        others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("weight") - F.col("degree") / total_weight * others_volume
+        by_chance = f"degree / {total_weight} * (volume - IF(label = home, degree, 0))"
+        # Equal gains are told apart by a trace of noise that depends on the ids alone.
+        gain = f"weight - {by_chance} + 1e-16 * hash(vertex, label)"
         members = scratch.freeze(
             lookup(lookup(options, volumes, "label"), own, "vertex")
             .groupBy("vertex", "degree")
-            .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label"))
+            .agg(F.expr(f"max_by(label, {gain}) AS label"))
         )
     return members.drop("degree")
 
@@ -95,33 +94,35 @@ def address_communities(spark: SparkSession, root: str) -> DataFrame:
             .groupBy(*map(F.expr, ends))
             .agg(F.count("*").alias("weight"))
         )
-        giant = _largest_component(ties.select("src", "dst"), scratch).selectExpr("vertex AS src")
+        # Sweeps run on 64-bit hashes. A collision would merely put two addresses in one community.
         links = scratch.freeze(
-            lookup(ties, giant, "src", "semi").selectExpr(
-                "stack(2, src, dst, dst, src) AS (src, dst)", "weight"
-            )
+            lookup(ties, _largest_component(ties, scratch).toDF("src"), "src", "semi")
+            .selectExpr("stack(2, src, dst, dst, src) AS (address, other)", "weight")
+            .selectExpr("address", "xxhash64(address) AS src", "xxhash64(other) AS dst", "weight")
         )
-        return freeze(_describe(links, scratch.freeze(detect_communities(links, scratch))))
+        labels = scratch.freeze(detect_communities(links.drop("address"), scratch))
+        return freeze(_describe(links, labels, scratch))
 
 
 def _largest_component(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    labels = scratch.freeze(connected_components(edges, scratch))
+    labels = connected_components(edges.select("src", "dst"), scratch)
     largest = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
-    return labels.join(largest, "label", "semi")
+    return labels.join(largest, "label", "semi").select("vertex")
 
 
-def _describe(links: DataFrame, labels: DataFrame) -> DataFrame:
-    placed = relabel(relabel(links.withColumn("label", F.col("src")), labels, "label"), labels, "dst")
-    addresses = placed.groupBy("src", "label").agg(
-        F.expr("sum(weight) AS transactions"), F.expr("sum(IF(label = dst, weight, 0)) AS inside")
+def _describe(links: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    addresses = scratch.freeze(
+        relabel(relabel(links, labels, "src"), labels, "dst")
+        .groupBy("address", F.col("src").alias("label"))
+        .agg(F.expr("sum(weight) AS transactions"), F.expr("sum(IF(src = dst, weight, 0)) AS inside"))
     )
     communities = addresses.groupBy("label").agg(
-        F.min("src").alias("community"),
+        F.min("address").alias("community"),
         F.count("*").alias("community_size"),
         (F.sum("inside") / F.sum("transactions")).alias("community_internal_share"),
     )
     return lookup(addresses, communities, "label").selectExpr(
-        "src AS address",
+        "address",
         "community",
         "community_size",
         "transactions",

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.graph.kernels import LEADER_COLUMNS, elect_leaders
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
@@ -19,20 +20,23 @@ def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace each vertex in a column by its `label`, if `labels` has one for that `vertex`."""
     renaming = labels.selectExpr(f"vertex AS {column}", "label AS _renamed")
     joined = lookup(rows, renaming, column, "left")
-    return joined.withColumn(column, F.coalesce("_renamed", column)).select(*rows.columns)
+    return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `vertex` on an edge from `src` to `dst`, with a `label` shared by just its component."""
-    edges, rounds = scratch.freeze(edges), []
+    """Each `vertex` on an edge from `src` to `dst`, with a `label` shared by just its component.
+
+    `edges` is read twice, so freeze it if it is costly.
+    """
+    rounds = []
     for seed in count():
-        first = F.least(*(F.expr(f"struct(xxhash64({v}, {seed}), {v} AS id)") for v in edges.columns))
-        nearest = (
-            edges.select(F.explode(F.array("src", "dst")).alias("vertex"), first.alias("first"))
+        ranks = (f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("src", "dst"))
+        labels = scratch.freeze(
+            edges.selectExpr("src", "dst", *ranks)
+            .mapInArrow(elect_leaders, LEADER_COLUMNS)
             .groupBy("vertex")
-            .agg(F.min("first")["id"].alias("label"))
+            .agg(F.min_by("leader", "leader_rank").alias("label"))
         )
-        labels = scratch.freeze(relabel(nearest, nearest, "label"))
         rounds.append(labels)
         merged = relabel(relabel(edges, labels, "src"), labels, "dst").where("src != dst")
         ordered = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
@@ -56,7 +60,7 @@ def address_components(spark: SparkSession, root: str) -> DataFrame:
     Small groups are closed circles that deal with nobody else.
     """
     with Scratch(spark) as scratch:
-        labels = scratch.freeze(connected_components(Ledger(spark, root).contacts(), scratch))
+        labels = connected_components(scratch.freeze(Ledger(spark, root).contacts()), scratch)
         components = labels.groupBy("label").agg(
             F.min("vertex").alias("component"), F.count("*").alias("component_size")
         )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.graph.kernels import POINTER_COLUMNS, shortcut
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.storage import Scratch
@@ -13,17 +14,46 @@ _JUMPS_PER_ROUND = 3
 def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `node` of a forest with its `root` and its `depth` below that.
 
-    `links` has one row per `node`; `parent` is another of the nodes, or null for a root. A node
-    that has found its root is not written again.
+    `links` has one row per `node`; `parent` is another of the nodes, or null for a root.
     """
-    pointers = scratch.freeze(
-        links.selectExpr(
-            "node",
-            "coalesce(parent, node) AS root",
-            "bigint(parent IS NOT NULL) AS depth",
-            "parent IS NULL AS arrived",
-        )
+    pointers = links.selectExpr(
+        "node",
+        "coalesce(parent, node) AS root",
+        "bigint(parent IS NOT NULL) AS depth",
+        "parent IS NULL AS arrived",
     )
+    return _jump_to_roots(pointers, scratch)
+
+
+def find_roots_of_chains(links: DataFrame, height: str, scratch: Scratch) -> DataFrame:
+    """Like `find_roots`, for very deep trees in which a parent's `height` is close to its child's.
+
+    Sorted by height, most links stay within one batch of rows and are followed right there. Only the
+    few nodes through which a path enters another batch take part in the rounds of jumping.
+    """
+    by_height = links.repartitionByRange(height, "node").sortWithinPartitions(height)
+    pointers = scratch.freeze(by_height.select("node", "parent").mapInArrow(shortcut, POINTER_COLUMNS))
+    walking = pointers.where("NOT arrived")
+    entries = pointers.join(walking.selectExpr("root AS node").distinct(), "node", "semi")
+    onward = _jump_to_roots(entries, scratch).toDF("root", "further", "more")
+    ended = lookup(walking, onward, "root").selectExpr("node", "further AS root", "depth + more AS depth")
+    return pointers.where("arrived").drop("arrived").unionByName(ended)
+
+
+def with_ancestors(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The given `node`s and all that can be reached from them along `node` to `parent` links."""
+    jumps = links.where("parent IS NOT NULL").select("node", "parent")
+    while not jumps.isEmpty():
+        reached = jumps.join(nodes, "node", "semi").selectExpr("parent AS node")
+        nodes = scratch.freeze(nodes.unionByName(reached).distinct())
+        onward = jumps.selectExpr("node AS parent", "parent AS further")
+        jumps = scratch.freeze(lookup(jumps, onward, "parent").selectExpr("node", "further AS parent"))
+    return nodes.distinct()
+
+
+def _jump_to_roots(pointers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Lengthen pointers until all have `arrived`. Those that have are not written again."""
+    pointers = scratch.freeze(pointers)
     finished = []
     while not (walking := pointers.where("NOT arrived")).isEmpty():
         onward = union_all([*finished, pointers]).selectExpr(
@@ -36,14 +66,3 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
             )
         pointers = scratch.freeze(walking)
     return union_all([*finished, pointers]).drop("arrived")
-
-
-def with_ancestors(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """The given `node`s and all that can be reached from them along `node` to `parent` links."""
-    jumps = links.where("parent IS NOT NULL").select("node", "parent")
-    while not jumps.isEmpty():
-        reached = jumps.join(nodes, "node", "semi").selectExpr("parent AS node")
-        nodes = scratch.freeze(nodes.unionByName(reached).distinct())
-        onward = jumps.selectExpr("node AS parent", "parent AS further")
-        jumps = scratch.freeze(lookup(jumps, onward, "parent").selectExpr("node", "further AS parent"))
-    return nodes.distinct()

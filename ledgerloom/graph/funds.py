@@ -1,10 +1,12 @@
 """Following block producers' funds forward in time."""
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.graph.routes import number_vertices, route, to_every_shard
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.sources.ledger import Ledger
@@ -51,61 +53,71 @@ def value_taint_shares(spark: SparkSession, root: str) -> DataFrame:
     with Scratch(spark) as scratch:
         flows = (
             ledger.transfers("date")
-            .groupBy("date", "from_address", F.col("to_address").alias("address"))
+            .groupBy("date", F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
             .agg(F.sum("value").alias("value"))
         )
-        flows = scratch.freeze(lookup(flows, miners, "address", "anti"))
+        flows = scratch.freeze(lookup(flows, miners.toDF("dst"), "dst", "anti"))
+        vertices = number_vertices(flows, scratch)
         dates = sorted(date for (date,) in flows.select("date").distinct().collect())
         calendar = literal_rows(spark, enumerate(dates), "day int, date string")
-        passes = scratch.freeze(_passes(flows, miners).join(calendar, "date").drop("date"), "day")
+        passes = route(_passes(flows, miners), vertices).join(calendar, "date")
+        passes = scratch.freeze(passes.select("id", "shard", "target", "factor", "day"), "day")
 
-        taint = miners.withColumn("tainted", F.lit(1.0))
+        sources = vertices.join(miners.toDF("vertex"), "vertex", "semi")
+        taint = sources.selectExpr("id", "shards", "1D AS tainted")
         for days in batched(range(len(dates)), _DAYS_PER_WRITE):
-            for day in days:
-                taint = _pass_on(taint, passes.where(F.col("day") == day))
-            taint = scratch.freeze(taint)
+            taint = scratch.freeze(_pass_on(taint, passes, days))
 
-        received = flows.groupBy("address").agg(F.sum("value").alias("value_received"))
+        received = flows.groupBy(F.col("dst").alias("vertex")).agg(F.sum("value").alias("value"))
+        totals = received.join(vertices, "vertex").join(taint, "id", "left").fillna(0, "tainted")
         return freeze(
-            received.join(taint, "address", "left").selectExpr(
-                "address",
-                "value_received",
-                "coalesce(tainted, 0) AS tainted_value",
-                "coalesce(tainted, 0) / value_received AS taint_share",
+            totals.selectExpr(
+                "vertex AS address",
+                "value AS value_received",
+                "tainted AS tainted_value",
+                "tainted / value AS taint_share",
             )
         )
 
 
 def _passes(flows: DataFrame, miners: DataFrame) -> DataFrame:
-    """Per `date`, the `factor` by which an `address`'s tainted total goes to a `target`.
+    """Per `date`, the `factor` by which the tainted total of a `src` goes to a `dst`.
 
     It is the value sent over all the value received on earlier days, and doesn't depend on taint,
-    so it is computed for all days at once. A producer counts as having received 1, all tainted.
-    Sending doesn't lower a total, so each sender also passes it whole to itself.
+    so it is computed for all days at once. A producer counts as having received 1, all tainted,
+    before the first day. Sending doesn't lower a total, so a sender also passes it whole to itself.
     """
-    earlier = Window.partitionBy("address").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("src").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     funded = (
-        flows.selectExpr(
-            "date", "stack(2, address, value, false, from_address, 0D, true) AS (address, got, sends)"
-        )
-        .unionByName(miners.selectExpr("address", "1D AS got"), allowMissingColumns=True)
-        .groupBy("address", "date")
+        flows.selectExpr("date", "stack(2, dst, value, false, src, 0D, true) AS (src, got, sends)")
+        .unionByName(miners.selectExpr("address AS src", "1D AS got"), allowMissingColumns=True)
+        .groupBy("src", "date")
         .agg(F.sum("got").alias("got"), F.max("sends").alias("sends"))
         .withColumn("got_before", F.sum("got").over(earlier))
         .where("sends AND got_before > 0")
-        .select("address", "date", "got_before")
-    )
-    sent = flows.selectExpr("date", "from_address AS address", "address AS target", "value")
-    onward = lookup(sent, funded, ["address", "date"]).selectExpr(
-        "date", "address", "target", "value / got_before AS factor"
-    )
-    return onward.unionByName(funded.selectExpr("date", "address", "address AS target", "1D AS factor"))
-
-
-def _pass_on(taint: DataFrame, passes: DataFrame) -> DataFrame:
-    return (
-        taint.join(passes, "address", "left")
-        .selectExpr("coalesce(target, address) AS address", "tainted * coalesce(factor, 1) AS part")
-        .groupBy("address")
-        .agg(F.sum("part").alias("tainted"))
+        .select("src", "date", "got_before")
     )
+    onward = lookup(flows, funded, ["src", "date"])
+    kept = funded.selectExpr("date", "src", "src AS dst", "1D AS factor")
+    return onward.selectExpr("date", "src", "dst", "value / got_before AS factor").unionByName(kept)
+
+
+def _pass_on(taint: DataFrame, passes: DataFrame, days: Sequence[int]) -> DataFrame:
+    """The tainted totals after some more days. Who sends on none of them sits those days out."""
+    senders = passes.where(F.col("day").isin(*days)).select("id").distinct()
+    moving, resting = taint.join(senders, "id", "semi"), taint.join(senders, "id", "anti")
+    for day in days:
+        parts = (
+            to_every_shard(moving)
+            .join(passes.where(f"day = {day}"), ["id", "shard"], "left")
+            .where("shard = 0 OR factor IS NOT NULL")
+            .selectExpr(
+                "coalesce(target.id, id) AS id",
+                "coalesce(target.shards, shards) AS shards",
+                "tainted * coalesce(factor, 1) AS tainted",
+            )
+        )
+        if day == days[-1]:
+            parts = parts.unionByName(resting)
+        moving = parts.groupBy("id", "shards").agg(F.sum("tainted").alias("tainted"))
+    return moving

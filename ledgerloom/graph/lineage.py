@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.forest import find_roots, with_ancestors
+from ledgerloom.graph.forest import find_roots, find_roots_of_chains, with_ancestors
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
@@ -25,7 +25,7 @@ def main_chain_resolution(spark: SparkSession, root: str) -> DataFrame:
                 "IF(try_add(parent_number, 1) = number, parent_hash, NULL) AS parent",
             )
         )
-        trees = scratch.freeze(links.join(find_roots(links, scratch), "node"))
+        trees = scratch.freeze(links.join(find_roots_of_chains(links, "number", scratch), "node"))
         tip = F.min(F.struct(-F.col("depth"), "node"))["node"]
         tips = trees.groupBy("root").agg(tip.alias("tip"))
         resolved = lookup(trees, tips, "root").join(_side_depths(trees, tips, scratch), "node", "left")

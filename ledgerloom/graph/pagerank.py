@@ -1,94 +1,45 @@
 """PageRank over the graph of who sends to whom."""
 
-from collections.abc import Sequence
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.reshape import union_all
+from ledgerloom.graph.routes import number_vertices, route, to_every_shard
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
-# A hub's edges are dealt into rows of about this many, which go to different tasks.
-_TARGETS_PER_ROW = 10_000
-_ROUNDS_PER_WRITE = 5
-
 
 def pagerank(edges: DataFrame, scratch: Scratch, rounds: int, damping: float) -> DataFrame:
     """Each `vertex` on a distinct `src` to `dst` edge, with its `score` after so many rounds.
 
-    Every round gives all vertices the same new amount: the restart share plus what dead ends held.
-    Scores are linear in those amounts, so the rounds only trace where one unit per vertex gets to
-    after 1, 2, ... steps, and the amounts are worked out afterwards. No round waits for a global
-    sum, and each shuffles only integer ids and doubles while the edges stay where they are.
+    A score is what came along edges plus a `base` that is the same for everyone: the restart share
+    and what dead ends held, which is whatever brings the total back to 1. The edges are partitioned
+    and sorted once and then stay where they are; a round shuffles only sums per vertex.
     """
     edges = scratch.freeze(edges)
-    vertices = scratch.freeze(
-        edges.selectExpr("stack(2, src, 0L, 1L, dst, 1L, 0L) AS (vertex, in_degree, out_degree)")
-        .groupBy("vertex")
-        .agg(F.sum("in_degree").alias("in_degree"), F.sum("out_degree").alias("out_degree"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    adjacency = _adjacency(edges, vertices, scratch).persist()
+    vertices = number_vertices(edges, scratch)
+    targets = F.collect_list("target").alias("targets")
+    lists = scratch.freeze(route(edges, vertices).groupBy("id", "shard", "out_degree").agg(targets))
+    adjacency = lists.repartition("id", "shard").sortWithinPartitions("id", "shard").persist()
+
+    size = max(vertices.count(), 1)
+    unreached = vertices.where("in_degree = 0").selectExpr("id", "shards", "0D AS received")
+    everyone, base = vertices.selectExpr("id", "shards", "0D AS received"), 1 / size
     try:
-        walks = _walk(vertices, adjacency, scratch, rounds, damping)
-    finally:
-        adjacency.unpersist()
-
-    masses = dict(walks.groupBy("steps").agg(F.sum("mass")).collect())
-    amounts = _amounts_per_round([masses.get(steps, 0.0) for steps in range(rounds + 1)])
-    weight = F.get(F.lit(amounts), rounds - F.col("steps"))
-    scores = walks.groupBy("id").agg(F.sum(F.col("mass") * weight).alias("score"))
-    return vertices.join(scores, "id").select("vertex", "score", "in_degree", "out_degree")
-
-
-def _adjacency(edges: DataFrame, vertices: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rows of a vertex's `targets`, partitioned and sorted for the join of every round."""
-    senders = vertices.select(F.col("vertex").alias("src"), "id", "out_degree", _shards())
-    recipients = vertices.select(F.col("vertex").alias("dst"), F.struct("id", _shards()).alias("to"))
-    lists = (
-        lookup(lookup(edges, senders, "src"), recipients, "dst")
-        .groupBy("id", F.pmod(F.hash("dst"), "shards").alias("shard"))
-        .agg(F.first("out_degree").alias("out_degree"), F.collect_list("to").alias("targets"))
-    )
-    return scratch.freeze(lists).repartition("id", "shard").sortWithinPartitions("id", "shard")
-
-
-def _shards():
-    return F.ceil(F.col("out_degree") / _TARGETS_PER_ROW).cast("int").alias("shards")
-
-
-def _walk(
-    vertices: DataFrame, adjacency: DataFrame, scratch: Scratch, rounds: int, damping: float
-) -> DataFrame:
-    """The `mass` at each `id` after each number of `steps`, starting from 1 at every vertex."""
-    front = vertices.select("id", _shards(), F.lit(1.0).alias("mass"), F.lit(0).alias("steps"))
-    walks = [front]
-    for stretch in batched(range(1, rounds + 1), _ROUNDS_PER_WRITE):
-        fronts = []
-        for steps in stretch:
-            front = (
-                front.selectExpr("id", "posexplode(array_repeat(mass, shards)) AS (shard, mass)")
+        for _ in range(rounds):
+            part = (F.col("received") + base) * damping / F.col("out_degree")
+            reached = scratch.freeze(
+                to_every_shard(everyone)
                 .join(adjacency.hint("merge"), ["id", "shard"])
-                .selectExpr("inline(targets)", f"mass * {damping}D / out_degree AS mass")
+                .select(F.inline("targets"), part.alias("part"))
                 .groupBy("id", "shards")
-                .agg(F.sum("mass").alias("mass"), F.lit(steps).alias("steps"))
+                .agg(F.sum("part").alias("received"))
             )
-            fronts.append(front)
-        walks.append(scratch.freeze(union_all(fronts)))
-        front = walks[-1].where(F.col("steps") == stretch[-1])
-    return union_all(walks)
-
-
-def _amounts_per_round(masses: Sequence[float]) -> list[float]:
-    """What each vertex is given in round 0, 1, ...: whatever brings the total back to 1."""
-    amounts: list[float] = []
-    for now in range(len(masses)):
-        travelling = sum(amount * masses[now - given] for given, amount in enumerate(amounts))
-        amounts.append((1 - travelling) / (masses[0] or 1))
-    return amounts
+            (travelled,) = reached.selectExpr("coalesce(sum(received), 0)").first()
+            everyone, base = reached.unionByName(unreached), (1 - travelled) / size
+    finally:
+        adjacency.unpersist()
+    score = (F.col("received") + base).alias("score")
+    return vertices.join(everyone, "id").select("vertex", score, "in_degree", "out_degree")
 
 
 def address_pagerank(

@@ -9,13 +9,13 @@ from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from ledgerloom.functions.cells import can_be_unreadable, read_cell
 from ledgerloom.functions.rows import names_where
 from ledgerloom.operators.schema_gate import require_columns
 from ledgerloom.sources.literals import no_rows
-from ledgerloom.spec import TableSpec
+from ledgerloom.spec import Field, TableSpec
 
 BAD_COLUMNS = "bad_columns"
 COPIES = "copies"
@@ -39,8 +39,13 @@ class Unreadable(StrEnum):
 
 def source_columns(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Only the delivered columns that the spec takes, whatever their case in the files."""
-    _require_sources(raw, spec)
-    return raw.select(*spec.source_columns)
+    return raw.select(*(field.source for field in _stored_types(raw, spec)))
+
+
+def may_be_unreadable(raw: DataFrame, spec: TableSpec) -> bool:
+    """Whether any column is stored in a type whose conversion can fail."""
+    stored_types = _stored_types(raw, spec).items()
+    return any(can_be_unreadable(stored, field.data_type) for field, stored in stored_types)
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
@@ -55,12 +60,10 @@ def convert(
     keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """The spec's columns under their clean names and types, followed by those in `keep`."""
-    _require_sources(raw, spec)
     unreadable = Unreadable(unreadable)
-    stored_types = {column.name.lower(): column.dataType for column in raw.schema}
     columns, damaged = [], {}
-    for field in spec.fields:
-        cell, stored = F.col(field.source), stored_types[field.source.lower()]
+    for field, stored in _stored_types(raw, spec).items():
+        cell = F.col(field.source)
         value = read_cell(cell, stored, field.data_type)
         if unreadable != Unreadable.NULL and can_be_unreadable(stored, field.data_type):
             damaged[field.source] = cell.isNotNull() & value.isNull()
@@ -106,6 +109,7 @@ def loaded_schema(spark: SparkSession, spec: TableSpec) -> StructType:
     return enrich(no_rows(spark, spec.schema), spec).schema if spec.derived else spec.schema
 
 
-def _require_sources(raw: DataFrame, spec: TableSpec) -> None:
-    wanted = [name.lower() for name in spec.source_columns]
-    require_columns(spec.name, wanted, [name.lower() for name in raw.columns])
+def _stored_types(raw: DataFrame, spec: TableSpec) -> dict[Field, DataType]:
+    stored = {column.name.lower(): column.dataType for column in raw.schema}
+    require_columns(spec.name, [name.lower() for name in spec.source_columns], list(stored))
+    return {field: stored[field.source.lower()] for field in spec.fields}

@@ -8,10 +8,11 @@ from itertools import batched, chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.cleaning import finish
+from ledgerloom.operators.cleaning import Unreadable, clean, finish
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.operators.rules import count_violations
-from ledgerloom.plans.gated_load import LOADED, OUTCOME_COLUMNS, LoadOutcome, prepare
+from ledgerloom.operators.schema_gate import check_schema
+from ledgerloom.plans.gated_load import LOADED, OUTCOME_COLUMNS, LoadOutcome
 from ledgerloom.session import side_by_side
 from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sinks.warehouse import Warehouse
@@ -81,8 +82,11 @@ class DailyCatchUp:
 
     def _load(self, spec: TableSpec, days: Sequence[date]) -> dict[date, LoadOutcome]:
         outcomes = dict.fromkeys(days, LoadOutcome(spec.target))
+        raw = self._source.read_days(spec, days)
+        rows = clean(raw, spec, unreadable=Unreadable.FLAG, count_copies=True)
+        check_schema(rows, spec)
         with Scratch(self._source.spark) as scratch:
-            rows = scratch.freeze(prepare(self._source.read_days(spec, days), spec))
+            rows = scratch.freeze(rows)
             for counts in count_violations(rows, spec, by=[DAY.name]).collect():
                 outcomes[counts[DAY.name]] = LoadOutcome.decide(spec, counts)
             if accepted := [day for day in days if outcomes[day].rows_loaded]:

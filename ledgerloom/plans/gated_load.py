@@ -1,6 +1,6 @@
 """All-or-nothing loads: extract, clean, validate, enrich and append.
 
-Clean rows are staged in the shared folder before they are checked. So the source is scanned and
+Rows are staged in the shared folder, checked there, and then published. So the source is scanned and
 shuffled once, the check reads only the few columns that rules name, and what is appended is what
 was checked, even if source files change or executors are lost in between.
 """
@@ -14,7 +14,15 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerloom.errors import RejectedRowsError
-from ledgerloom.operators.cleaning import Dedup, Unreadable, clean, finish, loaded_schema
+from ledgerloom.operators.cleaning import (
+    BAD_COLUMNS,
+    Dedup,
+    Unreadable,
+    clean,
+    enrich,
+    loaded_schema,
+    may_be_unreadable,
+)
 from ledgerloom.operators.rules import count_violations, rejection, validate
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.session import side_by_side
@@ -30,8 +38,8 @@ from ledgerloom.sources.deliveries import (
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.replay import as_day_folders
 from ledgerloom.spec import TableSpec
-from ledgerloom.storage import Scratch
-from ledgerloom.tables import LEDGER, TEXT
+from ledgerloom.storage import Scratch, Staged
+from ledgerloom.tables import LEDGER
 
 log = logging.getLogger(__name__)
 
@@ -64,24 +72,18 @@ class LoadOutcome(NamedTuple):
         return batch._replace(rows_loaded=counts.rows_clean)
 
 
-def prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW) -> DataFrame:
-    """Clean rows of the declared schema, carrying what `count_violations` needs to judge them."""
-    rows = clean(raw, spec, dedup, Unreadable.FLAG, count_copies=True)
-    check_schema(rows, spec)
-    return rows
-
-
 def load_batch(
     raw: DataFrame, spec: TableSpec, warehouse: Warehouse, dedup: Dedup = Dedup.RAW
 ) -> None:
     """Append a delivery to the spec's table, or raise a `ValueError` and write nothing to it."""
-    rows = prepare(raw, spec, dedup)
-    rows_can_fail = spec.rules or any(field.data_type != TEXT for field in spec.fields)
-    with Scratch(raw.sparkSession) as scratch:
-        if rows_can_fail:
-            rows = scratch.freeze(rows)
-            validate(rows, spec)
-        warehouse.append(finish(rows, spec), spec.target)
+    rows = _prepare(raw, spec, dedup)
+    if spec.rules or BAD_COLUMNS in rows.columns:
+        with Scratch(raw.sparkSession) as scratch:
+            staged = scratch.stage(rows)
+            validate(staged.rows, spec)
+            _publish(staged, spec, warehouse)
+    else:
+        warehouse.append(rows, spec.target)
     log.info("%s: appended to %s", spec.name, spec.target)
 
 
@@ -98,18 +100,34 @@ def backfill(
     """
 
     def attempt(raw: DataFrame, spec: TableSpec) -> LoadOutcome:
+        rows_read = raw.count()
         with Scratch(source.spark) as scratch:
-            rows = scratch.freeze(prepare(raw, spec, dedup))
-            outcome = LoadOutcome.decide(spec, count_violations(rows, spec).first())
+            staged = scratch.stage(_prepare(raw, spec, dedup))
+            outcome = LoadOutcome.decide(spec, count_violations(staged.rows, spec).first())
             if outcome.status == LOADED:
-                warehouse.append(finish(rows, spec), spec.target)
-        return outcome
+                _publish(staged, spec, warehouse)
+        return outcome._replace(rows_read=rows_read)
 
     extracts = side_by_side(source.spark, (partial(source.extract, spec, days) for spec in specs))
     attempts = (partial(attempt, raw, spec) for raw, spec in zip(extracts, specs, strict=True))
     return side_by_side(source.spark, attempts)
 
 
+def _prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup) -> DataFrame:
+    """Rows as the warehouse will hold them, plus `bad_columns` if a conversion can fail."""
+    unreadable = Unreadable.FLAG if may_be_unreadable(raw, spec) else Unreadable.NULL
+    rows = clean(raw, spec, dedup, unreadable)
+    check_schema(rows, spec)
+    return enrich(rows, spec)
+
+
+def _publish(staged: Staged, spec: TableSpec, warehouse: Warehouse) -> None:
+    if BAD_COLUMNS in staged.rows.columns:
+        warehouse.append(staged.rows.drop(BAD_COLUMNS), spec.target)
+    else:
+        warehouse.publish(staged, spec.target)
+
+
 def blocks_etl(spark: SparkSession, export: str, year: int = 2026) -> DataFrame:
     """Load a year of blocks from day folders, with the fee percentage, and return BLOCKS."""
     return _load_year(spark, export, RAW_BLOCKS, year)

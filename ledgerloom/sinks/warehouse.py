@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.literals import no_rows
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, Staged, clustered_by, fresh_folder
 
 # Options by which a caller could point a connector at some other table.
 _TABLE_OPTIONS = ("dbtable", "table", "query")
@@ -37,10 +37,21 @@ class Warehouse:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, keeping those it has."""
-        if self._root and (self._root / table).holds("*=*"):
-            raise ValueError(f"{table} is kept by day; rows appended beside its days would be lost")
+        self._require_flat(table)
         self._writer(rows, table).mode("append").save()
 
+    def publish(self, staged: Staged, table: str) -> None:
+        """Append staged rows: by moving their files if they suit the table, else by rewriting them."""
+        suits = self._root and self._format == "parquet" and not self._options
+        if not (suits and staged.folder.moves_cheaply_to(self._root)):
+            self.append(staged.rows, table)
+            return
+        self._require_flat(table)
+        (self._root / table).create()
+        for name in staged.folder.names():
+            if name.endswith(".parquet"):
+                (staged.folder / name).publish_as(self._root / table / name)
+
     def replace_days(self, rows: DataFrame, table: str, day_column: str) -> None:
         """Make `rows` the whole content of the days they fall on, and leave other days alone.
 
@@ -50,7 +61,7 @@ class Warehouse:
             raise ValueError("replacing days takes a file format with a path option")
         if (self._root / table).holds("part-*"):
             raise ValueError(f"{table} is not kept by day; day folders would hide its rows")
-        writer = self._writer(rows.hint("rebalance", day_column), table).partitionBy(day_column)
+        writer = self._writer(clustered_by(rows, day_column), table).partitionBy(day_column)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
 
     def read(self, table: str, schema: StructType) -> DataFrame:
@@ -62,6 +73,10 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return reader.schema(schema).load().select(*schema.names)
 
+    def _require_flat(self, table: str) -> None:
+        if self._root and (self._root / table).holds("*=*"):
+            raise ValueError(f"{table} is kept by day; rows appended beside its days would be lost")
+
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format(self._format).options(**self._options_for(table))
 

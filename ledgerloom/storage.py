@@ -7,10 +7,14 @@ outlive any executor, and they give the planner true sizes to choose join strate
 import tempfile
 import uuid
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+# File systems on which a rename changes a name. On an object store it would copy the bytes.
+_CHEAP_RENAMES = ("file", "hdfs")
+_SMALL_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -43,17 +47,34 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def create(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def moves_cheaply_to(self, other: "Folder") -> bool:
+        """Whether files can go from here to there without being copied."""
+        here, there = (folder._resolve()[0].getUri() for folder in (self, other))
+        return here.equals(there) and here.getScheme() in _CHEAP_RENAMES
+
     def publish_as(self, target: "Folder") -> None:
-        """Rename the folder to a name that must still be free."""
+        """Rename to a name that must still be free."""
         file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        _, new_path = target._resolve()
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
             raise FileExistsError(f"cannot publish {self.path} as {target.path}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+class Staged(NamedTuple):
+    """Rows that were written out, and the folder of Parquet files from which they are now read."""
+
+    rows: DataFrame
+    folder: Folder
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -70,12 +91,23 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def clustered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows for a write with one folder per value: few files each, more for a busy value.
+
+    Rebalancing would merge a small input into one task, which then opens every file in turn. An
+    input known to be that small has no value too busy for a task, so it is just dealt out.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a frame that reads the stored result.
 
     The files stay, as a checkpoint's would. Use `Scratch` for results with a known end of life.
     """
-    return _write_and_reopen(rows, fresh_folder(rows.sparkSession, "frozen"))
+    return _write_and_reopen(rows, fresh_folder(rows.sparkSession, "frozen")).rows
 
 
 class Scratch:
@@ -96,11 +128,14 @@ class Scratch:
 
         A filter on the `partition_by` column then reads only the files that it needs.
         """
-        if partition_by:
-            rows = rows.hint("rebalance", partition_by)
-        return _write_and_reopen(rows, self._folder / uuid.uuid4().hex, partition_by)
+        return _write_and_reopen(rows, self._folder / uuid.uuid4().hex, partition_by).rows
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """Like `freeze`, for rows whose files may later be published as they are."""
+        return _write_and_reopen(rows, self._folder / uuid.uuid4().hex)
 
 
-def _write_and_reopen(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(folder.path, partitionBy=partition_by)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+def _write_and_reopen(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> Staged:
+    arranged = clustered_by(rows, partition_by) if partition_by else rows
+    arranged.write.parquet(folder.path, partitionBy=partition_by)
+    return Staged(folder.spark.read.schema(rows.schema).parquet(folder.path), folder)

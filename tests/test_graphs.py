@@ -6,11 +6,13 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from ledgerloom.graph import pagerank
+from ledgerloom.graph import routes
 from ledgerloom.graph.communities import address_communities
 from ledgerloom.graph.components import address_components
 from ledgerloom.graph.forest import find_roots
+from ledgerloom.graph.funds import value_taint_shares
 from ledgerloom.graph.lineage import main_chain_resolution
+from ledgerloom.graph.pagerank import address_pagerank
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sql_definitions import sql_definitions
 from tests.comparing import assert_same_table, query, rows
@@ -32,7 +34,9 @@ def test_roots_are_found_at_any_depth(spark, scratch):
     assert rows(find_roots(links, scratch), "node", "root", "depth") == sorted(expected)
 
 
-def test_a_long_side_branch_and_a_tie_at_the_tip_are_resolved(spark, tmp_path):
+def test_a_long_side_branch_and_a_tie_at_the_tip_are_resolved(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+
     def branch(name, heights, parent):
         hashes = [f"{name}{height}" for height in heights]
         lineage = zip(heights, hashes, [parent, *hashes], strict=False)
@@ -57,10 +61,11 @@ def test_a_long_path_is_one_component(spark, tmp_path):
     assert rows(address_components(spark, export)) == expected
 
 
-def test_pagerank_is_unchanged_when_hubs_are_split(spark, hostile_export, monkeypatch):
-    monkeypatch.setattr(pagerank, "_TARGETS_PER_ROW", 3)
-    expected = query(hostile_export, sql_definitions()["address_pagerank"])
-    assert_same_table(pagerank.address_pagerank(spark, hostile_export), expected)
+@pytest.mark.parametrize("job", [address_pagerank, value_taint_shares])
+def test_splitting_hubs_changes_no_result(spark, hostile_export, monkeypatch, job):
+    monkeypatch.setattr(routes, "_EDGES_PER_SHARD", 3)
+    expected = query(hostile_export, sql_definitions()[job.__name__])
+    assert_same_table(job(spark, hostile_export), expected)
 
 
 def test_planted_communities_are_recovered_despite_a_hub(spark, tmp_path):

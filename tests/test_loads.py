@@ -61,9 +61,9 @@ def test_the_rows_loaded_are_the_rows_validated(spark, tmp_path, stored):
     pq.write_table(arrow_table(RAW_BLOCKS, [block(transaction_count=2)]), export)
 
     class RacedByTheExporter(Warehouse):
-        def append(self, validated, table):
+        def publish(self, validated, table):
             pq.write_table(arrow_table(RAW_BLOCKS, [block(transaction_count=-1)]), export)
-            super().append(validated, table)
+            super().publish(validated, table)
 
     warehouse = RacedByTheExporter.parquet(spark, str(tmp_path / "warehouse"))
     load_batch(spark.read.parquet(str(export)), BLOCKS, warehouse)
