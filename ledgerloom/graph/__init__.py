@@ -1,5 +1,5 @@
 """Jobs that follow links: between blocks, and between addresses.
 
-All are loops of joins and aggregates. Each round's result is written to the cluster's shared
-folder, which keeps plans short and lets a lost executor cost one round at most.
+All are loops of joins and aggregates. Every few steps the result is written to the cluster's shared
+folder, which keeps plans short and limits what a lost executor can cost.
 """

@@ -6,6 +6,8 @@ both steps repeat on the smaller graph. Plain label propagation would not do, si
 label floods the whole ledger; modularity discounts the links that a hub has to everyone anyway.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,68 +16,87 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
-_SWEEPS_PER_LEVEL = 4
-
+# Simultaneous moves can undo each other for ever. What is still unsettled goes to the next level.
+_MAX_SWEEPS_PER_LEVEL = 8
 
-def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.03) -> DataFrame:
-    """Each `vertex` with the `label` of its community.
 
-    `links` holds every edge in both directions, as `src`, `dst` and `weight`. Levels are added for
-    as long as each raises modularity by `min_gain`.
-    """
-    levels = [links.selectExpr("src AS vertex", "src AS label").distinct()]
-    total_weight, quality = _weight_and_modularity(links)
-    while total_weight:
-        labels = _move_vertices(links, total_weight, len(levels), scratch)
-        merged = relabel(relabel(links, labels, "src"), labels, "dst")
-        links = scratch.freeze(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        before, (_, quality) = quality, _weight_and_modularity(links)
-        if quality > before:
-            levels.append(labels)
-        if quality < before + min_gain:
-            break
-    return compose(levels[1:] or levels)
+class _Level(NamedTuple):
+    """A stored graph, with its modularity if every vertex is taken as a community."""
 
+    links: DataFrame
+    degrees: DataFrame
+    total_weight: int
+    modularity: float
 
-def _weight_and_modularity(links: DataFrame) -> tuple[int, float]:
-    """The graph's total weight, and its modularity with every vertex as a community of its own."""
-    total, inside, squares = (
-        links.groupBy("src")
-        .agg(F.expr("sum(weight) AS volume"), F.expr("sum(IF(src = dst, weight, 0)) AS inside"))
-        .selectExpr("sum(volume)", "sum(inside)", "sum(pow(volume, 2))")
-        .first()
-    )
-    return (total, inside / total - squares / total**2) if total else (0, 0.0)
+    @classmethod
+    def of(cls, links: DataFrame, scratch: Scratch) -> Self:
+        sums = F.expr("sum(weight) AS degree"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
+        degrees = scratch.freeze(links.groupBy("src").agg(*sums))
+        totals = degrees.selectExpr("sum(degree)", "sum(inside)", "sum(pow(degree, 2))")
+        weight, inside, squares = totals.first()
+        modularity = inside / weight - squares / weight**2 if weight else 0.0
+        return cls(links, degrees.drop("inside"), weight or 0, modularity)
 
 
-def _move_vertices(links: DataFrame, total_weight: int, level: int, scratch: Scratch) -> DataFrame:
-    """Start with every vertex alone, and let two random halves of them move in turn.
+def detect_communities(
+    links: DataFrame, scratch: Scratch, min_gain: float = 0.02
+) -> tuple[DataFrame, DataFrame]:
+    """Each `vertex` with the `label` of its community, and the links between the communities.
 
-    If all moved at once, neighbours would only swap places.
+    `links` is stored and holds every edge in both directions, as `src`, `dst` and `weight`. Sweeps
+    and levels go on for as long as each raises modularity by `min_gain`.
     """
-    degrees = links.groupBy("src").agg(F.sum("weight").alias("degree"))
-    members = degrees.selectExpr("src AS vertex", "degree", "src AS label")
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        draw, half = divmod(level * _SWEEPS_PER_LEVEL + sweep, 2)
-        moving = links.where(f"src != dst AND xxhash64(src, {draw}) & 1 = {half}")
-        ties = lookup(moving, members.selectExpr("vertex AS dst", "label"), "dst")
-        options = (
-            ties.selectExpr("src AS vertex", "label", "weight")
-            .unionByName(members.selectExpr("vertex", "label", "0 AS weight"))
-            .groupBy("vertex", "label")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-        own = members.selectExpr("vertex", "degree", "label AS home")
-        by_chance = f"degree / {total_weight} * (volume - IF(label = home, degree, 0))"
-        # Equal gains are told apart by a trace of noise that depends on the ids alone.
-        gain = f"weight - {by_chance} + 1e-16 * hash(vertex, label)"
-        members = scratch.freeze(
-            lookup(lookup(options, volumes, "label"), own, "vertex")
-            .groupBy("vertex", "degree")
-            .agg(F.expr(f"max_by(label, {gain}) AS label"))
+    level, labellings = _Level.of(links, scratch), []
+    alone = level.degrees.selectExpr("src AS vertex", "src AS label")
+    gain = min_gain
+    while level.total_weight and gain >= min_gain:
+        labels = _move_vertices(level, min_gain, scratch)
+        merged = relabel(relabel(level.links, labels, "src"), labels, "dst")
+        merged = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        coarser = _Level.of(scratch.freeze(merged), scratch)
+        gain = coarser.modularity - level.modularity
+        if gain > 0:
+            level = coarser
+            labellings.append(labels)
+    return compose(labellings or [alone]), level.links
+
+
+def _move_vertices(level: _Level, min_gain: float, scratch: Scratch) -> DataFrame:
+    """Start with every vertex alone, and let a random two thirds of them move in each sweep.
+
+    If all moved at once, neighbours would only swap places. A tie of weight 0 to itself gives each
+    vertex the option to stay.
+    """
+    to_itself = level.degrees.selectExpr("src", "src AS dst", "0 AS weight", "degree")
+    to_others = lookup(level.links.where("src != dst"), level.degrees, "src")
+    ties = scratch.freeze(to_others.unionByName(to_itself))
+    members = level.degrees.selectExpr("src AS vertex", "degree", "src AS label")
+    for sweep in range(_MAX_SWEEPS_PER_LEVEL):
+        open_ties = ties.where(f"src = dst OR xxhash64(src, 'sweep {sweep}') % 3 != 0")
+        members = scratch.freeze(_best_moves(open_ties, members, level.total_weight))
+        (promised,) = members.agg(F.sum("gain")).first()
+        if promised < min_gain:
+            break
+    return members.select("vertex", "label")
+
+
+def _best_moves(ties: DataFrame, members: DataFrame, total_weight: int) -> DataFrame:
+    """Each vertex in the community that it is tied to most beyond chance, and the `gain` of that."""
+    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    placed = lookup(members, volumes, "label").selectExpr("vertex AS dst", "label", "volume")
+    by_chance = f"degree / {total_weight} * (volume - IF(is_home, degree, 0))"
+    return (
+        lookup(ties, placed, "dst")
+        .groupBy(F.col("src").alias("vertex"), "degree", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.expr("max(src = dst) AS is_home"))
+        .withColumn("fit", F.expr(f"weight - {by_chance}"))
+        .groupBy("vertex", "degree")
+        .agg(
+            # Equal fits are told apart by a trace of noise that depends on the ids alone.
+            F.expr("max_by(label, fit + 1e-16 * hash(vertex, label)) AS label"),
+            F.expr(f"2 * (max(fit) - max(IF(is_home, fit, NULL))) / {total_weight} AS gain"),
         )
-    return members.drop("degree")
+    )
 
 
 def address_communities(spark: SparkSession, root: str) -> DataFrame:
@@ -85,47 +106,54 @@ def address_communities(spark: SparkSession, root: str) -> DataFrame:
     its smallest address. `internal_share` is the part of an address's transactions that stay inside
     it, and `community_internal_share` is the same for all its members together.
     """
-    ends = "least(from_address, to_address) AS src", "greatest(from_address, to_address) AS dst"
+    ends = "least(from_address, to_address) AS low", "greatest(from_address, to_address) AS high"
     with Scratch(spark) as scratch:
-        ties = scratch.freeze(
+        # Sweeps run on 64-bit hashes. A collision would merely put two addresses in one community.
+        links = scratch.freeze(
             Ledger(spark, root)
             .transactions("from_address", "to_address")
             .where("from_address != to_address")
             .groupBy(*map(F.expr, ends))
             .agg(F.count("*").alias("weight"))
-        )
-        # Sweeps run on 64-bit hashes. A collision would merely put two addresses in one community.
-        links = scratch.freeze(
-            lookup(ties, _largest_component(ties, scratch).toDF("src"), "src", "semi")
-            .selectExpr("stack(2, src, dst, dst, src) AS (address, other)", "weight")
+            .selectExpr("stack(2, low, high, high, low) AS (address, other)", "weight")
             .selectExpr("address", "xxhash64(address) AS src", "xxhash64(other) AS dst", "weight")
         )
-        labels = scratch.freeze(detect_communities(links.drop("address"), scratch))
-        return freeze(_describe(links, labels, scratch))
-
-
-def _largest_component(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    labels = connected_components(edges.select("src", "dst"), scratch)
-    largest = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1)
-    return labels.join(largest, "label", "semi").select("vertex")
+        labels, between = detect_communities(links.drop("address"), scratch)
+        labels = scratch.freeze(labels)
+        addresses = scratch.freeze(
+            relabel(relabel(links, labels, "src"), labels, "dst")
+            .groupBy("address", F.col("src").alias("label"))
+            .agg(
+                F.sum("weight").alias("transactions"),
+                F.expr("sum(IF(src = dst, weight, 0)) AS inside"),
+            )
+        )
+        communities = addresses.groupBy("label").agg(
+            F.min("address").alias("community"),
+            F.count("*").alias("community_size"),
+            (F.sum("inside") / F.sum("transactions")).alias("community_internal_share"),
+        )
+        described = lookup(addresses, _of_largest_component(communities, between, scratch), "label")
+        return freeze(
+            described.selectExpr(
+                "address",
+                "community",
+                "community_size",
+                "transactions",
+                "inside / transactions AS internal_share",
+                "community_internal_share",
+            )
+        )
 
 
-def _describe(links: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    addresses = scratch.freeze(
-        relabel(relabel(links, labels, "src"), labels, "dst")
-        .groupBy("address", F.col("src").alias("label"))
-        .agg(F.expr("sum(weight) AS transactions"), F.expr("sum(IF(src = dst, weight, 0)) AS inside"))
-    )
-    communities = addresses.groupBy("label").agg(
-        F.min("address").alias("community"),
-        F.count("*").alias("community_size"),
-        (F.sum("inside") / F.sum("transactions")).alias("community_internal_share"),
-    )
-    return lookup(addresses, communities, "label").selectExpr(
-        "address",
-        "community",
-        "community_size",
-        "transactions",
-        "inside / transactions AS internal_share",
-        "community_internal_share",
+def _of_largest_component(communities: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """No community spans two components, so these are found on the small graph of communities."""
+    components = connected_components(links, scratch).toDF("label", "component")
+    placed = scratch.freeze(communities.join(components, "label"))
+    largest = (
+        placed.groupBy("component")
+        .agg(F.sum("community_size").alias("addresses"), F.min("community").alias("name"))
+        .orderBy(F.desc("addresses"), "name")
+        .limit(1)
     )
+    return placed.join(largest, "component", "semi")

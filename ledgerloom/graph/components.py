@@ -1,16 +1,17 @@
 """Connected components, by contracting the graph until no edge is left.
 
 After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018):
-vertices are put in random order and merged with the first one nearby. Each round removes a constant
-share of them, so even a long path takes only logarithmically many rounds, on ever smaller graphs.
+vertices are put in random order and merged with the first one nearby. Each step removes a constant
+share of them, so even a long path takes only logarithmically many steps, on ever smaller graphs.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.kernels import LEADER_COLUMNS, elect_leaders
+from ledgerloom.graph.kernels import elect_leaders
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
@@ -20,7 +21,15 @@ def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace each vertex in a column by its `label`, if `labels` has one for that `vertex`."""
     renaming = labels.selectExpr(f"vertex AS {column}", "label AS _renamed")
     joined = lookup(rows, renaming, column, "left")
-    return joined.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+    return joined.withColumn(column, F.coalesce("_renamed", column)).select(*rows.columns)
+
+
+def compose(labellings: Sequence[DataFrame]) -> DataFrame:
+    """The labels after several relabellings. The small late ones are joined first."""
+    labels = labellings[-1]
+    for earlier in reversed(labellings[:-1]):
+        labels = relabel(earlier, labels, "label")
+    return labels
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -28,30 +37,24 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     `edges` is read twice, so freeze it if it is costly.
     """
-    rounds = []
-    for seed in count():
-        ranks = (f"xxhash64({end}, {seed}) AS {end}_rank" for end in ("src", "dst"))
+    vertex_type = edges.schema["src"].dataType.simpleString()
+    votes = f"vertex {vertex_type}, leader {vertex_type}, leader_rank bigint"
+    labellings = []
+    for step in count():
+        ranks = (f"xxhash64({end}, 'step {step}') AS {end}_rank" for end in ("src", "dst"))
         labels = scratch.freeze(
             edges.selectExpr("src", "dst", *ranks)
-            .mapInArrow(elect_leaders, LEADER_COLUMNS)
+            .mapInArrow(elect_leaders, votes)
             .groupBy("vertex")
             .agg(F.min_by("leader", "leader_rank").alias("label"))
         )
-        rounds.append(labels)
+        labellings.append(labels)
         merged = relabel(relabel(edges, labels, "src"), labels, "dst").where("src != dst")
         ordered = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges = scratch.freeze(ordered.distinct())
         if edges.isEmpty():
             break
-    return compose(rounds)
-
-
-def compose(rounds: list[DataFrame]) -> DataFrame:
-    """The labels after several relabellings. The small late ones are joined first."""
-    labels = rounds[-1]
-    for earlier in reversed(rounds[:-1]):
-        labels = relabel(earlier, labels, "label")
-    return labels
+    return compose(labellings)
 
 
 def address_components(spark: SparkSession, root: str) -> DataFrame:

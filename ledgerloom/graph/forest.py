@@ -1,4 +1,4 @@
-"""Walking up trees of any depth in a logarithmic number of rounds, by pointer jumping."""
+"""Walking up trees of any depth in a logarithmic number of steps, by pointer jumping."""
 
 from pyspark.sql import DataFrame
 
@@ -7,8 +7,8 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.storage import Scratch
 
-# Three jumps along the same pointers quadruple their length for the price of one stored round.
-_JUMPS_PER_ROUND = 3
+# Three jumps along the same pointers quadruple their length for the price of one write.
+_JUMPS_PER_WRITE = 3
 
 
 def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -28,16 +28,16 @@ def find_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
 def find_roots_of_chains(links: DataFrame, height: str, scratch: Scratch) -> DataFrame:
     """Like `find_roots`, for very deep trees in which a parent's `height` is close to its child's.
 
-    Sorted by height, most links stay within one batch of rows and are followed right there. Only the
-    few nodes through which a path enters another batch take part in the rounds of jumping.
+    Sorted by height, most links stay within one batch of rows and are followed right there. Only
+    the few nodes that are pointed at afterwards, roots and ways into a batch, need to jump.
     """
     by_height = links.repartitionByRange(height, "node").sortWithinPartitions(height)
-    pointers = scratch.freeze(by_height.select("node", "parent").mapInArrow(shortcut, POINTER_COLUMNS))
-    walking = pointers.where("NOT arrived")
-    entries = pointers.join(walking.selectExpr("root AS node").distinct(), "node", "semi")
-    onward = _jump_to_roots(entries, scratch).toDF("root", "further", "more")
-    ended = lookup(walking, onward, "root").selectExpr("node", "further AS root", "depth + more AS depth")
-    return pointers.where("arrived").drop("arrived").unionByName(ended)
+    shortened = by_height.select("node", "parent").mapInArrow(shortcut, POINTER_COLUMNS)
+    pointers = scratch.freeze(shortened)
+    pointed_at = pointers.join(pointers.selectExpr("root AS node").distinct(), "node", "semi")
+    onward = _jump_to_roots(pointed_at, scratch).toDF("root", "further", "more")
+    ended = lookup(pointers, onward, "root")
+    return ended.selectExpr("node", "further AS root", "depth + more AS depth")
 
 
 def with_ancestors(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -46,13 +46,16 @@ def with_ancestors(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> Data
     while not jumps.isEmpty():
         reached = jumps.join(nodes, "node", "semi").selectExpr("parent AS node")
         nodes = scratch.freeze(nodes.unionByName(reached).distinct())
-        onward = jumps.selectExpr("node AS parent", "parent AS further")
-        jumps = scratch.freeze(lookup(jumps, onward, "parent").selectExpr("node", "further AS parent"))
+        doubled = lookup(jumps, jumps.selectExpr("node AS parent", "parent AS further"), "parent")
+        jumps = scratch.freeze(doubled.selectExpr("node", "further AS parent"))
     return nodes.distinct()
 
 
 def _jump_to_roots(pointers: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lengthen pointers until all have `arrived`. Those that have are not written again."""
+    """Lengthen pointers until all have `arrived`. Those that have are not written again.
+
+    Every node that is pointed at must have a pointer of its own; that of a root leads to itself.
+    """
     pointers = scratch.freeze(pointers)
     finished = []
     while not (walking := pointers.where("NOT arrived")).isEmpty():
@@ -60,7 +63,7 @@ def _jump_to_roots(pointers: DataFrame, scratch: Scratch) -> DataFrame:
             "node AS root", "root AS further", "depth AS more", "arrived AS arrives"
         )
         finished.append(pointers.where("arrived"))
-        for _ in range(_JUMPS_PER_ROUND):
+        for _ in range(_JUMPS_PER_WRITE):
             walking = lookup(walking, onward, "root").selectExpr(
                 "node", "further AS root", "depth + more AS depth", "arrives AS arrived"
             )

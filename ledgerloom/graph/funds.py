@@ -6,21 +6,21 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.routes import number_vertices, route, to_every_shard
+from ledgerloom.graph.routes import bundle, number_vertices, send, with_ends
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.storage import Scratch, freeze
 
-_DAYS_PER_WRITE = 7
+_DAYS_PER_WEEK = 7
 
 
 def miner_fund_trace(spark: SparkSession, root: str, max_hops: int = 4) -> DataFrame:
     """The addresses that producers' funds can have reached within `max_hops` transfers, each made
     strictly after the one before; with the fewest hops, and the earliest time, of any such path.
 
-    Paths are never listed. Arriving earlier allows all that arriving later does, so a round keeps
+    Paths are never listed. Arriving earlier allows all that arriving later does, so each hop keeps
     just the earliest arrival per address.
     """
     ledger = Ledger(spark, root)
@@ -32,14 +32,14 @@ def miner_fund_trace(spark: SparkSession, root: str, max_hops: int = 4) -> DataF
         )
         transfers = scratch.freeze(lookup(transfers, miners, "address", "anti"))
         usable = lookup(transfers, miners.selectExpr("address AS sender"), "sender", "semi")
-        rounds = []
+        reached = []
         for hops in range(1, max_hops + 1):
             arrivals = scratch.freeze(usable.groupBy("address").agg(F.min("time").alias("time")))
-            rounds.append(arrivals.withColumn("hops", F.lit(hops)))
+            reached.append(arrivals.withColumn("hops", F.lit(hops)))
             holders = arrivals.selectExpr("address AS sender", "time AS funded_at")
             usable = lookup(transfers, holders, "sender").where("time > funded_at")
         best = (F.min("hops").alias("hops"), F.min("time").alias("earliest_time"))
-        return freeze(union_all(rounds).groupBy("address").agg(*best))
+        return freeze(union_all(reached).groupBy("address").agg(*best))
 
 
 def value_taint_shares(spark: SparkSession, root: str) -> DataFrame:
@@ -60,32 +60,35 @@ def value_taint_shares(spark: SparkSession, root: str) -> DataFrame:
         vertices = number_vertices(flows, scratch)
         dates = sorted(date for (date,) in flows.select("date").distinct().collect())
         calendar = literal_rows(spark, enumerate(dates), "day int, date string")
-        passes = route(_passes(flows, miners), vertices).join(calendar, "date")
-        passes = scratch.freeze(passes.select("id", "shard", "target", "factor", "day"), "day")
+        links = with_ends(_weighted_flows(flows, miners), vertices).join(calendar, "date")
+        routes = bundle(links, "day").withColumn("week", F.expr(f"day div {_DAYS_PER_WEEK}"))
+        routes = scratch.freeze(routes, partition_by="week")
 
         sources = vertices.join(miners.toDF("vertex"), "vertex", "semi")
-        taint = sources.selectExpr("id", "shards", "1D AS tainted")
-        for days in batched(range(len(dates)), _DAYS_PER_WRITE):
-            taint = scratch.freeze(_pass_on(taint, passes, days))
+        taint = sources.selectExpr("node.*", "1D AS amount")
+        for week, days in enumerate(batched(range(len(dates)), _DAYS_PER_WEEK)):
+            taint = scratch.freeze(_pass_on(taint, routes.where(F.col("week") == week), days))
 
         received = flows.groupBy(F.col("dst").alias("vertex")).agg(F.sum("value").alias("value"))
-        totals = received.join(vertices, "vertex").join(taint, "id", "left").fillna(0, "tainted")
         return freeze(
-            totals.selectExpr(
+            received.join(vertices.select("vertex", "node.id"), "vertex")
+            .join(taint, "id", "left")
+            .fillna(0, "amount")
+            .selectExpr(
                 "vertex AS address",
                 "value AS value_received",
-                "tainted AS tainted_value",
-                "tainted / value AS taint_share",
+                "amount AS tainted_value",
+                "amount / value AS taint_share",
             )
         )
 
 
-def _passes(flows: DataFrame, miners: DataFrame) -> DataFrame:
-    """Per `date`, the `factor` by which the tainted total of a `src` goes to a `dst`.
+def _weighted_flows(flows: DataFrame, miners: DataFrame) -> DataFrame:
+    """Per `date`, the `weight` with which the tainted total of a `src` goes to a `dst`.
 
     It is the value sent over all the value received on earlier days, and doesn't depend on taint,
     so it is computed for all days at once. A producer counts as having received 1, all tainted,
-    before the first day. Sending doesn't lower a total, so a sender also passes it whole to itself.
+    before the first day.
     """
     earlier = Window.partitionBy("src").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     funded = (
@@ -98,26 +101,13 @@ def _passes(flows: DataFrame, miners: DataFrame) -> DataFrame:
         .select("src", "date", "got_before")
     )
     onward = lookup(flows, funded, ["src", "date"])
-    kept = funded.selectExpr("date", "src", "src AS dst", "1D AS factor")
-    return onward.selectExpr("date", "src", "dst", "value / got_before AS factor").unionByName(kept)
+    return onward.selectExpr("date", "src", "dst", "value / got_before AS weight")
 
 
-def _pass_on(taint: DataFrame, passes: DataFrame, days: Sequence[int]) -> DataFrame:
+def _pass_on(taint: DataFrame, routes: DataFrame, days: Sequence[int]) -> DataFrame:
     """The tainted totals after some more days. Who sends on none of them sits those days out."""
-    senders = passes.where(F.col("day").isin(*days)).select("id").distinct()
+    senders = routes.select("id")
     moving, resting = taint.join(senders, "id", "semi"), taint.join(senders, "id", "anti")
     for day in days:
-        parts = (
-            to_every_shard(moving)
-            .join(passes.where(f"day = {day}"), ["id", "shard"], "left")
-            .where("shard = 0 OR factor IS NOT NULL")
-            .selectExpr(
-                "coalesce(target.id, id) AS id",
-                "coalesce(target.shards, shards) AS shards",
-                "tainted * coalesce(factor, 1) AS tainted",
-            )
-        )
-        if day == days[-1]:
-            parts = parts.unionByName(resting)
-        moving = parts.groupBy("id", "shards").agg(F.sum("tainted").alias("tainted"))
-    return moving
+        moving = send(moving, routes.where(F.col("day") == day), keep=True)
+    return moving.unionByName(resting).groupBy("id", "shards").agg(F.sum("amount").alias("amount"))

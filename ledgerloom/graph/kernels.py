@@ -1,6 +1,6 @@
 """NumPy kernels that follow links as far as they stay within a bounded piece of a partition.
 
-What a task can settle by itself needs no shuffle, which saves the joins most of their rounds.
+What a task can settle by itself needs no shuffle, which saves the joins most of their steps.
 """
 
 import sys
@@ -15,7 +15,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTER_COLUMNS = "node string, root string, depth bigint, arrived boolean"
-LEADER_COLUMNS = "vertex string, leader string, leader_rank bigint"
 
 _EDGES_PER_PIECE = 500_000
 
@@ -42,7 +41,7 @@ def shortcut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def elect_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each piece of the edges, give every vertex the lowest-ranked one it is connected to there."""
+    """In each piece of the edges, give every vertex the lowest-ranked one it is connected to."""
     for edges in _pieces(batches):
         ends = pa.concat_arrays([edges["src"], edges["dst"]]).dictionary_encode()
         ranks = np.empty(len(ends.dictionary), np.int64)

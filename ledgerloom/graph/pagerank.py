@@ -1,51 +1,68 @@
 """PageRank over the graph of who sends to whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.routes import number_vertices, route, to_every_shard
+from ledgerloom.graph.routes import bundle, node, number_vertices, send, with_ends
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
+_POOL_ID = -1
+_ITERATIONS_PER_WRITE = 5
+
 
-def pagerank(edges: DataFrame, scratch: Scratch, rounds: int, damping: float) -> DataFrame:
-    """Each `vertex` on a distinct `src` to `dst` edge, with its `score` after so many rounds.
+def pagerank(edges: DataFrame, scratch: Scratch, iterations: int, damping: float) -> DataFrame:
+    """Each `vertex` on a distinct `src` to `dst` edge, with its `score` after so many iterations.
 
-    A score is what came along edges plus a `base` that is the same for everyone: the restart share
-    and what dead ends held, which is whatever brings the total back to 1. The edges are partitioned
-    and sorted once and then stay where they are; a round shuffles only sums per vertex.
+    The restart share and the scores of dead ends go to all vertices alike. They are gathered in one
+    extra node, the pool, which has an edge to every vertex. An iteration then needs no total over
+    the graph, and is nothing but a join and a sum.
     """
     edges = scratch.freeze(edges)
     vertices = number_vertices(edges, scratch)
-    targets = F.collect_list("target").alias("targets")
-    lists = scratch.freeze(route(edges, vertices).groupBy("id", "shard", "out_degree").agg(targets))
-    adjacency = lists.repartition("id", "shard").sortWithinPartitions("id", "shard").persist()
-
-    size = max(vertices.count(), 1)
-    unreached = vertices.where("in_degree = 0").selectExpr("id", "shards", "0D AS received")
-    everyone, base = vertices.selectExpr("id", "shards", "0D AS received"), 1 / size
-    try:
-        for _ in range(rounds):
-            part = (F.col("received") + base) * damping / F.col("out_degree")
-            reached = scratch.freeze(
-                to_every_shard(everyone)
-                .join(adjacency.hint("merge"), ["id", "shard"])
-                .select(F.inline("targets"), part.alias("part"))
-                .groupBy("id", "shards")
-                .agg(F.sum("part").alias("received"))
-            )
-            (travelled,) = reached.selectExpr("coalesce(sum(received), 0)").first()
-            everyone, base = reached.unionByName(unreached), (1 - travelled) / size
-    finally:
-        adjacency.unpersist()
-    score = (F.col("received") + base).alias("score")
-    return vertices.join(everyone, "id").select("vertex", score, "in_degree", "out_degree")
+    size, dead_ends = vertices.selectExpr("count(*)", "count_if(out_degree = 0)").first()
+    share = 1 / max(size, 1)
+    pool = node(F.lit(_POOL_ID), F.lit(size))
+    routes = scratch.freeze(bundle(_links(edges, vertices, pool, share, damping)))
+
+    start = vertices.select("node", F.lit(share).alias("amount"))
+    start = start.union(edges.sparkSession.range(1).select(pool, F.lit(dead_ends * share)))
+    scores = start.select("node.*", "amount")
+    amount = F.col("amount")
+    with_restart = F.when(F.col("id") == _POOL_ID, 1 - damping + damping * amount).otherwise(amount)
+    for steps in batched(range(iterations), _ITERATIONS_PER_WRITE):
+        for _ in steps:
+            scores = send(scores.withColumn("amount", with_restart), routes)
+        scores = scratch.freeze(scores)
+    scored = vertices.select("*", "node.id").join(scores, "id")
+    return scored.select("vertex", amount.alias("score"), "in_degree", "out_degree")
+
+
+def _links(
+    edges: DataFrame, vertices: DataFrame, pool: Column, share: float, damping: float
+) -> DataFrame:
+    """The weighted edges, the pool's among them. Whatever reaches a dead end also fills the pool."""
+    along_edges = with_ends(edges, vertices).select(
+        "sender", "recipient", "recipient_degree", (damping / F.col("sender_degree")).alias("weight")
+    )
+    links = along_edges.union(vertices.select(pool, "node", "out_degree", F.lit(share)))
+    reached = F.when(F.col("recipient_degree") == 0, F.array("recipient", pool))
+    return (
+        links.withColumn("recipient", F.explode(reached.otherwise(F.array("recipient"))))
+        .groupBy("sender", "recipient")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def address_pagerank(
-    spark: SparkSession, root: str, rounds: int = 20, damping: float = 0.85
+    spark: SparkSession, root: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Addresses by their importance: high if important addresses send to them. Scores add up to 1."""
+    """Addresses by importance, which is high if important addresses send to them.
+
+    The scores add up to 1.
+    """
     with Scratch(spark) as scratch:
-        ranked = pagerank(Ledger(spark, root).contacts(), scratch, rounds, damping)
+        ranked = pagerank(Ledger(spark, root).contacts(), scratch, iterations, damping)
         return freeze(ranked.withColumnRenamed("vertex", "address"))

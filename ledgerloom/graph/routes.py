@@ -1,10 +1,10 @@
 """A graph laid out for sending amounts along its edges many times over.
 
-Vertices are numbered, so that rounds shuffle 8 bytes instead of an address. A hub's edges are dealt
-into shards that go to different tasks, and its amount is copied to each of them.
+Vertices are numbered, so that a step shuffles 8 bytes instead of an address. A hub's edges are
+dealt into shards of bounded size that go to different tasks, and its amount is copied to each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
@@ -13,26 +13,52 @@ from ledgerloom.storage import Scratch
 _EDGES_PER_SHARD = 10_000
 
 
+def node(number: Column, out_degree: Column) -> Column:
+    """What edges hold of a vertex: its `id`, and the number of `shards` its own edges fill."""
+    shards = F.floor(out_degree / _EDGES_PER_SHARD) + 1
+    return F.struct(number.cast("bigint").alias("id"), shards.cast("int").alias("shards"))
+
+
 def number_vertices(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `vertex` at either end of a `src` to `dst` edge, with `id`, degrees and `shards`."""
-    shards = F.greatest(F.ceil(F.col("out_degree") / _EDGES_PER_SHARD), F.lit(1)).cast("int")
+    """Each `vertex` at either end of a `src` to `dst` edge, with its degrees and its `node`."""
     # Stored at once, since the ids would differ if a lost task computed them again.
     return scratch.freeze(
         edges.selectExpr("stack(2, src, 0L, 1L, dst, 1L, 0L) AS (vertex, in_degree, out_degree)")
         .groupBy("vertex")
         .agg(F.sum("in_degree").alias("in_degree"), F.sum("out_degree").alias("out_degree"))
-        .withColumns({"id": F.monotonically_increasing_id(), "shards": shards})
+        .withColumn("node", node(F.monotonically_increasing_id(), F.col("out_degree")))
     )
 
 
-def route(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges as leading from an `id` and `shard` to a `target` of `id` and `shards`."""
-    senders = vertices.selectExpr("vertex AS src", "id", "shards", "out_degree")
-    recipients = vertices.selectExpr("vertex AS dst", "struct(id, shards) AS target")
-    joined = lookup(lookup(edges, senders, "src"), recipients, "dst")
-    return joined.withColumn("shard", F.pmod(F.hash("dst"), "shards")).drop("src", "dst", "shards")
+def with_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges with the nodes of their `sender` and `recipient`, and the out-degree of each."""
+    for end, role in (("src", "sender"), ("dst", "recipient")):
+        ends = vertices.select("vertex", "node", "out_degree").toDF(end, role, f"{role}_degree")
+        edges = lookup(edges, ends, end).drop(end)
+    return edges
+
 
+def bundle(links: DataFrame, *by: str) -> DataFrame:
+    """Routes: one row per shard of a `sender`, listing each `recipient` with its `weight`."""
+    shard = F.pmod(F.hash("recipient.id"), "sender.shards").alias("shard")
+    targets = F.collect_list(F.struct("recipient.id", "recipient.shards", "weight"))
+    return links.groupBy(*by, "sender.id", shard).agg(targets.alias("targets"))
 
-def to_every_shard(amounts: DataFrame) -> DataFrame:
-    """A copy of each vertex's row per `shard`, ready to be joined with its routes."""
-    return amounts.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+
+def send(amounts: DataFrame, routes: DataFrame, keep: bool = False) -> DataFrame:
+    """One step: what each node (`id`, `shards`) gets when every `amount` goes along its routes.
+
+    With `keep`, that is added to what the node had. `amounts` is read once, so steps chain into a
+    plan that grows only linearly.
+    """
+    targets = "targets"
+    if keep:
+        own = "IF(shard = 0, array(struct(id, shards, 1D AS weight)), array())"
+        targets = f"concat(coalesce(targets, array()), {own})"
+    return (
+        amounts.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        .join(routes, ["id", "shard"], "left" if keep else "inner")
+        .selectExpr("amount", f"inline({targets})")
+        .groupBy("id", "shards")
+        .agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
+    )
