@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,9 +65,7 @@ class FailureModel:
             examples = _with_features(lookup(history, others, ["to_address", "fold"], "left"))
             calls, failures = folds.selectExpr("sum(calls)", "sum(failures)").fillna(0).first()
             if 0 < failures < calls:
-                examples = scratch.freeze(examples.selectExpr(*_FEATURES, "double(failed) AS label"))
-                estimator = LogisticRegression(regParam=1e-4, tol=1e-4)
-                log_odds = LinearScore.fit(estimator, examples, list(_FEATURES))
+                log_odds = _fit_log_odds(examples, scratch)
             else:
                 log_odds = LinearScore(math.log((failures + 1) / (calls - failures + 1)))
         log_odds.save(folder / "log_odds")
@@ -90,6 +88,20 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.fillna(0, list(_RECORD)).withColumns(features)
 
 
+def _fit_log_odds(examples: DataFrame, scratch: Scratch) -> LinearScore:
+    """Fit by Newton's method, on counts of the examples that agree to one decimal.
+
+    Every example counts, but the solver's passes read a table whose size doesn't follow the data.
+    """
+    coarse = (F.rint(F.col(name) * 10) / 10 for name in _FEATURES)
+    cases = examples.select(*coarse, F.col("failed").cast("double")).toDF(*_FEATURES, "label")
+    counted = scratch.freeze(cases.groupBy(*cases.columns).count())
+    estimator = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, tol=1e-2
+    )
+    return LinearScore.fit(estimator, counted, list(_FEATURES))
+
+
 def transaction_failure_model(
     spark: SparkSession, root: str, model_path: str | None = None, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:

@@ -4,9 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +25,15 @@ class LinearScore:
     @classmethod
     def fit(
         cls,
-        estimator: LinearRegression | LogisticRegression,
+        estimator: LinearRegression | GeneralizedLinearRegression,
         examples: DataFrame,
         features: Sequence[str],
     ) -> Self:
         """Train on rows that have the feature columns and a `label`."""
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         model = estimator.fit(assembler.transform(examples))
-        return cls(model.intercept, dict(zip(features, map(float, model.coefficients), strict=True)))
+        weights = zip(features, map(float, model.coefficients), strict=True)
+        return cls(model.intercept, dict(weights))
 
     @classmethod
     def load(cls, folder: Folder) -> Self:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.reshape import union_all
+from ledgerloom.storage import Scratch
 
 BAND, OFFSET, AT_HOME = "band", "band_offset", "at_home"
 
@@ -43,15 +44,22 @@ def overlapping_bands(
     return rows.withColumn("_step", F.explode(steps)).withColumns(placed).drop("_step")
 
 
+def even_bands(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add a `band` that rises with `order` and holds one task's rows, however the values crowd.
+
+    The rows are stored, since the bounds come from a sample and would differ on a second reading.
+    """
+    return scratch.freeze(rows.repartitionByRange(*order).withColumn(BAND, F.spark_partition_id()))
+
+
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column, value: str
+    banded: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `previous` and `following` value.
 
-    `band` must never fall as `order` rises, `order` must be unique in a group, and neither the
-    keys nor the value may be null. `rows` is read twice, so freeze it if it is costly.
+    The `band` column, which is dropped, must never fall as `order` rises. `order` must be unique in
+    a group, and neither the keys nor the value may be null. The rows are read twice.
     """
-    banded = rows.withColumn(BAND, band)
     edge = F.struct(*order, F.col(value).alias("_value"))
     across = Window.partitionBy(*keys).orderBy(BAND)
     seams = (
@@ -68,7 +76,7 @@ def with_neighbours(
     )
     within = Window.partitionBy(*keys, BAND).orderBy(*order)
     return banded.join(seams, [*keys, BAND], "left").select(
-        *rows.columns,
+        *banded.drop(BAND).columns,
         (F.row_number().over(within) + F.coalesce("_rows_before", F.lit(0))).alias("position"),
         F.coalesce(F.lag(value).over(within), "_before").alias("previous"),
         F.coalesce(F.lead(value).over(within), "_after").alias("following"),

@@ -97,7 +97,7 @@ class DailyCatchUp:
 
 def ledger_daily_catchup(spark: SparkSession, export: str) -> DataFrame:
     """Load every day of the three tables as its own batch and return the journal of outcomes."""
-    source = as_day_folders(spark, export, RAW_TABLES)
-    job = DailyCatchUp(source, Warehouse.parquet(spark), fresh_folder(spark, "journal"))
-    job.run()
+    with as_day_folders(spark, export, RAW_TABLES) as source:
+        job = DailyCatchUp(source, Warehouse.parquet(spark), fresh_folder(spark, "journal"))
+        job.run()
     return job.outcomes()

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordered import with_neighbours
+from ledgerloom.operators.ordered import BAND, with_neighbours
 from ledgerloom.sinks.merge_table import MergeTable, newest_group_wins
 from ledgerloom.sources.deliveries import RAW_CONTRACTS
 from ledgerloom.sources.ledger import trim_text
@@ -22,10 +22,10 @@ def code_versions(observations: DataFrame, scratch: Scratch) -> DataFrame:
     A version starts wherever the code differs from the one before, so a code that comes back later
     is a new version.
     """
-    band = F.shiftright("block_number", _BAND_BITS)
 
     def along_the_chain(rows: DataFrame, value: str) -> DataFrame:
-        return with_neighbours(scratch.freeze(rows), ["address"], ["block_number"], band, value)
+        banded = scratch.freeze(rows).withColumn(BAND, F.shiftright("block_number", _BAND_BITS))
+        return with_neighbours(banded, ["address"], ["block_number"], value)
 
     starts = along_the_chain(observations, "code_sha256").where("NOT previous <=> code_sha256")
     return along_the_chain(starts.select(*observations.columns), "block_number").selectExpr(

@@ -145,15 +145,14 @@ def contracts_etl(spark: SparkSession, export: str, year: int = 2026) -> DataFra
 
 def ledger_backfill_run(spark: SparkSession, export: str, year: int = 2025) -> DataFrame:
     """Backfill a year of all three tables and say, per table, what was loaded or why not."""
-    source = as_day_folders(spark, export, RAW_TABLES)
-    outcomes = backfill(source, DayRange.year(year), Warehouse.parquet(spark))
+    with as_day_folders(spark, export, RAW_TABLES) as source:
+        outcomes = backfill(source, DayRange.year(year), Warehouse.parquet(spark))
     return literal_rows(spark, outcomes, OUTCOME_COLUMNS)
 
 
 def _load_year(spark: SparkSession, export: str, delivery: Delivery, year: int) -> DataFrame:
     """The table after the load: empty, with the reason in the log, if the batch was refused."""
     spec, warehouse = delivery.spec, Warehouse.parquet(spark)
-    raw = as_day_folders(spark, export, [delivery]).extract(spec, DayRange.year(year))
-    with suppress(RejectedRowsError):
-        load_batch(raw, spec, warehouse)
+    with as_day_folders(spark, export, [delivery]) as source, suppress(RejectedRowsError):
+        load_batch(source.extract(spec, DayRange.year(year)), spec, warehouse)
     return warehouse.read(spec.target, loaded_schema(spark, spec))

@@ -35,23 +35,28 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _count_copies(raw: DataFrame, table: Delivery, key: str) -> DataFrame:
-    """Each level is counted from the one before it, so the table is scanned once."""
-    trimmed = (
-        F.trim(field.source).alias(field.source) if field.data_type == TEXT else field.source
-        for field in table.spec.fields
-    )
+    """Only the trimmed rows are shuffled whole.
+
+    A trimmed row has at most one spelling without padding, so of the rows as delivered just the few
+    padded ones have to be compared.
+    """
+    rows = source_columns(raw, table.spec)
+    texts = [field.source for field in table.spec.fields if field.data_type == TEXT]
+    is_padded = F.expr(" OR ".join(f"NOT trim({name}) <=> {name}" for name in texts))
     per_key = (
-        drop_copies(source_columns(raw, table.spec))
-        .groupBy(*trimmed)
-        .agg(F.sum(COPIES).alias(COPIES), F.count("*").alias("spellings"))
+        rows.withColumn("is_bare", ~is_padded)
+        .withColumns({name: F.trim(name) for name in texts})
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias(COPIES), F.max("is_bare").alias("is_bare"))
         .groupBy(key)
         .agg(
             F.sum(COPIES).alias(COPIES),
-            F.sum("spellings").alias("spellings"),
+            F.count_if("is_bare").alias("spellings"),
             F.count("*").alias("versions"),
         )
     )
-    figures = per_key.agg(
+    padded = rows.where(is_padded).distinct().agg(F.count("*").alias("spellings"))
+    figures = per_key.unionByName(padded, allowMissingColumns=True).agg(
         total(COPIES).alias("raw_rows"),
         total("spellings").alias("distinct_raw"),
         total("versions").alias("distinct_trimmed"),

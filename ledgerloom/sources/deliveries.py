@@ -40,6 +40,19 @@ class Delivery:
         """The table under the schema of its files, for jobs that convert or check types."""
         return spark.read.parquet(self.locate(spark, root))
 
+    def read_stream(self, spark: SparkSession, root: str, max_bytes_per_batch: int) -> DataFrame:
+        """The table's files as they arrive, under its usual schema."""
+        parent, _, name = self.locate(spark, root).rpartition("/")
+        # A flat export may be a single file, which a stream accepts only as a glob.
+        pattern = name if name == self.day_folder else "{" + name + "}"
+        return (
+            spark.readStream.schema(self.schema)
+            .option("maxBytesPerTrigger", max_bytes_per_batch)
+            # By default Spark skips a file whose time stamp is a week older than the newest one.
+            .option("maxFileAge", "36500d")
+            .parquet(f"{parent}/{pattern}")
+        )
+
 
 def _typed(spec: TableSpec, **further: DataType) -> Delivery:
     types = {field.source: field.data_type for field in spec.fields}

@@ -4,7 +4,8 @@ That lets a job be rehearsed end to end on a snapshot before it is pointed at li
 row is added, changed or left out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
@@ -14,23 +15,28 @@ from pyspark.sql import functions as F
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.day_folders import DayFolders
 from ledgerloom.sources.deliveries import Delivery
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, Scratch
 
 DELIVERED_AT = "last_modified"
 DEFAULT_CUTOFF = datetime(2026, 1, 15, tzinfo=UTC)
 
 
-def as_day_folders(spark: SparkSession, export: str, tables: Sequence[Delivery]) -> DayFolders:
-    """The export itself if it is made of day folders, else a copy of it laid out in them."""
+@contextmanager
+def as_day_folders(
+    spark: SparkSession, export: str, tables: Sequence[Delivery]
+) -> Iterator[DayFolders]:
+    """The export itself if it is made of day folders, else a copy in them for the `with` block."""
     if all((Folder(spark, export) / table.spec.name).exists() for table in tables):
-        return DayFolders(spark, export)
-    source = DayFolders(spark, fresh_folder(spark, "source").path)
+        yield DayFolders(spark, export)
+        return
+    with Scratch(spark) as scratch:
+        source = DayFolders(spark, scratch.folder().path)
 
-    def land(table: Delivery) -> None:
-        source.land(table.spec, table.read_as_stored(spark, export))
+        def land(table: Delivery) -> None:
+            source.land(table.spec, table.read_as_stored(spark, export))
 
-    side_by_side(spark, (partial(land, table) for table in tables))
-    return source
+        side_by_side(spark, (partial(land, table) for table in tables))
+        yield source
 
 
 def two_waves(deliveries: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -91,6 +91,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def given_or_fresh(spark: SparkSession, path: str | None, purpose: str) -> Folder:
+    """The caller's folder, or without one an unused path in the shared folder."""
+    return Folder(spark, path) if path else fresh_folder(spark, purpose)
+
+
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     """Shuffle rows for a write with one folder per value: few files each, more for a busy value.
 
@@ -123,16 +128,20 @@ class Scratch:
         file_system, path = self._folder._resolve()
         file_system.delete(path, True)
 
+    def folder(self) -> Folder:
+        """An unused path inside the private folder."""
+        return self._folder / uuid.uuid4().hex
+
     def freeze(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once; the returned frame is readable until the block ends.
 
         A filter on the `partition_by` column then reads only the files that it needs.
         """
-        return _write_and_reopen(rows, self._folder / uuid.uuid4().hex, partition_by).rows
+        return _write_and_reopen(rows, self.folder(), partition_by).rows
 
     def stage(self, rows: DataFrame) -> Staged:
         """Like `freeze`, for rows whose files may later be published as they are."""
-        return _write_and_reopen(rows, self._folder / uuid.uuid4().hex)
+        return _write_and_reopen(rows, self.folder())
 
 
 def _write_and_reopen(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> Staged:

@@ -1,6 +1,8 @@
 """Structured Streaming jobs over arriving files.
 
 No result depends on batch boundaries, arrival order or restarts. Deliveries may be days late and
-must still count, so no job drops rows by a watermark. As in `plans`, each module ends with replays
-of `(spark, export)`.
+must still count, so no job drops rows by a watermark.
+
+Each module ends with functions of `(spark, root, home)` that process what has arrived under `root`
+and return the job's table. Called again with the same `home`, they go on where they stopped.
 """

@@ -5,17 +5,17 @@ answer. So these jobs keep their facts as rows of tables, not as one state value
 micro-batch works out again only the keys that it touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.ordered import with_neighbours
+from ledgerloom.operators.ordered import even_bands, with_neighbours
 from ledgerloom.plans.reorg import Sightings
 from ledgerloom.sinks.batch_table import BATCH, BatchTable
 from ledgerloom.sinks.merge_table import MergeTable, newest_group_wins, newest_row_wins
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS
 from ledgerloom.sources.ledger import trim_text
-from ledgerloom.storage import Folder, Scratch, fresh_folder
+from ledgerloom.storage import Folder, Scratch, given_or_fresh
 from ledgerloom.streaming.job import StreamJob
 
 
@@ -38,15 +38,17 @@ class ReorgAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         blocks = self._sightings.record(rows, batch)
         order = ["first_seen", "hash"]
-        ranked = with_neighbours(blocks, ["number"], order, _minute("first_seen"), "hash")
-        alerts = ranked.where("position > 1").selectExpr(
-            "number",
-            "hash",
-            "previous AS replaced_hash",
-            "first_seen AS detected_at",
-            "CAST(position AS int) AS rival_number",
-        )
-        self._alerts.merge(alerts, batch)
+        with Scratch(self.spark) as scratch:
+            banded = even_bands(blocks, ["number", *order], scratch)
+            rivals = with_neighbours(banded, ["number"], order, "hash").where("position > 1")
+            alerts = rivals.selectExpr(
+                "number",
+                "hash",
+                "previous AS replaced_hash",
+                "first_seen AS detected_at",
+                "CAST(position AS int) AS rival_number",
+            )
+            self._alerts.merge(alerts, batch)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -127,8 +129,9 @@ def _block_states(arrivals: DataFrame, scratch: Scratch) -> DataFrame:
     overfull = totals.where("expected > 0 AND received > expected").select("hash", "expected")
     contents = lookup(arrivals.where(~is_block).drop("expected"), overfull, "hash")
     order = ["arrived_at", "transaction_hash"]
+    banded = even_bands(contents, ["hash", *order], scratch)
     enough = (
-        with_neighbours(contents, ["hash"], order, _minute("arrived_at"), "arrived_at")
+        with_neighbours(banded, ["hash"], order, "arrived_at")
         .where("position = expected")
         .select("hash", arrived.alias("enough_at"))
     )
@@ -139,15 +142,11 @@ def _block_states(arrivals: DataFrame, scratch: Scratch) -> DataFrame:
     return totals.join(enough, "hash", "left").withColumn("complete_at", complete_at)
 
 
-def _minute(column: str) -> Column:
-    return F.floor(F.unix_seconds(column) / 60)
-
-
-def stream_reorg_alerts(spark: SparkSession, export: str) -> DataFrame:
+def stream_reorg_alerts(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Raise an alert whenever a different block is delivered for a height that has one."""
-    return ReorgAlerts(fresh_folder(spark, "reorg-alerts")).replay(export)
+    return ReorgAlerts(given_or_fresh(spark, home, "reorg-alerts")).catch_up(root)
 
 
-def stream_block_completeness(spark: SparkSession, export: str) -> DataFrame:
+def stream_block_completeness(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Tell, from both feeds, when each block has all its transactions and can be published."""
-    return BlockCompleteness(fresh_folder(spark, "completeness")).replay(export)
+    return BlockCompleteness(given_or_fresh(spark, home, "completeness")).catch_up(root)

@@ -1,20 +1,16 @@
-"""What all streaming jobs share: reading feeds, saving progress, and replaying an export."""
+"""What all streaming jobs share: reading feeds, saving progress and dropping redeliveries."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.rows import row_digest
-from ledgerloom.session import side_by_side
 from ledgerloom.sources.deliveries import Delivery
-from ledgerloom.sources.replay import DEFAULT_CUTOFF, two_waves
-from ledgerloom.storage import Folder, Scratch, fresh_folder
+from ledgerloom.storage import Folder, Scratch
 
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session chose.
 _STATE_ON_DISK = {
@@ -68,14 +64,7 @@ class StreamJob(ABC):
 
         `max_bytes_per_batch` cuts a backlog into batches; it leaves no file out.
         """
-        feeds = [
-            self.spark.readStream.schema(feed.schema)
-            .option("maxBytesPerTrigger", max_bytes_per_batch)
-            # By default Spark skips a file whose time stamp is a week older than the newest one.
-            .option("maxFileAge", "36500d")
-            .parquet(feed.locate(self.spark, source_root))
-            for feed in self.feeds
-        ]
+        feeds = [f.read_stream(self.spark, source_root, max_bytes_per_batch) for f in self.feeds]
         writer = (
             self.transform(*feeds)
             .writeStream.outputMode("update")
@@ -86,22 +75,9 @@ class StreamJob(ABC):
         with _defaults(self.spark, _STATE_ON_DISK if self.is_stateful else {}):
             return writer.start()
 
-    def catch_up(self, source_root: str) -> None:
-        """Process the files that have arrived since the last run, then stop."""
+    def catch_up(self, source_root: str) -> DataFrame:
+        """Process the files that have arrived since the last run, stop, and return `result`."""
         self.start(source_root).awaitTermination()
-
-    def replay(self, export: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-        """Feed an export to a new job in two waves, with a restart in between; return `result`."""
-        source = fresh_folder(self.spark, "feeds")
-
-        def deliver(feed: Delivery, rows: DataFrame) -> None:
-            rows.write.mode("append").parquet((source / feed.spec.name).path)
-
-        waves = [two_waves(feed.read(self.spark, export), cutoff) for feed in self.feeds]
-        for wave in zip(*waves, strict=True):
-            arrivals = zip(self.feeds, wave, strict=True)
-            side_by_side(self.spark, (partial(deliver, feed, rows) for feed, rows in arrivals))
-            self.catch_up(source.path)
         return self.result()
 
     def _run_and_store(self, rows: DataFrame, batch: int) -> None:

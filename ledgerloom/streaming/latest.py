@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.sinks.merge_table import MergeTable
 from ledgerloom.sources.deliveries import RAW_CONTRACTS, RAW_TRANSACTIONS
 from ledgerloom.sources.ledger import trim_text
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, given_or_fresh
 from ledgerloom.streaming.job import StreamJob
 
 
@@ -79,11 +79,11 @@ class SenderState(StreamJob):
         return per_sender.select("from_address", "latest.*", "first_time", "last_time")
 
 
-def stream_contracts_upsert(spark: SparkSession, export: str) -> DataFrame:
+def stream_contracts_upsert(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Keep each contract's newest code up to date as contract files arrive."""
-    return NewestCode(fresh_folder(spark, "newest-code")).replay(export)
+    return NewestCode(given_or_fresh(spark, home, "newest-code")).catch_up(root)
 
 
-def stream_sender_state(spark: SparkSession, export: str) -> DataFrame:
+def stream_sender_state(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Keep each sender's latest transaction current, for wallets that need the next nonce."""
-    return SenderState(fresh_folder(spark, "sender-state")).replay(export)
+    return SenderState(given_or_fresh(spark, home, "sender-state")).catch_up(root)

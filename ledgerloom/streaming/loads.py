@@ -10,7 +10,7 @@ from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.session import side_by_side
 from ledgerloom.sinks.batch_table import BATCH, BatchTable
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS, Delivery
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, given_or_fresh
 from ledgerloom.streaming.job import StreamJob, first_occurrences
 from ledgerloom.tables import TEXT
 
@@ -45,12 +45,12 @@ class StreamingLoad(StreamJob):
         return self.loaded.read().drop(BATCH)
 
 
-def stream_blocks_load(spark: SparkSession, export: str) -> DataFrame:
+def stream_blocks_load(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Load blocks as their files arrive, with the fee percentage, and return BLOCKS."""
-    return StreamingLoad(fresh_folder(spark, "block-stream"), RAW_BLOCKS).replay(export)
+    return StreamingLoad(given_or_fresh(spark, home, "block-stream"), RAW_BLOCKS).catch_up(root)
 
 
-def stream_transactions_load(spark: SparkSession, export: str) -> DataFrame:
+def stream_transactions_load(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Load transactions as their files arrive, padded copies merged, and return TRANSACTIONS."""
-    home = fresh_folder(spark, "transaction-stream")
-    return StreamingLoad(home, RAW_TRANSACTIONS, Dedup.NORMALISED).replay(export)
+    folder = given_or_fresh(spark, home, "transaction-stream")
+    return StreamingLoad(folder, RAW_TRANSACTIONS, Dedup.NORMALISED).catch_up(root)

@@ -12,7 +12,7 @@ from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS
 from ledgerloom.sources.ledger import Ledger, trim_text
 from ledgerloom.sources.replay import DELIVERED_AT
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, given_or_fresh
 from ledgerloom.streaming.job import StreamJob, first_occurrences
 from ledgerloom.tables import TRANSACTIONS
 
@@ -152,17 +152,17 @@ class ContractCalls(StreamJob):
         return parts.groupBy("date", "address").agg(*sums)
 
 
-def stream_rule_monitor(spark: SparkSession, export: str) -> DataFrame:
+def stream_rule_monitor(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Count rule breaks in the transaction feed per hour of delivery, and flag the bad hours."""
-    return RuleMonitor(fresh_folder(spark, "rule-monitor")).replay(export)
+    return RuleMonitor(given_or_fresh(spark, home, "rule-monitor")).catch_up(root)
 
 
-def stream_gas_price_windows(spark: SparkSession, export: str) -> DataFrame:
+def stream_gas_price_windows(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Publish the gas price over sliding hours of block time, setting late rows aside."""
-    return GasPriceWindows(fresh_folder(spark, "price-windows")).replay(export)
+    return GasPriceWindows(given_or_fresh(spark, home, "price-windows")).catch_up(root)
 
 
-def stream_contract_calls(spark: SparkSession, export: str) -> DataFrame:
+def stream_contract_calls(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Count calls and failures per known contract and day as transactions arrive."""
-    contracts = Ledger(spark, export).contract_addresses()
-    return ContractCalls(fresh_folder(spark, "contract-calls"), contracts).replay(export)
+    contracts = Ledger(spark, root).contract_addresses()
+    return ContractCalls(given_or_fresh(spark, home, "contract-calls"), contracts).catch_up(root)

@@ -12,6 +12,7 @@ from ledgerloom.operators.ordered import (
     AT_HOME,
     BAND,
     OFFSET,
+    even_bands,
     missing_ranges,
     overlapping_bands,
     with_neighbours,
@@ -66,7 +67,18 @@ def test_neighbours_are_found_across_bands_and_empty_bands(spark):
     table = literal_rows(spark, [*values, ("alone", 5, 1)], "key string, t bigint, v int")
     whole = Window.partitionBy("key").orderBy("t")
     plain = table.select("*", *(f.over(whole) for f in (F.row_number(), F.lag("v"), F.lead("v"))))
-    assert rows(with_neighbours(table, ["key"], ["t"], F.shiftright("t", 4), "v")) == rows(plain)
+    banded = table.withColumn(BAND, F.shiftright("t", 4))
+    assert rows(with_neighbours(banded, ["key"], ["t"], "v")) == rows(plain)
+
+
+def test_even_bands_split_a_group_whose_times_all_tie(spark, scratch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tied = spark.range(4000).selectExpr("'hot' AS key", "0 AS time", "id")
+    banded = even_bands(tied, tied.columns, scratch)
+    assert max(rows(banded.groupBy(BAND).count(), "count")) < (1000,)
+    ranked = with_neighbours(banded, ["key"], ["time", "id"], "id")
+    expected = [(n, n + 1, n - 1 if n else None) for n in range(4000)]
+    assert rows(ranked, "id", "position", "previous") == expected
 
 
 def test_missing_ranges_are_found_at_every_level(spark):
