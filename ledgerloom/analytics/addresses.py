@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import WEI, cost_wei, exact, total, value_moved
 from ledgerloom.functions.cells import parse_day
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sinks.batch_table import BATCH, BatchTable
+from ledgerloom.sinks.batch_table import BatchTable
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, given_or_fresh
 
 # Each transaction once as its sender sees it and once as its recipient does, without a second scan.
 _BOTH_ENDS = (
@@ -16,12 +16,22 @@ _BOTH_ENDS = (
     "AS (address, other, outgoing)"
 )
 
+_ADDRESS_TABLE = (
+    "address string, sent bigint, received bigint, value_sent double, value_received double, "
+    "fees_wei decimal(38,0), counterparties bigint, first_date string, last_date string, is_contract boolean"
+)
+
+
+def read_address_table(folder: Folder) -> DataFrame:
+    """The address table as `address_activity_summary` last built it in a folder."""
+    return BatchTable(folder, _ADDRESS_TABLE).read_newest()
+
 
 def address_activity_summary(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Build the address table: what each address sent, received and paid, with whom and when.
 
-    Each build is a new batch of the `BatchTable` at `table` (by default a new one) and replaces the
-    batch before it in a single step, so that readers never find the table half written.
+    The table lies in the folder `table`, by default a new one. A build replaces the one before it in
+    a single step, so `read_address_table` never finds the table empty or half written.
     """
     ledger, outgoing = Ledger(spark, root), F.col("outgoing")
     amounts = {
@@ -52,9 +62,9 @@ def address_activity_summary(spark: SparkSession, root: str, table: str | None =
         .join(ledger.contract_addresses().withColumn("is_contract", F.lit(True)), "address", "left")
         .fillna(False, "is_contract")
     )
-    folder = Folder(spark, table) if table else fresh_folder(spark, "addresses")
-    builds = BatchTable(folder, activity.schema)
-    return builds.read([builds.append(activity)]).drop(BATCH)
+    folder = given_or_fresh(spark, table, "addresses")
+    BatchTable(folder, _ADDRESS_TABLE).append(activity)
+    return read_address_table(folder)
 
 
 def address_cumulative_flows(spark: SparkSession, root: str) -> DataFrame:

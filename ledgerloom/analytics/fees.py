@@ -34,8 +34,7 @@ def transaction_fee_facts(
         burned.alias("burned_wei"),
         F.try_subtract(fee, burned).alias("tip_wei"),
     )
-    warehouse.replace_days(facts, FEE_TABLE, "date")
-    return warehouse.read(FEE_TABLE, facts.schema)
+    return warehouse.rebuild_days(facts, FEE_TABLE, "date")
 
 
 def miner_revenue_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -41,8 +41,7 @@ def daily_chain_summary(
         .agg(F.count("*").alias("new_contracts"))
     )
     summary = blocks.join(transactions, "date", "full").join(contracts, "date", "full").fillna(0)
-    warehouse.replace_days(summary, SUMMARY_TABLE, "date")
-    return warehouse.read(SUMMARY_TABLE, summary.schema)
+    return warehouse.rebuild_days(summary, SUMMARY_TABLE, "date")
 
 
 def transaction_type_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,13 @@ from ledgerloom.plans import (
     gap_repair,
     gated_load,
     incremental,
+    preview,
     quarantine,
     reload,
     reorg,
     upsert,
 )
-from ledgerloom.quality import completeness, gates, profiles, reconciliation
+from ledgerloom.quality import completeness, drift, gates, profiles, reconciliation
 from ledgerloom.sketches import estimates, near_duplicates
 from ledgerloom.streaming import chain, latest, loads, metrics
 
@@ -28,11 +29,16 @@ _JOBS = (
     gated_load.contracts_etl,
     gated_load.ledger_backfill_run,
     catchup.ledger_daily_catchup,
+    preview.blocks_enriched,
+    preview.transactions_clean,
+    preview.contracts_clean,
     quarantine.blocks_quarantine_load,
     quarantine.transactions_quarantine_load,
+    quarantine.transactions_quarantine_release,
     quarantine.text_blocks_load,
     quarantine.text_transactions_load,
     reload.transactions_reload_days,
+    reload.transactions_load_audit,
     incremental.transactions_incremental_load,
     upsert.transactions_upsert,
     reorg.blocks_reorg_merge,
@@ -44,6 +50,7 @@ _JOBS = (
     profiles.duplicate_report,
     profiles.transactions_column_profile,
     profiles.hex_format_audit,
+    drift.transactions_drift_daily,
     completeness.day_completeness,
     completeness.block_number_gaps,
     reconciliation.block_totals_reconciliation,

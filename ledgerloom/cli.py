@@ -1,50 +1,26 @@
-"""The command line. It exits with 0 on success, 1 if data was rejected, and 2 if it was unusable."""
+"""Load, check and analyse a ledger's exports.
+
+The exit status is 0 on success, 1 if data was rejected or is stale, and 2 if the input was unusable.
+"""
 
 import argparse
 import inspect
-import json
 import logging
 import sys
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from ledgerloom import commands
 from ledgerloom.catalog import CATALOG
-from ledgerloom.errors import SchemaError, SourceMissingError
+from ledgerloom.errors import RejectedRowsError, SchemaError, SourceMissingError
 from ledgerloom.operators.cleaning import Dedup
-from ledgerloom.plans.catchup import DailyCatchUp
-from ledgerloom.plans.gated_load import REJECTED, backfill
-from ledgerloom.plans.quarantine import load_with_quarantine
-from ledgerloom.plans.reload import reload_days
 from ledgerloom.session import build_session
-from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.sources.day_folders import DayFolders, DayRange
-from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS
-from ledgerloom.sources.ledger import Ledger
-from ledgerloom.spec import DAY, TableSpec
-from ledgerloom.storage import Folder
-from ledgerloom.streaming.chain import BlockCompleteness, ReorgAlerts
-from ledgerloom.streaming.latest import NewestCode, SenderState
-from ledgerloom.streaming.loads import StreamingLoad
-from ledgerloom.streaming.metrics import ContractCalls, GasPriceWindows, RuleMonitor
 from ledgerloom.tables import LEDGER
 
 SUCCESS, DATA_REJECTED, UNUSABLE_INPUT = 0, 1, 2
 
-_TABLES = {spec.name: spec for spec in LEDGER}
-_STREAMS = {
-    "blocks": lambda home, _: StreamingLoad(home, RAW_BLOCKS),
-    "transactions": lambda home, _: StreamingLoad(home, RAW_TRANSACTIONS, Dedup.NORMALISED),
-    "contracts": lambda home, _: NewestCode(home),
-    "rule-monitor": lambda home, _: RuleMonitor(home),
-    "gas-prices": lambda home, _: GasPriceWindows(home),
-    "block-completeness": lambda home, _: BlockCompleteness(home),
-    "sender-state": lambda home, _: SenderState(home),
-    "reorg-alerts": lambda home, _: ReorgAlerts(home),
-    "contract-calls": lambda home, ledger: ContractCalls(home, ledger.contract_addresses()),
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -56,102 +32,87 @@ def main(argv: Sequence[str] | None = None) -> int:
         return SUCCESS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or build_session(f"ledgerloom {args.command}", args.event_log)
     try:
-        return args.run(spark or build_session(f"ledgerloom {args.command}", args.event_log), args)
-    except (SourceMissingError, SchemaError) as error:
+        return DATA_REJECTED if args.run(spark, args) else SUCCESS
+    except (RejectedRowsError, SourceMissingError, SchemaError) as error:
         print(f"error: {error}", file=sys.stderr)
-        return UNUSABLE_INPUT
-
-
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Append a range of days, each table as one all-or-nothing batch."""
-    source, warehouse = DayFolders(spark, args.source), _warehouse(spark, args)
-    outcomes = backfill(source, _days(args), warehouse, _specs(args), args.dedup)
-    return _report(outcome._asdict() for outcome in outcomes)
-
-
-def _catchup(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load each day that the journal doesn't list yet as a batch of its own."""
-    source, journal = DayFolders(spark, args.source), Folder(spark, args.journal)
-    job = DailyCatchUp(source, _warehouse(spark, args), journal, _specs(args))
-    outcomes = job.run(_days(args), args.retry_rejected)
-    return _report({DAY.name: day.isoformat(), **outcome._asdict()} for day, outcome in outcomes)
-
-
-def _quarantine(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Append the sound rows of a range of days, and set the others aside."""
-    for spec in _specs(args):
-        raw = DayFolders(spark, args.source).extract(spec, _days(args))
-        load_with_quarantine(raw, spec, _warehouse(spark, args), args.dedup)
-    return SUCCESS
+        return DATA_REJECTED if isinstance(error, RejectedRowsError) else UNUSABLE_INPUT
 
 
-def _reload(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Replace a range of days in tables that are kept by day. No rules apply."""
-    for spec in _specs(args):
-        raw = DayFolders(spark, args.source).extract(spec.by_day(), _days(args))
-        reload_days(raw, spec, _days(args), _warehouse(spark, args))
-    return SUCCESS
-
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
+    parser.set_defaults(waive=[])
+    choices = parser.add_subparsers(dest="command", required=True)
+    choices.add_parser("list", help="Name every job that `run` takes.")
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a streaming job on arriving files, going on from its saved progress."""
-    job = _STREAMS[args.job](Folder(spark, args.home), Ledger(spark, args.source))
-    job.start(args.source, args.every).awaitTermination()
-    return SUCCESS
+    def command(run: Callable, *option_groups: Callable) -> Callable:
+        """Add the command named after a function. Returns the means to add arguments of its own."""
+        added = choices.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        added.add_argument("--event-log", metavar="FOLDER", help="keep Spark's event log here")
+        for add_options in option_groups:
+            add_options(added.add_argument)
+        return added.add_argument
+
+    command(commands.backfill, _source, _days, _tables, _sink, _waivers, _dedup)
+    command(commands.quarantine, _source, _days, _tables, _sink, _waivers, _dedup)
+    command(commands.release, _tables, _sink, _waivers)
+    command(commands.reload, _source, _days, _tables, _sink)
+    command(commands.audit, _source, _days, _tables, _sink)
+    command(commands.repair, _source, _sink)
+
+    add = command(commands.catchup, _source, _days, _tables, _sink, _waivers)
+    add("--journal", required=True, metavar="FOLDER", help="where each day's outcome is recorded")
+    add("--retry-rejected", action="store_true", help="try rejected days again")
+
+    add = command(commands.text, _source, _sink)
+    add("table", choices=commands.TEXT_EXPORTS)
+    add("--strict", action="store_true", help="load nothing if any cell is unreadable")
+
+    add = command(commands.merge, _source, _home, _output)
+    add("table", choices=commands.MERGES)
+    add("--since", type=_instant, metavar="TIME", help="take only rows delivered from this time on")
+
+    add = command(commands.stream, _source, _home, _output)
+    add("job", choices=commands.STREAMS)
+    add("--every", help="keep running at this interval, such as '1 minute'")
+
+    add = command(commands.train, _source, _home, _output)
+    add("model", choices=commands.MODELS)
+    add("--before", required=True, type=_instant, metavar="TIME", help="learn from what happened earlier")
+
+    command(commands.score, _source, _home, _output)("model", choices=commands.MODELS)
+    command(commands.run, _source, _output)("job", choices=CATALOG, metavar="job")
+    return parser
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a job that `list` names, and write its result or show the first rows."""
-    result = CATALOG[args.job](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=70)
-    return SUCCESS
+def _source(add: Callable) -> None:
+    add("--source", required=True, metavar="ROOT", help="root of the delivered tables")
 
 
-def _report(outcomes: Iterable[Mapping]) -> int:
-    status = SUCCESS
-    for outcome in outcomes:
-        print(json.dumps(outcome))
-        if outcome["status"] == REJECTED:
-            status = DATA_REJECTED
-    return status
+def _days(add: Callable) -> None:
+    add("--first", type=date.fromisoformat, default=date.min, metavar="YYYY-MM-DD", help="first day")
+    add("--last", type=date.fromisoformat, default=date.max, metavar="YYYY-MM-DD", help="last day")
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.format, dict(args.option))
+def _tables(add: Callable) -> None:
+    names = [spec.name for spec in LEDGER]
+    add("--tables", nargs="+", choices=names, default=names)
 
 
-def _days(args: argparse.Namespace) -> DayRange:
-    return DayRange(args.first, args.last)
+def _waivers(add: Callable) -> None:
+    names = [rule.name for spec in LEDGER for rule in spec.rules]
+    add("--waive", nargs="+", choices=names, default=[], help="rules not to apply")
 
 
-def _specs(args: argparse.Namespace) -> list[TableSpec]:
-    return [spec for name, spec in _TABLES.items() if name in args.tables]
+def _dedup(add: Callable) -> None:
+    add("--dedup", type=Dedup, choices=Dedup, default=Dedup.RAW, help="compare rows as delivered or cleaned")
 
 
-def _key_and_value(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError("expected KEY=VALUE")
-    return key, value
-
-
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--source", required=True, help="root of the delivered tables")
-    common.add_argument("--event-log", metavar="FOLDER", help="keep Spark's event log here")
-
-    load = argparse.ArgumentParser(add_help=False, parents=[common])
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    load.add_argument("--first", default=date.min, help="first day to load", **day)
-    load.add_argument("--last", default=date.max, help="last day to load", **day)
-    load.add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
-    load.add_argument("--format", default="parquet", help="the sink's Spark data source")
-    load.add_argument(
+def _sink(add: Callable) -> None:
+    add("--format", default="parquet", help="the sink's Spark data source")
+    add(
         "--option",
         action="append",
         required=True,
@@ -160,29 +121,23 @@ def _parser() -> argparse.ArgumentParser:
         help="an option of the sink; path=FOLDER for a file format",
     )
 
-    parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Name every report and replay.")
 
-    def command(name: str, run, parent: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[parent], help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        return added
+def _home(add: Callable) -> None:
+    add("--home", required=True, metavar="FOLDER", help="where the tables, progress or model are kept")
 
-    for name, run in (("backfill", _backfill), ("quarantine", _quarantine)):
-        command(name, run, load).add_argument("--dedup", type=Dedup, choices=Dedup, default=Dedup.RAW)
-    command("reload", _reload, load)
 
-    catchup = command("catchup", _catchup, load)
-    catchup.add_argument("--journal", required=True, help="folder that records each day's outcome")
-    catchup.add_argument("--retry-rejected", action="store_true", help="try rejected days again")
+def _output(add: Callable) -> None:
+    add("--output", metavar="FOLDER", help="write the result to this new folder as plain Parquet")
 
-    stream = command("stream", _stream, common)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--home", required=True, help="folder for the job's tables and progress")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    report = command("run", _run, common)
-    report.add_argument("job", choices=CATALOG, metavar="job")
-    report.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
-    return parser
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+def _instant(text: str) -> datetime:
+    """An ISO 8601 time, in UTC unless it says otherwise."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)

@@ -1,6 +1,6 @@
 """Expressions that sum up a whole row in one cell."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def row_digest(schema: StructType) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "true"}), 256))
 
 
+def row_checksum(columns: Sequence[str], seed: int = 0) -> Column:
+    """A quick 64-bit hash that equal rows share. Unlike `xxhash64` alone, it minds where nulls are."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
 def _canonical(field: StructField) -> Column:
     cell = F.col(field.name)
     if isinstance(field.dataType, DoubleType):

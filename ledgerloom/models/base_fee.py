@@ -12,7 +12,7 @@ from ledgerloom.models import DEFAULT_SPLIT
 from ledgerloom.models.linear import LinearScore
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.storage import Folder, freeze, fresh_folder
+from ledgerloom.storage import Folder, freeze, given_or_fresh
 
 # A fullness outside [0, 1) is a block at its cap or a fault in the export, and says little.
 _FEATURES = {
@@ -59,6 +59,12 @@ class BaseFeeModel:
     def load(cls, folder: Folder) -> Self:
         return cls(LinearScore.load(folder))
 
+    @staticmethod
+    def inputs(ledger: Ledger) -> DataFrame:
+        """Every block that `score` can forecast."""
+        known = ("parent_hash", "timestamp", "base_fee_per_gas", "gas_used", "gas_limit")
+        return with_parents(ledger.blocks(*known))
+
     def score(self, blocks: DataFrame) -> DataFrame:
         """Add `predicted_base_fee`, from `parent_base_fee` and `parent_fullness` alone."""
         forecast = F.col("parent_base_fee") * F.exp(self.log_step.column())
@@ -73,9 +79,8 @@ def base_fee_forecast(
     spark: SparkSession, root: str, model_path: str | None = None, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
     """Train on blocks before `split`, save the model, and forecast each later block's base fee."""
-    known = ("parent_hash", "timestamp", "base_fee_per_gas", "gas_used", "gas_limit")
-    steps = freeze(with_parents(Ledger(spark, root).blocks(*known)).where("base_fee_per_gas > 0"))
+    steps = freeze(BaseFeeModel.inputs(Ledger(spark, root)).where("base_fee_per_gas > 0"))
     is_past = F.col("timestamp") < int(split.timestamp())
-    folder = Folder(spark, model_path) if model_path else fresh_folder(spark, "base-fee-model")
+    folder = given_or_fresh(spark, model_path, "base-fee-model")
     forecasts = BaseFeeModel.train(steps.where(is_past), folder).score(steps.where(~is_past))
     return forecasts.select("hash", "base_fee_per_gas", "parent_base_fee", "predicted_base_fee")

@@ -13,7 +13,7 @@ from ledgerloom.models import DEFAULT_SPLIT
 from ledgerloom.models.linear import LinearScore
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.storage import Folder, Scratch, freeze, fresh_folder
+from ledgerloom.storage import Folder, Scratch, freeze, given_or_fresh
 
 _FOLDS = 5
 _PLAIN_TRANSFER_GAS = 21_000
@@ -76,6 +76,11 @@ class FailureModel:
         records = folder.spark.read.parquet((folder / "records").path)
         return cls(records, LinearScore.load(folder / "log_odds"))
 
+    @staticmethod
+    def inputs(ledger: Ledger) -> DataFrame:
+        """Every transaction, with just what `score` looks at."""
+        return ledger.transactions("to_address", "gas", "value")
+
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `failure_probability`. Only `to_address`, `gas` and `value` are looked at."""
         described = _with_features(lookup(transactions, self.records, "to_address", "left"))
@@ -114,6 +119,6 @@ def transaction_failure_model(
         .withColumn("failed", F.col("receipt_status") == 0)
     )
     is_past = F.col("block_timestamp") < int(split.timestamp())
-    folder = Folder(spark, model_path) if model_path else fresh_folder(spark, "failure-model")
+    folder = given_or_fresh(spark, model_path, "failure-model")
     model = FailureModel.train(settled.where(is_past), folder)
     return model.score(settled.where(~is_past)).select("hash", "failed", "failure_probability")

@@ -12,7 +12,7 @@ from ledgerloom.models import DEFAULT_SPLIT
 from ledgerloom.operators.joins import lookup
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.storage import Folder, freeze, fresh_folder
+from ledgerloom.storage import Folder, freeze, given_or_fresh
 
 # Medians are found to within 1% in rank, from summaries that merge on the map side.
 _MEDIAN_ACCURACY = 100
@@ -52,6 +52,11 @@ class GasModel:
             read("by_kind", "kind string, usual_share double"),
         )
 
+    @staticmethod
+    def inputs(ledger: Ledger) -> DataFrame:
+        """Every transaction, with just what `score` looks at."""
+        return ledger.transactions("to_address", "gas", "value")
+
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `predicted_gas`, at most `gas`. Only `to_address`, `gas` and `value` are looked at."""
         guided = lookup(transactions.select("*", _kind()), self.by_kind, "kind", "left")
@@ -77,6 +82,6 @@ def gas_used_model(
         .where("gas > 0 AND receipt_gas_used > 0")
     )
     is_past = F.col("block_timestamp") < int(split.timestamp())
-    folder = Folder(spark, model_path) if model_path else fresh_folder(spark, "gas-model")
+    folder = given_or_fresh(spark, model_path, "gas-model")
     model = GasModel.train(measured.where(is_past), folder)
     return model.score(measured.where(~is_past)).select("hash", "receipt_gas_used", "predicted_gas")

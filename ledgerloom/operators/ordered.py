@@ -7,7 +7,7 @@ band's edges on to its neighbours. Their results are exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.reshape import union_all

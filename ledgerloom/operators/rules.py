@@ -1,8 +1,10 @@
 """Row rules: labelling the rows that break them, counting those, and refusing a batch."""
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from ledgerloom.errors import RejectedRowsError
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.rows import names_where
-from ledgerloom.operators.cleaning import BAD_COLUMNS, COPIES, finish
+from ledgerloom.operators.cleaning import BAD_COLUMNS, COPIES
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.spec import Rule, TableSpec
+from ledgerloom.storage import Scratch, Staged
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +36,22 @@ def broken_rules(spec: TableSpec) -> Column:
     return names_where({rule.name: F.expr(rule.broken_when) for rule in spec.rules})
 
 
-def split_by_rules(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """The sound rows, ready to be loaded, and the faulty ones with their `broken_rules`."""
-    labelled = rows.withColumn(BROKEN_RULES, broken_rules(spec))
-    faulty = F.col(BROKEN_RULES) != ""
-    if BAD_COLUMNS in rows.columns:
-        faulty |= F.expr(READABLE.broken_when)
-    return finish(labelled.where(~faulty), spec), labelled.where(faulty)
+def is_faulty(rows: DataFrame, spec: TableSpec) -> Column:
+    """Whether a row breaks a rule or has a cell flagged as unreadable. Never null."""
+    broken = (F.expr(rule.broken_when) for rule in _checks(rows, spec))
+    return reduce(operator.or_, broken, F.lit(False)).eqNullSafe(True)
+
+
+def sort_out(rows: DataFrame, spec: TableSpec, scratch: Scratch) -> tuple[Staged, DataFrame]:
+    """The sound rows, ready to be published, and the faulty ones with their `broken_rules`.
+
+    `rows` is evaluated once, so each row is in exactly one of the two.
+    """
+    faulty = is_faulty(rows, spec)
+    derived = (F.when(~faulty, build()).alias(name) for name, build in spec.derived.items())
+    refused, accepted = scratch.stage_apart(rows.select("*", *derived), faulty)
+    reasons = broken_rules(spec).alias(BROKEN_RULES)
+    return accepted.narrowed(spec.loaded_columns), refused.rows.select(*rows.columns, reasons)
 
 
 def violation_counters(rules: Sequence[Rule]) -> list[Column]:
@@ -49,11 +61,9 @@ def violation_counters(rules: Sequence[Rule]) -> list[Column]:
 
 def count_violations(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """`rows_read`, `rows_clean` and every rule's counter, from a single pass over clean rows."""
-    rules = (READABLE, *spec.rules) if BAD_COLUMNS in rows.columns else spec.rules
     rows_read = total(COPIES) if COPIES in rows.columns else F.count("*")
-    return rows.groupBy(*by).agg(
-        rows_read.alias("rows_read"), F.count("*").alias("rows_clean"), *violation_counters(rules)
-    )
+    counters = violation_counters(_checks(rows, spec))
+    return rows.groupBy(*by).agg(rows_read.alias("rows_read"), F.count("*").alias("rows_clean"), *counters)
 
 
 def rejection(counts: Row, spec: TableSpec) -> RejectedRowsError | None:
@@ -72,12 +82,15 @@ def rejection(counts: Row, spec: TableSpec) -> RejectedRowsError | None:
 def validate(rows: DataFrame, spec: TableSpec) -> None:
     """Raise a `ValueError` unless clean rows have the declared schema and keep every rule."""
     check_schema(rows, spec)
-    if spec.rules or BAD_COLUMNS in rows.columns:
-        if error := rejection(count_violations(rows, spec).first(), spec):
-            log.error("%s", error)
-            raise error
+    if _checks(rows, spec) and (error := rejection(count_violations(rows, spec).first(), spec)):
+        log.error("%s", error)
+        raise error
 
 
 def require_readable(rows: DataFrame, spec: TableSpec) -> None:
     """Like `validate`, for unreadable cells alone."""
     validate(rows, replace(spec, rules=()))
+
+
+def _checks(rows: DataFrame, spec: TableSpec) -> tuple[Rule, ...]:
+    return (READABLE, *spec.rules) if BAD_COLUMNS in rows.columns else spec.rules

@@ -1,7 +1,8 @@
 """Comparing a frame's columns with the declared ones. No row is read."""
 
+import logging
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
@@ -9,6 +10,8 @@ from pyspark.sql.types import DataType, StructType
 from ledgerloom.errors import SchemaError
 from ledgerloom.spec import TableSpec
 
+log = logging.getLogger(__name__)
+
 
 class ColumnCheck(NamedTuple):
     """A declared column and the type it was found with, None if it is absent."""
@@ -43,7 +46,7 @@ def verdict(checks: Iterable[ColumnCheck]) -> str:
 def require_columns(table: str, wanted: Sequence[str], present: Sequence[str]) -> None:
     """Raise `SchemaError` unless every wanted name is present."""
     if absent := [name for name in wanted if name not in present]:
-        raise SchemaError(f"{table}: missing columns: {', '.join(absent)}")
+        _refuse(f"{table}: missing columns: {', '.join(absent)}")
 
 
 def check_schema(rows: DataFrame, spec: TableSpec) -> None:
@@ -55,4 +58,9 @@ def check_schema(rows: DataFrame, spec: TableSpec) -> None:
         if check.status != "ok"
     ]
     if faults:
-        raise SchemaError(f"{spec.name}: wrong column types: {'; '.join(faults)}")
+        _refuse(f"{spec.name}: wrong column types: {'; '.join(faults)}")
+
+
+def _refuse(reason: str) -> NoReturn:
+    log.error("%s", reason)
+    raise SchemaError(reason)

@@ -38,7 +38,7 @@ from ledgerloom.sources.deliveries import (
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.replay import as_day_folders
 from ledgerloom.spec import TableSpec
-from ledgerloom.storage import Scratch, Staged
+from ledgerloom.storage import Scratch
 from ledgerloom.tables import LEDGER
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def load_batch(
         with Scratch(raw.sparkSession) as scratch:
             staged = scratch.stage(rows)
             validate(staged.rows, spec)
-            _publish(staged, spec, warehouse)
+            warehouse.publish(staged.narrowed(spec.loaded_columns), spec.target)
     else:
         warehouse.append(rows, spec.target)
     log.info("%s: appended to %s", spec.name, spec.target)
@@ -105,7 +105,7 @@ def backfill(
             staged = scratch.stage(_prepare(raw, spec, dedup))
             outcome = LoadOutcome.decide(spec, count_violations(staged.rows, spec).first())
             if outcome.status == LOADED:
-                _publish(staged, spec, warehouse)
+                warehouse.publish(staged.narrowed(spec.loaded_columns), spec.target)
         return outcome._replace(rows_read=rows_read)
 
     extracts = side_by_side(source.spark, (partial(source.extract, spec, days) for spec in specs))
@@ -121,13 +121,6 @@ def _prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup) -> DataFrame:
     return enrich(rows, spec)
 
 
-def _publish(staged: Staged, spec: TableSpec, warehouse: Warehouse) -> None:
-    if BAD_COLUMNS in staged.rows.columns:
-        warehouse.append(staged.rows.drop(BAD_COLUMNS), spec.target)
-    else:
-        warehouse.publish(staged, spec.target)
-
-
 def blocks_etl(spark: SparkSession, export: str, year: int = 2026) -> DataFrame:
     """Load a year of blocks from day folders, with the fee percentage, and return BLOCKS."""
     return _load_year(spark, export, RAW_BLOCKS, year)

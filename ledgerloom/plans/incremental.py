@@ -7,38 +7,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.rows import row_digest
-from ledgerloom.operators.cleaning import Dedup, clean
+from ledgerloom.operators.cleaning import Dedup, clean, convert
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.sinks.batch_table import BatchTable
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS
 from ledgerloom.sources.replay import DELIVERED_AT
 from ledgerloom.spec import TableSpec
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, Scratch, fresh_folder
 from ledgerloom.tables import TRANSACTIONS
 
 LOAD_RUN = "load_run"
-_DIGEST = "row_digest"
+_DIGEST, _GROUP, _MARK = "row_digest", "row_group", "delivered_micros"
 
 
 class IncrementalTable:
     """A table of distinct clean rows, and a mark of how far deliveries have been loaded.
 
     The mark is a delivery time, so late rows of old days are found, and it only spares reading old
-    deliveries again. What prevents doubles is an anti-join on a stored digest of each row, which
-    reads a single narrow column of the table. The mark moves after the rows are stored: a run that
-    dies in between sees the same deliveries again and finds nothing new in them.
+    deliveries again. What prevents doubles is an anti-join on a stored digest of each row. The mark
+    moves after the rows are stored: a run that dies in between sees the same deliveries again and
+    finds nothing new in them.
+
+    Copies agree in every column, so only stored rows that share the `group` column with a delivered
+    one take part in that join. If a run sees few values of it, as it sees few blocks, the shuffle
+    follows the size of the run and not of the table.
     """
 
-    def __init__(self, root: Folder, spec: TableSpec):
-        bookkeeping = StructType.fromDDL(f"{LOAD_RUN} int, {_DIGEST} binary")
-        self._spec = spec
+    def __init__(self, root: Folder, spec: TableSpec, group: str = "block_hash"):
+        bookkeeping = StructType.fromDDL(f"{LOAD_RUN} int, {_GROUP} bigint, {_DIGEST} binary")
+        self._spec, self._group = spec, group
         self._rows = BatchTable(root / spec.target, StructType([*spec.schema, *bookkeeping]))
-        self._marks = BatchTable(root / f"{spec.target}_PROGRESS", "delivered_micros bigint")
+        self._marks = BatchTable(root / f"{spec.target}_PROGRESS", f"{_MARK} bigint")
+
+    def merge(self, deliveries: DataFrame, run: int | None = None, before: datetime | None = None) -> None:
+        """Add the new rows delivered from the mark up to `before`.
 
-    def load(self, deliveries: DataFrame, run: int, before: datetime | None = None) -> None:
-        """Add the new rows delivered from the mark up to `before`, labelled with `run`."""
+        They are labelled with `run`, by default one more than the runs that have finished.
+        """
+        if run is None:
+            run = len(self._marks.batches()) + 1
         delivered = F.col(DELIVERED_AT)
-        mark = self._mark()
+        (mark,) = self._marks.read_newest().first() or [None]
         if mark is not None:
             # Deliveries can tie on their time, so those at the mark itself are looked at again.
             deliveries = deliveries.where(delivered >= F.timestamp_micros(F.lit(mark)))
@@ -47,20 +57,19 @@ class IncrementalTable:
 
         rows = clean(deliveries, self._spec, Dedup.NORMALISED)
         check_schema(rows, self._spec)
-        labelled = rows.withColumns({LOAD_RUN: F.lit(run), _DIGEST: row_digest(self._spec.schema)})
-        self._rows.append(labelled.join(self._rows.read().select(_DIGEST), _DIGEST, "anti"))
-
-        reached = F.coalesce(F.unix_micros(F.max(delivered)), F.lit(mark))
-        self._marks.append(deliveries.agg(reached.alias("delivered_micros")))
+        group, digest = F.xxhash64(self._group).alias(_GROUP), row_digest(self._spec.schema)
+        labelled = rows.select("*", F.lit(run).alias(LOAD_RUN), group, digest.alias(_DIGEST))
+        with Scratch(deliveries.sparkSession) as scratch:
+            timed = convert(deliveries, self._spec, keep=[DELIVERED_AT])
+            groups = scratch.freeze(timed.groupBy(group).agg(F.max(F.unix_micros(delivered)).alias(_MARK)))
+            known = lookup(self._rows.read(), groups, _GROUP, "semi").select(_DIGEST)
+            self._rows.append(labelled.join(known, _DIGEST, "anti"))
+            self._marks.append(groups.agg(F.coalesce(F.max(_MARK), F.lit(mark)).alias(_MARK)))
 
     def read(self) -> DataFrame:
         """Every loaded row, with the run that added it."""
         return self._rows.read().select(*self._spec.columns, LOAD_RUN)
 
-    def _mark(self) -> int | None:
-        newest = self._marks.batches()[-1:]
-        return self._marks.read(newest).first().delivered_micros if newest else None
-
 
 def transactions_incremental_load(
     spark: SparkSession,
@@ -73,6 +82,6 @@ def transactions_incremental_load(
     """Load new transactions at each of some times and once more at the end; return the table."""
     deliveries = RAW_TRANSACTIONS.read(spark, export)
     table = IncrementalTable(fresh_folder(spark, "incremental"), TRANSACTIONS)
-    for run, before in enumerate([*runs_at, None], start=1):
-        table.load(deliveries, run, before)
+    for before in [*runs_at, None]:
+        table.merge(deliveries, before=before)
     return table.read()

@@ -1,31 +1,27 @@
 """Loads that set bad rows aside, with the reasons, instead of refusing the whole batch."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.rows import row_checksum
 from ledgerloom.operators.cleaning import (
     BAD_COLUMNS,
     Dedup,
     Unreadable,
     clean,
     convert,
+    enrich,
+    may_be_unreadable,
     source_columns,
 )
-from ledgerloom.operators.rules import BROKEN_RULES, require_readable, split_by_rules
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.rules import BROKEN_RULES, is_faulty, require_readable, sort_out
 from ledgerloom.operators.schema_gate import check_schema
-from ledgerloom.session import side_by_side
 from ledgerloom.sinks.warehouse import Warehouse
-from ledgerloom.sources.deliveries import (
-    RAW_BLOCKS,
-    RAW_TRANSACTIONS,
-    TEXT_BLOCKS,
-    TEXT_TRANSACTIONS,
-)
+from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS, TEXT_BLOCKS, TEXT_TRANSACTIONS
 from ledgerloom.spec import TableSpec
-from ledgerloom.storage import Scratch
-from ledgerloom.tables import BLOCKS, EXACT_TRANSACTIONS, TRANSACTIONS
+from ledgerloom.storage import Scratch, freeze
+from ledgerloom.tables import BLOCKS, EXACT_TRANSACTIONS, NO_NEGATIVE_VALUE, TEXT, TRANSACTIONS
 
 DESTINATION = "destination"
 
@@ -41,7 +37,9 @@ def load_with_quarantine(
 
     Returns both tables as one frame, in which `destination` tells them apart.
     """
-    return _distribute(clean(raw, spec, dedup, unreadable), spec, warehouse, strict=False)
+    # With nothing to flag, the staged files have just the table's columns and need no rewriting.
+    rows = clean(raw, spec, dedup, unreadable if may_be_unreadable(raw, spec) else Unreadable.NULL)
+    return _distribute(rows, spec, warehouse)
 
 
 def load_text_export(
@@ -50,34 +48,56 @@ def load_text_export(
     """Like `load_with_quarantine`, for an export in which every column is text.
 
     Quarantined rows keep their delivered cells as `original_<column>`, so that they can be mended.
-    If `strict`, a single unreadable cell raises `RejectedRowsError` before either table is written.
+    If `strict`, a single unreadable cell raises `RejectedRowsError` before anything is shuffled or
+    written.
     """
-    originals = [F.col(name).alias(f"original_{name}") for name in spec.source_columns]
-    rows = convert(source_columns(text, spec).distinct(), spec, Unreadable.FLAG, keep=originals)
-    return _distribute(rows, spec, warehouse, strict)
+    if strict:
+        require_readable(convert(text, spec, Unreadable.FLAG), spec)
+    originals = {f"original_{name}": F.col(name) for name in spec.source_columns}
+    delivered = source_columns(text, spec).distinct().withColumns(originals)
+    rows = convert(delivered, spec, Unreadable.FLAG, keep=list(originals))
+    faulty = is_faulty(rows, spec)
+    only_if_faulty = {name: F.when(faulty, F.col(name)) for name in originals}
+    return _distribute(rows.withColumns(only_if_faulty), spec, warehouse)
+
+
+def release_rows(spec: TableSpec, warehouse: Warehouse) -> DataFrame:
+    """Load the quarantined rows that the spec's rules now accept, and return those appended.
+
+    The quarantine stays as the record of what was once refused. A row that the table already holds
+    is left out, so releasing again adds nothing. Only stored rows with a matching checksum are
+    compared in full.
+    """
+    held = warehouse.read(spec.quarantine, spec.schema.add(BAD_COLUMNS, TEXT))
+    checksum = row_checksum(spec.columns).alias("checksum")
+    with Scratch(warehouse.spark) as scratch:
+        accepted = scratch.freeze(held.where(~is_faulty(held, spec)).select(*spec.columns, checksum))
+        stored = warehouse.read(spec.target, spec.schema).select("*", checksum)
+        alike = lookup(stored, accepted.select("checksum").distinct(), "checksum", "semi")
+        new = accepted.select(*spec.columns).exceptAll(alike.select(*spec.columns))
+        released = freeze(enrich(new, spec))
+    warehouse.append(released, spec.target)
+    return released
 
 
-def _distribute(rows: DataFrame, spec: TableSpec, warehouse: Warehouse, strict: bool) -> DataFrame:
-    """Both tables are fed from one staged copy, so each row lands in exactly one of them."""
+def _distribute(rows: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
     check_schema(rows, spec)
     with Scratch(warehouse.spark) as scratch:
-        staged = scratch.freeze(rows)
-        if strict:
-            require_readable(staged, spec)
-        sound, faulty = split_by_rules(staged, spec)
-        writes = {spec.target: sound, spec.quarantine: faulty}
-        side_by_side(warehouse.spark, (partial(warehouse.append, r, t) for t, r in writes.items()))
-    loaded = warehouse.read(spec.target, sound.schema).withColumn(DESTINATION, F.lit("loaded"))
+        sound, faulty = sort_out(rows, spec, scratch)
+        if BAD_COLUMNS not in faulty.columns:
+            faulty = faulty.select(*spec.columns, F.lit("").alias(BAD_COLUMNS), BROKEN_RULES)
+        warehouse.append(faulty, spec.quarantine)
+        warehouse.publish(sound, spec.target)
+    loaded = warehouse.read(spec.target, sound.rows.schema).withColumn(DESTINATION, F.lit("loaded"))
     held = warehouse.read(spec.quarantine, faulty.schema).withColumn(DESTINATION, F.lit("quarantine"))
-    reasons = [name for name in (BAD_COLUMNS, BROKEN_RULES) if name in held.columns]
-    return loaded.unionByName(held, allowMissingColumns=True).fillna("", reasons)
+    return loaded.unionByName(held, allowMissingColumns=True).fillna("", [BAD_COLUMNS, BROKEN_RULES])
 
 
 def blocks_quarantine_load(spark: SparkSession, export: str) -> DataFrame:
     """Load the sound blocks, quarantine the rule breakers, and return where each one went."""
     raw, warehouse = RAW_BLOCKS.read_as_stored(spark, export), Warehouse.parquet(spark)
     stored = load_with_quarantine(raw, BLOCKS, warehouse, Dedup.RAW, Unreadable.NULL)
-    return stored.select(*BLOCKS.columns, *BLOCKS.derived, BROKEN_RULES, DESTINATION)
+    return stored.select(*BLOCKS.loaded_columns, BROKEN_RULES, DESTINATION)
 
 
 def transactions_quarantine_load(spark: SparkSession, export: str) -> DataFrame:
@@ -87,6 +107,13 @@ def transactions_quarantine_load(spark: SparkSession, export: str) -> DataFrame:
     return stored.select(*TRANSACTIONS.columns, BROKEN_RULES, DESTINATION)
 
 
+def transactions_quarantine_release(spark: SparkSession, export: str) -> DataFrame:
+    """Quarantine the rule breakers, then allow a value of 0 and return the rows that this frees."""
+    raw, warehouse = RAW_TRANSACTIONS.read_as_stored(spark, export), Warehouse.parquet(spark)
+    load_with_quarantine(raw, TRANSACTIONS, warehouse, Dedup.NORMALISED)
+    return release_rows(TRANSACTIONS.with_rule(NO_NEGATIVE_VALUE), warehouse)
+
+
 def text_blocks_load(spark: SparkSession, export: str, strict: bool = False) -> DataFrame:
     """Load the all-text block export, quarantining unreadable rows and rule breakers."""
     text = TEXT_BLOCKS.read_as_stored(spark, export)

@@ -1,10 +1,13 @@
-"""Reloading a range of days, to pick up the rows that were delivered after they were loaded."""
+"""Rows that were delivered after their day was loaded: finding such days, and reloading them."""
 
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.cleaning import clean, finish
+from ledgerloom.functions.amounts import exact
+from ledgerloom.functions.rows import row_checksum
+from ledgerloom.operators.cleaning import Unreadable, clean, convert, finish
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.day_folders import DayRange
@@ -13,6 +16,10 @@ from ledgerloom.sources.replay import two_waves
 from ledgerloom.spec import DAY, TableSpec
 from ledgerloom.tables import TRANSACTIONS
 
+CURRENT = "current"
+
+_FIRST_LOAD_AT = datetime(2026, 1, 15, 12, tzinfo=UTC)
+
 
 def reload_days(raw: DataFrame, spec: TableSpec, days: DayRange, warehouse: Warehouse) -> None:
     """Replace what a table kept by day holds for the delivered days of a range. No rules apply."""
@@ -22,15 +29,61 @@ def reload_days(raw: DataFrame, spec: TableSpec, days: DayRange, warehouse: Ware
     warehouse.replace_days(finish(rows, daily), spec.target, DAY.name)
 
 
+def audit_days(raw: DataFrame, spec: TableSpec, days: DayRange, warehouse: Warehouse) -> DataFrame:
+    """Per day of a range, whether a table kept by day holds what reloading the day would write.
+
+    `status` is 'current' if so, 'stale' if not, 'not_loaded' if only the source has the day, and
+    'not_delivered' if only the table has it. The two sides are compared by row count and sum of
+    checksums, so no row is joined, and copies are dropped by shuffling two hashes for each.
+    """
+    daily = spec.by_day()
+    checksum = row_checksum(daily.columns).alias("checksum")
+    spelling = row_checksum(daily.source_columns, seed=1).alias("spelling")
+
+    def totals(rows: DataFrame, side: str) -> DataFrame:
+        figures = F.count("*").alias(f"{side}_rows"), F.sum(exact("checksum")).alias(f"{side}_sum")
+        return rows.groupBy(DAY.name).agg(*figures)
+
+    delivered = convert(raw.where(days.covers(DAY.source)), daily, Unreadable.NULL, keep=[spelling])
+    stored = warehouse.read(spec.target, daily.schema).where(days.covers(DAY.name))
+    status = (
+        F.when(F.isnull("stored_rows"), "not_loaded")
+        .when(F.isnull("source_rows"), "not_delivered")
+        .when(F.expr("source_rows = stored_rows AND source_sum = stored_sum"), CURRENT)
+        .otherwise("stale")
+    )
+    return (
+        totals(delivered.select(DAY.name, "spelling", checksum).distinct(), "source")
+        .join(totals(stored.select(DAY.name, checksum), "stored"), DAY.name, "full")
+        .select(DAY.name, "source_rows", "stored_rows", status.alias("status"))
+        .fillna(0)
+    )
+
+
 def transactions_reload_days(
     spark: SparkSession,
     export: str,
-    first_load_at: datetime = datetime(2026, 1, 15, 12, tzinfo=UTC),
+    first_load_at: datetime = _FIRST_LOAD_AT,
     days: DayRange = DayRange(date(2026, 1, 15), date(2026, 1, 20)),
 ) -> DataFrame:
     """Load what was delivered by some time, reload a range of days in full, return the table."""
-    raw, warehouse = RAW_TRANSACTIONS.read_as_stored(spark, export), Warehouse.parquet(spark)
-    delivered_in_time, _ = two_waves(raw, first_load_at)
-    reload_days(delivered_in_time, TRANSACTIONS, DayRange(), warehouse)
+    raw = RAW_TRANSACTIONS.read_as_stored(spark, export)
+    warehouse = _loaded_at(raw, first_load_at)
     reload_days(raw, TRANSACTIONS, days, warehouse)
     return warehouse.read(TRANSACTIONS.target, TRANSACTIONS.by_day().schema)
+
+
+def transactions_load_audit(
+    spark: SparkSession, export: str, first_load_at: datetime = _FIRST_LOAD_AT
+) -> DataFrame:
+    """Load what was delivered by some time, and tell which days later deliveries have made stale."""
+    raw = RAW_TRANSACTIONS.read_as_stored(spark, export)
+    return audit_days(raw, TRANSACTIONS, DayRange(), _loaded_at(raw, first_load_at))
+
+
+def _loaded_at(transactions: DataFrame, time: datetime) -> Warehouse:
+    """A new warehouse with every day as it stood at a time."""
+    warehouse = Warehouse.parquet(transactions.sparkSession)
+    delivered_in_time, _ = two_waves(transactions, time)
+    reload_days(delivered_in_time, TRANSACTIONS, DayRange(), warehouse)
+    return warehouse

@@ -12,7 +12,7 @@ from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS
 from ledgerloom.sources.ledger import trim_text
 from ledgerloom.sources.replay import DEFAULT_CUTOFF, two_waves
-from ledgerloom.storage import Folder, fresh_folder
+from ledgerloom.storage import Folder, Scratch, fresh_folder
 
 
 class Sightings:
@@ -65,13 +65,14 @@ class ChainTables:
         heights = touched.groupBy("number").agg(newest, (F.count("*") - 1).alias("replaced_blocks"))
         updated = self._blocks.merge(heights.select("number", "newest.*", "replaced_blocks"))
 
-        contested = updated.where("replaced_blocks > 0").select("number")
-        rivals = lookup(self._sightings.read(), contested, "number", "semi")
-        affected = self._transactions.read(keys=rivals.selectExpr("hash AS block_hash").distinct())
-        delivered = trim_text(transactions.select("hash", "block_hash")).dropna()
-        candidates = delivered.unionByName(affected.drop("deleted")).distinct()
-        marked = lookup(candidates, self._replaced_everywhere(), "block_hash", "left")
-        self._transactions.merge(marked.fillna(False, "deleted"))
+        with Scratch(blocks.sparkSession) as scratch:
+            # Once stored, these few rows have a known size, and the transactions needn't be shuffled.
+            verdicts = scratch.freeze(self._verdicts(updated.where("replaced_blocks > 0")))
+            affected = self._transactions.read(keys=verdicts.where("contested").select("block_hash"))
+            delivered = trim_text(transactions.select("hash", "block_hash")).dropna()
+            candidates = delivered.unionByName(affected.drop("deleted")).distinct()
+            marked = lookup(candidates, verdicts, "block_hash", "left")
+            self._transactions.merge(marked.fillna(False, "deleted"))
 
     def blocks(self) -> DataFrame:
         """One row per height: its current block, and how many that has replaced."""
@@ -81,7 +82,7 @@ class ChainTables:
         """The transactions whose block is current or not delivered yet."""
         return self._transactions.read().where("NOT deleted").drop("deleted")
 
-    def report(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """`blocks`, with how many transactions each height kept and how many it lost."""
         sizes = self._transactions.read().groupBy(F.col("block_hash").alias("hash")).count()
         sized = partial(lookup, dimension=sizes, on="hash", how="left")
@@ -98,10 +99,17 @@ class ChainTables:
             )
         )
 
-    def _replaced_everywhere(self) -> DataFrame:
-        hashes = self._sightings.read().select("hash").distinct()
-        replaced = hashes.join(self.blocks().select("hash").distinct(), "hash", "anti")
-        return replaced.selectExpr("hash AS block_hash", "true AS deleted")
+    def _verdicts(self, contested_heights: DataFrame) -> DataFrame:
+        """Each `block_hash` that is current at no height (`deleted`) or lies at a `contested` one."""
+        heights = contested_heights.selectExpr("number", "true AS contested")
+        seen = lookup(self._sightings.read(), heights, "number", "left").select("hash", "contested")
+        current = self.blocks().selectExpr("hash", "true AS is_current")
+        return (
+            seen.unionByName(current, allowMissingColumns=True)
+            .groupBy(F.col("hash").alias("block_hash"))
+            .agg(F.expr("count(is_current) = 0 AS deleted"), F.expr("count(contested) > 0 AS contested"))
+            .where("deleted OR contested")
+        )
 
 
 def blocks_reorg_merge(
@@ -113,4 +121,4 @@ def blocks_reorg_merge(
     transactions = two_waves(RAW_TRANSACTIONS.read(spark, export), cutoff)
     for wave in zip(blocks, transactions, strict=True):
         chain.merge(*wave)
-    return chain.report()
+    return chain.read()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
-from ledgerloom.operators.cleaning import COPIES, drop_copies, source_columns
+from ledgerloom.operators.cleaning import COPIES, source_columns
 from ledgerloom.operators.reshape import labelled, union_all
 from ledgerloom.sources.deliveries import (
     RAW_BLOCKS,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.sources.literals import no_rows
-from ledgerloom.storage import Folder
+from ledgerloom.storage import Folder, Staged
 
 BATCH = "batch"
 
@@ -43,6 +43,18 @@ class BatchTable:
             attempt.publish_as(self.batch_folder(batch))
         return batch
 
+    def publish(self, staged: Staged, batch: int) -> None:
+        """Like `append`, but by moving the staged files where that spares rewriting them."""
+        if not staged.moves_cheaply_to(self.folder):
+            self.append(staged.rows, batch)
+        elif not self.batch_folder(batch).exists():
+            self.folder.create()
+            staged.folder.publish_as(self.batch_folder(batch))
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last batch, for a table in which each batch replaces the one before."""
+        return self.read(self.batches()[-1:]).drop(BATCH)
+
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all that are stored now, with their `batch`."""
         chosen = self.batches() if batches is None else batches

@@ -43,7 +43,7 @@ class Warehouse:
     def publish(self, staged: Staged, table: str) -> None:
         """Append staged rows: by moving their files if they suit the table, else by rewriting them."""
         suits = self._root and self._format == "parquet" and not self._options
-        if not (suits and staged.folder.moves_cheaply_to(self._root)):
+        if not (suits and staged.moves_cheaply_to(self._root)):
             self.append(staged.rows, table)
             return
         self._require_flat(table)
@@ -73,6 +73,14 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return reader.schema(schema).load().select(*schema.names)
 
+    def rebuild_days(self, rows: DataFrame, table: str, day_column: str) -> DataFrame:
+        """`replace_days`, then `read`, for a day column of text that is never null.
+
+        Spark files an empty text under the folder for null, so that is turned back here.
+        """
+        self.replace_days(rows, table, day_column)
+        return self.read(table, rows.schema).fillna("", day_column)
+
     def _require_flat(self, table: str) -> None:
         if self._root and (self._root / table).holds("*=*"):
             raise ValueError(f"{table} is kept by day; rows appended beside its days would be lost")

@@ -1,4 +1,8 @@
-"""Lightly edited copies of a contract, found by MinHash and confirmed exactly."""
+"""Lightly edited copies of a contract, found by MinHash and confirmed exactly.
+
+Banding follows Broder, "On the resemblance and containment of documents" (1997), and the sketches
+follow Li and König, "b-Bit Minwise Hashing" (2010).
+"""
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.bytecode import code_bytes
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sketches.shingles import SHINGLE_BYTES, band_keys, jaccard
+from ledgerloom.sketches.shingles import SHINGLE_BYTES, signatures, similarities
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
@@ -14,6 +18,9 @@ MIN_SIMILARITY = 0.8
 
 # A pair at 0.8 shares a band with probability 99.7%; one at 0.3 with 0.2%, and at 0.1 with 3e-7.
 _BANDS, _HASHES_PER_BAND = 32, 8
+_SKETCH_WORDS = _BANDS * _HASHES_PER_BAND // 64
+# Sketches differ in no more bits than this for 99.9% of pairs at 0.8, 9% at 0.6 and 0.1% at 0.5.
+_MAX_DIFFERING_BITS = 42
 # A crowded bucket is cut into tiles of about this many codes, which are matched in separate tasks.
 _TILE_CODES = 256
 
@@ -21,39 +28,58 @@ _TILE_CODES = 256
 def bytecode_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different codes that share at least 80% of their 8-byte runs, by SHA-256.
 
-    Clones are merged first. Only codes whose signatures agree on a whole band are compared, over
-    their full length, so every similarity is exact; about 3 in 1,000 pairs right at the threshold
-    go unnoticed, and far fewer above it.
+    Clones are merged first. Two codes are compared only if their signatures agree on a whole band
+    and look alike overall. They are compared over their full length, so every similarity is exact;
+    about 4 in 1,000 pairs right at the threshold go unnoticed, and far fewer above it.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def buckets_of(codes: pd.Series) -> pd.Series:
-        return band_keys(codes, _BANDS, _HASHES_PER_BAND)
+    @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
+    def signature_of(codes: pd.Series) -> pd.DataFrame:
+        return signatures(codes, _BANDS, _HASHES_PER_BAND)
 
     with Scratch(spark) as scratch:
         codes = scratch.freeze(
             Ledger(spark, root)
             .distinct_codes(min_bytes=SHINGLE_BYTES)
             .select(F.col("code_sha256").alias("id"), code_bytes(F.col("bytecode")).alias("code"))
-            .withColumn("buckets", buckets_of("code"))
+            .withColumn("signature", signature_of("code"))
         )
-        pairs = _candidate_pairs(codes.select("id", "buckets"))
-        for side in "ab":
-            texts = codes.selectExpr(f"id AS code_{side}", f"code AS bytes_{side}")
-            pairs = lookup(pairs, texts, f"code_{side}")
-        similarity = F.pandas_udf(jaccard, "double").asNondeterministic()("bytes_a", "bytes_b")
-        scored = pairs.select("code_a", "code_b", similarity.alias("similarity"))
+        scored = _compare(_likely_pairs(codes.select("id", "signature.*")), codes.select("id", "code"))
         return freeze(scored.where(F.col("similarity") >= MIN_SIMILARITY))
 
 
-def _candidate_pairs(codes: DataFrame) -> DataFrame:
-    """Each pair of codes that shares a bucket, once."""
-    entries = codes.select("id", F.explode("buckets").alias("bucket"))
+def _likely_pairs(codes: DataFrame) -> DataFrame:
+    """Each pair worth comparing, with the `cell` of two tiles in which it was found.
+
+    Sharing a bucket is not enough, or all codes built on one library would be paired. The join also
+    demands close sketches, and yields a pair in the first bucket it shares and in no later one.
+    """
+    entries = codes.selectExpr("*", "posexplode(buckets) AS (band, bucket)").selectExpr(
+        "id", "sketch", "bucket", "slice(buckets, 1, band) AS earlier_buckets"
+    )
     shared = entries.groupBy("bucket").count().where("count > 1")
     tiles = F.ceil(F.col("count") / _TILE_CODES).cast("int")
-    members = lookup(entries, shared, "bucket")
-    left = members.select("bucket", F.pmod(F.hash("id"), tiles).alias("tile"), F.expr("id AS code_a"))
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    right = members.select("bucket", every_tile, F.expr("id AS code_b"))
-    matched = left.join(right, ["bucket", "tile"]).where("code_a < code_b")
-    return matched.select("code_a", "code_b").distinct()
+    members = lookup(entries, shared, "bucket").withColumn("own_tile", F.pmod(F.hash("id"), tiles))
+    left = members.withColumn("tile", F.col("own_tile")).alias("a")
+    right = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("b")
+    differing_bits = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(_SKETCH_WORDS))
+    return (
+        left.join(right, ["bucket", "tile"])
+        .where(f"a.id < b.id AND {differing_bits} <= {_MAX_DIFFERING_BITS}")
+        .where("NOT arrays_overlap(a.earlier_buckets, b.earlier_buckets)")
+        .selectExpr("a.id AS code_a", "b.id AS code_b", "xxhash64(bucket, tile, b.own_tile) AS cell")
+    )
+
+
+def _compare(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The pairs with their `similarity`. A code travels once per cell, not once per pair.
+
+    A cell holds at most two tiles of codes, which bounds the lists and the groups.
+    """
+    partners = (
+        pairs.selectExpr("cell", "stack(2, code_a, code_b, code_b, NULL) AS (id, partner)")
+        .groupBy("cell", "id")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    cells = lookup(partners, codes, "id").groupBy("cell")
+    return cells.applyInArrow(similarities, "code_a string, code_b string, similarity double")

@@ -7,6 +7,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive these functions by value, so executors don't need the package installed.
@@ -26,32 +27,45 @@ def shingles(code: bytes) -> np.ndarray:
     return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
-def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    """For each pair of codes, the shingles in both over the shingles in either."""
+def similarities(codes: pa.Table) -> pa.Table:
+    """For each `id` and each of its `partners`, the shingles in both over the shingles in either.
 
-    def of_pair(a: bytes, b: bytes) -> float:
-        merged = np.sort(np.concatenate([shingles(a), shingles(b)]))
-        shared = np.count_nonzero(merged[1:] == merged[:-1])
-        return shared / (len(merged) - shared)
-
-    return pd.Series(list(map(of_pair, left, right)), dtype="float64")
+    Every partner has a row of its own, with its `code`.
+    """
+    ids = codes["id"].to_pylist()
+    runs = dict(zip(ids, map(shingles, codes["code"].to_pylist()), strict=True))
+    pairs = [
+        {"code_a": own, "code_b": partner, "similarity": _jaccard(runs[own], runs[partner])}
+        for own, partners in zip(ids, codes["partners"].to_pylist(), strict=True)
+        for partner in partners
+    ]
+    return pa.Table.from_pylist(pairs)
 
 
-def band_keys(codes: pd.Series, bands: int, hashes_per_band: int) -> pd.Series:
-    """For each code, one key per band of its MinHash signature.
+def signatures(codes: pd.Series, bands: int, hashes_per_band: int) -> pd.DataFrame:
+    """Each code's MinHash signature in two forms: one of `buckets` per band, and a `sketch`.
 
-    Two codes of similarity s share a band's key with probability s ** hashes_per_band.
+    Two codes of similarity s share a band's bucket with probability s ** hashes_per_band. The sketch
+    has one bit per hash, in 64-bit words, and each differs with probability (1 - s) / 2.
     """
     seeds = _scramble(np.arange(1, bands * hashes_per_band + 1, dtype=np.uint64))
     multipliers = (seeds.astype(np.uint32) | np.uint32(1))[:, None]
 
-    def of_code(code: bytes) -> np.ndarray:
+    def of_code(code: bytes) -> tuple[np.ndarray, np.ndarray]:
         points = _scramble(shingles(code) + seeds[0]).astype(np.uint32)
         blocks = (points[start : start + _BLOCK] for start in range(0, len(points), _BLOCK))
-        signature = np.min([(multipliers * block).min(axis=1) for block in blocks], axis=0)
-        return _scramble(signature + seeds).reshape(bands, -1).sum(axis=1).view(np.int64)
+        minima = np.min([(multipliers * block).min(axis=1) for block in blocks], axis=0)
+        hashes = _scramble(minima + seeds).view(np.int64)
+        return hashes.reshape(bands, -1).sum(axis=1), np.packbits(hashes < 0).view(np.int64)
+
+    return pd.DataFrame(list(map(of_code, codes)), columns=["buckets", "sketch"])
+
 
-    return pd.Series(list(map(of_code, codes)), dtype=object)
+def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    # Both are sorted, so the stable sort only has to merge them.
+    merged = np.sort(np.concatenate([left, right]), kind="stable")
+    shared = np.count_nonzero(merged[1:] == merged[:-1])
+    return shared / (len(merged) - shared)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

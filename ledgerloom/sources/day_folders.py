@@ -82,12 +82,13 @@ class DayFolders:
     def read_days(self, spec: TableSpec, days: Sequence[date]) -> DataFrame:
         """The spec's source columns from the given days, with the list of files fixed from now on.
 
-        A column that the exporter stored in different types on different days comes as text.
+        A column that the exporter stored in different types in different files comes as text.
         """
         log.info("%s: reading %d day folders under %s", spec.name, len(days), self._root.path)
         if not days:
             return no_rows(self.spark, spec.schema).toDF(*spec.source_columns)
-        parts = self._read_by_schema(spec, days)
+        folders = [self._root / spec.name / f"{DAY.source}={day.isoformat()}" for day in days]
+        parts = self._read_by_schema(spec, folders)
         return parts[0] if len(parts) == 1 else _union_as_text(parts, spec)
 
     def land(self, spec: TableSpec, deliveries: DataFrame) -> None:
@@ -95,21 +96,24 @@ class DayFolders:
         by_day = clustered_by(deliveries, DAY.source).write.partitionBy(DAY.source)
         by_day.mode("append").parquet((self._root / spec.name).path)
 
-    def _read_by_schema(self, spec: TableSpec, days: Sequence[date]) -> list[DataFrame]:
-        """One scan for each stretch of days whose files agree on types, found by halving."""
-        table = self._root / spec.name
-        paths = [(table / f"{DAY.source}={day.isoformat()}").path for day in days]
+    def _read_by_schema(self, spec: TableSpec, paths: Sequence[Folder]) -> list[DataFrame]:
+        """One scan for each stretch of days, or of a day's files, that agree on types.
+
+        The stretches are found by halving, so one change of type costs few attempts.
+        """
+        reader = self.spark.read.options(basePath=(self._root / spec.name).path, mergeSchema=True)
         try:
-            stored = self.spark.read.options(basePath=table.path, mergeSchema=True).parquet(*paths)
+            return [source_columns(reader.parquet(*(path.path for path in paths)), spec)]
         except (Py4JJavaError, PySparkException) as error:
             if "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return [self.read_days(spec, [])]
-            if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(days) == 1:
-                log.error("%s: cannot open the days %s to %s", spec.name, days[0], days[-1])
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                log.error("%s: cannot open %s to %s", spec.name, paths[0].path, paths[-1].path)
                 raise
-            half = len(days) // 2
-            return self._read_by_schema(spec, days[:half]) + self._read_by_schema(spec, days[half:])
-        return [source_columns(stored, spec)]
+        if len(paths) == 1:
+            paths = [paths[0] / name for name in paths[0].names() if not name.startswith(("_", "."))]
+        half = len(paths) // 2
+        return self._read_by_schema(spec, paths[:half]) + self._read_by_schema(spec, paths[half:])
 
 
 def _day_named(folder_name: str) -> date | None:

@@ -52,7 +52,7 @@ class TableSpec:
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        uses = Counter([*self.columns, *self.derived])
+        uses = Counter(self.loaded_columns)
         if repeated := sorted(name for name, count in uses.items() if count > 1):
             raise ValueError(f"{self.name}: columns declared more than once: {repeated}")
         for rule in self.rules:
@@ -63,6 +63,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def loaded_columns(self) -> list[str]:
+        """The columns of the warehouse table: the clean ones, then the derived ones."""
+        return [*self.columns, *self.derived]
+
     @property
     def source_columns(self) -> list[str]:
         return [column.source for column in self.fields]
@@ -86,3 +91,12 @@ class TableSpec:
             raise ValueError(f"{self.name}: no column {name}")
         fields = (replace(f, data_type=data_type) if f.name == name else f for f in self.fields)
         return replace(self, fields=tuple(fields))
+
+    def with_rule(self, rule: Rule) -> Self:
+        """The same table with a further rule, or with this one in the place of its namesake."""
+        rules = {own.name: own for own in self.rules} | {rule.name: rule}
+        return replace(self, rules=tuple(rules.values()))
+
+    def without_rules(self, *names: str) -> Self:
+        """The same table with the rules of these names waived."""
+        return replace(self, rules=tuple(rule for rule in self.rules if rule.name not in names))

@@ -9,7 +9,7 @@ import uuid
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # File systems on which a rename changes a name. On an object store it would copy the bytes.
 _CHEAP_RENAMES = ("file", "hdfs")
@@ -69,10 +69,17 @@ class Folder:
 
 
 class Staged(NamedTuple):
-    """Rows that were written out, and the folder of Parquet files from which they are now read."""
+    """Rows that were written out. `folder` is given if its Parquet files hold exactly these rows."""
 
     rows: DataFrame
-    folder: Folder
+    folder: Folder | None = None
+
+    def narrowed(self, columns: list[str]) -> "Staged":
+        """Only some columns. If that leaves any out, the files can't be published as they are."""
+        return self if columns == self.rows.columns else Staged(self.rows.select(*columns))
+
+    def moves_cheaply_to(self, target: Folder) -> bool:
+        return self.folder is not None and self.folder.moves_cheaply_to(target)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -143,8 +150,21 @@ class Scratch:
         """Like `freeze`, for rows whose files may later be published as they are."""
         return _write_and_reopen(rows, self.folder())
 
+    def stage_apart(self, rows: DataFrame, condition: Column) -> tuple[Staged, Staged]:
+        """Stage the rows that meet a condition and all the others, in one pass without a shuffle."""
+        folder = self.folder()
+        rows.withColumn("met", condition.eqNullSafe(True)).write.parquet(folder.path, partitionBy="met")
+        met, unmet = folder / "met=true", folder / "met=false"
+        met.create()
+        unmet.create()
+        return _reopen(rows, met), _reopen(rows, unmet)
+
 
 def _write_and_reopen(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> Staged:
     arranged = clustered_by(rows, partition_by) if partition_by else rows
     arranged.write.parquet(folder.path, partitionBy=partition_by)
-    return Staged(folder.spark.read.schema(rows.schema).parquet(folder.path), folder)
+    return _reopen(rows, folder)
+
+
+def _reopen(written: DataFrame, folder: Folder) -> Staged:
+    return Staged(folder.spark.read.schema(written.schema).parquet(folder.path), folder)

@@ -5,12 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.rows import row_digest
 from ledgerloom.sources.deliveries import Delivery
-from ledgerloom.storage import Folder, Scratch
+from ledgerloom.storage import Folder
 
 # State that is never evicted outgrows the heap, so it goes to RocksDB unless the session chose.
 _STATE_ON_DISK = {
@@ -25,9 +27,20 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however far apart its copies arrive.
 
     The state holds a 32-byte digest per row, and a micro-batch looks up only its own rows in it.
+    On a stream `dropDuplicates` combines nothing ahead of its shuffle, and would send a flood of
+    copies to one task. So copies are first dropped within each Arrow batch of digests.
     """
-    digested = stream.withColumn("_digest", row_digest(stream.schema))
-    return digested.dropDuplicates(["_digest"]).drop("_digest")
+
+    @F.pandas_udf("boolean")
+    def is_first_in_batch(digests: pd.Series) -> pd.Series:
+        return ~digests.duplicated()
+
+    return (
+        stream.withColumn("_digest", row_digest(stream.schema))
+        .where(is_first_in_batch.asNondeterministic()("_digest"))
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
+    )
 
 
 class StreamJob(ABC):
@@ -51,7 +64,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Write one micro-batch of what `transform` gives."""
+        """Write one micro-batch of what `transform` gives.
+
+        Evaluating `rows` is what advances a stream's state. So a stateful job stages them first,
+        exactly once, even when it is retrying a batch that its tables already hold.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -68,7 +85,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(*feeds)
             .writeStream.outputMode("update")
-            .foreachBatch(self._run_and_store if self.is_stateful else self.store)
+            .foreachBatch(self.store)
             .option("checkpointLocation", (self.home / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -80,14 +97,6 @@ class StreamJob(ABC):
         self.start(source_root).awaitTermination()
         return self.result()
 
-    def _run_and_store(self, rows: DataFrame, batch: int) -> None:
-        """Evaluate a micro-batch exactly once, since that is what advances the stream's state.
-
-        `store` alone might read it twice or, when retrying a batch that it has stored, not at all.
-        """
-        with Scratch(self.spark) as scratch:
-            self.store(scratch.freeze(rows), batch)
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

@@ -1,16 +1,13 @@
 """Loading a table continuously: drop redeliveries, clean, and quarantine what breaks a rule."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.cleaning import Dedup, Unreadable, convert, loaded_schema, source_columns
-from ledgerloom.operators.rules import BROKEN_RULES, split_by_rules
+from ledgerloom.operators.rules import BROKEN_RULES, sort_out
 from ledgerloom.operators.schema_gate import check_schema
-from ledgerloom.session import side_by_side
 from ledgerloom.sinks.batch_table import BATCH, BatchTable
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS, Delivery
-from ledgerloom.storage import Folder, given_or_fresh
+from ledgerloom.storage import Folder, Scratch, given_or_fresh
 from ledgerloom.streaming.job import StreamJob, first_occurrences
 from ledgerloom.tables import TEXT
 
@@ -28,18 +25,18 @@ class StreamingLoad(StreamJob):
         self.quarantine = BatchTable(home / spec.quarantine, spec.schema.add(BROKEN_RULES, TEXT))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        converted = partial(convert, spec=self._spec, unreadable=Unreadable.NULL)
         if self._dedup == Dedup.RAW:
-            rows = converted(first_occurrences(source_columns(feed, self._spec)))
+            rows = convert(first_occurrences(source_columns(feed, self._spec)), self._spec, Unreadable.NULL)
         else:
-            rows = first_occurrences(converted(feed))
+            rows = first_occurrences(convert(feed, self._spec, Unreadable.NULL))
         check_schema(rows, self._spec)
         return rows
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        sound, faulty = split_by_rules(rows, self._spec)
-        writes = ((self.loaded, sound), (self.quarantine, faulty))
-        side_by_side(self.spark, (partial(table.append, part, batch) for table, part in writes))
+        with Scratch(self.spark) as scratch:
+            sound, faulty = sort_out(rows, self._spec, scratch)
+            self.quarantine.append(faulty, batch)
+            self.loaded.publish(sound, batch)
 
     def result(self) -> DataFrame:
         return self.loaded.read().drop(BATCH)

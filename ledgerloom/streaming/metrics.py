@@ -1,6 +1,6 @@
 """Live figures over the transaction feed: rule breaks, gas prices and contract calls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import exact
@@ -12,10 +12,12 @@ from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS
 from ledgerloom.sources.ledger import Ledger, trim_text
 from ledgerloom.sources.replay import DELIVERED_AT
-from ledgerloom.storage import Folder, given_or_fresh
+from ledgerloom.storage import Folder, Scratch, given_or_fresh
 from ledgerloom.streaming.job import StreamJob, first_occurrences
 from ledgerloom.tables import TRANSACTIONS
 
+_PRICE_WINDOW, _PRICE_STEP = "1 hour", "15 minutes"
+
 
 class RuleMonitor(StreamJob):
     """Rule breaks per UTC hour of delivery, so that a bad export shows before its load fails.
@@ -42,7 +44,8 @@ class RuleMonitor(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._table.merge(rows, batch)
+        with Scratch(self.spark) as scratch:
+            self._table.merge(scratch.freeze(rows), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -84,26 +87,29 @@ class GasPriceWindows(StreamJob):
         return first_occurrences(prices.select(*self.late_rows.schema.names))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.late_rows.append(rows.where("delivered_late_at IS NOT NULL"), batch)
-        windows = (
-            rows.where("delivered_late_at IS NULL")
-            .groupBy(F.window(F.timestamp_seconds("block_timestamp"), "1 hour", "15 minutes"))
-            .agg(
-                F.count("*").alias("transactions"),
-                F.min("gas_price").alias("min_price"),
-                F.max("gas_price").alias("max_price"),
-                F.sum(exact("gas_price")).alias("price_sum"),
-            )
+        # Timely rows shrink to one per step before windows multiply them. A late row stays apart.
+        late_row = F.when(F.col("delivered_late_at").isNotNull(), F.struct(*rows.columns)).alias("late_row")
+        steps = rows.groupBy(F.window(F.timestamp_seconds("block_timestamp"), _PRICE_STEP), late_row).agg(
+            F.min("block_timestamp").alias("first_time"),
+            F.count("*").alias("transactions"),
+            F.min("gas_price").alias("min_price"),
+            F.max("gas_price").alias("max_price"),
+            F.sum(exact("gas_price")).alias("price_sum"),
         )
-        self._windows.merge(windows.withColumn("window_start", F.col("window.start")), batch)
+        with Scratch(self.spark) as scratch:
+            steps = scratch.freeze(steps.drop("window"))
+            self.late_rows.append(steps.where("late_row IS NOT NULL").select("late_row.*"), batch)
+            sliding = F.window(F.timestamp_seconds("first_time"), _PRICE_WINDOW, _PRICE_STEP)
+            windows = self._add_up(steps.where("late_row IS NULL"), by=sliding)
+            self._windows.merge(windows.withColumn("window_start", F.col("window.start")), batch)
 
     def result(self) -> DataFrame:
         mean = F.col("price_sum").cast("double") / F.col("transactions")
         return self._windows.read().withColumn("mean_price", mean).drop("price_sum")
 
     @staticmethod
-    def _add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("window_start").agg(
+    def _add_up(parts: DataFrame, by: Column | str = "window_start") -> DataFrame:
+        return parts.groupBy(by).agg(
             F.sum("transactions").alias("transactions"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
@@ -141,7 +147,8 @@ class ContractCalls(StreamJob):
             F.count_if(~F.col("is_failure")).alias("calls"),
             F.count_if("is_failure").alias("failed_calls"),
         )
-        self._table.merge(counts.join(self._contracts, "address", "semi"), batch)
+        with Scratch(self.spark) as scratch:
+            self._table.merge(scratch.freeze(counts).join(self._contracts, "address", "semi"), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -108,3 +108,12 @@ LEDGER = (BLOCKS, TRANSACTIONS, CONTRACTS)
 EXACT_TRANSACTIONS = replace(
     TRANSACTIONS.by_day().with_type("value", WEI), target="TRANSACTIONS_EXACT"
 )
+
+# Many calls move nothing. Where the exporter writes 0 for them, this takes the place of the value rule.
+NO_NEGATIVE_VALUE = Rule(
+    name="value",
+    counter="negative_value_violations",
+    broken_when="value < 0",
+    columns=("value",),
+    message="value is negative",
+)

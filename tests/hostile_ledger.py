@@ -16,7 +16,7 @@ _BLOCKS = 150
 _HUGE = 2**63 - 1
 _NAN, _INFINITY = float("nan"), float("inf")
 
-_NO_DAYS = ["2026-02-30", "2026-1-5", "2026/01/05", "unknown", "0000-01-01", "2026-01-05\n"]
+_NO_DAYS = ["2026-02-30", "2026-1-5", "2026/01/05", "unknown", "0000-01-01", "2026-01-05\n", "", " "]
 _BAD_NUMBERS = [
     *("", " ", "N/A", "null", "1,200", "0x12", "7 wei", "12d", "1_0", "\t5", "5\n", "٣", "--1", "."),
     *("12.5", "12.0", "12.", ".5e1", "12e3", "1.25E+2", "1.255E+2", "100e-2", "1e-2", "0e99999999999"),

@@ -2,13 +2,14 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.catalog import CATALOG
 from ledgerloom.cli import main
-from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS
+from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS, TEXT_BLOCKS
 from tests.comparing import rows
-from tests.exports import block, contract, frame, transaction
+from tests.exports import arrow_table, as_text, block, contract, frame, transaction
 
 
 @pytest.fixture
@@ -47,6 +48,10 @@ def test_catchup_reports_only_what_this_run_decided(run, printed):
         ("quarantine --option path=~/out", "TRANSACTIONS_QUARANTINE", [("0xt2",)]),
         ("reload --first 2026-01-02 --option path=~/out", "TRANSACTIONS", [("0xt2",)]),
         ("stream transactions --home ~/out", "TRANSACTIONS", [("0xt1",)]),
+        ("backfill --waive nonce --option path=~/out", "TRANSACTIONS", [("0xt1",), ("0xt2",)]),
+        ("merge new-transactions --home ~/out", "TRANSACTIONS", [("0xt1",), ("0xt2",)]),
+        ("merge current-transactions --since 2026-02-01 --home ~/h --output ~/out/now", "now", []),
+        ("merge chain --since 2026-01-01 --home ~/h --output ~/out/now", "now", [("0xb1",), ("0xb5",)]),
         ("run blocks_etl --output ~/out/result", "result", [("0xb1",), ("0xb5",)]),
     ],
 )
@@ -55,6 +60,35 @@ def test_commands_write_their_tables(spark, run, tmp_path, line, table, hashes):
     assert rows(spark.read.parquet(f"{tmp_path}/out/{table}"), "hash") == hashes
 
 
+def test_an_audit_fails_until_every_day_is_loaded(run, printed):
+    tables = "--tables transactions --option path=~/out"
+    run(f"reload --last 2026-01-01 {tables}")
+    assert run(f"audit {tables}") == 1
+    assert printed("status") == ["current", "not_loaded"]
+    run(f"reload --first 2026-01-02 {tables}")
+    assert run(f"audit {tables}") == 0
+
+
+def test_waiving_a_rule_releases_its_rows(spark, run, tmp_path):
+    run("quarantine --tables transactions --option path=~/out")
+    assert main(["release", "--waive", "nonce", "--option", f"path={tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out/TRANSACTIONS"), "hash") == [("0xt1",), ("0xt2",)]
+
+
+def test_a_text_export_is_refused_in_strict_mode_but_can_fill_holes(spark, run, tmp_path):
+    offers = [as_text(block(1), hash="other"), as_text(block(3), size="N/A")]
+    pq.write_table(arrow_table(TEXT_BLOCKS, offers), tmp_path / "source/text_blocks.parquet")
+    assert run("text blocks --strict --option path=~/out") == 1
+    assert run("backfill --tables blocks --option path=~/out") == run("repair --option path=~/out") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out/BLOCKS"), "hash") == [("0xb1",), ("0xb3",), ("0xb5",)]
+
+
+def test_a_trained_model_scores_in_a_later_run(spark, run, tmp_path):
+    assert run("train gas --before 2026-02-01 --home ~/model") == 0
+    assert run("score gas --home ~/model --output ~/quotes") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/quotes"), "predicted_gas") == [(21_000.0,)] * 2
+
+
 def test_a_missing_source_is_named(spark, tmp_path, capsys):
     assert main(["backfill", "--source", str(tmp_path), "--option", f"path={tmp_path}/out"]) == 2
     assert "blocks: no source data" in capsys.readouterr().err

@@ -59,6 +59,12 @@ def test_days_may_store_a_column_in_different_types(spark, source):
     assert_same_table(clean(source.extract(BLOCKS), BLOCKS, unreadable=Unreadable.FLAG), expected)
 
 
+def test_a_late_file_may_store_a_column_in_another_type(source):
+    land(source, block(1))
+    land(source, block(2), size=F.lit(" 7 "))
+    assert rows(clean(source.extract(BLOCKS), BLOCKS), "number", "size") == [(1, 640), (2, 7)]
+
+
 def test_a_range_cannot_run_backwards():
     with pytest.raises(ValueError, match="after its end"):
         DayRange(date(2026, 2, 1), date(2026, 1, 1))

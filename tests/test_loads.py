@@ -17,8 +17,8 @@ from ledgerloom import (
     load_batch,
 )
 from ledgerloom.plans.catchup import DailyCatchUp
-from ledgerloom.plans.quarantine import load_text_export, load_with_quarantine
-from ledgerloom.plans.reload import reload_days
+from ledgerloom.plans.quarantine import load_text_export, load_with_quarantine, release_rows
+from ledgerloom.plans.reload import audit_days, reload_days
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS, TEXT_BLOCKS
 from tests.comparing import rows
 from tests.crashing import dying_at
@@ -136,6 +136,42 @@ def test_strict_mode_stops_at_unreadable_cells_but_not_at_rules(spark, warehouse
     assert stored("BLOCKS_QUARANTINE", "broken_rules") == [("gas_used",)]
 
 
+def test_a_release_loads_once_what_only_waived_rules_held(spark, warehouse, stored):
+    dear = {"base_fee_per_gas": 84_000, "miner": None}
+    delivered = [
+        as_text(block(1)),
+        as_text(block(2, **dear)),
+        as_text(block(2, **dear), hash=" 0xb2"),
+        as_text(block(3, **dear, transaction_count=-1)),
+        as_text(block(4, **dear), size="N/A"),
+    ]
+    load_text_export(frame(spark, TEXT_BLOCKS, *delivered), BLOCKS, warehouse)
+    assert release_rows(BLOCKS, warehouse).isEmpty()
+    lenient = BLOCKS.without_rules("base_fee_per_gas")
+    assert rows(release_rows(lenient, warehouse), "number") == [(2,), (2,)]
+    assert release_rows(lenient, warehouse).isEmpty()
+    assert stored("BLOCKS", "number", "min_transaction_fee_percent") == [(1, 0.1), (2, 400.0), (2, 400.0)]
+
+
+def test_an_audit_notices_changed_rows_even_if_their_number_is_the_same(spark, warehouse):
+    kept = [transaction(1, date=str(MONDAY), value=0.0), transaction(1, date=str(MONDAY), hash=" 0xt1")]
+    loaded = [*kept, transaction(2, date=str(TUESDAY), gas=None, gas_price=9), transaction(3)]
+    reload_days(frame(spark, RAW_TRANSACTIONS, *loaded), TRANSACTIONS, DayRange(), warehouse)
+    delivered = [
+        *kept,
+        kept[0] | {"value": -0.0},
+        transaction(2, date=str(TUESDAY), gas=9, gas_price=None),
+        transaction(4, date=str(WEDNESDAY)),
+    ]
+    audit = audit_days(frame(spark, RAW_TRANSACTIONS, *delivered), TRANSACTIONS, DayRange(), warehouse)
+    assert rows(audit) == [
+        (date(2026, 1, 1), 0, 1, "not_delivered"),
+        (MONDAY, 2, 2, "current"),
+        (TUESDAY, 1, 1, "stale"),
+        (WEDNESDAY, 1, 0, "not_loaded"),
+    ]
+
+
 def test_reloading_replaces_only_its_days_however_often(spark, warehouse, stored):
     early = [transaction(1, date=str(MONDAY)), transaction(2, date=str(TUESDAY))]
     late = [transaction(3, date=str(MONDAY)), transaction(4, date=str(TUESDAY))]

@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerloom import BLOCKS, TRANSACTIONS, load_batch
-from ledgerloom.analytics.addresses import address_activity_summary
+from ledgerloom.analytics.addresses import address_activity_summary, read_address_table
 from ledgerloom.analytics.fees import transaction_fee_facts
 from ledgerloom.analytics.traffic import daily_chain_summary
 from ledgerloom.plans.code_history import CodeHistory
@@ -53,7 +53,7 @@ def test_reorganisations_ignore_the_order_and_repeats_of_batches(folder, disorde
     chain = ChainTables(folder)
     for batch in zip(disorderly(RAW_BLOCKS), disorderly(RAW_TRANSACTIONS), strict=True):
         chain.merge(*batch)
-    assert_same_table(chain.report(), stated("blocks_reorg_merge"))
+    assert_same_table(chain.read(), stated("blocks_reorg_merge"))
 
 
 def test_an_upsert_that_dies_loses_no_stored_row(spark, folder):
@@ -98,7 +98,7 @@ def test_a_late_observation_splits_a_version(spark, folder):
 @pytest.mark.parametrize("table", ["TRANSACTIONS", "TRANSACTIONS_PROGRESS"])
 def test_an_incremental_run_that_dies_can_be_repeated(spark, folder, table):
     def load(run, *delivered):
-        IncrementalTable(folder, TRANSACTIONS).load(frame(spark, RAW_TRANSACTIONS, *delivered), run)
+        IncrementalTable(folder, TRANSACTIONS).merge(frame(spark, RAW_TRANSACTIONS, *delivered), run)
 
     first, second = transaction(1, value=None), transaction(2)
     with dying_at(table):
@@ -111,15 +111,15 @@ def test_an_incremental_run_that_dies_can_be_repeated(spark, folder, table):
 
 def test_incremental_runs_go_on_from_the_stored_mark(spark, folder):
     table = IncrementalTable(folder, TRANSACTIONS)
-    table.load(frame(spark, RAW_TRANSACTIONS, transaction(1, last_modified=minute(10))), 1)
-    table.load(frame(spark, RAW_TRANSACTIONS), 2)
+    table.merge(frame(spark, RAW_TRANSACTIONS, transaction(1, last_modified=minute(10))), 1)
+    table.merge(frame(spark, RAW_TRANSACTIONS), 2)
     delivered = [
         transaction("behind", last_modified=minute(9)),
         transaction("tie", last_modified=minute(10)),
         transaction("old-day", last_modified=minute(11), date="2020-01-01"),
         transaction("too-new", last_modified=minute(12)),
     ]
-    table.load(frame(spark, RAW_TRANSACTIONS, *delivered), 3, before=minute(12))
+    table.merge(frame(spark, RAW_TRANSACTIONS, *delivered), 3, before=minute(12))
     assert rows(table.read(), "hash", "load_run") == [("0xt1", 1), ("0xtold-day", 3), ("0xttie", 3)]
 
 
@@ -142,4 +142,5 @@ def test_rebuilding_a_daily_table_doubles_nothing(spark, hostile_export, warehou
 def test_a_new_address_table_replaces_the_old(spark, sample_export, hostile_export, folder, stated):
     address_activity_summary(spark, sample_export, folder.path)
     rebuilt = address_activity_summary(spark, hostile_export, folder.path)
+    assert_same_table(read_address_table(folder), rebuilt)
     assert_same_table(rebuilt, stated("address_activity_summary"))

@@ -89,6 +89,17 @@ def test_a_batch_appears_whole_and_once(folder, pairs):
     assert rows(table.read()) == rows(folder.spark.read.parquet(table.folder.path)) == expected
 
 
+@pytest.mark.parametrize("further_columns", [[], ["amount * 2 AS doubled"]], ids=["moved", "rewritten"])
+def test_staged_rows_are_published_with_just_their_columns(folder, scratch, pairs, further_columns):
+    table = BatchTable(folder, PAIR)
+    for _ in range(2):
+        wide = pairs(("a", 1), ("b", 2), ("c", None)).selectExpr("*", *further_columns)
+        large, others = scratch.stage_apart(wide, F.col("amount") > 1)
+        table.publish(others.narrowed(["key", "amount"]), batch=4)
+    assert rows(large.rows, "key") == [("b",)]
+    assert rows(folder.spark.read.parquet(folder.path)) == [("a", 1, 4), ("c", None, 4)]
+
+
 def test_compaction_and_retries_leave_a_merged_table_unchanged(folder, pairs):
     table = MergeTable(folder, PAIR, add_up, compact_every=2)
     for batch in (0, 1, 1, 2, 3, 3, 4):

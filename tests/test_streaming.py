@@ -74,6 +74,17 @@ def test_day_folders_stream_into_the_table_and_its_quarantine(spark, source, fol
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, folder, tmp_path):
+    flood = frame(spark, RAW_BLOCKS, block(1)).selectExpr("*", "explode(sequence(1, 50000))")
+    flood.write.parquet(str(tmp_path / "source/blocks"))
+    job = StreamingLoad(folder, RAW_BLOCKS)
+    stream = job.start(str(tmp_path / "source"))
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows(job.result(), "number") == [(1,)]
+
+
 def test_prices_over_an_hour_late_go_to_the_side_table(spark, source, folder, tmp_path):
     just_in_time = transaction(1, last_modified=minute(60))
     just_too_late = transaction(2, last_modified=minute(60.001), gas_price=99)

@@ -1,7 +1,6 @@
 """The schema gate and the row rules."""
 
 import math
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from ledgerloom import (
 from ledgerloom.quality.gates import schema_gate_report
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS
 from ledgerloom.sources.literals import no_rows
-from ledgerloom.tables import LEDGER
+from ledgerloom.tables import LEDGER, NO_NEGATIVE_VALUE
 from tests.comparing import rows
 from tests.exports import block, contract, frame, transaction
 
@@ -97,10 +96,18 @@ def test_boundaries_nulls_and_nan_break_no_rule(spark):
 
 
 def test_rules_can_be_replaced_for_a_run(spark):
-    lenient = replace(TRANSACTIONS, rules=tuple(r for r in TRANSACTIONS.rules if r.name != "value"))
+    lenient = TRANSACTIONS.without_rules("value")
     validate(clean(frame(spark, RAW_TRANSACTIONS, transaction(value=0.0)), lenient), lenient)
 
 
+def test_an_amended_rule_keeps_its_place(spark):
+    amended = TRANSACTIONS.with_rule(NO_NEGATIVE_VALUE)
+    sent = [transaction(1, value=0.0), transaction(2, value=-1.0, max_fee_per_gas=1)]
+    with pytest.raises(RejectedRowsError) as refusal:
+        validate(clean(frame(spark, RAW_TRANSACTIONS, *sent), amended), amended)
+    assert list(refusal.value.violations.items()) == [("value", 1), ("max_fee_per_gas", 1)]
+
+
 def test_schema_report_names_each_deviation(spark, any_export):
     report = schema_gate_report(spark, any_export)
     assert rows(report.groupBy("table_name", "verdict").count()) == [
