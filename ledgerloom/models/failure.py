@@ -58,7 +58,7 @@ class FailureModel:
         with Scratch(folder.spark) as scratch:
             folds = scratch.freeze(history.groupBy("to_address", "fold").agg(*sums))
             records = folds.groupBy("to_address").agg(*(F.sum(n).alias(n) for n in _RECORD))
-            records.write.parquet((folder / "records").path)
+            (folder / "records").write(records)
 
             recipient = Window.partitionBy("to_address")
             others = folds.withColumns({n: F.sum(n).over(recipient) - F.col(n) for n in _RECORD})

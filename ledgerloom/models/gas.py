@@ -38,8 +38,7 @@ class GasModel:
             "by_recipient": history.groupBy("to_address").agg(median(used).alias("usual_gas")),
             "by_kind": history.groupBy(_kind()).agg(median(used / F.col("gas")).alias("usual_share")),
         }
-        writes = (partial(rows.write.parquet, (folder / name).path) for name, rows in tables.items())
-        side_by_side(folder.spark, writes)
+        side_by_side(folder.spark, (partial((folder / name).write, rows) for name, rows in tables.items()))
         return cls.load(folder)
 
     @classmethod

@@ -39,7 +39,7 @@ class BatchTable:
             batch = max(self.batches(), default=0) + 1
         if not self.batch_folder(batch).exists():
             attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
-            rows.select(*self.schema.names).to(self.schema).write.parquet(attempt.path)
+            attempt.write(rows.to(self.schema))
             attempt.publish_as(self.batch_folder(batch))
         return batch
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.literals import no_rows
-from ledgerloom.storage import Folder, Staged, clustered_by, fresh_folder
+from ledgerloom.storage import PARQUET_OPTIONS, Folder, Staged, clustered_by, fresh_folder
 
 # Options by which a caller could point a connector at some other table.
 _TABLE_OPTIONS = ("dbtable", "table", "query")
@@ -86,7 +86,8 @@ class Warehouse:
             raise ValueError(f"{table} is kept by day; rows appended beside its days would be lost")
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        return rows.write.format(self._format).options(**self._options_for(table))
+        defaults = PARQUET_OPTIONS if self._format == "parquet" else {}
+        return rows.write.format(self._format).options(**defaults | self._options_for(table))
 
     def _options_for(self, table: str) -> dict[str, str]:
         location = {"path": (self._root / table).path} if self._root else {"dbtable": table}

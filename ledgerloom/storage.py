@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 _CHEAP_RENAMES = ("file", "hdfs")
 _SMALL_BYTES = 16 << 20
 
+# A ledger is mostly random hex digits. Snappy can't shrink those; zstd halves them at the same speed.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -51,6 +54,10 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make this folder, which must be new, a Parquet table of the rows."""
+        rows.write.options(**PARQUET_OPTIONS).parquet(self.path, partitionBy=partition_by)
+
     def moves_cheaply_to(self, other: "Folder") -> bool:
         """Whether files can go from here to there without being copied."""
         here, there = (folder._resolve()[0].getUri() for folder in (self, other))
@@ -153,7 +160,7 @@ class Scratch:
     def stage_apart(self, rows: DataFrame, condition: Column) -> tuple[Staged, Staged]:
         """Stage the rows that meet a condition and all the others, in one pass without a shuffle."""
         folder = self.folder()
-        rows.withColumn("met", condition.eqNullSafe(True)).write.parquet(folder.path, partitionBy="met")
+        folder.write(rows.withColumn("met", condition.eqNullSafe(True)), partition_by="met")
         met, unmet = folder / "met=true", folder / "met=false"
         met.create()
         unmet.create()
@@ -161,8 +168,7 @@ class Scratch:
 
 
 def _write_and_reopen(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> Staged:
-    arranged = clustered_by(rows, partition_by) if partition_by else rows
-    arranged.write.parquet(folder.path, partitionBy=partition_by)
+    folder.write(clustered_by(rows, partition_by) if partition_by else rows, partition_by)
     return _reopen(rows, folder)
 
 
