@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,16 +94,14 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _fit_log_odds(examples: DataFrame, scratch: Scratch) -> LinearScore:
-    """Fit by Newton's method, on counts of the examples that agree to one decimal.
+    """Fit on counts of the examples that agree to one decimal.
 
     Every example counts, but the solver's passes read a table whose size doesn't follow the data.
     """
     coarse = (F.rint(F.col(name) * 10) / 10 for name in _FEATURES)
     cases = examples.select(*coarse, F.col("failed").cast("double")).toDF(*_FEATURES, "label")
     counted = scratch.freeze(cases.groupBy(*cases.columns).count())
-    estimator = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, tol=1e-2
-    )
+    estimator = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)
     return LinearScore.fit(estimator, counted, list(_FEATURES))
 
 

@@ -28,15 +28,17 @@ def hashes_where(export: str, condition: str) -> list[tuple]:
     return rows(query(export, f"SELECT hash FROM {MERGED} WHERE {condition}"))
 
 
-def test_failures_are_ranked_well_and_calibrated(spark, sample_export, folder):
-    result = transaction_failure_model(spark, sample_export, folder.path)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_failures_are_ranked_well_and_calibrated(spark, data_dir, folder, size):
+    export = str(data_dir / size)
+    result = transaction_failure_model(spark, export, folder.path)
     scored = result.toPandas()
     ranks, failures = scored.failure_probability.rank(), scored.failed.sum()
     area_under_roc = (ranks[scored.failed].mean() - (failures + 1) / 2) / (len(scored) - failures)
     assert area_under_roc > 0.8
     assert scored.failure_probability.mean() == pytest.approx(scored.failed.mean(), rel=0.3)
 
-    unsent = Ledger(spark, sample_export).transactions("to_address", "gas", "value")
+    unsent = Ledger(spark, export).transactions("to_address", "gas", "value")
     again = FailureModel.load(folder).score(unsent).join(result, "hash", "semi")
     assert_same_table(again.select("hash", "failure_probability"), result.drop("failed"))
 
