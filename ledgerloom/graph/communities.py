@@ -1,101 +1,96 @@
 """Communities by greedy modularity optimisation.
 
-After Blondel et al., "Fast unfolding of communities in large networks" (2008): vertices move to the
-neighbouring community that raises modularity most, communities are merged into single vertices, and
-both steps repeat on the smaller graph. Plain label propagation would not do, since one exchange's
-label floods the whole ledger; modularity discounts the links that a hub has to everyone anyway.
+Two steps alternate, as in Blondel et al., "Fast unfolding of communities in large networks" (2008):
+whole communities merge, and single vertices move, wherever ties are strongest beyond chance. Plain
+label propagation would not do, since one exchange's label floods the whole ledger; modularity
+discounts the links that a hub has to everyone anyway.
 """
 
-from typing import NamedTuple, Self
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.graph.components import compose, connected_components, relabel
+from ledgerloom.functions.amounts import total
+from ledgerloom.graph.components import connected_components, relabel
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
-# Simultaneous moves can undo each other for ever. What is still unsettled goes to the next level.
-_MAX_SWEEPS_PER_LEVEL = 8
 
+def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.02) -> DataFrame:
+    """Each `vertex` with the `label` of its community.
 
-class _Level(NamedTuple):
-    """A stored graph, with its modularity if every vertex is taken as a community."""
+    `links` is stored and holds every edge in both directions, as bigint `src`, `dst` and `weight`.
+    The steps are repeated for as long as they raise modularity by `min_gain`.
+    """
+    degrees = scratch.freeze(links.groupBy("src").agg(F.sum("weight").alias("degree")))
+    (total_weight,) = degrees.agg(total("degree")).first()
+    # A tie of weight 0 to itself gives each vertex, and each community, the option to stay.
+    to_itself = degrees.selectExpr("src", "src AS dst", "0 AS weight", "degree")
+    ties = scratch.freeze(lookup(links, degrees, "src").unionByName(to_itself))
+
+    members = best = degrees.selectExpr("src AS vertex", "degree", "src AS label")
+    reached = -math.inf
+    for step in count():
+        partners = scratch.freeze(_best_partners(ties, members, total_weight))
+        (modularity,) = partners.agg(total("modularity")).first()
+        if modularity > reached:
+            best = members
+        if modularity < reached + min_gain:
+            break
+        reached = modularity
+        members = scratch.freeze(_move_vertices(ties, _merge(members, partners), total_weight, step))
+    return best.select("vertex", "label")
 
-    links: DataFrame
-    degrees: DataFrame
-    total_weight: int
-    modularity: float
 
-    @classmethod
-    def of(cls, links: DataFrame, scratch: Scratch) -> Self:
-        sums = F.expr("sum(weight) AS degree"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
-        degrees = scratch.freeze(links.groupBy("src").agg(*sums))
-        totals = degrees.selectExpr("sum(degree)", "sum(inside)", "sum(pow(degree, 2))")
-        weight, inside, squares = totals.first()
-        modularity = inside / weight - squares / weight**2 if weight else 0.0
-        return cls(links, degrees.drop("inside"), weight or 0, modularity)
+def _with_volumes(members: DataFrame) -> DataFrame:
+    """Each `vertex`, its `label`, and the `volume` of all ties of that community."""
+    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    return lookup(members, volumes, "label").select("vertex", "label", "volume")
 
 
-def detect_communities(
-    links: DataFrame, scratch: Scratch, min_gain: float = 0.02
-) -> tuple[DataFrame, DataFrame]:
-    """Each `vertex` with the `label` of its community, and the links between the communities.
+def _best_partners(ties: DataFrame, members: DataFrame, total_weight: int) -> DataFrame:
+    """Each community (`home`), its part of the `modularity`, and the `partner` it fits best.
 
-    `links` is stored and holds every edge in both directions, as `src`, `dst` and `weight`. Sweeps
-    and levels go on for as long as each raises modularity by `min_gain`.
-    """
-    level, labellings = _Level.of(links, scratch), []
-    alone = level.degrees.selectExpr("src AS vertex", "src AS label")
-    gain = min_gain
-    while level.total_weight and gain >= min_gain:
-        labels = _move_vertices(level, min_gain, scratch)
-        merged = relabel(relabel(level.links, labels, "src"), labels, "dst")
-        merged = merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        coarser = _Level.of(scratch.freeze(merged), scratch)
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            level = coarser
-            labellings.append(labels)
-    return compose(labellings or [alone]), level.links
-
-
-def _move_vertices(level: _Level, min_gain: float, scratch: Scratch) -> DataFrame:
-    """Start with every vertex alone, and let a random two thirds of them move in each sweep.
-
-    If all moved at once, neighbours would only swap places. A tie of weight 0 to itself gives each
-    vertex the option to stay.
+    That is itself if it is tied to no other beyond chance.
     """
-    to_itself = level.degrees.selectExpr("src", "src AS dst", "0 AS weight", "degree")
-    to_others = lookup(level.links.where("src != dst"), level.degrees, "src")
-    ties = scratch.freeze(to_others.unionByName(to_itself))
-    members = level.degrees.selectExpr("src AS vertex", "degree", "src AS label")
-    for sweep in range(_MAX_SWEEPS_PER_LEVEL):
-        open_ties = ties.where(f"src = dst OR xxhash64(src, 'sweep {sweep}') % 3 != 0")
-        members = scratch.freeze(_best_moves(open_ties, members, level.total_weight))
-        (promised,) = members.agg(F.sum("gain")).first()
-        if promised < min_gain:
-            break
-    return members.select("vertex", "label")
+    placed = _with_volumes(members)
+    from_home = lookup(ties, placed.toDF("src", "home", "home_volume"), "src")
+    return (
+        lookup(from_home, placed.withColumnRenamed("vertex", "dst"), "dst")
+        .groupBy("home", "home_volume", "label", "volume")
+        .agg(F.expr(f"sum(weight) - double(home_volume) * volume / {total_weight} AS fit"))
+        .groupBy("home")
+        .agg(
+            # Equal fits are told apart by a trace of noise, the same for both sides.
+            F.expr("max_by(label, IF(label = home, 0, fit + 1e-16 * hash(home ^ label))) AS partner"),
+            F.expr(f"sum(IF(label = home, fit, 0)) / {total_weight} AS modularity"),
+        )
+    )
 
 
-def _best_moves(ties: DataFrame, members: DataFrame, total_weight: int) -> DataFrame:
-    """Each vertex in the community that it is tied to most beyond chance, and the `gain` of that."""
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = lookup(members, volumes, "label").selectExpr("vertex AS dst", "label", "volume")
-    by_chance = f"degree / {total_weight} * (volume - IF(is_home, degree, 0))"
+def _merge(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """Two communities that chose each other become one, together with all that chose either."""
+    onward = partners.selectExpr("home AS partner", "partner AS further")
+    names = lookup(partners, onward, "partner").selectExpr("home", "least(partner, further)")
+    return relabel(members, names.toDF("vertex", "label"), "label")
+
+
+def _move_vertices(ties: DataFrame, members: DataFrame, total_weight: int, step: int) -> DataFrame:
+    """Put vertices into the community that they fit best.
+
+    A random fifth of them stays, since neighbours that all move at once only swap places.
+    """
+    open_ties = ties.where(f"src = dst OR xxhash64(src, 'step {step}') % 5 != 0")
+    by_chance = f"degree / {total_weight} * (volume - IF(max(src = dst), degree, 0))"
     return (
-        lookup(ties, placed, "dst")
+        lookup(open_ties, _with_volumes(members).withColumnRenamed("vertex", "dst"), "dst")
         .groupBy(F.col("src").alias("vertex"), "degree", "label", "volume")
-        .agg(F.sum("weight").alias("weight"), F.expr("max(src = dst) AS is_home"))
-        .withColumn("fit", F.expr(f"weight - {by_chance}"))
+        .agg(F.expr(f"sum(weight) - {by_chance} AS fit"))
         .groupBy("vertex", "degree")
-        .agg(
-            # Equal fits are told apart by a trace of noise that depends on the ids alone.
-            F.expr("max_by(label, fit + 1e-16 * hash(vertex, label)) AS label"),
-            F.expr(f"2 * (max(fit) - max(IF(is_home, fit, NULL))) / {total_weight} AS gain"),
-        )
+        .agg(F.expr("max_by(label, fit + 1e-16 * hash(vertex, label)) AS label"))
     )
 
 
@@ -108,7 +103,7 @@ def address_communities(spark: SparkSession, root: str) -> DataFrame:
     """
     ends = "least(from_address, to_address) AS low", "greatest(from_address, to_address) AS high"
     with Scratch(spark) as scratch:
-        # Sweeps run on 64-bit hashes. A collision would merely put two addresses in one community.
+        # The search runs on 64-bit hashes. A collision would merely put two addresses in one community.
         links = scratch.freeze(
             Ledger(spark, root)
             .transactions("from_address", "to_address")
@@ -118,16 +113,15 @@ def address_communities(spark: SparkSession, root: str) -> DataFrame:
             .selectExpr("stack(2, low, high, high, low) AS (address, other)", "weight")
             .selectExpr("address", "xxhash64(address) AS src", "xxhash64(other) AS dst", "weight")
         )
-        labels, between = detect_communities(links.drop("address"), scratch)
-        labels = scratch.freeze(labels)
+        labels = detect_communities(links.drop("address"), scratch)
+        links = relabel(relabel(links, labels, "src"), labels, "dst")
         addresses = scratch.freeze(
-            relabel(relabel(links, labels, "src"), labels, "dst")
-            .groupBy("address", F.col("src").alias("label"))
-            .agg(
+            links.groupBy("address", F.col("src").alias("label")).agg(
                 F.sum("weight").alias("transactions"),
                 F.expr("sum(IF(src = dst, weight, 0)) AS inside"),
             )
         )
+        between = scratch.freeze(links.select("src", "dst").where("src <= dst").distinct())
         communities = addresses.groupBy("label").agg(
             F.min("address").alias("community"),
             F.count("*").alias("community_size"),
