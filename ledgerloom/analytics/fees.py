@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import WEI, cost_wei, exact, total
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.quantiles import weighted_quantiles
+from ledgerloom.operators.quantiles import quantiles_by_histogram, quantiles_by_sorting
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.storage import freeze
 
 FEE_TABLE = "TRANSACTION_FEES"
 
+# The most deliveries of one block that a single task is asked to sort.
+_MAX_SORTED_ROWS = 1_000_000
+
 
 def transaction_fee_facts(
     spark: SparkSession, root: str, warehouse: Warehouse | None = None
@@ -79,19 +83,25 @@ def block_tip_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Each block's tips per gas at 10, 50 and 90 percent of its gas: what wallets suggest fees by.
 
     A block's tips rise with its prices, so percentiles are taken of the price, and the base fee is
-    joined on afterwards, once per block.
+    joined on afterwards, once per block. A count picks out any block that is too large to sort.
     """
     ledger = Ledger(spark, root)
     percents = {"tip_p10": 10, "tip_p50": 50, "tip_p90": 90}
     paid = ledger.inclusions("gas_price", "receipt_gas_used")
-    prices = weighted_quantiles(
-        paid.where("gas_price >= 0 AND receipt_gas_used > 0"),
-        keys=["block_hash"],
-        value="gas_price",
-        weight="receipt_gas_used",
-        percents=percents,
-        sums={"transactions": F.lit(1)},
-    )
+    paid = paid.where("gas_price >= 0 AND receipt_gas_used > 0")
+    wanted = {
+        "keys": ["block_hash"],
+        "value": "gas_price",
+        "weight": "receipt_gas_used",
+        "percents": percents,
+        "sums": {"transactions": F.lit(1)},
+    }
+    sizes = ledger.transaction_deliveries().groupBy("block_hash").count()
+    huge = freeze(sizes.where(F.col("count") > _MAX_SORTED_ROWS))
+    prices = quantiles_by_sorting(lookup(paid, huge, "block_hash", "anti"), **wanted)
+    if not huge.isEmpty():
+        prices = prices.union(quantiles_by_histogram(lookup(paid, huge, "block_hash", "semi"), **wanted))
+
     blocks = ledger.blocks("base_fee_per_gas").withColumnRenamed("hash", "block_hash")
     tips = (f"greatest({name} - base_fee_per_gas, 0) AS {name}" for name in percents)
     priced = prices.join(blocks.where("base_fee_per_gas >= 0"), "block_hash")

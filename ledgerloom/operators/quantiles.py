@@ -1,4 +1,8 @@
-"""Exact weighted quantiles that never sort a whole group."""
+"""Exact weighted quantiles per group, for small groups and for groups of any size.
+
+A quantile is the least value at or below which a given percent of the group's weight lies. Weights
+are positive integers; keys and values are not null.
+"""
 
 import operator
 from collections.abc import Mapping, Sequence
@@ -14,33 +18,50 @@ from ledgerloom.operators.joins import lookup
 _BANDS_PER_E_FOLD = 128
 
 
-def weighted_quantiles(
+def quantiles_by_sorting(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    percents: Mapping[str, int],
+    sums: Mapping[str, Column],
+) -> DataFrame:
+    """Per group, the totals of `sums` and each named percent, in one shuffle.
+
+    Each group is sorted by one task, so use this only for groups that are known to be small.
+    """
+    rising = Window.partitionBy(*keys).orderBy(value)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = F.sum(exact(weight))
+    return (
+        rows.withColumns({"_reached": held.over(rising), "_total": held.over(whole)})
+        .groupBy(*keys)
+        .agg(*(F.sum(term).alias(name) for name, term in sums.items()), *_least_reaching(value, percents))
+    )
+
+
+def quantiles_by_histogram(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     weight: str,
     percents: Mapping[str, int],
-    sums: Mapping[str, Column] | None = None,
+    sums: Mapping[str, Column],
 ) -> DataFrame:
-    """Per group and named percent, the least value at or below which that much weight lies.
+    """The same as `quantiles_by_sorting` for groups of any size, in two passes.
 
     A histogram over logarithmic bands shows which band each quantile falls in, and only the
-    distinct values of those bands are sorted. Weights are positive integers; keys and values are
-    not null. `sums` are further per-group totals, taken in the same pass as the histogram.
+    distinct values of those bands are sorted.
     """
-    sums = sums or {}
     number = F.col(value).cast("double")
     band = (F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD).cast("int")
     banded = rows.withColumn("_band", band)
     own_weight = F.sum(exact(weight)).alias("_weight")
 
-    def reaches(weight_so_far: Column, percent: int) -> Column:
-        return weight_so_far * 100 >= F.col("_total") * percent
-
     rising = Window.partitionBy(*keys).orderBy("_band")
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below, through = F.col("_below"), F.col("_below") + F.col("_weight")
-    holds_quantile = (reaches(through, p) & ~reaches(below, p) for p in percents.values())
+    holds_quantile = (_reaches(through, p) & ~_reaches(below, p) for p in percents.values())
     decisive = (
         banded.groupBy(*keys, "_band")
         .agg(own_weight, *(F.sum(term).alias(name) for name, term in sums.items()))
@@ -56,15 +77,22 @@ def weighted_quantiles(
     )
 
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)
-    quantiles = (
-        F.min(F.when(reaches(F.col("_reached"), percent), F.col(value))).alias(name)
-        for name, percent in percents.items()
-    )
     return (
         lookup(banded.select(*keys, "_band", value, weight), decisive, [*keys, "_band"])
         .groupBy(*decisive.columns, value)
         .agg(own_weight)
         .withColumn("_reached", below + F.sum("_weight").over(in_band))
         .groupBy(*keys, *sums)
-        .agg(*quantiles)
+        .agg(*_least_reaching(value, percents))
     )
+
+
+def _reaches(weight_so_far: Column, percent: int) -> Column:
+    return weight_so_far * 100 >= F.col("_total") * percent
+
+
+def _least_reaching(value: str, percents: Mapping[str, int]) -> list[Column]:
+    return [
+        F.min(F.when(_reaches(F.col("_reached"), percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]

@@ -38,17 +38,17 @@ class IncrementalTable:
         bookkeeping = StructType.fromDDL(f"{LOAD_RUN} int, {_GROUP} bigint, {_DIGEST} binary")
         self._spec, self._group = spec, group
         self._rows = BatchTable(root / spec.target, StructType([*spec.schema, *bookkeeping]))
-        self._marks = BatchTable(root / f"{spec.target}_PROGRESS", f"{_MARK} bigint")
+        # One batch per finished run: the groups that it saw, each with its latest delivery.
+        self._progress = BatchTable(root / f"{spec.target}_PROGRESS", f"{_GROUP} bigint, {_MARK} bigint")
 
     def merge(self, deliveries: DataFrame, run: int | None = None, before: datetime | None = None) -> None:
         """Add the new rows delivered from the mark up to `before`.
 
         They are labelled with `run`, by default one more than the runs that have finished.
         """
-        if run is None:
-            run = len(self._marks.batches()) + 1
+        turn = max(self._progress.batches(), default=0) + 1
         delivered = F.col(DELIVERED_AT)
-        (mark,) = self._marks.read_newest().first() or [None]
+        (mark,) = self._progress.read().agg(F.max(_MARK)).first()
         if mark is not None:
             # Deliveries can tie on their time, so those at the mark itself are looked at again.
             deliveries = deliveries.where(delivered >= F.timestamp_micros(F.lit(mark)))
@@ -58,13 +58,13 @@ class IncrementalTable:
         rows = clean(deliveries, self._spec, Dedup.NORMALISED)
         check_schema(rows, self._spec)
         group, digest = F.xxhash64(self._group).alias(_GROUP), row_digest(self._spec.schema)
-        labelled = rows.select("*", F.lit(run).alias(LOAD_RUN), group, digest.alias(_DIGEST))
+        labelled = rows.select("*", F.lit(run or turn).alias(LOAD_RUN), group, digest.alias(_DIGEST))
         with Scratch(deliveries.sparkSession) as scratch:
             timed = convert(deliveries, self._spec, keep=[DELIVERED_AT])
-            groups = scratch.freeze(timed.groupBy(group).agg(F.max(F.unix_micros(delivered)).alias(_MARK)))
-            known = lookup(self._rows.read(), groups, _GROUP, "semi").select(_DIGEST)
+            groups = scratch.stage(timed.groupBy(group).agg(F.max(F.unix_micros(delivered)).alias(_MARK)))
+            known = lookup(self._rows.read(), groups.rows, _GROUP, "semi").select(_DIGEST)
             self._rows.append(labelled.join(known, _DIGEST, "anti"))
-            self._marks.append(groups.agg(F.coalesce(F.max(_MARK), F.lit(mark)).alias(_MARK)))
+            self._progress.publish(groups, turn)
 
     def read(self) -> DataFrame:
         """Every loaded row, with the run that added it."""

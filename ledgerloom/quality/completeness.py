@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import parse_day
 from ledgerloom.operators.ordered import missing_ranges
-from ledgerloom.operators.quantiles import weighted_quantiles
+from ledgerloom.operators.quantiles import quantiles_by_histogram
 from ledgerloom.operators.reshape import labelled, union_all
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TABLES, RAW_TRANSACTIONS
 from ledgerloom.sources.ledger import Ledger
@@ -116,7 +116,7 @@ def arrival_lag_daily(spark: SparkSession, root: str, late_after: int = 3600) ->
     )
     count = F.col("count")
     well_filed = F.unix_date(parse_day(F.col("date"))) == F.col("block_day")
-    return weighted_quantiles(
+    return quantiles_by_histogram(
         histogram,
         keys=["date"],
         value="lag",

@@ -12,6 +12,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS, TEXT_TRANSACTIONS, Delivery
 from ledgerloom.sources.ledger import Ledger, consolidate
+from ledgerloom.storage import freeze
 from ledgerloom.tables import BIGINT
 
 _COMPARED_ADDRESSES = ("from_address", "to_address")
@@ -45,14 +46,19 @@ def block_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Transactions whose block was never delivered, and whether another block has its height."""
+    """Transactions whose block was never delivered, and whether another block has its height.
+
+    The missing blocks are found first, from the block hashes alone. While they are few, picking out
+    their transactions takes no shuffle.
+    """
     ledger = Ledger(spark, root)
-    blocks = ledger.block_deliveries()
+    blocks, deliveries = ledger.block_deliveries(), ledger.transaction_deliveries()
     known_hashes = blocks.selectExpr("hash AS block_hash").distinct()
     known_heights = blocks.selectExpr("number AS block_number", "true AS height_taken").distinct()
-    deliveries = ledger.transaction_deliveries().where("hash IS NOT NULL")
+    missing = deliveries.select("block_hash").distinct().join(known_hashes, "block_hash", "anti")
     orphans = (
-        lookup(deliveries, known_hashes, "block_hash", "anti")
+        lookup(deliveries, freeze(missing).withColumn("is_missing", F.lit(True)), "block_hash", "left")
+        .where("hash IS NOT NULL AND (is_missing OR block_hash IS NULL)")
         .groupBy("hash", "block_hash")
         .agg(F.max("block_number").alias("block_number"), F.min("last_modified").alias("first"))
     )

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 import pandas as pd
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_LENDING = Lock()
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -100,12 +102,13 @@ class StreamJob(ABC):
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Lend the session the settings it lacks. A stream copies them when it starts."""
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    """Lend the session the settings it lacks, for one stream at a time to copy as it starts."""
+    with _LENDING:
+        lent = [key for key in settings if spark.conf.get(key, None) is None]
         for key in lent:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

@@ -1,8 +1,11 @@
 """Every job whose result SQL can state, against that SQL, on usual, hostile and empty data."""
 
+from functools import partial
+
 import pytest
 
 from ledgerloom.catalog import CATALOG
+from ledgerloom.session import side_by_side
 from ledgerloom.sql_definitions import sql_definitions
 from tests.comparing import assert_same_table, query
 
@@ -10,6 +13,8 @@ DEFINITIONS = sql_definitions()
 
 
 @pytest.mark.parametrize("job", DEFINITIONS)
-def test_job_returns_what_its_sql_states(spark, any_export, job):
-    expected = query(any_export, DEFINITIONS[job])
-    assert_same_table(CATALOG[job](spark, any_export), expected)
+def test_job_returns_what_its_sql_states(spark, sample_export, hostile_export, empty_export, job):
+    def compare(export: str) -> None:
+        assert_same_table(CATALOG[job](spark, export), query(export, DEFINITIONS[job]))
+
+    side_by_side(spark, (partial(compare, e) for e in (sample_export, hostile_export, empty_export)))

@@ -2,11 +2,13 @@
 
 import random
 from itertools import accumulate, pairwise
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom.analytics import fees
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import (
     AT_HOME,
@@ -17,9 +19,10 @@ from ledgerloom.operators.ordered import (
     overlapping_bands,
     with_neighbours,
 )
-from ledgerloom.operators.quantiles import weighted_quantiles
+from ledgerloom.operators.quantiles import quantiles_by_histogram, quantiles_by_sorting
 from ledgerloom.sources.literals import literal_rows
-from tests.comparing import rows
+from ledgerloom.sql_definitions import sql_definitions
+from tests.comparing import assert_same_table, query, rows
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -89,7 +92,8 @@ def test_missing_ranges_are_found_at_every_level(spark):
     assert rows(missing_ranges(table, "n")) == expected
 
 
-def test_weighted_quantiles_equal_those_of_a_full_sort(spark):
+@pytest.mark.parametrize("quantiles", [quantiles_by_histogram, quantiles_by_sorting])
+def test_weighted_quantiles_equal_those_of_a_full_sort(spark, quantiles):
     rng = random.Random(3)
     groups = {
         "spread": [(rng.randint(-(10**9), 10**9), rng.randint(1, 9)) for _ in range(400)],
@@ -107,8 +111,22 @@ def test_weighted_quantiles_equal_those_of_a_full_sort(spark):
 
     values = [(key, *pair) for key, weighted in groups.items() for pair in weighted]
     table = literal_rows(spark, values, "key string, v bigint, w bigint")
-    found = weighted_quantiles(table, ["key"], "v", "w", percents, {"n": F.lit(1)})
+    found = quantiles(table, ["key"], "v", "w", percents, {"n": F.lit(1)})
     assert rows(found) == sorted(
         (key, len(weighted), *(by_sorting(weighted, p) for p in percents.values()))
         for key, weighted in groups.items()
     )
+
+
+def test_blocks_too_large_to_sort_get_the_same_percentiles(spark, hostile_export, monkeypatch):
+    monkeypatch.setattr(fees, "_MAX_SORTED_ROWS", 6)
+    expected = query(hostile_export, sql_definitions()["block_tip_percentiles"])
+    assert_same_table(fees.block_tip_percentiles(spark, hostile_export), expected)
+
+
+def test_a_busy_day_is_written_by_many_tasks(spark, warehouse, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    days = spark.range(2_000_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 100) AS day", "id")
+    warehouse.replace_days(days, "T", "day")
+    busy, *quiet = (len(list(tmp_path.glob(f"warehouse/T/day={day}/*.parquet"))) for day in range(100))
+    assert busy >= 4 > median(quiet)
