@@ -7,6 +7,7 @@ from ledgerloom.functions.amounts import WEI, cost_wei, exact, total
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.quantiles import quantiles_by_histogram, quantiles_by_sorting
 from ledgerloom.sinks.warehouse import Warehouse
+from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import freeze
 
@@ -17,14 +18,15 @@ _MAX_SORTED_ROWS = 1_000_000
 
 
 def transaction_fee_facts(
-    spark: SparkSession, root: str, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, warehouse: Warehouse | None = None, days: DayRange | None = None
 ) -> DataFrame:
     """Build the fee table by day: each transaction, its block's miner, and its fee split into the
     burned share and the tip. What needs a block that is missing stays null.
 
-    A rerun replaces its days. Without a `warehouse` the table goes to a new one.
+    A rerun replaces its days. Given `days`, it builds only those, from the deliveries around them.
+    Without a `warehouse` the table goes to a new one.
     """
-    ledger, warehouse = Ledger(spark, root), warehouse or Warehouse.parquet(spark)
+    ledger, warehouse = Ledger.around(spark, root, days), warehouse or Warehouse.parquet(spark)
     described = ("date", "from_address", "to_address")
     paid = ledger.inclusions(*described, "gas_price", "receipt_gas_used")
     blocks = ledger.blocks("miner", "base_fee_per_gas").withColumnRenamed("hash", "block_hash")
@@ -38,7 +40,7 @@ def transaction_fee_facts(
         burned.alias("burned_wei"),
         F.try_subtract(fee, burned).alias("tip_wei"),
     )
-    return warehouse.rebuild_days(facts, FEE_TABLE, "date")
+    return warehouse.rebuild_days(facts, FEE_TABLE, days)
 
 
 def miner_revenue_daily(spark: SparkSession, root: str) -> DataFrame:

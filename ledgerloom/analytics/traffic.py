@@ -5,19 +5,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import WEI, cost_wei, exact, total, value_moved
 from ledgerloom.sinks.warehouse import Warehouse
+from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.ledger import Ledger
 
 SUMMARY_TABLE = "DAILY_CHAIN_SUMMARY"
 
 
 def daily_chain_summary(
-    spark: SparkSession, root: str, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, warehouse: Warehouse | None = None, days: DayRange | None = None
 ) -> DataFrame:
     """Build the table of blocks, transactions, senders, value, fees and new contracts per day.
 
-    A rerun replaces its days. Without a `warehouse` the table goes to a new one.
+    A rerun replaces its days. Given `days`, it builds only those, from the deliveries around them.
+    Without a `warehouse` the table goes to a new one.
     """
-    ledger, warehouse = Ledger(spark, root), warehouse or Warehouse.parquet(spark)
+    ledger, warehouse = Ledger.around(spark, root, days), warehouse or Warehouse.parquet(spark)
     blocks = ledger.blocks("date").groupBy("date").agg(F.count("*").alias("blocks"))
     transactions = (
         ledger.transactions(
@@ -32,8 +34,10 @@ def daily_chain_summary(
             F.sum(cost_wei("gas_price")).cast(WEI).alias("fees_wei"),
         )
     )
+    # Only the whole history tells whether a contract is new.
     contracts = (
-        ledger.contract_deliveries()
+        Ledger(spark, root)
+        .contract_deliveries()
         .where("address IS NOT NULL")
         .groupBy("address")
         .agg(F.min("date").alias("date"))
@@ -41,7 +45,7 @@ def daily_chain_summary(
         .agg(F.count("*").alias("new_contracts"))
     )
     summary = blocks.join(transactions, "date", "full").join(contracts, "date", "full").fillna(0)
-    return warehouse.rebuild_days(summary, SUMMARY_TABLE, "date")
+    return warehouse.rebuild_days(summary, SUMMARY_TABLE, days)
 
 
 def transaction_type_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     add("model", choices=commands.MODELS)
     add("--before", required=True, type=_instant, metavar="TIME", help="learn from what happened earlier")
 
+    command(commands.build, _source, _days, _sink)("table", choices=commands.DAILY_TABLES)
     command(commands.score, _source, _home, _output)("model", choices=commands.MODELS)
     command(commands.run, _source, _output)("job", choices=CATALOG, metavar="job")
     return parser

@@ -10,6 +10,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.analytics.fees import transaction_fee_facts
+from ledgerloom.analytics.traffic import daily_chain_summary
 from ledgerloom.catalog import CATALOG
 from ledgerloom.models.base_fee import BaseFeeModel, base_fee_forecast
 from ledgerloom.models.failure import FailureModel, transaction_failure_model
@@ -25,6 +27,7 @@ from ledgerloom.plans.reload import CURRENT, audit_days, reload_days
 from ledgerloom.plans.reorg import ChainTables
 from ledgerloom.plans.upsert import CurrentRows
 from ledgerloom.sinks.warehouse import Warehouse
+from ledgerloom.sketches.estimates import approx_active_senders
 from ledgerloom.sources.day_folders import DayFolders, DayRange
 from ledgerloom.sources.deliveries import (
     RAW_BLOCKS,
@@ -46,6 +49,12 @@ from ledgerloom.tables import BLOCKS, EXACT_TRANSACTIONS, LEDGER, TRANSACTIONS
 # Each text export, and the table that it is loaded into.
 TEXT_EXPORTS = {"blocks": (TEXT_BLOCKS, BLOCKS), "transactions": (TEXT_TRANSACTIONS, EXACT_TRANSACTIONS)}
 
+DAILY_TABLES = {
+    "fees": transaction_fee_facts,
+    "summary": daily_chain_summary,
+    "sender-sketches": approx_active_senders,
+}
+
 # How to open each merged table in its folder, and the deliveries that it takes.
 MERGES = {
     "new-transactions": (lambda home: IncrementalTable(home, TRANSACTIONS), [RAW_TRANSACTIONS]),
@@ -131,6 +140,11 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     repair_gaps(TEXT_BLOCKS.read(spark, args.source), _warehouse(spark, args))
 
 
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Build a range of days of a derived table, replacing what it held for them."""
+    DAILY_TABLES[args.table](spark, args.source, _warehouse(spark, args), _days(args))
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge deliveries into a table that is kept current. Merging any of them again is harmless."""
     open_table, feeds = MERGES[args.table]

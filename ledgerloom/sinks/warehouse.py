@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.literals import no_rows
 from ledgerloom.storage import PARQUET_OPTIONS, Folder, Staged, clustered_by, fresh_folder
 
@@ -73,13 +74,11 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return reader.schema(schema).load().select(*schema.names)
 
-    def rebuild_days(self, rows: DataFrame, table: str, day_column: str) -> DataFrame:
-        """`replace_days`, then `read`, for a day column of text that is never null.
-
-        Spark files an empty text under the folder for null, so that is turned back here.
-        """
-        self.replace_days(rows, table, day_column)
-        return self.read(table, rows.schema).fillna("", day_column)
+    def rebuild_days(self, rows: DataFrame, table: str, days: DayRange | None) -> DataFrame:
+        """Replace some days, or all, of a table kept by a non-null text `date`; return the table."""
+        self.replace_days(rows.where(days.covers("date")) if days else rows, table, "date")
+        # Spark files an empty text under the folder for null.
+        return self.read(table, rows.schema).fillna("", "date")
 
     def _require_flat(self, table: str) -> None:
         if self._root and (self._root / table).holds("*=*"):

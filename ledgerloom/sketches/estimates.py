@@ -59,14 +59,14 @@ class SenderSketches:
 
 
 def approx_active_senders(
-    spark: SparkSession, root: str, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, warehouse: Warehouse | None = None, days: DayRange | None = None
 ) -> DataFrame:
     """Estimated distinct senders per day and over the trailing week.
 
-    The daily sketches stay in `warehouse`, by default a new one.
+    The daily sketches stay in `warehouse`, by default a new one. Given `days`, only theirs are made anew.
     """
     sketches = SenderSketches(warehouse or Warehouse.parquet(spark))
-    sketches.update(Ledger(spark, root).transaction_deliveries())
+    sketches.update(Ledger(spark, root, days).transaction_deliveries())
     return sketches.trailing(7)
 
 

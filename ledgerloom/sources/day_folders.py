@@ -41,6 +41,12 @@ class DayRange:
     def year(cls, year: int) -> Self:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    def widened(self, margin: int) -> Self:
+        """The range with so many more days at either end, as far as the calendar goes."""
+        first = max(self.first.toordinal() - margin, date.min.toordinal())
+        last = min(self.last.toordinal() + margin, date.max.toordinal())
+        return type(self)(date.fromordinal(first), date.fromordinal(last))
+
     def __contains__(self, day: date) -> bool:
         return self.first <= day <= self.last
 

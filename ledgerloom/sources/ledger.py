@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import value_moved
 from ledgerloom.functions.bytecode import code_id, is_code
+from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS, Delivery
 from ledgerloom.tables import TEXT
 
+# How many day folders apart the deliveries of one block and its transactions are taken to lie at most.
+_MISFILING_DAYS = 2
+
 
 def consolidate(deliveries: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per non-null key, each column taking the greatest value that any delivery gave it.
@@ -26,10 +31,17 @@ class Ledger:
     """The ledger delivered under a root. Text has lost its outer spaces and kept its case.
 
     Methods that merge deliveries take the columns to carry, since those are what gets shuffled.
+    With `days`, only what is filed under them is read.
     """
 
     spark: SparkSession
     root: str
+    days: DayRange | None = None
+
+    @classmethod
+    def around(cls, spark: SparkSession, root: str, days: DayRange | None) -> Self:
+        """Enough of the ledger to build some days, also from rows filed under a day nearby."""
+        return cls(spark, root, days.widened(_MISFILING_DAYS) if days else None)
 
     def block_deliveries(self) -> DataFrame:
         return self._trimmed(RAW_BLOCKS)
@@ -84,7 +96,8 @@ class Ledger:
         return named.selectExpr("miner AS address").distinct()
 
     def _trimmed(self, delivery: Delivery) -> DataFrame:
-        return trim_text(delivery.read(self.spark, self.root))
+        rows = delivery.read(self.spark, self.root)
+        return trim_text(rows.where(self.days.covers("date")) if self.days else rows)
 
 
 def trim_text(rows: DataFrame) -> DataFrame:

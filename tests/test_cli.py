@@ -49,6 +49,7 @@ def test_catchup_reports_only_what_this_run_decided(run, printed):
         ("reload --first 2026-01-02 --option path=~/out", "TRANSACTIONS", [("0xt2",)]),
         ("stream transactions --home ~/out", "TRANSACTIONS", [("0xt1",)]),
         ("backfill --waive nonce --option path=~/out", "TRANSACTIONS", [("0xt1",), ("0xt2",)]),
+        ("build fees --first 2026-01-02 --option path=~/out", "TRANSACTION_FEES", [("0xt2",)]),
         ("merge new-transactions --home ~/out", "TRANSACTIONS", [("0xt1",), ("0xt2",)]),
         ("merge current-transactions --since 2026-02-01 --home ~/h --output ~/out/now", "now", []),
         ("merge chain --since 2026-01-01 --home ~/h --output ~/out/now", "now", [("0xb1",), ("0xb5",)]),

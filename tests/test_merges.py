@@ -1,8 +1,10 @@
 """Tables that are kept current: batches may repeat, come out of order, or die halfway."""
 
+from datetime import date
+
 import pytest
 
-from ledgerloom import BLOCKS, TRANSACTIONS, load_batch
+from ledgerloom import BLOCKS, TRANSACTIONS, DayRange, load_batch
 from ledgerloom.analytics.addresses import address_activity_summary, read_address_table
 from ledgerloom.analytics.fees import transaction_fee_facts
 from ledgerloom.analytics.traffic import daily_chain_summary
@@ -139,6 +141,14 @@ def test_rebuilding_a_daily_table_doubles_nothing(spark, hostile_export, warehou
     assert_same_table(build(spark, hostile_export, warehouse), stated(build.__name__))
 
 
+@pytest.mark.parametrize("build", [transaction_fee_facts, daily_chain_summary])
+def test_a_daily_table_can_be_built_range_by_range(spark, sample_export, warehouse, build):
+    early = build(spark, sample_export, warehouse, DayRange(last=date(2026, 1, 10)))
+    assert rows(early.selectExpr("max(date)")) == [("2026-01-10",)]
+    whole = build(spark, sample_export, warehouse, DayRange(first=date(2026, 1, 11)))
+    assert_same_table(whole, query(sample_export, sql_definitions()[build.__name__]))
+
+
 def test_a_new_address_table_replaces_the_old(spark, sample_export, hostile_export, folder, stated):
     address_activity_summary(spark, sample_export, folder.path)
     rebuilt = address_activity_summary(spark, hostile_export, folder.path)
