@@ -24,7 +24,10 @@ SUCCESS, DATA_REJECTED, UNUSABLE_INPUT = 0, 1, 2
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "first" in args and args.first > args.last:
+        parser.error("--first is after --last")
     if args.command == "list":
         for name, job in CATALOG.items():
             summary = inspect.getdoc(job).split("\n\n")[0]

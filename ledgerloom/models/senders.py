@@ -18,8 +18,9 @@ _WEI_PER_COIN = 1e18
 _PRIOR_WEIGHT = 2
 # Nobody is expected to repeat a figure more closely than this, on a log scale.
 _MIN_SPREAD = 0.05
-# The deviation given to an amount that is NaN or infinite, which no row rule catches.
-_NOT_A_NUMBER_DEVIATION = 1000.0
+# Figures that can't be true and that no row rule catches, and the deviation that they are given.
+_IMPOSSIBLE = {"value": "value >= double('inf')", "gas": "gas <= 0", "price": "gas_price < 0"}
+_IMPOSSIBLE_DEVIATION = 1000.0
 
 
 def sender_segments(spark: SparkSession, root: str, segments: int = 8, seed: int = 1) -> DataFrame:
@@ -52,34 +53,35 @@ def sender_segments(spark: SparkSession, root: str, segments: int = 8, seed: int
 def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction with how far its value, gas and price lie from its sender's other ones.
 
-    The `*_deviation` columns are in standard deviations on a log scale, and null where the figure
-    is. Prices are taken relative to their day, so a spike that hits everyone is no anomaly.
-    `anomaly_score` is the length of the three together, and `main_reason` names the largest.
+    The `*_deviation` columns are in standard deviations on a log scale. Prices are taken relative
+    to their day, so a spike that hits everyone is no anomaly. `anomaly_score` is the length of the
+    three together, and `main_reason` names the largest.
+
+    A value of 0 or less is left to the row rules and has no deviation. Counting it would widen its
+    sender's habits so far that no real outlier stood out.
     """
     columns = ("from_address", "value", "gas", "gas_price")
     transactions = freeze(Ledger(spark, root).transactions(*columns, "date"))
-    market = transactions.groupBy("date").agg(F.avg(_log_size("gas_price")).alias("price_level"))
-    is_finite = F.abs("value") < float("inf")
+    market = freeze(transactions.groupBy("date").agg(F.avg(F.log("gas_price")).alias("price_level")))
     sizes = {
-        "value_size": F.when(is_finite, _log_size("value")),
-        "gas_size": _log_size("gas"),
-        "price_size": _log_size("gas_price") - F.col("price_level"),
+        "value_size": F.when(is_real_amount(), F.log("value")),
+        "gas_size": F.log("gas"),
+        "price_size": F.log("gas_price") - F.col("price_level"),
     }
-    sized = lookup(transactions, freeze(market), "date", "left").withColumns(sizes)
-    everyone = sized.agg(*(F.struct(F.avg(s), F.var_pop(s)).alias(s) for s in sizes)).first()
-    habits = sized.groupBy("from_address").agg(
-        *(
-            F.expr(f"struct(count({s}) AS n, sum({s}) AS sum, sum({s} * {s}) AS squares) AS {s}s")
-            for s in sizes
+    sized = lookup(transactions, market, "date", "left").withColumns(sizes)
+    everyone = sized.agg(*(F.struct(F.avg(size), F.var_pop(size)).alias(size) for size in sizes)).first()
+    habits = sized.groupBy("from_address").agg(*map(_habit, sizes))
+
+    deviations = {
+        f"{figure}_deviation": F.when(F.expr(is_impossible), _IMPOSSIBLE_DEVIATION).otherwise(
+            _deviation(f"{figure}_size", *everyone[f"{figure}_size"])
         )
-    )
-    deviations = {s.replace("size", "deviation"): _deviation(s, *everyone[s]) for s in sizes}
-    deviations["value_deviation"] = F.when(~is_finite, _NOT_A_NUMBER_DEVIATION).otherwise(
-        deviations["value_deviation"]
-    )
-    strongest = F.greatest(*(F.expr(f"struct(abs({d}) AS size, '{d}' AS name)") for d in deviations))
-    reason = F.when(strongest["size"].isNotNull(), F.substring_index(strongest["name"], "_", 1))
-    score = F.sqrt(sum(F.expr(f"coalesce({d} * {d}, 0)") for d in deviations))
+        for figure, is_impossible in _IMPOSSIBLE.items()
+    }
+    score = F.sqrt(sum(F.expr(f"coalesce({name} * {name}, 0)") for name in deviations))
+    named = (f"struct(abs({figure}_deviation) AS size, '{figure}' AS name)" for figure in _IMPOSSIBLE)
+    strongest = F.greatest(*map(F.expr, named))
+    reason = F.when(strongest["size"].isNotNull(), strongest["name"])
     return (
         lookup(sized, habits, "from_address", "left")
         .withColumns(deviations)
@@ -87,14 +89,15 @@ def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _log_size(column: str) -> Column:
-    number = F.col(column).cast("double")
-    return F.signum(number) * F.log1p(F.abs(number))
+def _habit(size: str) -> Column:
+    """An aggregate: the sums from which a figure's mean and variance follow, with any row left out."""
+    sums = f"count({size}) AS n, sum({size}) AS sum, sum({size} * {size}) AS squares"
+    return F.expr(f"struct({sums}) AS {size}_habit")
 
 
 def _deviation(size: str, overall_mean: float | None, overall_variance: float | None) -> Column:
     """A figure against the sender's other ones. Leaving it out keeps it from excusing itself."""
-    own, habit = F.col(size), F.col(f"{size}s")
+    own, habit = F.col(size), F.col(f"{size}_habit")
     prior_mean = overall_mean or 0.0
     prior_square = (overall_variance or 0.0) + prior_mean**2
     others = F.coalesce(habit["n"] - 1, F.lit(0)) + _PRIOR_WEIGHT

@@ -1,7 +1,7 @@
 """Days on which a column stops looking like itself, though every row may keep the rules.
 
-An exporter that switches from wei to gwei, or begins to write 0 for null, breaks no row rule and
-changes no type. It does move a large share of the day's cells to another order of magnitude.
+An exporter that switches from wei to gwei, or begins to write 0 for null, changes no type and need
+break no row rule. It does change a column's order of magnitude, or its share of nulls and zeros.
 """
 
 from collections.abc import Sequence
@@ -9,61 +9,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import total
+from ledgerloom.functions.amounts import is_real_amount
 from ledgerloom.functions.cells import parse_day
+from ledgerloom.functions.rows import names_where
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS
 from ledgerloom.spec import DAY
 from ledgerloom.tables import TEXT, TRANSACTIONS
 
-# The bin of NaN and infinity. No finite double has this many digits.
-_NOT_FINITE = 999
+# How far each figure may lie from its usual level. Prices can well move tenfold within a week.
+_TOLERANCES = {"magnitude": 1.5, "null_share": 0.25, "zero_share": 0.25}
 
 
 def daily_drift(rows: DataFrame, columns: Sequence[str], baseline_days: int = 7) -> DataFrame:
-    """Per real day and numeric column, its `cells`, `null_share` and `drift` from the days before.
+    """Per real day and numeric column, three figures, each beside its level in the days before.
 
-    Cells are binned by sign and number of digits. `drift` is the share of the day's cells that would
-    have to change bins to match the pooled `baseline_days` before it; null if those have no rows.
-    After the first aggregate everything is the size of the calendar, not of the data.
+    `magnitude` is the mean decimal logarithm of the positive, finite cells. `drifted` names the
+    figures that are out of tolerance. After the one aggregate, all is the size of the calendar.
     """
-    cells = (F.struct(F.lit(name).alias("column_name"), _bin(name).alias("bin")) for name in columns)
-    histogram = (
-        rows.select(DAY.source, F.inline(F.array(*cells))).groupBy(DAY.source, "column_name", "bin").count()
+    days = (
+        rows.groupBy(DAY.source)
+        .agg(F.array(*map(_sums, columns)).alias("columns"))
+        .select(parse_day(F.col(DAY.source)).alias(DAY.name), F.inline("columns"))
+        .dropna(subset=DAY.name)
     )
-
-    age, own, usual = F.col("age"), F.col("own"), F.col("usual")
-    beside_baseline = (
-        histogram.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-        .groupBy(F.date_add(parse_day(F.col(DAY.source)), age).alias(DAY.name), "column_name", "bin")
-        .agg(
-            total(F.when(age == 0, F.col("count"))).alias("own"),
-            total(F.when(age > 0, F.col("count"))).alias("usual"),
-        )
-    )
-
-    all_bins = Window.partitionBy(DAY.name, "column_name")
-    own_share, usual_share = (F.try_divide(count, F.sum(count).over(all_bins)) for count in (own, usual))
-    return (
-        beside_baseline.withColumn("difference", F.abs(own_share - usual_share))
-        .groupBy(DAY.name, "column_name")
-        .agg(
-            F.sum(own).alias("cells"),
-            F.try_divide(total(F.when(F.isnull("bin"), own)), F.sum(own)).alias("null_share"),
-            (F.sum("difference") / 2).alias("drift"),
-        )
-        .where(f"cells > 0 AND {DAY.name} IS NOT NULL")
-    )
-
-
-def _bin(column: str) -> Column:
-    """The digits before a number's decimal point, with its sign; null for null."""
-    number = F.col(column).cast("double")
-    size = F.abs(number)
-    digits = F.when(size < 1, 0).otherwise(F.floor(F.log10(size)) + 1)
-    return F.when(size >= float("inf"), _NOT_FINITE).otherwise(F.signum(number) * digits).cast("int")
+    before = Window.partitionBy("column_name").orderBy(F.unix_date(DAY.name)).rangeBetween(-baseline_days, -1)
+    figures, drifted = [], {}
+    for name, tolerance in _TOLERANCES.items():
+        added, cells = F.col(f"{name}.sum"), F.col(f"{name}.cells")
+        usual = F.try_divide(F.sum(added).over(before), F.sum(cells).over(before))
+        figures += F.try_divide(added, cells).alias(name), usual.alias(f"usual_{name}")
+        drifted[name] = F.abs(F.col(name) - F.col(f"usual_{name}")) > tolerance
+    return days.select(DAY.name, "column_name", *figures).withColumn("drifted", names_where(drifted))
+
+
+def _sums(column: str) -> Column:
+    """An aggregate: for each figure, the sum and the number of the terms that it is the mean of."""
+    cell = F.col(column)
+    terms = {
+        "magnitude": F.when(is_real_amount(column), F.log10(cell)),
+        "null_share": cell.isNull().cast("int"),
+        "zero_share": cell.eqNullSafe(0).cast("int"),
+    }
+    sums = (F.struct(F.sum(t).alias("sum"), F.count(t).alias("cells")).alias(n) for n, t in terms.items())
+    return F.struct(F.lit(column).alias("column_name"), *sums)
 
 
 def transactions_drift_daily(spark: SparkSession, root: str) -> DataFrame:
-    """How far each numeric transaction column lies, each day, from its week before: 0 to 1."""
+    """Each numeric transaction column's size, nulls and zeros per day, against the week before."""
     numeric = [field.source for field in TRANSACTIONS.fields if field.data_type != TEXT]
     return daily_drift(RAW_TRANSACTIONS.read(spark, root), numeric)

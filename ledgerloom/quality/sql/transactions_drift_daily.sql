@@ -1,25 +1,26 @@
 WITH cells AS (
     SELECT partition_date, column_name,
-           CASE WHEN number IS NULL THEN 'null' WHEN NOT isfinite(number) THEN 'not finite'
-                WHEN abs(number) < 1 THEN 'under one'
-                ELSE sign(number) || 'e' || floor(log10(abs(number))) END AS bin
+           CASE WHEN isfinite(number) AND number > 0 THEN log10(number) END AS logarithm,
+           (number IS NULL)::INTEGER AS is_null, (number IS NOT DISTINCT FROM 0)::INTEGER AS is_zero
     FROM (SELECT partition_date,
                  COLUMNS('^(nonce|value|.*gas.*|transaction_type|receipt_status)$')::DOUBLE AS "\0"
           FROM raw_transactions JOIN real_days USING (date))
     UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(* EXCLUDE (partition_date))))
 ),
-bins AS (
-    SELECT d.partition_date, column_name, bin,
-           count(*) FILTER (c.partition_date = d.partition_date) AS own,
-           count(*) FILTER (c.partition_date < d.partition_date) AS usual
+weeks AS (
+    SELECT d.partition_date, c.partition_date = d.partition_date AS own, c.* EXCLUDE (partition_date)
     FROM (SELECT DISTINCT partition_date FROM cells) d
     JOIN cells c ON c.partition_date BETWEEN d.partition_date - 7 AND d.partition_date
-    GROUP BY ALL
 ),
-differences AS (
-    SELECT *, abs(own / sum(own) OVER day - usual / nullif(sum(usual) OVER day, 0)) AS difference
-    FROM bins WINDOW day AS (PARTITION BY partition_date, column_name)
+figures AS (
+    SELECT partition_date, column_name,
+           avg(logarithm) FILTER (own) AS magnitude, avg(logarithm) FILTER (NOT own) AS usual_magnitude,
+           avg(is_null) FILTER (own) AS null_share, avg(is_null) FILTER (NOT own) AS usual_null_share,
+           avg(is_zero) FILTER (own) AS zero_share, avg(is_zero) FILTER (NOT own) AS usual_zero_share
+    FROM weeks GROUP BY partition_date, column_name
 )
-SELECT partition_date, column_name, sum(own)::BIGINT AS cells,
-       sum(if(bin = 'null', own, 0)) / sum(own) AS null_share, sum(difference) / 2 AS drift
-FROM differences GROUP BY partition_date, column_name
+SELECT *, concat_ws(',', CASE WHEN abs(magnitude - usual_magnitude) > 1.5 THEN 'magnitude' END,
+                         CASE WHEN abs(null_share - usual_null_share) > 0.25 THEN 'null_share' END,
+                         CASE WHEN abs(zero_share - usual_zero_share) > 0.25 THEN 'zero_share' END
+       ) AS drifted
+FROM figures

@@ -52,7 +52,7 @@ class StreamJob(ABC):
     tables that ignore a batch number they already hold, so no row is lost or doubled.
     """
 
-    is_stateful: ClassVar[bool] = False
+    has_large_state: ClassVar[bool] = False
 
     def __init__(self, home: Folder, *feeds: Delivery):
         self.home = home
@@ -91,7 +91,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.home / "progress").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _defaults(self.spark, _STATE_ON_DISK if self.is_stateful else {}):
+        settings = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _defaults(self.spark, settings | (_STATE_ON_DISK if self.has_large_state else {})):
             return writer.start()
 
     def catch_up(self, source_root: str) -> DataFrame:
@@ -100,6 +101,16 @@ class StreamJob(ABC):
         return self.result()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state store per core, since each costs a commit per micro-batch.
+
+    A stream keeps the number for life and a cluster may still be growing, so there it is never less
+    than Spark's own default.
+    """
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Lend the session the settings it lacks, for one stream at a time to copy as it starts."""

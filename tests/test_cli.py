@@ -95,6 +95,12 @@ def test_a_missing_source_is_named(spark, tmp_path, capsys):
     assert "blocks: no source data" in capsys.readouterr().err
 
 
+def test_a_backward_range_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main("reload --first 2026-02-01 --last 2026-01-01 --source any --option path=any".split())
+    assert "--first is after --last" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

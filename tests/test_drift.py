@@ -10,16 +10,17 @@ from tests.comparing import rows
 from tests.exports import frame, transaction
 
 
-def test_a_change_of_unit_and_a_wave_of_nulls_show_on_their_day(spark):
-    def day(number, **cells):
-        usual = {"date": f"2026-01-{number:02}", "gas_price": (20 + number) * 10**9}
-        return [transaction(n, **usual | cells) for n in range(4)]
+def test_a_change_of_unit_and_a_wave_of_nulls_show_but_a_market_move_does_not(spark):
+    def day(number, gas_price, **cells):
+        return [transaction(n, date=f"2026-01-{number:02}", gas_price=gas_price, **cells) for n in range(4)]
 
-    delivered = [*day(1), *day(2), *day(3, gas_price=23), *day(3, gas_price=23, gas=None), *day(11)]
+    delivered = [*day(1, 10**10), *day(2, 10**11), *day(3, 100), *day(3, 100, gas=None), *day(11, 0)]
     drift = daily_drift(frame(spark, RAW_TRANSACTIONS, *delivered), ["gas", "gas_price"])
-    assert rows(drift.where("drift > 0")) == [
-        (date(2026, 1, 3), "gas", 8, 0.5, pytest.approx(0.5)),
-        (date(2026, 1, 3), "gas_price", 8, 0.0, pytest.approx(1.0)),
+    flagged = drift.where("drifted != ''")
+    assert rows(flagged, "partition_date", "column_name", "drifted", "null_share") == [
+        (date(2026, 1, 3), "gas", "null_share", 0.5),
+        (date(2026, 1, 3), "gas_price", "magnitude", 0.0),
     ]
-    without_baseline = drift.where("drift IS NULL").select("partition_date").distinct()
+    assert rows(flagged, "magnitude", "usual_magnitude")[0] == pytest.approx((2, 10.5))
+    without_baseline = drift.where("usual_null_share IS NULL").select("partition_date").distinct()
     assert rows(without_baseline) == [(date(2026, 1, 1),), (date(2026, 1, 11),)]

@@ -150,7 +150,9 @@ def test_what_is_out_of_character_scores_highest(spark, tmp_path):
 
     sent = [usual(n, n % 6) for n in range(600)]
     sent += [usual(f"spike{n}", n % 6, 50_000, date="2026-01-02") for n in range(30)]
+    sent += [usual(f"call{n}", 0, value=0.0) for n in range(10)]
     sent += [
+        usual("-refund", 4, gas_price=-1),
         usual("-rich", 0, value=1e19),
         usual("-nan", 1, value=math.nan),
         usual("-gas", 2, gas=5_000_000),
@@ -162,6 +164,7 @@ def test_what_is_out_of_character_scores_highest(spark, tmp_path):
         ("0xt-gas", "gas"),
         ("0xt-nan", "value"),
         ("0xt-price", "price"),
+        ("0xt-refund", "price"),
         ("0xt-rich", "value"),
     ]
     assert rows(scores.where("hash = '0xt-blank'"), "anomaly_score", "main_reason") == [(0.0, None)]
