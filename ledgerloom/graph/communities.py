@@ -19,11 +19,12 @@ from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
 
-def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.02) -> DataFrame:
+def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.1) -> DataFrame:
     """Each `vertex` with the `label` of its community.
 
     `links` is stored and holds every edge in both directions, as bigint `src`, `dst` and `weight`.
-    The steps are repeated for as long as they raise modularity by `min_gain`.
+    The steps are repeated until their gain is at most the share `min_gain` of the modularity reached.
+    A fixed amount would stop at once on a dense graph, where the first merges gain very little.
     """
     degrees = scratch.freeze(links.groupBy("src").agg(F.sum("weight").alias("degree")))
     (total_weight,) = degrees.agg(total("degree")).first()
@@ -31,24 +32,25 @@ def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.0
     to_itself = degrees.selectExpr("src", "src AS dst", "0 AS weight", "degree")
     ties = scratch.freeze(lookup(links, degrees, "src").unionByName(to_itself))
 
-    members = best = degrees.selectExpr("src AS vertex", "degree", "src AS label")
+    members = best = degrees.selectExpr("src AS vertex", "degree", "src AS label", "degree AS volume")
     reached = -math.inf
     for step in count():
         partners = scratch.freeze(_best_partners(ties, members, total_weight))
         (modularity,) = partners.agg(total("modularity")).first()
         if modularity > reached:
             best = members
-        if modularity < reached + min_gain:
+        if modularity - reached <= min_gain * abs(modularity):
             break
         reached = modularity
-        members = scratch.freeze(_move_vertices(ties, _merge(members, partners), total_weight, step))
+        merged = scratch.freeze(_with_volumes(_merge(members, partners)))
+        members = scratch.freeze(_with_volumes(_move_vertices(ties, merged, total_weight, step)))
     return best.select("vertex", "label")
 
 
 def _with_volumes(members: DataFrame) -> DataFrame:
-    """Each `vertex`, its `label`, and the `volume` of all ties of that community."""
+    """Give each vertex the `volume` of its community: the degrees of all members together."""
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    return lookup(members, volumes, "label").select("vertex", "label", "volume")
+    return lookup(members.select("vertex", "degree", "label"), volumes, "label")
 
 
 def _best_partners(ties: DataFrame, members: DataFrame, total_weight: int) -> DataFrame:
@@ -56,7 +58,7 @@ def _best_partners(ties: DataFrame, members: DataFrame, total_weight: int) -> Da
 
     That is itself if it is tied to no other beyond chance.
     """
-    placed = _with_volumes(members)
+    placed = members.select("vertex", "label", "volume")
     from_home = lookup(ties, placed.toDF("src", "home", "home_volume"), "src")
     return (
         lookup(from_home, placed.withColumnRenamed("vertex", "dst"), "dst")
@@ -86,7 +88,7 @@ def _move_vertices(ties: DataFrame, members: DataFrame, total_weight: int, step:
     open_ties = ties.where(f"src = dst OR xxhash64(src, 'step {step}') % 5 != 0")
     by_chance = f"degree / {total_weight} * (volume - IF(max(src = dst), degree, 0))"
     return (
-        lookup(open_ties, _with_volumes(members).withColumnRenamed("vertex", "dst"), "dst")
+        lookup(open_ties, members.selectExpr("vertex AS dst", "label", "volume"), "dst")
         .groupBy(F.col("src").alias("vertex"), "degree", "label", "volume")
         .agg(F.expr(f"sum(weight) - {by_chance} AS fit"))
         .groupBy("vertex", "degree")

@@ -78,6 +78,15 @@ def test_planted_communities_are_recovered_despite_a_hub(spark, tmp_path):
     assert found == {member: circle[0] for circle in circles for member in circle}
 
 
+def test_large_dense_communities_are_recovered(spark, tmp_path):
+    rng = random.Random(1)
+    circles = [[f"c{circle}-{member:03}" for member in range(200)] for circle in range(3)]
+    edges = [pair for circle in circles for pair in combinations(circle, 2)]
+    edges += [(rng.choice(one), rng.choice(other)) for one, other in pairwise(circles) for _ in range(20)]
+    found = dict(rows(address_communities(spark, export_of(tmp_path, edges)), "address", "community"))
+    assert found == {member: circle[0] for circle in circles for member in circle}
+
+
 def test_communities_of_the_sample_are_far_denser_than_chance(spark, sample_export):
     found = address_communities(spark, sample_export)
     community = dict(rows(found, "address", "community"))
