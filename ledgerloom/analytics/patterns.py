@@ -14,11 +14,12 @@ def round_trip_transfers(spark: SparkSession, root: str, within: int = 86_400) -
     """Transfers that the recipient answers with one back `within` so many seconds, each with its
     earliest answer: a sign of wash trading.
 
-    Transfers are never paired up. Each direction between two addresses shrinks to one row per
-    second, and one backward sweep over a band of time carries along the next row the other way.
+    Transfers are never paired up. Only the few pairs of addresses that deal both ways are kept. Each
+    of their directions shrinks to one row per second, and one backward sweep over a band of time
+    carries along the next row the other way.
     """
     moment = ["from_address", "to_address", "block_timestamp"]
-    transfers = Ledger(spark, root).timed_transfers()
+    transfers = _between_mutual_partners(Ledger(spark, root).timed_transfers())
     moments = transfers.groupBy(*moment).agg(
         F.min(F.struct("block_timestamp", "hash", "value")).alias("first")
     )
@@ -49,6 +50,15 @@ def round_trip_transfers(spark: SparkSession, root: str, within: int = 86_400) -
     )
 
 
+def _between_mutual_partners(transfers: DataFrame) -> DataFrame:
+    """Pairs are told apart by a hash, which is cheap to shuffle. A collision only keeps more rows."""
+    pair = F.expr("xxhash64(least(from_address, to_address), greatest(from_address, to_address))")
+    both_ways = F.expr("min(from_address < to_address) != max(from_address < to_address)")
+    paired = transfers.withColumn("pair", pair)
+    mutual = paired.groupBy("pair").agg(both_ways.alias("both_ways")).where("both_ways")
+    return lookup(paired, mutual, "pair", "semi").drop("pair")
+
+
 def sandwich_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Transactions that lie, in one block, directly between two of another sender, with all three
     going to the same address."""

@@ -1,6 +1,6 @@
 """From delivered rows to clean ones: drop copies, convert, trim, rename and derive.
 
-Every step is lazy. The only shuffle is that of `drop_copies`, and it aggregates on the map side
+Every step is lazy. The only shuffle is the one that drops copies, and it does so on the map side
 first, so a row that was delivered a billion times crosses the network once per input split.
 """
 
@@ -18,7 +18,6 @@ from ledgerloom.sources.literals import no_rows
 from ledgerloom.spec import Field, TableSpec
 
 BAD_COLUMNS = "bad_columns"
-COPIES = "copies"
 
 
 class Dedup(StrEnum):
@@ -48,11 +47,6 @@ def may_be_unreadable(raw: DataFrame, spec: TableSpec) -> bool:
     return any(can_be_unreadable(stored, field.data_type) for field, stored in stored_types)
 
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """One row of each set of equal rows, with the size of the set in `copies`."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-
-
 def convert(
     raw: DataFrame,
     spec: TableSpec,
@@ -77,21 +71,12 @@ def convert(
 
 
 def clean(
-    raw: DataFrame,
-    spec: TableSpec,
-    dedup: Dedup = Dedup.RAW,
-    unreadable: Unreadable = Unreadable.FAIL,
-    count_copies: bool = False,
+    raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW, unreadable: Unreadable = Unreadable.FAIL
 ) -> DataFrame:
-    """The distinct rows of a delivery in the spec's shape.
-
-    With `count_copies`, each row also says how many delivered rows it stands for.
-    """
+    """The distinct rows of a delivery in the spec's shape."""
     if Dedup(dedup) == Dedup.RAW:
-        rows = convert(drop_copies(source_columns(raw, spec)), spec, unreadable, keep=[COPIES])
-    else:
-        rows = drop_copies(convert(raw, spec, unreadable))
-    return rows if count_copies else rows.drop(COPIES)
+        return convert(source_columns(raw, spec).distinct(), spec, unreadable)
+    return convert(raw, spec, unreadable).distinct()
 
 
 def enrich(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.errors import RejectedRowsError
-from ledgerloom.functions.amounts import total
 from ledgerloom.functions.rows import names_where
-from ledgerloom.operators.cleaning import BAD_COLUMNS, COPIES
+from ledgerloom.operators.cleaning import BAD_COLUMNS
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.spec import Rule, TableSpec
 from ledgerloom.storage import Scratch, Staged
@@ -60,10 +59,8 @@ def violation_counters(rules: Sequence[Rule]) -> list[Column]:
 
 
 def count_violations(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
-    """`rows_read`, `rows_clean` and every rule's counter, from a single pass over clean rows."""
-    rows_read = total(COPIES) if COPIES in rows.columns else F.count("*")
-    counters = violation_counters(_checks(rows, spec))
-    return rows.groupBy(*by).agg(rows_read.alias("rows_read"), F.count("*").alias("rows_clean"), *counters)
+    """`rows_clean` and every rule's counter, from a single pass over clean rows."""
+    return rows.groupBy(*by).agg(F.count("*").alias("rows_clean"), *violation_counters(_checks(rows, spec)))
 
 
 def rejection(counts: Row, spec: TableSpec) -> RejectedRowsError | None:

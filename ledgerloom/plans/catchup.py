@@ -8,11 +8,9 @@ from itertools import batched, chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.cleaning import Unreadable, clean, finish
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.operators.rules import count_violations
-from ledgerloom.operators.schema_gate import check_schema
-from ledgerloom.plans.gated_load import LOADED, OUTCOME_COLUMNS, LoadOutcome
+from ledgerloom.plans.gated_load import LOADED, OUTCOME_COLUMNS, LoadOutcome, prepare
 from ledgerloom.session import side_by_side
 from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sinks.warehouse import Warehouse
@@ -33,8 +31,8 @@ class DailyCatchUp:
     """Loads the delivered days that its journal doesn't list yet.
 
     Days are judged one by one but processed together: a pass reads up to `days_per_pass` of them in
-    one scan and counts violations grouped by day. Accepted days replace their partitions before
-    the journal records them, so a pass that was cut short is simply done again.
+    one scan, stages them by day and counts violations grouped by day. Accepted days replace their
+    partitions before the journal records them, so a pass that was cut short is simply done again.
     """
 
     def __init__(
@@ -83,15 +81,15 @@ class DailyCatchUp:
     def _load(self, spec: TableSpec, days: Sequence[date]) -> dict[date, LoadOutcome]:
         outcomes = dict.fromkeys(days, LoadOutcome(spec.target))
         raw = self._source.read_days(spec, days)
-        rows = clean(raw, spec, unreadable=Unreadable.FLAG, count_copies=True)
-        check_schema(rows, spec)
+        rows_read = dict(raw.groupBy(F.col(DAY.source).cast("date")).count().collect())
         with Scratch(self._source.spark) as scratch:
-            rows = scratch.freeze(rows)
-            for counts in count_violations(rows, spec, by=[DAY.name]).collect():
-                outcomes[counts[DAY.name]] = LoadOutcome.decide(spec, counts)
+            staged = scratch.stage(prepare(raw, spec), partition_by=DAY.name)
+            for counts in count_violations(staged.rows, spec, by=[DAY.name]).collect():
+                day = counts[DAY.name]
+                outcomes[day] = LoadOutcome.decide(spec, rows_read[day], counts)
             if accepted := [day for day in days if outcomes[day].rows_loaded]:
-                loadable = finish(rows.where(F.col(DAY.name).isin(accepted)), spec)
-                self._warehouse.replace_days(loadable, spec.target, DAY.name)
+                loadable = staged.narrowed(spec.loaded_columns)
+                self._warehouse.publish_days(loadable, spec.target, DAY.name, accepted)
         return outcomes
 
 

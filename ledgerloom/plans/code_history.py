@@ -60,7 +60,7 @@ class CodeHistory:
     def merge(self, deliveries: DataFrame) -> None:
         """Take in delivered contracts and rewrite the history of their addresses, and no other."""
         complete = trim_text(deliveries.select("address", "block_number", "bytecode")).dropna()
-        touched = self._observations.merge(_greatest_code(complete)).select("address").distinct()
+        touched = self._observations.merge(complete).select("address").distinct()
         observations = self._observations.read(keys=touched).selectExpr(
             "address", "block_number", "sha2(bytecode, 256) AS code_sha256"
         )

@@ -62,9 +62,9 @@ class LoadOutcome(NamedTuple):
     rows_loaded: int = 0
 
     @classmethod
-    def decide(cls, spec: TableSpec, counts: Row) -> Self:
+    def decide(cls, spec: TableSpec, rows_read: int, counts: Row) -> Self:
         """Accept or reject a batch by its row of `count_violations`."""
-        batch = cls(spec.target, counts.rows_read, counts.rows_clean)
+        batch = cls(spec.target, rows_read, counts.rows_clean)
         if error := rejection(counts, spec):
             log.error("%s", error)
             rule, violations = next(iter(error.violations.items()))
@@ -76,7 +76,7 @@ def load_batch(
     raw: DataFrame, spec: TableSpec, warehouse: Warehouse, dedup: Dedup = Dedup.RAW
 ) -> None:
     """Append a delivery to the spec's table, or raise a `ValueError` and write nothing to it."""
-    rows = _prepare(raw, spec, dedup)
+    rows = prepare(raw, spec, dedup)
     if spec.rules or BAD_COLUMNS in rows.columns:
         with Scratch(raw.sparkSession) as scratch:
             staged = scratch.stage(rows)
@@ -100,20 +100,19 @@ def backfill(
     """
 
     def attempt(raw: DataFrame, spec: TableSpec) -> LoadOutcome:
-        rows_read = raw.count()
         with Scratch(source.spark) as scratch:
-            staged = scratch.stage(_prepare(raw, spec, dedup))
-            outcome = LoadOutcome.decide(spec, count_violations(staged.rows, spec).first())
+            staged = scratch.stage(prepare(raw, spec, dedup))
+            outcome = LoadOutcome.decide(spec, raw.count(), count_violations(staged.rows, spec).first())
             if outcome.status == LOADED:
                 warehouse.publish(staged.narrowed(spec.loaded_columns), spec.target)
-        return outcome._replace(rows_read=rows_read)
+        return outcome
 
     extracts = side_by_side(source.spark, (partial(source.extract, spec, days) for spec in specs))
     attempts = (partial(attempt, raw, spec) for raw, spec in zip(extracts, specs, strict=True))
     return side_by_side(source.spark, attempts)
 
 
-def _prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup) -> DataFrame:
+def prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW) -> DataFrame:
     """Rows as the warehouse will hold them, plus `bad_columns` if a conversion can fail."""
     unreadable = Unreadable.FLAG if may_be_unreadable(raw, spec) else Unreadable.NULL
     rows = clean(raw, spec, dedup, unreadable)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
-from ledgerloom.operators.cleaning import COPIES, source_columns
+from ledgerloom.operators.cleaning import source_columns
 from ledgerloom.operators.reshape import labelled, union_all
 from ledgerloom.sources.deliveries import (
     RAW_BLOCKS,
@@ -47,17 +47,17 @@ def _count_copies(raw: DataFrame, table: Delivery, key: str) -> DataFrame:
         rows.withColumn("is_bare", ~is_padded)
         .withColumns({name: F.trim(name) for name in texts})
         .groupBy(*rows.columns)
-        .agg(F.count("*").alias(COPIES), F.max("is_bare").alias("is_bare"))
+        .agg(F.count("*").alias("copies"), F.max("is_bare").alias("is_bare"))
         .groupBy(key)
         .agg(
-            F.sum(COPIES).alias(COPIES),
+            F.sum("copies").alias("copies"),
             F.count_if("is_bare").alias("spellings"),
             F.count("*").alias("versions"),
         )
     )
     padded = rows.where(is_padded).distinct().agg(F.count("*").alias("spellings"))
     figures = per_key.unionByName(padded, allowMissingColumns=True).agg(
-        total(COPIES).alias("raw_rows"),
+        total("copies").alias("raw_rows"),
         total("spellings").alias("distinct_raw"),
         total("versions").alias("distinct_trimmed"),
         F.count(key).alias("distinct_keys"),

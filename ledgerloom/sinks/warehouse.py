@@ -1,8 +1,10 @@
 """Named tables behind any Spark data source."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.day_folders import DayRange
@@ -43,8 +45,7 @@ class Warehouse:
 
     def publish(self, staged: Staged, table: str) -> None:
         """Append staged rows: by moving their files if they suit the table, else by rewriting them."""
-        suits = self._root and self._format == "parquet" and not self._options
-        if not (suits and staged.moves_cheaply_to(self._root)):
+        if not self._takes_files_of(staged):
             self.append(staged.rows, table)
             return
         self._require_flat(table)
@@ -58,10 +59,7 @@ class Warehouse:
 
         Doing so twice, or again after a failure, gives the same table.
         """
-        if self._root is None:
-            raise ValueError("replacing days takes a file format with a path option")
-        if (self._root / table).holds("part-*"):
-            raise ValueError(f"{table} is not kept by day; day folders would hide its rows")
+        self._require_by_day(table)
         writer = self._writer(clustered_by(rows, day_column), table).partitionBy(day_column)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
 
@@ -74,12 +72,39 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return reader.schema(schema).load().select(*schema.names)
 
+    def publish_days(self, staged: Staged, table: str, day_column: str, days: Sequence[date]) -> None:
+        """Like `replace_days`, for some days of rows that were staged by day.
+
+        A day that the table doesn't have yet is moved in, if its files suit the table.
+        """
+        self._require_by_day(table)
+        folder, movable, to_rewrite = self._root / table, self._takes_files_of(staged), []
+        folder.create()
+        for day in days:
+            name = f"{day_column}={day.isoformat()}"
+            if movable and not (folder / name).exists():
+                (staged.folder / name).publish_as(folder / name)
+            else:
+                to_rewrite.append(day)
+        if to_rewrite:
+            self.replace_days(staged.rows.where(F.col(day_column).isin(to_rewrite)), table, day_column)
+
     def rebuild_days(self, rows: DataFrame, table: str, days: DayRange | None) -> DataFrame:
         """Replace some days, or all, of a table kept by a non-null text `date`; return the table."""
         self.replace_days(rows.where(days.covers("date")) if days else rows, table, "date")
         # Spark files an empty text under the folder for null.
         return self.read(table, rows.schema).fillna("", "date")
 
+    def _takes_files_of(self, staged: Staged) -> bool:
+        is_plain_parquet = self._root is not None and self._format == "parquet" and not self._options
+        return is_plain_parquet and staged.moves_cheaply_to(self._root)
+
+    def _require_by_day(self, table: str) -> None:
+        if self._root is None:
+            raise ValueError("replacing days takes a file format with a path option")
+        if (self._root / table).holds("part-*"):
+            raise ValueError(f"{table} is not kept by day; day folders would hide its rows")
+
     def _require_flat(self, table: str) -> None:
         if self._root and (self._root / table).holds("*=*"):
             raise ValueError(f"{table} is kept by day; rows appended beside its days would be lost")

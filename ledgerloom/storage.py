@@ -83,7 +83,7 @@ class Staged(NamedTuple):
 
     def narrowed(self, columns: list[str]) -> "Staged":
         """Only some columns. If that leaves any out, the files can't be published as they are."""
-        return self if columns == self.rows.columns else Staged(self.rows.select(*columns))
+        return self if set(columns) == set(self.rows.columns) else Staged(self.rows.select(*columns))
 
     def moves_cheaply_to(self, target: Folder) -> bool:
         return self.folder is not None and self.folder.moves_cheaply_to(target)
@@ -151,11 +151,11 @@ class Scratch:
 
         A filter on the `partition_by` column then reads only the files that it needs.
         """
-        return _write_and_reopen(rows, self.folder(), partition_by).rows
+        return self.stage(rows, partition_by).rows
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Staged:
         """Like `freeze`, for rows whose files may later be published as they are."""
-        return _write_and_reopen(rows, self.folder())
+        return _write_and_reopen(rows, self.folder(), partition_by)
 
     def stage_apart(self, rows: DataFrame, condition: Column) -> tuple[Staged, Staged]:
         """Stage the rows that meet a condition and all the others, in one pass without a shuffle."""

@@ -34,8 +34,8 @@ each_table = pytest.mark.parametrize(
 @each_table
 def test_redeliveries_count_once_also_with_nulls(spark, delivery, row, key):
     delivered = [row, row | {"last_modified": minute(9)}, row | {key: None}, row | {key: None}]
-    cleaned = clean(frame(spark, delivery, *delivered), delivery.spec, count_copies=True)
-    assert rows(cleaned, key, "copies") == [(None, 2), (row[key], 2)]
+    cleaned = clean(frame(spark, delivery, *delivered), delivery.spec)
+    assert rows(cleaned, key) == [(None,), (row[key],)]
 
 
 @each_table

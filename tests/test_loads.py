@@ -102,6 +102,16 @@ def test_catching_up_loads_each_sound_day_once(source, warehouse, folder, delive
     assert job.outcomes().count() == 3
 
 
+def test_a_day_with_an_unreadable_cell_is_rejected_alone(spark, source, warehouse, folder, stored):
+    delivered = [as_text(block(1, date=MONDAY)), as_text(block(2, date=TUESDAY), size="N/A")]
+    source.land(BLOCKS, frame(spark, TEXT_BLOCKS, *delivered, *delivered))
+    assert DailyCatchUp(source, warehouse, folder, [BLOCKS]).run() == [
+        (MONDAY, ("BLOCKS", 2, 1, "loaded", None, 0, 1)),
+        (TUESDAY, ("BLOCKS", 2, 1, "rejected", "unreadable", 1, 0)),
+    ]
+    assert [len(row) for row in stored("BLOCKS")] == [len(BLOCKS.loaded_columns)]
+
+
 def test_an_interrupted_day_is_completed_without_doubles(source, warehouse, folder, deliver, stored):
     deliver(RAW_CONTRACTS, contract(date=str(MONDAY)), contract(date=str(TUESDAY)))
     with dying_at("CONTRACTS"):
