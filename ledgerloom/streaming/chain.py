@@ -57,8 +57,9 @@ class ReorgAlerts(StreamJob):
 class BlockCompleteness(StreamJob):
     """Joins both feeds to tell whether, and since when, each block has its declared transactions.
 
-    Either side may come first. A block's state names the first batch that mentioned it, so a
-    micro-batch reads arrivals only as far back as its own blocks reach, not the whole history.
+    Either side may come first. A micro-batch stores all known arrivals of the blocks it touches, and
+    their states name that batch. So the next one opens only the batches that its own blocks were
+    last seen in, however old a block is and however often a mangled hash recurs.
     """
 
     def __init__(self, home: Folder):
@@ -71,7 +72,7 @@ class BlockCompleteness(StreamJob):
         self._states = MergeTable(
             home / "BLOCK_STATES",
             "hash string, expected bigint, received bigint, complete_at timestamp, "
-            "block_arrived_at timestamp, first_batch bigint",
+            "block_arrived_at timestamp, last_batch bigint",
             newest_row_wins("hash"),
         )
 
@@ -86,22 +87,17 @@ class BlockCompleteness(StreamJob):
         return headers.unionByName(contents, allowMissingColumns=True).where("hash IS NOT NULL")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._arrivals.append(rows, batch)
-        touched = self._arrivals.read([batch]).select("hash").distinct()
-        reach = F.coalesce(F.min("first_batch"), F.lit(batch))
-        (first_batch,) = self._states.read(keys=touched).agg(reach).first()
-        earlier = lookup(self._arrivals.read(range(first_batch, batch)), touched, "hash", "semi")
-        first_arrivals = (
-            earlier.unionByName(self._arrivals.read([batch]))
-            .groupBy("hash", "transaction_hash")
-            .agg(
-                F.max("expected").alias("expected"),
-                F.min("arrived_at").alias("arrived_at"),
-                F.min(BATCH).alias("first_batch"),
-            )
-        )
         with Scratch(self.spark) as scratch:
-            self._states.merge(_block_states(scratch.freeze(first_arrivals), scratch), batch)
+            touched = scratch.freeze(rows.select("hash").distinct())
+            last_seen_in = self._states.read(keys=touched).agg(F.collect_set("last_batch")).first()[0]
+            earlier = lookup(self._arrivals.read(last_seen_in).drop(BATCH), touched, "hash", "semi")
+            first_arrivals = (
+                earlier.unionByName(rows)
+                .groupBy("hash", "transaction_hash")
+                .agg(F.max("expected").alias("expected"), F.min("arrived_at").alias("arrived_at"))
+            )
+            self._arrivals.append(first_arrivals, batch)
+            self._states.merge(_block_states(self._arrivals.read([batch]), scratch), batch)
 
     def result(self) -> DataFrame:
         delivered = self._states.read().where("block_arrived_at IS NOT NULL")
@@ -123,7 +119,7 @@ def _block_states(arrivals: DataFrame, scratch: Scratch) -> DataFrame:
             F.count("transaction_hash").alias("received"),
             F.min(F.when(is_block, arrived)).alias("block_arrived_at"),
             F.max(arrived).alias("all_arrived_at"),
-            F.min("first_batch").alias("first_batch"),
+            F.max(BATCH).alias("last_batch"),
         )
     )
     overfull = totals.where("expected > 0 AND received > expected").select("hash", "expected")

@@ -85,6 +85,18 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, folder, tmp_
     assert rows(job.result(), "number") == [(1,)]
 
 
+def test_a_recurring_blank_hash_does_not_reopen_old_batches(spark, source, folder, tmp_path):
+    job = BlockCompleteness(folder)
+    source.land(RAW_BLOCKS.spec, frame(spark, RAW_BLOCKS, block(hash="", transaction_count=3)))
+    for batch in range(3):
+        if batch == 2:
+            # A corrupt file, made up for the test.
+            (tmp_path / "tables/ARRIVALS/batch=0/a.parquet").write_text("not Parquet")
+        source.land(RAW_TRANSACTIONS.spec, frame(spark, RAW_TRANSACTIONS, transaction(batch, block_hash=" ")))
+        job.catch_up(str(tmp_path / "source"))
+    assert rows(job.result(), "hash", "received", "complete") == [("", 3, True)]
+
+
 def test_prices_over_an_hour_late_go_to_the_side_table(spark, source, folder, tmp_path):
     just_in_time = transaction(1, last_modified=minute(60))
     just_too_late = transaction(2, last_modified=minute(60.001), gas_price=99)
