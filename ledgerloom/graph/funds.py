@@ -11,7 +11,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.sources.literals import literal_rows
-from ledgerloom.storage import Scratch, freeze
+from ledgerloom.storage import Scratch, clustered_by, freeze
 
 _DAYS_PER_WEEK = 7
 
@@ -62,7 +62,7 @@ def value_taint_shares(spark: SparkSession, root: str) -> DataFrame:
         calendar = literal_rows(spark, enumerate(dates), "day int, date string")
         links = with_ends(_weighted_flows(flows, miners), vertices).join(calendar, "date")
         routes = bundle(links, "day").withColumn("week", F.expr(f"day div {_DAYS_PER_WEEK}"))
-        routes = scratch.freeze(routes, partition_by="week")
+        routes = scratch.freeze(clustered_by(routes, "week"), partition_by="week")
 
         sources = vertices.join(miners.toDF("vertex"), "vertex", "semi")
         taint = sources.selectExpr("node.*", "1D AS amount")

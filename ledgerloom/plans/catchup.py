@@ -19,7 +19,7 @@ from ledgerloom.sources.deliveries import RAW_TABLES
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sources.replay import as_day_folders
 from ledgerloom.spec import DAY, TableSpec
-from ledgerloom.storage import Folder, Scratch, fresh_folder
+from ledgerloom.storage import Folder, Scratch, clustered_by, fresh_folder
 from ledgerloom.tables import LEDGER
 
 type DayOutcome = tuple[date, LoadOutcome]
@@ -82,8 +82,11 @@ class DailyCatchUp:
         outcomes = dict.fromkeys(days, LoadOutcome(spec.target))
         raw = self._source.read_days(spec, days)
         rows_read = dict(raw.groupBy(F.col(DAY.source).cast("date")).count().collect())
+        rows = prepare(raw, spec)
+        if len(days) > 1:
+            rows = clustered_by(rows, DAY.name)
         with Scratch(self._source.spark) as scratch:
-            staged = scratch.stage(prepare(raw, spec), partition_by=DAY.name)
+            staged = scratch.stage(rows, partition_by=DAY.name)
             for counts in count_violations(staged.rows, spec, by=[DAY.name]).collect():
                 day = counts[DAY.name]
                 outcomes[day] = LoadOutcome.decide(spec, rows_read[day], counts)

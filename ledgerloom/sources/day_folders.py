@@ -19,7 +19,7 @@ from ledgerloom.operators.cleaning import source_columns
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.sources.literals import no_rows
 from ledgerloom.spec import DAY, TableSpec
-from ledgerloom.storage import Folder, clustered_by
+from ledgerloom.storage import PARQUET_OPTIONS, Folder, clustered_by
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ class DayFolders:
     def land(self, spec: TableSpec, deliveries: DataFrame) -> None:
         """Add rows to the folders that their `date` names. A busy day is split over many files."""
         by_day = clustered_by(deliveries, DAY.source).write.partitionBy(DAY.source)
-        by_day.mode("append").parquet((self._root / spec.name).path)
+        by_day.options(**PARQUET_OPTIONS).mode("append").parquet((self._root / spec.name).path)
 
     def _read_by_schema(self, spec: TableSpec, paths: Sequence[Folder]) -> list[DataFrame]:
         """One scan for each stretch of days, or of a day's files, that agree on types.

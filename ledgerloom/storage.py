@@ -116,7 +116,8 @@ def clustered_by(rows: DataFrame, column: str) -> DataFrame:
     Rebalancing would merge a small input into one task, which then opens every file in turn. An
     input known to be that small has no value too busy for a task, so it is just dealt out.
     """
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_BYTES:
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimated_bytes < _SMALL_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
 
@@ -126,7 +127,9 @@ def freeze(rows: DataFrame) -> DataFrame:
 
     The files stay, as a checkpoint's would. Use `Scratch` for results with a known end of life.
     """
-    return _write_and_reopen(rows, fresh_folder(rows.sparkSession, "frozen")).rows
+    folder = fresh_folder(rows.sparkSession, "frozen")
+    folder.write(rows)
+    return _reopen(rows, folder).rows
 
 
 class Scratch:
@@ -149,13 +152,16 @@ class Scratch:
     def freeze(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once; the returned frame is readable until the block ends.
 
-        A filter on the `partition_by` column then reads only the files that it needs.
+        A filter on the `partition_by` column then reads only the files that it needs. Rows that
+        aren't `clustered_by` it make one file per task and value.
         """
         return self.stage(rows, partition_by).rows
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Staged:
         """Like `freeze`, for rows whose files may later be published as they are."""
-        return _write_and_reopen(rows, self.folder(), partition_by)
+        folder = self.folder()
+        folder.write(rows, partition_by)
+        return _reopen(rows, folder)
 
     def stage_apart(self, rows: DataFrame, condition: Column) -> tuple[Staged, Staged]:
         """Stage the rows that meet a condition and all the others, in one pass without a shuffle."""
@@ -167,10 +173,5 @@ class Scratch:
         return _reopen(rows, met), _reopen(rows, unmet)
 
 
-def _write_and_reopen(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> Staged:
-    folder.write(clustered_by(rows, partition_by) if partition_by else rows, partition_by)
-    return _reopen(rows, folder)
-
-
 def _reopen(written: DataFrame, folder: Folder) -> Staged:
     return Staged(folder.spark.read.schema(written.schema).parquet(folder.path), folder)
