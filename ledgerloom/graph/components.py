@@ -5,7 +5,9 @@ vertices are put in random order and merged with the first one nearby. Each step
 share of them, so even a long path takes only logarithmically many steps, on ever smaller graphs.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,29 +34,31 @@ def compose(labellings: Sequence[DataFrame]) -> DataFrame:
     return labels
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `vertex` on an edge from `src` to `dst`, with a `label` shared by just its component.
-
-    `edges` is read twice, so freeze it if it is costly.
-    """
+def contractions(edges: DataFrame, scratch: Scratch, edges_per_task: int) -> Iterator[DataFrame]:
+    """One relabelling per step: each `vertex` that is left, and the `label` that it merges into."""
     vertex_type = edges.schema["src"].dataType.simpleString()
-    votes = f"vertex {vertex_type}, leader {vertex_type}, leader_rank bigint"
-    labellings = []
+    vote_columns = f"vertex {vertex_type}, leader {vertex_type}, leader_rank bigint"
+    elect = partial(elect_leaders, edges_per_piece=edges_per_task)
     for step in count():
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
         ranks = (f"xxhash64({end}, 'step {step}') AS {end}_rank" for end in ("src", "dst"))
-        labels = scratch.freeze(
-            edges.selectExpr("src", "dst", *ranks)
-            .mapInArrow(elect_leaders, votes)
-            .groupBy("vertex")
-            .agg(F.min_by("leader", "leader_rank").alias("label"))
-        )
-        labellings.append(labels)
+        votes = edges.coalesce(tasks).selectExpr("src", "dst", *ranks).mapInArrow(elect, vote_columns)
+        if tasks == 1:
+            yield scratch.freeze(votes.selectExpr("vertex", "leader AS label"))
+            return
+        labels = scratch.freeze(votes.groupBy("vertex").agg(F.min_by("leader", "leader_rank").alias("label")))
+        yield labels
         merged = relabel(relabel(edges, labels, "src"), labels, "dst").where("src != dst")
         ordered = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges = scratch.freeze(ordered.distinct())
-        if edges.isEmpty():
-            break
-    return compose(labellings)
+
+
+def connected_components(edges: DataFrame, scratch: Scratch, edges_per_task: int = 500_000) -> DataFrame:
+    """Each `vertex` on an edge from `src` to `dst`, with a `label` shared by just its component.
+
+    The label is one of the component's vertices. `edges` is read several times, so freeze it.
+    """
+    return compose(list(contractions(edges, scratch, edges_per_task)))
 
 
 def address_components(spark: SparkSession, root: str) -> DataFrame:

@@ -16,8 +16,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 POINTER_COLUMNS = "node string, root string, depth bigint, arrived boolean"
 
-_EDGES_PER_PIECE = 500_000
-
 
 def shortcut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each `node` at its root, or at its first ancestor outside the batch."""
@@ -40,14 +38,14 @@ def shortcut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def elect_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def elect_leaders(batches: Iterable[pa.RecordBatch], edges_per_piece: int) -> Iterator[pa.RecordBatch]:
     """In each piece of the edges, give every vertex the lowest-ranked one it is connected to."""
-    for edges in _pieces(batches):
+    for edges in _pieces(batches, edges_per_piece):
         ends = pa.concat_arrays([edges["src"], edges["dst"]]).dictionary_encode()
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[ends.indices] = np.concatenate([edges["src_rank"], edges["dst_rank"]])
         by_rank = np.argsort(ranks)
-        leaders = by_rank[_lowest_connected(*np.split(np.argsort(by_rank)[ends.indices], 2))]
+        leaders = by_rank[lowest_connected(len(ranks), *np.split(np.argsort(by_rank)[ends.indices], 2))]
         yield pa.record_batch(
             {
                 "vertex": ends.dictionary.take(by_rank),
@@ -57,9 +55,9 @@ def elect_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(vertices: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: hook higher roots under lower ones, flatten, and repeat."""
-    root = np.arange(max(left.max(), right.max()) + 1)
+    root = np.arange(vertices)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while (root[root] != root).any():
@@ -69,12 +67,12 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += len(batch)
-        if rows >= _EDGES_PER_PIECE:
+        if rows >= size:
             yield pa.concat_batches(held)
             held, rows = [], 0
     if rows:

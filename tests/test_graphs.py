@@ -8,7 +8,7 @@ import pytest
 
 from ledgerloom.graph import routes
 from ledgerloom.graph.communities import address_communities
-from ledgerloom.graph.components import address_components
+from ledgerloom.graph.components import address_components, compose, contractions
 from ledgerloom.graph.forest import find_roots
 from ledgerloom.graph.funds import value_taint_shares
 from ledgerloom.graph.lineage import main_chain_resolution
@@ -61,6 +61,16 @@ def test_a_long_path_is_one_component(spark, tmp_path):
     assert rows(address_components(spark, export)) == expected
 
 
+def test_a_graph_too_large_for_one_task_is_contracted_in_several_steps(spark, scratch):
+    ends = random.Random(1).sample(range(900), 900)
+    edges = literal_rows(spark, [*pairwise(ends[:600]), *pairwise(ends[600:])], "src long, dst long")
+    steps = list(contractions(scratch.freeze(edges.repartition(6)), scratch, edges_per_task=150))
+    label = dict(rows(compose(steps), "vertex", "label"))
+    assert len(steps) >= 3
+    assert [label[end] for end in ends] == [label[ends[0]]] * 600 + [label[ends[-1]]] * 300
+    assert label[ends[0]] != label[ends[-1]]
+
+
 @pytest.mark.parametrize("job", [address_pagerank, value_taint_shares])
 def test_splitting_hubs_changes_no_result(spark, hostile_export, monkeypatch, job):
     monkeypatch.setattr(routes, "_EDGES_PER_SHARD", 3)
