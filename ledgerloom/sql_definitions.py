@@ -6,6 +6,8 @@ regard for scale, over views named after the delivered tables. The tests hold th
 
 from pathlib import Path
 
+from ledgerloom.catalog import CATALOG
+
 _PACKAGE = Path(__file__).parent
 
 
@@ -15,4 +17,5 @@ def sql_definitions() -> dict[str, str]:
     return {
         path.stem: f"{terms}\nSELECT * FROM (\n{path.read_text()})"
         for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
+        if path.stem in CATALOG
     }
