@@ -1,11 +1,11 @@
 """Deterministic quality rules: plain counts, and a likelihood ratio against trusted text.
 
-After Xie et al., "Data Selection for Language Models via Importance Resampling" (2023): words and
-word pairs are hashed into buckets, and a multinomial over the buckets is fitted to trusted text and
+After Xie et al., "Data Selection for Language Models via Importance Resampling" (2023): pairs of
+adjacent words are hashed into buckets, and a multinomial over the buckets is fitted to trusted text and
 to the raw corpus. A document passes if its mean log-ratio per n-gram reaches a fixed threshold.
 Counting shuffles only bucket totals, and judging is one expression per row.
 
-Long runs of letters are masked before hashing, which leaves function words, case and punctuation.
+Long runs of letters and digits are masked before hashing, which leaves function words and punctuation.
 Otherwise a sound text would be rejected for its topic, or just for having many copies in the corpus.
 """
 
@@ -22,9 +22,7 @@ _BLANKS = r"\x20\x09-\x0D"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 _PLACE_BITS = 32
-
-# What is masked in n-grams, and what stands for it.
-_MASKS = {r"\p{Ll}{4,}": "aaaa", r"\p{Lu}{4,}": "AAAA", r"\d+": "0"}
+_MASKED = r"[\p{L}\d]{4,}"
 
 
 @dataclass(frozen=True)
@@ -117,18 +115,13 @@ def _words(text: Column) -> Column:
 
 
 def _ngram_buckets(text: Column, buckets: int) -> Column:
-    """Each masked word's bucket, and that of its pair with the next word or the end of the text."""
-
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.hash(*parts), F.lit(buckets))
+    """For each masked word, the bucket of its pair with the next word or the end of the text."""
 
     def hashed(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: bucket(word, F.coalesce(F.get(words, at + 1), F.lit(""))))
-        return F.concat(F.transform(words, lambda word: bucket(word)), pairs)
+        following = F.slice(words, 2, F.size(words))
+        return F.zip_with(words, following, lambda word, after: F.pmod(F.hash(word, after), F.lit(buckets)))
 
-    for pattern, mask in _MASKS.items():
-        text = F.regexp_replace(text, pattern, mask)
-    return let(_words(text), hashed)
+    return let(_words(F.regexp_replace(text, _MASKED, "word")), hashed)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -144,7 +137,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
     """
 
     def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(_WINDOW_WORDS)]
+        return [words[place] for place in _places_from(start)]
 
     def coded(_: Column, start: Column) -> Column:
         return F.shiftleft(F.xxhash64(*window(start)), _PLACE_BITS) + start
@@ -153,13 +146,15 @@ def _words_in_repeated_windows(words: Column) -> Column:
         start = code.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    def covered(repeat: Column) -> Column:
-        return F.array(*(repeat["start"] + step for step in range(_WINDOW_WORDS)))
-
     codes = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), coded)
     suspects = _recurring(codes, lambda code: F.shiftright(code, _PLACE_BITS))
     repeats = _recurring(F.transform(suspects, spelled), lambda entry: entry["words"])
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+    covered = F.transform(repeats, lambda repeat: F.array(*_places_from(repeat["start"])))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _places_from(start: Column) -> list[Column]:
+    return [start, *(start + step for step in range(1, _WINDOW_WORDS))]
 
 
 def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:

@@ -34,12 +34,12 @@ def test_counts_are_exact_on_odd_and_repetitive_texts(spark):
     assert all(failed != kept for failed, kept in rows(judged, "base_failed", "kept"))
 
 
-def test_the_ratio_is_the_mean_over_words_and_pairs(spark):
-    corpus = documents(spark, [(1, "good good"), (2, "bad bad")])
+def test_the_ratio_is_the_mean_over_word_pairs(spark):
+    corpus = documents(spark, [(1, "good fine nice"), (2, "bad bad bad")])
     rules = QualityRules(fit_log_ratios(corpus, corpus.where("doc_id = 1"), smoothing=1))
     good, bad = (ratio for _, ratio in rows(judge_documents(corpus, rules), "doc_id", "log_ratio"))
-    assert good == pytest.approx((math.log(3 / 2) + math.log(2 / 1.5)) / 2, abs=1e-3)
-    assert bad == pytest.approx((math.log(1 / 2) + math.log(1 / 1.5)) / 2, abs=1e-3)
+    assert good == pytest.approx((2 * math.log(3 / 2) + math.log(2 / 1.5)) / 3, abs=1e-3)
+    assert bad == pytest.approx((2 * math.log(1 / 2) + math.log(1 / 1.5)) / 3, abs=1e-3)
 
 
 @pytest.mark.parametrize("junk_every", [5, 10**6])
