@@ -13,90 +13,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
-from ledgerloom.graph.components import connected_components, relabel
+from ledgerloom.graph.components import compose, connected_components, relabel
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
+_NEGLIGIBLE_GAIN = 0.001
 
-def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = 0.1) -> DataFrame:
+
+def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = _NEGLIGIBLE_GAIN) -> DataFrame:
     """Each `vertex` with the `label` of its community.
 
     `links` is stored and holds every edge in both directions, as bigint `src`, `dst` and `weight`.
-    The steps are repeated until their gain is at most the share `min_gain` of the modularity reached.
-    A fixed amount would stop at once on a dense graph, where the first merges gain very little.
+    Each level merges and moves once, and then contracts its communities into the vertices of the
+    next, so the graph shrinks quickly. At the end the original vertices move. Both phases go on until
+    a pass gains at most the share `min_gain` of the modularity reached.
     """
-    degrees = scratch.freeze(links.groupBy("src").agg(F.sum("weight").alias("degree")))
-    (total_weight,) = degrees.agg(total("degree")).first()
-    # A tie of weight 0 to itself gives each vertex, and each community, the option to stay.
-    to_itself = degrees.selectExpr("src", "src AS dst", "0 AS weight", "degree")
-    ties = scratch.freeze(lookup(links, degrees, "src").unionByName(to_itself))
-
-    members = best = degrees.selectExpr("src AS vertex", "degree", "src AS label", "degree AS volume")
-    reached = -math.inf
-    for step in count():
-        partners = scratch.freeze(_best_partners(ties, members, total_weight))
-        (modularity,) = partners.agg(total("modularity")).first()
+    ties = graph = _ties(links, scratch)
+    (total_weight,) = ties.agg(total("weight")).first()
+    levels, reached = [_singletons(ties).select("vertex", "label")], -math.inf
+    while total_weight:
+        merged = scratch.freeze(_merge_partners(graph, total_weight))
+        labels = scratch.freeze(_move_vertices(graph, merged, total_weight, len(levels))).select("vertex", "label")
+        graph = _ties(relabel(relabel(graph, labels, "src"), labels, "dst"), scratch)
+        share = f"(weight - double(degree) * degree / {total_weight}) / {total_weight}"
+        (modularity,) = graph.where("src = dst").agg(F.sum(F.expr(share))).first()
         if modularity > reached:
-            best = members
+            levels.append(labels)
         if modularity - reached <= min_gain * abs(modularity):
-            break
+            return _refine(ties, compose(levels[1:]), total_weight, min_gain, scratch)
         reached = modularity
-        merged = scratch.freeze(_with_volumes(_merge(members, partners)))
-        members = scratch.freeze(_with_volumes(_move_vertices(ties, merged, total_weight, step)))
-    return best.select("vertex", "label")
+    return levels[0]
 
 
-def _with_volumes(members: DataFrame) -> DataFrame:
-    """Give each vertex the `volume` of its community: the degrees of all members together."""
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    return lookup(members.select("vertex", "degree", "label"), volumes, "label")
+def _ties(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per `src` and `dst`, with the `degree` of the first.
 
+    A tie to itself, of weight 0 if need be, gives each vertex the option to stay where it is.
+    """
+    with_loops = links.selectExpr("src", "stack(2, dst, weight, src, 0L) AS (dst, weight)")
+    summed = scratch.freeze(with_loops.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    return scratch.freeze(lookup(summed, summed.groupBy("src").agg(F.sum("weight").alias("degree")), "src"))
 
-def _best_partners(ties: DataFrame, members: DataFrame, total_weight: int) -> DataFrame:
-    """Each community (`home`), its part of the `modularity`, and the `partner` it fits best.
 
-    That is itself if it is tied to no other beyond chance.
-    """
-    placed = members.select("vertex", "label", "volume")
-    from_home = lookup(ties, placed.toDF("src", "home", "home_volume"), "src")
-    return (
-        lookup(from_home, placed.withColumnRenamed("vertex", "dst"), "dst")
-        .groupBy("home", "home_volume", "label", "volume")
-        .agg(F.expr(f"sum(weight) - double(home_volume) * volume / {total_weight} AS fit"))
-        .groupBy("home")
-        .agg(
-            # Equal fits are told apart by a trace of noise, the same for both sides.
-            F.expr("max_by(label, IF(label = home, 0, fit + 1e-16 * hash(home ^ label))) AS partner"),
-            F.expr(f"sum(IF(label = home, fit, 0)) / {total_weight} AS modularity"),
-        )
-    )
+def _singletons(ties: DataFrame) -> DataFrame:
+    return ties.where("src = dst").selectExpr("src AS vertex", "degree", "src AS label")
 
 
-def _merge(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """Two communities that chose each other become one, together with all that chose either."""
-    onward = partners.selectExpr("home AS partner", "partner AS further")
-    names = lookup(partners, onward, "partner").selectExpr("home", "least(partner, further)")
-    return relabel(members, names.toDF("vertex", "label"), "label")
+def _merge_partners(ties: DataFrame, total_weight: int) -> DataFrame:
+    """Each vertex chooses the one that it is tied to most beyond chance, or else itself.
+
+    Two that chose each other become a community, together with all that chose either.
+    """
+    others = _singletons(ties).selectExpr("vertex AS dst", "degree AS volume")
+    # Equal fits are told apart by a trace of noise, the same for both sides.
+    fit = f"IF(src = dst, 0, weight - double(degree) * volume / {total_weight} + 1e-16 * hash(src ^ dst))"
+    choices = lookup(ties, others, "dst").groupBy("src", "degree").agg(F.expr(f"max_by(dst, {fit}) AS partner"))
+    onward = choices.selectExpr("src AS partner", "partner AS further")
+    return lookup(choices, onward, "partner").selectExpr("src AS vertex", "degree", "least(partner, further) AS label")
 
 
 def _move_vertices(ties: DataFrame, members: DataFrame, total_weight: int, step: int) -> DataFrame:
-    """Put vertices into the community that they fit best.
+    """Each vertex with the `label` that it fits best, and its part of the `modularity` before it moved.
 
     A random fifth of them stays, since neighbours that all move at once only swap places.
     """
-    open_ties = ties.where(f"src = dst OR xxhash64(src, 'step {step}') % 5 != 0")
-    by_chance = f"degree / {total_weight} * (volume - IF(max(src = dst), degree, 0))"
+    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+    placed = lookup(members, volumes, "label").selectExpr("vertex AS dst", "label", "volume")
+    may_move = f"xxhash64(vertex, 'step {step}') % 5 != 0"
+    fit = f"tied - degree / {total_weight} * (volume - IF(is_home, degree, 0)) + 1e-16 * hash(vertex, label)"
+    at_home = f"IF(is_home, tied - degree / {total_weight} * volume, 0)"
     return (
-        lookup(open_ties, members.selectExpr("vertex AS dst", "label", "volume"), "dst")
+        lookup(ties, placed, "dst")
         .groupBy(F.col("src").alias("vertex"), "degree", "label", "volume")
-        .agg(F.expr(f"sum(weight) - {by_chance} AS fit"))
+        .agg(F.expr("sum(IF(src = dst, 0, weight)) AS tied"), F.expr("max(src = dst) AS is_home"))
+        .where(f"is_home OR {may_move}")
         .groupBy("vertex", "degree")
-        .agg(F.expr("max_by(label, fit + 1e-16 * hash(vertex, label)) AS label"))
+        .agg(F.expr(f"max_by(label, {fit}) AS label"), F.expr(f"sum({at_home}) / {total_weight} AS modularity"))
     )
 
 
-def address_communities(spark: SparkSession, root: str) -> DataFrame:
+def _refine(ties: DataFrame, labels: DataFrame, total_weight: int, min_gain: float, scratch: Scratch) -> DataFrame:
+    members = best = scratch.freeze(relabel(_singletons(ties), labels, "label"))
+    reached = -math.inf
+    for step in count():
+        moved = scratch.freeze(_move_vertices(ties, members, total_weight, -step))
+        (modularity,) = moved.agg(F.sum("modularity")).first()
+        if modularity > reached:
+            best = members
+        if modularity - reached <= min_gain * abs(modularity):
+            break
+        members, reached = moved, modularity
+    return best.select("vertex", "label")
+
+
+def address_communities(spark: SparkSession, root: str, min_gain: float = _NEGLIGIBLE_GAIN) -> DataFrame:
     """Communities of addresses, within the largest component, that deal mostly with each other.
 
     Two addresses are tied by the number of transactions between them. A `community` is named after
@@ -115,7 +126,7 @@ def address_communities(spark: SparkSession, root: str) -> DataFrame:
             .selectExpr("stack(2, low, high, high, low) AS (address, other)", "weight")
             .selectExpr("address", "xxhash64(address) AS src", "xxhash64(other) AS dst", "weight")
         )
-        labels = detect_communities(links.drop("address"), scratch)
+        labels = detect_communities(links.drop("address"), scratch, min_gain)
         links = relabel(relabel(links, labels, "src"), labels, "dst")
         addresses = scratch.freeze(
             links.groupBy("address", F.col("src").alias("label")).agg(

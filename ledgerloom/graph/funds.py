@@ -1,6 +1,5 @@
 """Following block producers' funds forward in time."""
 
-from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +13,7 @@ from ledgerloom.sources.literals import literal_rows
 from ledgerloom.storage import Scratch, clustered_by, freeze
 
 _DAYS_PER_WEEK = 7
+_BEFORE_FIRST_WEEK = -1
 
 
 def miner_fund_trace(spark: SparkSession, root: str, max_hops: int = 4) -> DataFrame:
@@ -63,11 +63,8 @@ def value_taint_shares(spark: SparkSession, root: str) -> DataFrame:
         links = with_ends(_weighted_flows(flows, miners), vertices).join(calendar, "date")
         routes = bundle(links, "day").withColumn("week", F.expr(f"day div {_DAYS_PER_WEEK}"))
         routes = scratch.freeze(clustered_by(routes, "week"), partition_by="week")
-
-        sources = vertices.join(miners.toDF("vertex"), "vertex", "semi")
-        taint = sources.selectExpr("node.*", "1D AS amount")
-        for week, days in enumerate(batched(range(len(dates)), _DAYS_PER_WEEK)):
-            taint = scratch.freeze(_pass_on(taint, routes.where(F.col("week") == week), days))
+        sources = vertices.join(miners.toDF("vertex"), "vertex", "semi").selectExpr("node.*", "1D AS amount")
+        taint = _spread(sources, routes, len(dates), scratch)
 
         received = flows.groupBy(F.col("dst").alias("vertex")).agg(F.sum("value").alias("value"))
         return freeze(
@@ -104,10 +101,41 @@ def _weighted_flows(flows: DataFrame, miners: DataFrame) -> DataFrame:
     return onward.selectExpr("date", "src", "dst", "value / got_before AS weight")
 
 
-def _pass_on(taint: DataFrame, routes: DataFrame, days: Sequence[int]) -> DataFrame:
-    """The tainted totals after some more days. Who sends on none of them sits those days out."""
-    senders = routes.select("id")
-    moving, resting = taint.join(senders, "id", "semi"), taint.join(senders, "id", "anti")
-    for day in days:
-        moving = send(moving, routes.where(F.col("day") == day), keep=True)
-    return moving.unionByName(resting).groupBy("id", "shards").agg(F.sum("amount").alias("amount"))
+def _spread(sources: DataFrame, routes: DataFrame, days: int, scratch: Scratch) -> DataFrame:
+    """Each node's tainted `amount` after all days.
+
+    After a week, amounts are filed under the next week in which their holder sends, or under the end.
+    A week reads only its own folder, so what an idle address holds is neither read nor rewritten.
+    """
+    weeks = list(batched(range(days), _DAYS_PER_WEEK))
+    agenda = scratch.freeze(clustered_by(_agenda(sources, routes, len(weeks)), "week"), partition_by="week")
+    inboxes = scratch.folder()
+
+    def file_away(amounts: DataFrame, week: int) -> None:
+        addressed = amounts.join(agenda.where(F.col("week") == week).drop("week"), "id")
+        addressed.write.mode("append").parquet(inboxes.path, partitionBy="due")
+
+    def due_in(week: int) -> DataFrame:
+        (inbox := inboxes / f"due={week}").create()
+        parts = sources.sparkSession.read.schema(sources.schema).parquet(inbox.path)
+        return parts.groupBy("id", "shards").agg(F.sum("amount").alias("amount"))
+
+    file_away(sources, _BEFORE_FIRST_WEEK)
+    for week, its_days in enumerate(weeks):
+        amounts = due_in(week)
+        for day in its_days:
+            amounts = send(amounts, routes.where(f"week = {week} AND day = {day}"), keep=True)
+        file_away(amounts, week)
+    return due_in(len(weeks))
+
+
+def _agenda(sources: DataFrame, routes: DataFrame, end: int) -> DataFrame:
+    """For each `id` and `week` in which it sends or receives, the later week in which it is `due` to send."""
+    roles = [
+        routes.selectExpr("id", "week", "week AS sends_in"),
+        routes.selectExpr("explode(targets.id) AS id", "week", "NULL AS sends_in"),
+        sources.selectExpr("id", f"{_BEFORE_FIRST_WEEK} AS week", "NULL AS sends_in"),
+    ]
+    later = Window.partitionBy("id").orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
+    active = union_all(roles).groupBy("id", "week").agg(F.max("sends_in").alias("sends_in"))
+    return active.select("id", "week", F.coalesce(F.min("sends_in").over(later), F.lit(end)).alias("due"))

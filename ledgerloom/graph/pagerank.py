@@ -48,6 +48,8 @@ def _links(
         "sender", "recipient", "recipient_degree", (damping / F.col("sender_degree")).alias("weight")
     )
     links = along_edges.union(vertices.select(pool, "node", "out_degree", F.lit(share)))
+    # Without dead ends nothing else leads to the pool, and it would drop out with its restart share.
+    links = links.union(edges.sparkSession.range(1).select(pool, pool, F.lit(1), F.lit(0.0)))
     reached = F.when(F.col("recipient_degree") == 0, F.array("recipient", pool))
     return (
         links.withColumn("recipient", F.explode(reached.otherwise(F.array("recipient"))))

@@ -78,6 +78,28 @@ def test_splitting_hubs_changes_no_result(spark, hostile_export, monkeypatch, jo
     assert_same_table(job(spark, hostile_export), expected)
 
 
+@pytest.mark.parametrize("edges", ["ab bc ca", "ab bc ca da", "ab ba"])
+def test_a_graph_without_dead_ends_is_ranked_as_by_a_plain_loop(spark, tmp_path, edges):
+    links, addresses = edges.split(), set(edges) - {" "}
+    scores = dict.fromkeys(addresses, 1 / len(addresses))
+    for _ in range(20):
+        scores = {a: 0.15 / len(addresses) + 0.85 * sum(scores[s] for s, d in links if d == a) for a in addresses}
+    found = dict(rows(address_pagerank(spark, export_of(tmp_path, links)), "address", "score"))
+    assert found == pytest.approx(scores)
+    assert sum(found.values()) == pytest.approx(1)
+
+
+def test_taint_waits_with_an_idle_address_for_weeks(spark, tmp_path):
+    sent = [("0xm", "a", 1, 1.0), ("x", "a", 2, 3.0), ("a", "b", 2, 2.0), ("a", "c", 16, 2.0)]
+    sent += [("x", "y", day, 1.0) for day in range(3, 16)]
+    transfers = [
+        transaction(n, from_address=a, to_address=b, date=f"2026-01-{day:02}", value=value)
+        for n, (a, b, day, value) in enumerate(sent)
+    ]
+    shares = value_taint_shares(spark, write_export(tmp_path, raw_blocks=[block()], raw_transactions=transfers))
+    assert rows(shares, "address", "taint_share") == [("a", 0.25), ("b", 1), ("c", 0.25), ("y", 0)]
+
+
 def test_planted_communities_are_recovered_despite_a_hub(spark, tmp_path):
     circles = [[f"c{circle}-{member}" for member in range(9)] for circle in range(6)]
     edges = [pair for circle in circles for pair in combinations(circle, 2)]
