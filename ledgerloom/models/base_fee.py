@@ -19,8 +19,6 @@ _FEATURES = {
     "fullness": "IF(parent_fullness >= 0 AND parent_fullness < 1, parent_fullness, 0D)",
     "fullness_unknown": "IF(parent_fullness >= 0 AND parent_fullness < 1, 0D, 1D)",
 }
-# Rare jumps of the fee would dominate a least-squares fit, so a step counts as this much at most.
-_MAX_LOG_STEP = 0.25
 
 
 def with_parents(blocks: DataFrame) -> DataFrame:
@@ -43,14 +41,14 @@ class BaseFeeModel:
     def train(cls, history: DataFrame, folder: Folder) -> Self:
         """Learn from rows of `with_parents` that have a fee, and save the model in a new folder.
 
-        Without any history, the model forecasts no change.
+        The Huber loss keeps rare jumps of the fee from dominating. Without any history, the model
+        forecasts no change.
         """
         step = F.log(F.col("base_fee_per_gas") / F.col("parent_base_fee"))
-        label = F.greatest(F.least(step, F.lit(_MAX_LOG_STEP)), F.lit(-_MAX_LOG_STEP))
         log_step = LinearScore()
         if not history.isEmpty():
-            examples = _with_features(history).withColumn("label", label)
-            estimator = LinearRegression(solver="normal", regParam=1e-6)
+            examples = _with_features(history).withColumn("label", step)
+            estimator = LinearRegression(loss="huber", tol=1e-4)
             log_step = LinearScore.fit(estimator, examples, list(_FEATURES))
         log_step.save(folder)
         return cls(log_step)

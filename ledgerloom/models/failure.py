@@ -47,11 +47,12 @@ class FailureModel:
     log_odds: LinearScore
 
     @classmethod
-    def train(cls, history: DataFrame, folder: Folder) -> Self:
+    def train(cls, history: DataFrame, folder: Folder, max_examples: int = 10_000_000) -> Self:
         """Learn from transactions with a `failed` column, and save the model in a new folder.
 
         An example sees its recipient's record without its own fold. Otherwise the record would
         contain the answer, and the regression would trust rarely called recipients far too much.
+        Records cover all history; the regression sees about `max_examples` of it at most, chosen by hash.
         """
         history = history.withColumn("fold", F.pmod(F.xxhash64("hash"), _FOLDS))
         sums = (F.expr(aggregate).alias(name) for name, aggregate in _RECORD.items())
@@ -62,9 +63,10 @@ class FailureModel:
 
             recipient = Window.partitionBy("to_address")
             others = folds.withColumns({n: F.sum(n).over(recipient) - F.col(n) for n in _RECORD})
-            examples = _with_features(lookup(history, others, ["to_address", "fold"], "left"))
             calls, failures = folds.selectExpr("sum(calls)", "sum(failures)").fillna(0).first()
             if 0 < failures < calls:
+                chosen = history.where(F.pmod(F.xxhash64("fold", "hash"), F.lit(calls)) < max_examples)
+                examples = _with_features(lookup(chosen, others, ["to_address", "fold"], "left"))
                 log_odds = _fit_log_odds(examples, scratch)
             else:
                 log_odds = LinearScore(math.log((failures + 1) / (calls - failures + 1)))
@@ -94,15 +96,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _fit_log_odds(examples: DataFrame, scratch: Scratch) -> LinearScore:
-    """Fit on counts of the examples that agree to one decimal.
-
-    Every example counts, but the solver's passes read a table whose size doesn't follow the data.
-    """
-    coarse = (F.rint(F.col(name) * 10) / 10 for name in _FEATURES)
-    cases = examples.select(*coarse, F.col("failed").cast("double")).toDF(*_FEATURES, "label")
-    counted = scratch.freeze(cases.groupBy(*cases.columns).count())
-    estimator = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)
-    return LinearScore.fit(estimator, counted, list(_FEATURES))
+    cases = scratch.freeze(examples.select(*_FEATURES, F.col("failed").cast("double").alias("label")))
+    return LinearScore.fit(LogisticRegression(regParam=1e-3, tol=1e-3), cases, list(_FEATURES))
 
 
 def transaction_failure_model(
