@@ -23,6 +23,10 @@ _SKETCH_WORDS = _BANDS * _HASHES_PER_BAND // 64
 _MAX_DIFFERING_BITS = 42
 # A crowded bucket is cut into tiles of about this many codes, which are matched in separate tasks.
 _TILE_CODES = 256
+# The chance that a sketch bit agrees for a pair at the threshold, and for two codes that are half alike.
+_BIT_AGREES, _BIT_AGREES_IN_CROWD = (1 + MIN_SIMILARITY) / 2, 0.75
+# How often a pair at the threshold is expected to meet in a divided bucket; it fails to 2% of the time.
+_MEETINGS = 4
 
 
 def bytecode_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +34,8 @@ def bytecode_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
     Clones are merged first. Two codes are compared only if their signatures agree on a whole band
     and look alike overall. They are compared over their full length, so every similarity is exact;
-    about 4 in 1,000 pairs right at the threshold go unnoticed, and far fewer above it.
+    about 4 in 1,000 pairs right at the threshold go unnoticed (2% among thousands of similar codes),
+    and far fewer above it.
     """
 
     @F.pandas_udf("buckets array<bigint>, sketch array<bigint>")
@@ -44,11 +49,11 @@ def bytecode_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("code_sha256").alias("id"), code_bytes(F.col("bytecode")).alias("code"))
             .withColumn("signature", signature_of("code"))
         )
-        scored = _compare(_likely_pairs(codes.select("id", "signature.*")), codes.select("id", "code"))
+        scored = _compare(_likely_pairs(codes.select("id", "signature.*"), scratch), codes.select("id", "code"))
         return freeze(scored.where(F.col("similarity") >= MIN_SIMILARITY))
 
 
-def _likely_pairs(codes: DataFrame) -> DataFrame:
+def _likely_pairs(codes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each pair worth comparing, with the `cell` of two tiles in which it was found.
 
     Sharing a bucket is not enough, or all codes built on one library would be paired. The join also
@@ -57,6 +62,7 @@ def _likely_pairs(codes: DataFrame) -> DataFrame:
     entries = codes.selectExpr("*", "posexplode(buckets) AS (band, bucket)").selectExpr(
         "id", "sketch", "bucket", "slice(buckets, 1, band) AS earlier_buckets"
     )
+    entries = scratch.freeze(_divide_crowds(entries))
     shared = entries.groupBy("bucket").count().where("count > 1")
     tiles = F.ceil(F.col("count") / _TILE_CODES).cast("int")
     members = lookup(entries, shared, "bucket").withColumn("own_tile", F.pmod(F.hash("id"), tiles))
@@ -68,9 +74,31 @@ def _likely_pairs(codes: DataFrame) -> DataFrame:
         .where(f"a.id < b.id AND {differing_bits} <= {_MAX_DIFFERING_BITS}")
         .where("NOT arrays_overlap(a.earlier_buckets, b.earlier_buckets)")
         .selectExpr("a.id AS code_a", "b.id AS code_b", "xxhash64(bucket, tile, b.own_tile) AS cell")
+        .groupBy("code_a", "code_b")
+        .agg(F.min("cell").alias("cell"))
     )
 
 
+def _divide_crowds(entries: DataFrame) -> DataFrame:
+    """Divide each crowded bucket by some bits of the sketches, several times over with other bits.
+
+    The larger the bucket, the more bits. Codes that merely share a library then cost about n ** 1.4
+    comparisons instead of n ** 2. A bucket stays whole where dividing it would spare nothing.
+    """
+    bits = F.ceil(F.log(1 / _BIT_AGREES_IN_CROWD, F.col("count") / _TILE_CODES))
+    divisions = F.ceil(_MEETINGS / F.pow(_BIT_AGREES, bits))
+    pays = divisions * F.pow(_BIT_AGREES_IN_CROWD, bits) < 1
+    plans = entries.groupBy("bucket").count().where("count > 1").select(
+        "bucket", F.when(pays, bits).alias("bits"), F.when(pays, divisions).otherwise(1).alias("divisions")
+    )
+    # An odd stride never visits a bit twice.
+    place = f"pmod(hash(division) + n * (hash(-division) | 1), {64 * _SKETCH_WORDS})"
+    places = f"transform(sequence(1, bits), n -> {place})"
+    part = F.expr(f"transform({places}, place -> getbit(sketch[place div 64], place % 64))")
+    divided = lookup(entries, plans, "bucket").withColumn("division", F.explode(F.sequence(F.lit(1), "divisions")))
+    return divided.withColumn("bucket", F.xxhash64("bucket", "division", part)).select(*entries.columns)
+
+
 def _compare(pairs: DataFrame, codes: DataFrame) -> DataFrame:
     """The pairs with their `similarity`. A code travels once per cell, not once per pair.
 

@@ -69,3 +69,11 @@ def test_a_large_family_near_the_threshold_is_found(spark, tmp_path, monkeypatch
     found = rows(near_duplicates.bytecode_near_duplicates(spark, export))
     assert all(expected[a, b] == similarity for a, b, similarity in found)
     assert len(set(found)) == len(found) >= 0.95 * len(expected) > 500
+
+
+def test_dividing_a_crowded_bucket_spares_most_comparisons(spark):
+    # Two of these sketches agree in three bits of four, like those of codes that are half alike.
+    words = (f"xxhash64(id, {n}, 1) & xxhash64(id, {n}, 2) & xxhash64(id, {n}, 3)" for n in range(4))
+    crowd = spark.range(20_000).selectExpr("id", f"array({', '.join(words)}) AS sketch", "7L AS bucket")
+    parts = near_duplicates._divide_crowds(crowd).groupBy("bucket").count()
+    assert parts.selectExpr("sum(count * count)").first()[0] < 20_000**2 / 2
