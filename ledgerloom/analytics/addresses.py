@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import WEI, cost_wei, exact, total, value_moved
 from ledgerloom.functions.cells import parse_day
 from ledgerloom.operators.joins import lookup
-from ledgerloom.sinks.batch_table import BatchTable
+from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.storage import Folder, given_or_fresh
+from ledgerloom.storage import freeze
 
 # Each transaction once as its sender sees it and once as its recipient does, without a second scan.
 _BOTH_ENDS = (
@@ -16,22 +16,13 @@ _BOTH_ENDS = (
     "AS (address, other, outgoing)"
 )
 
-_ADDRESS_TABLE = (
-    "address string, sent bigint, received bigint, value_sent double, value_received double, "
-    "fees_wei decimal(38,0), counterparties bigint, first_date string, last_date string, is_contract boolean"
-)
-
+ADDRESS_TABLE = "ADDRESSES"
 
-def read_address_table(folder: Folder) -> DataFrame:
-    """The address table as `address_activity_summary` last built it in a folder."""
-    return BatchTable(folder, _ADDRESS_TABLE).read_newest()
 
-
-def address_activity_summary(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+def address_activity_summary(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the address table: what each address sent, received and paid, with whom and when.
 
-    The table lies in the folder `table`, by default a new one. A build replaces the one before it in
-    a single step, so `read_address_table` never finds the table empty or half written.
+    A build replaces the one before it once it is complete. Without a `warehouse` it goes to a new one.
     """
     ledger, outgoing = Ledger(spark, root), F.col("outgoing")
     amounts = {
@@ -62,9 +53,9 @@ def address_activity_summary(spark: SparkSession, root: str, table: str | None =
         .join(ledger.contract_addresses().withColumn("is_contract", F.lit(True)), "address", "left")
         .fillna(False, "is_contract")
     )
-    folder = given_or_fresh(spark, table, "addresses")
-    BatchTable(folder, _ADDRESS_TABLE).append(activity)
-    return read_address_table(folder)
+    warehouse = warehouse or Warehouse.parquet(spark)
+    warehouse.replace(activity, ADDRESS_TABLE)
+    return warehouse.read(ADDRESS_TABLE, activity.schema)
 
 
 def address_cumulative_flows(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +105,7 @@ def sender_sessions(spark: SparkSession, root: str, max_pause: int = 21_600) ->
     """
     time = F.col("block_timestamp")
     slot_start = exact("block_timestamp") - F.pmod(time, max_pause)
-    activity = (
+    activity = freeze(
         Ledger(spark, root)
         .transactions("from_address", "to_address", "block_timestamp", "receipt_status")
         .dropna(subset=["from_address", "block_timestamp"])

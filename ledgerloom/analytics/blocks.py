@@ -8,6 +8,7 @@ from ledgerloom.functions.cells import FIRST_SECOND, LAST_SECOND
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import AT_HOME, BAND, OFFSET, overlapping_bands
 from ledgerloom.sources.ledger import Ledger
+from ledgerloom.storage import freeze
 
 
 def hourly_base_fee_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +61,7 @@ def fee_percent_moving_average(spark: SparkSession, root: str, heights: int = 10
 
 def block_interval_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the seconds from a block's parent to the block, and broken links and clocks."""
-    blocks = Ledger(spark, root).blocks("parent_hash", "number", "timestamp", "date")
+    blocks = freeze(Ledger(spark, root).blocks("parent_hash", "number", "timestamp", "date"))
     parents = blocks.selectExpr(
         "hash AS parent_hash", "number AS parent_number", "timestamp AS parent_time", "true AS found"
     )

@@ -1,11 +1,12 @@
 """What transactions paid, how much of it was burned, and what was left for block producers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import WEI, cost_wei, exact, total
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.quantiles import quantiles_by_histogram, quantiles_by_sorting
+from ledgerloom.plans.daily_tables import DailyTable
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.ledger import Ledger
@@ -23,15 +24,18 @@ def transaction_fee_facts(
     """Build the fee table by day: each transaction, its block's miner, and its fee split into the
     burned share and the tip. What needs a block that is missing stays null.
 
-    A rerun replaces its days. Given `days`, it builds only those, from the deliveries around them.
+    A rerun replaces the table or, given `days`, those days and any that their transactions have left.
     Without a `warehouse` the table goes to a new one.
     """
-    ledger, warehouse = Ledger.around(spark, root, days), warehouse or Warehouse.parquet(spark)
+    return DailyTable(FEE_TABLE, _fee_facts, ["hash", "block_hash"]).build(Ledger(spark, root), warehouse, days)
+
+
+def _fee_facts(ledger: Ledger, dated: Column | None) -> DataFrame:
     described = ("date", "from_address", "to_address")
-    paid = ledger.inclusions(*described, "gas_price", "receipt_gas_used")
+    paid = ledger.inclusions(*described, "gas_price", "receipt_gas_used", dated=dated)
     blocks = ledger.blocks("miner", "base_fee_per_gas").withColumnRenamed("hash", "block_hash")
     fee, burned = cost_wei("gas_price"), cost_wei("base_fee_per_gas")
-    facts = lookup(paid, blocks, "block_hash", "left").select(
+    return lookup(paid, blocks, "block_hash", "left").select(
         "hash",
         "block_hash",
         *described,
@@ -40,7 +44,6 @@ def transaction_fee_facts(
         burned.alias("burned_wei"),
         F.try_subtract(fee, burned).alias("tip_wei"),
     )
-    return warehouse.rebuild_days(facts, FEE_TABLE, days)
 
 
 def miner_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +61,7 @@ def miner_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     )
     blocks = ledger.blocks("date", "miner", "base_fee_per_gas").where("miner IS NOT NULL")
     tips = F.col("paid") - exact("base_fee_per_gas") * F.col("gas")
-    miners = (
+    miners = freeze(
         blocks.join(takings, "hash", "left")
         .groupBy("date", "miner")
         .agg(F.count("*").alias("blocks"), total(tips).cast(WEI).alias("tips_wei"))

@@ -1,9 +1,10 @@
 """Dashboards of traffic by day, by kind of transaction and by recipient."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import WEI, cost_wei, exact, total, value_moved
+from ledgerloom.plans.daily_tables import DailyTable
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.ledger import Ledger
@@ -16,14 +17,18 @@ def daily_chain_summary(
 ) -> DataFrame:
     """Build the table of blocks, transactions, senders, value, fees and new contracts per day.
 
-    A rerun replaces its days. Given `days`, it builds only those, from the deliveries around them.
-    Without a `warehouse` the table goes to a new one.
+    A rerun replaces the table or, given `days`, those days and any that their blocks or transactions
+    have left. Without a `warehouse` the table goes to a new one.
     """
-    ledger, warehouse = Ledger.around(spark, root, days), warehouse or Warehouse.parquet(spark)
-    blocks = ledger.blocks("date").groupBy("date").agg(F.count("*").alias("blocks"))
+    table = DailyTable(SUMMARY_TABLE, _daily_summary, ["blocks", "transactions", "senders", "fees_wei"])
+    return table.build(Ledger(spark, root), warehouse, days)
+
+
+def _daily_summary(ledger: Ledger, dated: Column | None) -> DataFrame:
+    blocks = ledger.blocks("date", dated=dated).groupBy("date").agg(F.count("*").alias("blocks"))
     transactions = (
         ledger.transactions(
-            "date", "from_address", "value", "gas_price", "receipt_gas_used", "receipt_status"
+            "date", "from_address", "value", "gas_price", "receipt_gas_used", "receipt_status", dated=dated
         )
         .groupBy("date")
         .agg(
@@ -36,8 +41,7 @@ def daily_chain_summary(
     )
     # Only the whole history tells whether a contract is new.
     contracts = (
-        Ledger(spark, root)
-        .contract_deliveries()
+        ledger.contract_deliveries()
         .where("address IS NOT NULL")
         .groupBy("address")
         .agg(F.min("date").alias("date"))
@@ -45,7 +49,7 @@ def daily_chain_summary(
         .agg(F.count("*").alias("new_contracts"))
     )
     summary = blocks.join(transactions, "date", "full").join(contracts, "date", "full").fillna(0)
-    return warehouse.rebuild_days(summary, SUMMARY_TABLE, days)
+    return summary if dated is None else summary.where(dated)
 
 
 def transaction_type_cube(spark: SparkSession, root: str) -> DataFrame:

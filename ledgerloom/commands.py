@@ -86,14 +86,14 @@ MODELS = {
 def backfill(spark: SparkSession, args: Namespace) -> int:
     """Append a range of days, each table as one all-or-nothing batch."""
     source, warehouse = DayFolders(spark, args.source), _warehouse(spark, args)
-    outcomes = gated_load.backfill(source, _days(args), warehouse, _specs(args), args.dedup)
+    outcomes = gated_load.backfill(source, _days(args), warehouse, _specs(spark, args), args.dedup)
     return _report((outcome._asdict() for outcome in outcomes), wanted=gated_load.LOADED)
 
 
 def catchup(spark: SparkSession, args: Namespace) -> int:
     """Load each day that the journal doesn't list yet as a batch of its own."""
     source, journal = DayFolders(spark, args.source), Folder(spark, args.journal)
-    job = DailyCatchUp(source, _warehouse(spark, args), journal, _specs(args))
+    job = DailyCatchUp(source, _warehouse(spark, args), journal, _specs(spark, args))
     outcomes = job.run(_days(args), args.retry_rejected)
     lines = ({DAY.name: day, **outcome._asdict()} for day, outcome in outcomes)
     return _report(lines, wanted=gated_load.LOADED)
@@ -101,14 +101,14 @@ def catchup(spark: SparkSession, args: Namespace) -> int:
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Append the sound rows of a range of days, and set the others aside."""
-    for spec in _specs(args):
+    for spec in _specs(spark, args):
         raw = DayFolders(spark, args.source).extract(spec, _days(args))
         load_with_quarantine(raw, spec, _warehouse(spark, args), args.dedup)
 
 
 def release(spark: SparkSession, args: Namespace) -> None:
     """Load the quarantined rows that break only waived rules."""
-    for spec in _specs(args):
+    for spec in _specs(spark, args):
         release_rows(spec, _warehouse(spark, args))
 
 
@@ -120,7 +120,7 @@ def text(spark: SparkSession, args: Namespace) -> None:
 
 def reload(spark: SparkSession, args: Namespace) -> None:
     """Replace a range of days in tables that are kept by day. No rules apply."""
-    for spec in _specs(args):
+    for spec in _specs(spark, args):
         raw = DayFolders(spark, args.source).extract(spec.by_day(), _days(args))
         reload_days(raw, spec, _days(args), _warehouse(spark, args))
 
@@ -128,7 +128,7 @@ def reload(spark: SparkSession, args: Namespace) -> None:
 def audit(spark: SparkSession, args: Namespace) -> int:
     """Tell which days of tables that are kept by day no longer match the source."""
     lines = []
-    for spec in _specs(args):
+    for spec in _specs(spark, args):
         raw = DayFolders(spark, args.source).extract(spec.by_day(), _days(args))
         one_row_per_day = audit_days(raw, spec, _days(args), _warehouse(spark, args)).collect()
         lines += ({"target_table": spec.target, **day.asDict()} for day in sorted(one_row_per_day))
@@ -205,5 +205,6 @@ def _days(args: Namespace) -> DayRange:
     return DayRange(args.first, args.last)
 
 
-def _specs(args: Namespace) -> list[TableSpec]:
-    return [spec.without_rules(*args.waive) for spec in LEDGER if spec.name in args.tables]
+def _specs(spark: SparkSession, args: Namespace) -> list[TableSpec]:
+    chosen = (spec.without_rules(*args.waive) for spec in LEDGER if spec.name in args.tables)
+    return list(map(_warehouse(spark, args).fitted, chosen))

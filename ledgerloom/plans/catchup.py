@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.operators.rules import count_violations
-from ledgerloom.plans.gated_load import LOADED, OUTCOME_COLUMNS, LoadOutcome, prepare
+from ledgerloom.plans.gated_load import LOADED, OUTCOME_COLUMNS, REJECTED, LoadOutcome, prepare
 from ledgerloom.session import side_by_side
 from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sinks.warehouse import Warehouse
@@ -31,8 +31,9 @@ class DailyCatchUp:
     """Loads the delivered days that its journal doesn't list yet.
 
     Days are judged one by one but processed together: a pass reads up to `days_per_pass` of them in
-    one scan, stages them by day and counts violations grouped by day. Accepted days replace their
-    partitions before the journal records them, so a pass that was cut short is simply done again.
+    one scan, stages them by day and counts violations grouped by day. A day that lacks a column is
+    rejected unread. Accepted days are stored, in a way that bears repeating, before the journal records
+    them, so a pass that was cut short is simply done again. The sink may be files or a connector.
     """
 
     def __init__(
@@ -80,7 +81,9 @@ class DailyCatchUp:
 
     def _load(self, spec: TableSpec, days: Sequence[date]) -> dict[date, LoadOutcome]:
         outcomes = dict.fromkeys(days, LoadOutcome(spec.target))
-        raw = self._source.read_days(spec, days)
+        raw, lacking = self._source.read_complete_days(spec, days)
+        for day, columns in lacking.items():
+            outcomes[day] = LoadOutcome(spec.target, status=REJECTED, failed_rule=f"missing:{','.join(columns)}")
         rows_read = dict(raw.groupBy(F.col(DAY.source).cast("date")).count().collect())
         rows = prepare(raw, spec)
         if len(days) > 1:
@@ -92,7 +95,7 @@ class DailyCatchUp:
                 outcomes[day] = LoadOutcome.decide(spec, rows_read[day], counts)
             if accepted := [day for day in days if outcomes[day].rows_loaded]:
                 loadable = staged.narrowed(spec.loaded_columns)
-                self._warehouse.publish_days(loadable, spec.target, DAY.name, accepted)
+                self._warehouse.publish_days(loadable, spec.target, accepted)
         return outcomes
 
 

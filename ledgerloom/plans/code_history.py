@@ -49,6 +49,7 @@ class CodeHistory:
             root / "CODE_OBSERVATIONS",
             "address string, block_number bigint, bytecode string",
             _greatest_code,
+            located_by="address",
         )
         self._history = MergeTable(
             root / "CODE_HISTORY",
@@ -60,12 +61,15 @@ class CodeHistory:
     def merge(self, deliveries: DataFrame) -> None:
         """Take in delivered contracts and rewrite the history of their addresses, and no other."""
         complete = trim_text(deliveries.select("address", "block_number", "bytecode")).dropna()
-        touched = self._observations.merge(_greatest_code(complete)).select("address").distinct()
-        observations = self._observations.read(keys=touched).selectExpr(
-            "address", "block_number", "sha2(bytecode, 256) AS code_sha256"
-        )
         with Scratch(deliveries.sparkSession) as scratch:
-            self._history.merge(code_versions(observations, scratch))
+            delivered = scratch.freeze(_greatest_code(complete))
+            # Most addresses are new. Stored bytecodes are read only for the few that aren't.
+            seen_before = self._observations.read(keys=delivered.select("address").distinct())
+            known = scratch.freeze(seen_before.select("address").distinct())
+            earlier = self._observations.read(keys=known)
+            observations = _greatest_code(earlier.unionByName(self._observations.merge(delivered)))
+            digests = observations.selectExpr("address", "block_number", "sha2(bytecode, 256) AS code_sha256")
+            self._history.merge(code_versions(digests, scratch))
 
     def read(self) -> DataFrame:
         """One row per version. `valid_to_block` is exclusive, and null for the current one."""

@@ -2,7 +2,8 @@
 
 Rows are staged in the shared folder, checked there, and then published. So the source is scanned and
 shuffled once, the check reads only the few columns that rules name, and what is appended is what
-was checked, even if source files change or executors are lost in between.
+was checked, even if source files change or executors are lost in between. A batch is named by its
+content, so a load that is tried again finds it in the table and adds nothing.
 """
 
 import logging
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerloom.errors import RejectedRowsError
 from ledgerloom.operators.cleaning import (
-    BAD_COLUMNS,
     Dedup,
     Unreadable,
     clean,
@@ -26,7 +26,7 @@ from ledgerloom.operators.cleaning import (
 from ledgerloom.operators.rules import count_violations, rejection, validate
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.session import side_by_side
-from ledgerloom.sinks.warehouse import Warehouse
+from ledgerloom.sinks.warehouse import Warehouse, named_by_content
 from ledgerloom.sources.day_folders import DayFolders, DayRange
 from ledgerloom.sources.deliveries import (
     RAW_BLOCKS,
@@ -76,14 +76,11 @@ def load_batch(
     raw: DataFrame, spec: TableSpec, warehouse: Warehouse, dedup: Dedup = Dedup.RAW
 ) -> None:
     """Append a delivery to the spec's table, or raise a `ValueError` and write nothing to it."""
-    rows = prepare(raw, spec, dedup)
-    if spec.rules or BAD_COLUMNS in rows.columns:
-        with Scratch(raw.sparkSession) as scratch:
-            staged = scratch.stage(rows)
-            validate(staged.rows, spec)
-            warehouse.publish(staged.narrowed(spec.loaded_columns), spec.target)
-    else:
-        warehouse.append(rows, spec.target)
+    rows, batch_name = named_by_content(prepare(raw, spec, dedup))
+    with Scratch(raw.sparkSession) as scratch:
+        staged = scratch.stage(rows)
+        validate(staged.rows, spec)
+        warehouse.publish(staged.narrowed(spec.loaded_columns), spec.target, batch_name())
     log.info("%s: appended to %s", spec.name, spec.target)
 
 
@@ -101,10 +98,11 @@ def backfill(
 
     def attempt(raw: DataFrame, spec: TableSpec) -> LoadOutcome:
         with Scratch(source.spark) as scratch:
-            staged = scratch.stage(prepare(raw, spec, dedup))
+            rows, batch_name = named_by_content(prepare(raw, spec, dedup))
+            staged = scratch.stage(rows)
             outcome = LoadOutcome.decide(spec, raw.count(), count_violations(staged.rows, spec).first())
             if outcome.status == LOADED:
-                warehouse.publish(staged.narrowed(spec.loaded_columns), spec.target)
+                warehouse.publish(staged.narrowed(spec.loaded_columns), spec.target, batch_name())
         return outcome
 
     extracts = side_by_side(source.spark, (partial(source.extract, spec, days) for spec in specs))

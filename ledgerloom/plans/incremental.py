@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.rows import row_digest
-from ledgerloom.operators.cleaning import Dedup, clean, convert
+from ledgerloom.operators.cleaning import Dedup, clean
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.schema_gate import check_schema
-from ledgerloom.sinks.batch_table import BatchTable
+from ledgerloom.sinks.batch_table import BATCH, BatchTable
+from ledgerloom.sinks.places import PLACE, near
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS
 from ledgerloom.sources.replay import DELIVERED_AT
 from ledgerloom.spec import TableSpec
@@ -18,7 +19,7 @@ from ledgerloom.storage import Folder, Scratch, fresh_folder
 from ledgerloom.tables import TRANSACTIONS
 
 LOAD_RUN = "load_run"
-_DIGEST, _GROUP, _MARK = "row_digest", "row_group", "delivered_micros"
+_DIGEST, _MARK = "row_digest", "delivered_micros"
 
 
 class IncrementalTable:
@@ -29,42 +30,49 @@ class IncrementalTable:
     moves after the rows are stored: a run that dies in between sees the same deliveries again and
     finds nothing new in them.
 
-    Copies agree in every column, so only stored rows that share the `group` column with a delivered
-    one take part in that join. If a run sees few values of it, as it sees few blocks, the shuffle
-    follows the size of the run and not of the table.
+    Copies agree in every column, and so in the `group` column, which is the block. An index tells which
+    stored batches hold each group, and a run opens only those that share one with its own rows.
     """
 
     def __init__(self, root: Folder, spec: TableSpec, group: str = "block_hash"):
-        bookkeeping = StructType.fromDDL(f"{LOAD_RUN} int, {_GROUP} bigint, {_DIGEST} binary")
+        bookkeeping = StructType.fromDDL(f"{LOAD_RUN} int, {PLACE} bigint, {_DIGEST} binary")
         self._spec, self._group = spec, group
         self._rows = BatchTable(root / spec.target, StructType([*spec.schema, *bookkeeping]))
-        # One batch per finished run: the groups that it saw, each with its latest delivery.
-        self._progress = BatchTable(root / f"{spec.target}_PROGRESS", f"{_GROUP} bigint, {_MARK} bigint")
+        self._index = BatchTable(root / f"{spec.target}_INDEX", f"{PLACE} bigint")
+        self._progress = BatchTable(root / f"{spec.target}_PROGRESS", f"{_MARK} bigint")
 
     def merge(self, deliveries: DataFrame, run: int | None = None, before: datetime | None = None) -> None:
         """Add the new rows delivered from the mark up to `before`.
 
-        They are labelled with `run`, by default one more than the runs that have finished.
+        They are labelled with `run`, by default one more than the runs that have finished. A row stamped
+        later than the present is loaded, but doesn't move the mark, where it would hide those to come.
         """
-        turn = max(self._progress.batches(), default=0) + 1
-        delivered = F.col(DELIVERED_AT)
-        (mark,) = self._progress.read().agg(F.max(_MARK)).first()
+        finished, delivered = self._progress.batches(), F.col(DELIVERED_AT)
+        (mark,) = self._progress.read(finished[-1:]).agg(F.max(_MARK)).first()
         if mark is not None:
             # Deliveries can tie on their time, so those at the mark itself are looked at again.
             deliveries = deliveries.where(delivered >= F.timestamp_micros(F.lit(mark)))
         if before is not None:
             deliveries = deliveries.where(delivered < before)
+        credible = deliveries.where(delivered <= datetime.now(UTC))
 
         rows = clean(deliveries, self._spec, Dedup.NORMALISED)
         check_schema(rows, self._spec)
-        group, digest = F.xxhash64(self._group).alias(_GROUP), row_digest(self._spec.schema)
-        labelled = rows.select("*", F.lit(run or turn).alias(LOAD_RUN), group, digest.alias(_DIGEST))
-        with Scratch(deliveries.sparkSession) as scratch:
-            timed = convert(deliveries, self._spec, keep=[DELIVERED_AT])
-            groups = scratch.stage(timed.groupBy(group).agg(F.max(F.unix_micros(delivered)).alias(_MARK)))
-            known = lookup(self._rows.read(), groups.rows, _GROUP, "semi").select(_DIGEST)
-            self._rows.append(labelled.join(known, _DIGEST, "anti"))
-            self._progress.publish(groups, turn)
+        self._append_new(rows.withColumn(LOAD_RUN, F.lit(run or len(finished) + 1)))
+        self._progress.append(credible.agg(F.greatest(F.max(F.unix_micros(delivered)), F.lit(mark)).alias(_MARK)))
+
+    def _append_new(self, rows: DataFrame) -> None:
+        # Rows without a group come in every run. As one group they would reopen every batch.
+        group = F.xxhash64(F.coalesce(F.nullif(F.col(self._group), F.lit("")), F.hex(_DIGEST)))
+        with Scratch(rows.sparkSession) as scratch:
+            rows = scratch.freeze(rows.withColumn(_DIGEST, row_digest(self._spec.schema)).withColumn(PLACE, group))
+            groups = scratch.freeze(rows.select(PLACE).distinct())
+            indexed = lookup(self._index.read().where(near(groups)), groups, PLACE, "semi")
+            sharing = set(indexed.agg(F.collect_set(BATCH)).first()[0]) & set(self._rows.batches())
+            known = lookup(self._rows.read(sharing), groups, PLACE, "semi").select(_DIGEST)
+            # The index goes first: it may name a batch that never came to be, but never miss one.
+            batch = self._index.append(groups.sortWithinPartitions(PLACE))
+            self._rows.append(rows.join(known, _DIGEST, "anti"), batch)
 
     def read(self) -> DataFrame:
         """Every loaded row, with the run that added it."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerloom.functions.rows import row_checksum
 from ledgerloom.operators.cleaning import (
@@ -17,10 +18,10 @@ from ledgerloom.operators.cleaning import (
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.rules import BROKEN_RULES, is_faulty, require_readable, sort_out
 from ledgerloom.operators.schema_gate import check_schema
-from ledgerloom.sinks.warehouse import Warehouse
+from ledgerloom.sinks.warehouse import Warehouse, named_by_content
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS, TEXT_BLOCKS, TEXT_TRANSACTIONS
 from ledgerloom.spec import TableSpec
-from ledgerloom.storage import Scratch, freeze
+from ledgerloom.storage import Scratch, Staged, freeze
 from ledgerloom.tables import BLOCKS, EXACT_TRANSACTIONS, NO_NEGATIVE_VALUE, TEXT, TRANSACTIONS
 
 DESTINATION = "destination"
@@ -80,14 +81,20 @@ def release_rows(spec: TableSpec, warehouse: Warehouse) -> DataFrame:
     return released
 
 
+def quarantine_schema(spec: TableSpec) -> StructType:
+    """The columns of a quarantine table, whichever load writes to it. Only text exports fill the originals."""
+    notes = (BAD_COLUMNS, BROKEN_RULES, *(f"original_{name}" for name in spec.source_columns))
+    return StructType([*spec.schema, *(StructField(name, TEXT) for name in notes)])
+
+
 def _distribute(rows: DataFrame, spec: TableSpec, warehouse: Warehouse) -> DataFrame:
     check_schema(rows, spec)
+    rows, batch_name = named_by_content(rows)
     with Scratch(warehouse.spark) as scratch:
         sound, faulty = sort_out(rows, spec, scratch)
-        if BAD_COLUMNS not in faulty.columns:
-            faulty = faulty.select(*spec.columns, F.lit("").alias(BAD_COLUMNS), BROKEN_RULES)
-        warehouse.append(faulty, spec.quarantine)
-        warehouse.publish(sound, spec.target)
+        faulty = faulty.to(quarantine_schema(spec)).fillna("", BAD_COLUMNS)
+        warehouse.publish(Staged(faulty), spec.quarantine, batch_name())
+        warehouse.publish(sound, spec.target, batch_name())
     loaded = warehouse.read(spec.target, sound.rows.schema).withColumn(DESTINATION, F.lit("loaded"))
     held = warehouse.read(spec.quarantine, faulty.schema).withColumn(DESTINATION, F.lit("quarantine"))
     return loaded.unionByName(held, allowMissingColumns=True).fillna("", [BAD_COLUMNS, BROKEN_RULES])

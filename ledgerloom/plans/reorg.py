@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
+from ledgerloom.operators.cleaning import convert
 from ledgerloom.operators.joins import lookup
+from ledgerloom.sinks.batch_table import BATCH
 from ledgerloom.sinks.merge_table import MergeTable, newest_row_wins
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS
-from ledgerloom.sources.ledger import trim_text
+from ledgerloom.sources.ledger import consolidate, trim_text
 from ledgerloom.sources.replay import DEFAULT_CUTOFF, two_waves
 from ledgerloom.storage import Folder, Scratch, fresh_folder
+from ledgerloom.tables import TRANSACTIONS
+
+_KEYS = ("hash", "block_hash")
+_DETAILS = tuple(name for name in TRANSACTIONS.columns if name not in _KEYS)
 
 
 class Sightings:
@@ -20,7 +26,7 @@ class Sightings:
 
     def __init__(self, folder: Folder):
         schema = "number bigint, hash string, first_seen timestamp"
-        self._table = MergeTable(folder, schema, self._earliest)
+        self._table = MergeTable(folder, schema, self._earliest, located_by="number")
 
     def record(self, deliveries: DataFrame, batch: int | None = None) -> DataFrame:
         """Note the delivered blocks, and return every known block at the heights they touch."""
@@ -41,7 +47,7 @@ class ChainTables:
 
     Of the blocks at a height, the one that first appeared last is current, so resending an old
     block undoes nothing. A transaction is deleted by marking it, which keeps count of what was
-    removed and lets it return if deliveries merged out of order make its block current again. Both
+    removed and lets it return if deliveries merged out of order make its block current again. All
     tables follow from the sightings, so a merge that was cut short can simply be repeated.
     """
 
@@ -52,34 +58,44 @@ class ChainTables:
             "number bigint, hash string, first_seen timestamp, replaced_blocks bigint",
             newest_row_wins("number"),
         )
+        # A mangled hash can stand at several heights, so blocks are also filed by hash.
+        self._standings = MergeTable(
+            root / "BLOCK_STANDINGS",
+            "block_hash string, number bigint, is_current boolean",
+            newest_row_wins("block_hash", "number"),
+            located_by="block_hash",
+        )
+        # Only the few hashes that ever lost a height. They are `deleted` while they hold none.
+        self._verdicts = MergeTable(
+            root / "REPLACED_BLOCKS", "block_hash string, deleted boolean", newest_row_wins("block_hash")
+        )
         self._transactions = MergeTable(
-            root / "TRANSACTIONS",
-            "hash string, block_hash string, deleted boolean",
-            newest_row_wins("hash", "block_hash"),
+            root / TRANSACTIONS.target,
+            TRANSACTIONS.schema.add("deleted", "boolean"),
+            _merge_transactions,
+            located_by="block_hash",
         )
 
     def merge(self, blocks: DataFrame, transactions: DataFrame) -> None:
-        """Apply a batch of deliveries. Only the heights and transactions it affects are written."""
-        touched = self._sightings.record(blocks)
-        newest = F.max(F.struct("first_seen", "hash")).alias("newest")
-        heights = touched.groupBy("number").agg(newest, (F.count("*") - 1).alias("replaced_blocks"))
-        updated = self._blocks.merge(heights.select("number", "newest.*", "replaced_blocks"))
-
+        """Apply a batch of deliveries. Only the heights and transactions it affects are read and written."""
         with Scratch(blocks.sparkSession) as scratch:
-            # Once stored, these few rows have a known size, and the transactions needn't be shuffled.
-            verdicts = scratch.freeze(self._verdicts(updated.where("replaced_blocks > 0")))
-            affected = self._transactions.read(keys=verdicts.where("contested").select("block_hash"))
-            delivered = trim_text(transactions.select("hash", "block_hash")).dropna()
-            candidates = delivered.unionByName(affected.drop("deleted")).distinct()
-            marked = lookup(candidates, verdicts, "block_hash", "left")
-            self._transactions.merge(marked.fillna(False, "deleted"))
+            standings = self._settle_heights(scratch.freeze(self._sightings.record(blocks)))
+            judged_before = lookup(standings, self._verdicts.read(), "block_hash", "semi")
+            doubtful = standings.where("NOT is_current").unionByName(judged_before).select("block_hash")
+            at_all_heights = self._standings.read(keys=scratch.freeze(doubtful.distinct()))
+            judged = self._verdicts.merge(
+                at_all_heights.groupBy("block_hash").agg((~F.max("is_current")).alias("deleted"))
+            )
+        affected = self._transactions.read(keys=judged.select("block_hash")).drop("deleted")
+        rows = consolidate(convert(transactions, TRANSACTIONS).unionByName(affected), _KEYS, _DETAILS)
+        self._transactions.merge(lookup(rows, self._verdicts.read(), "block_hash", "left").fillna(False, "deleted"))
 
     def blocks(self) -> DataFrame:
         """One row per height: its current block, and how many that has replaced."""
         return self._blocks.read()
 
     def transactions(self) -> DataFrame:
-        """The transactions whose block is current or not delivered yet."""
+        """The transactions whose block is current or not delivered yet, with all the loaded columns."""
         return self._transactions.read().where("NOT deleted").drop("deleted")
 
     def read(self) -> DataFrame:
@@ -99,17 +115,18 @@ class ChainTables:
             )
         )
 
-    def _verdicts(self, contested_heights: DataFrame) -> DataFrame:
-        """Each `block_hash` that is current at no height (`deleted`) or lies at a `contested` one."""
-        heights = contested_heights.selectExpr("number", "true AS contested")
-        seen = lookup(self._sightings.read(), heights, "number", "left").select("hash", "contested")
-        current = self.blocks().selectExpr("hash", "true AS is_current")
-        return (
-            seen.unionByName(current, allowMissingColumns=True)
-            .groupBy(F.col("hash").alias("block_hash"))
-            .agg(F.expr("count(is_current) = 0 AS deleted"), F.expr("count(contested) > 0 AS contested"))
-            .where("deleted OR contested")
-        )
+    def _settle_heights(self, rivals: DataFrame) -> DataFrame:
+        """Store the current block of each height among all its sightings, and return how each one stands."""
+        newest = F.max(F.struct("first_seen", "hash")).alias("newest")
+        heights = rivals.groupBy("number").agg(newest, (F.count("*") - 1).alias("replaced_blocks"))
+        current = self._blocks.merge(heights.select("number", "newest.*", "replaced_blocks"))
+        compared = lookup(rivals, current.selectExpr("number", "hash AS winner"), "number")
+        return self._standings.merge(compared.selectExpr("hash AS block_hash", "number", "hash = winner AS is_current"))
+
+
+def _merge_transactions(rows: DataFrame) -> DataFrame:
+    details = (F.max(name).alias(name) for name in _DETAILS)
+    return rows.groupBy(*_KEYS).agg(*details, F.max_by("deleted", BATCH).alias("deleted"))
 
 
 def blocks_reorg_merge(

@@ -48,20 +48,21 @@ def block_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transactions whose block was never delivered, and whether another block has its height.
 
-    The missing blocks are found first, from the block hashes alone. While they are few, picking out
-    their transactions takes no shuffle.
+    Copies are combined before the join. Transactions without a block hash are spread over its tasks by
+    their own hash, under a flag that matches no block.
     """
     ledger = Ledger(spark, root)
-    blocks, deliveries = ledger.block_deliveries(), ledger.transaction_deliveries()
-    known_hashes = blocks.selectExpr("hash AS block_hash").distinct()
+    blocks = ledger.block_deliveries()
+    known_hashes = blocks.selectExpr("hash AS sought", "true AS names_block").distinct()
     known_heights = blocks.selectExpr("number AS block_number", "true AS height_taken").distinct()
-    missing = deliveries.select("block_hash").distinct().join(known_hashes, "block_hash", "anti")
-    orphans = (
-        lookup(deliveries, freeze(missing).withColumn("is_missing", F.lit(True)), "block_hash", "left")
-        .where("hash IS NOT NULL AND (is_missing OR block_hash IS NULL)")
+    pairs = (
+        ledger.transaction_deliveries()
+        .where("hash IS NOT NULL")
         .groupBy("hash", "block_hash")
         .agg(F.max("block_number").alias("block_number"), F.min("last_modified").alias("first"))
+        .selectExpr("*", "coalesce(block_hash, hash) AS sought", "block_hash IS NOT NULL AS names_block")
     )
+    orphans = lookup(pairs, known_hashes, ["sought", "names_block"], "anti")
     reason = (
         F.when(F.col("block_hash").isNull(), "no_block_hash")
         .when(F.col("height_taken"), "other_block_at_height")

@@ -27,6 +27,12 @@ def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
 
     Every job runs to its end; then the first failure, if any, is raised.
     """
+
+    def in_session(job: Callable[[], T]) -> T:
+        # A new thread has no active session, and without one Spark finds no data source written in Python.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return job()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), job) for job in jobs]
     return [job.result() for job in running]

@@ -51,10 +51,6 @@ class BatchTable:
             self.folder.create()
             staged.folder.publish_as(self.batch_folder(batch))
 
-    def read_newest(self) -> DataFrame:
-        """The rows of the last batch, for a table in which each batch replaces the one before."""
-        return self.read(self.batches()[-1:]).drop(BATCH)
-
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all that are stored now, with their `batch`."""
         chosen = self.batches() if batches is None else batches

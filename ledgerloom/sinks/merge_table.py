@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sinks.batch_table import BATCH, BatchTable
+from ledgerloom.sinks.places import PLACE, near, place_of
 from ledgerloom.storage import Folder
 
 type Combine = Callable[[DataFrame], DataFrame]
@@ -44,13 +45,26 @@ class MergeTable:
 
     `combine` sees the stored columns and `batch`. It must give the same answer whether or not some
     of its input was combined before, as a maximum or a sum per key does.
+
+    Files are sorted by the column `located_by`, or by its hash if it is text. Reading a few keys, or
+    many that lie close together, then skips most of the table by Parquet's own statistics.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, combine: Combine, compact_every: int = 16
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        combine: Combine,
+        located_by: str | None = None,
+        compact_every: int = 16,
     ):
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._columns, self._place = schema.names, None
+        if located_by:
+            self._place = place_of(schema[located_by])
+            schema = StructType([*schema, StructField(PLACE, LongType())])
         self._changes = BatchTable(folder / "changes", schema)
-        self._snapshots = BatchTable(folder / "snapshots", self._changes.schema)
+        self._snapshots = BatchTable(folder / "snapshots", schema)
         self._combine = combine
         self._compact_every = compact_every
 
@@ -65,25 +79,28 @@ class MergeTable:
         if batch is None:
             batch = newest + 1
         if batch > newest:
-            pending.append(self._changes.append(rows, batch))
+            pending.append(self._changes.append(self._sorted(rows), batch))
             if len(pending) % self._compact_every == 0 and self._outweigh(pending, snapshot):
                 self.compact()
-        return self._changes.read([batch]).drop(BATCH)
+        return self._changes.read([batch]).select(*self._columns)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or only its rows that match `keys`, picked before combining."""
+        """The table as it is now, or only its rows that match the stored `keys`, picked before combining."""
         snapshot, pending = self._live_batches()
         rows = self._changes.read(pending)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot))
-        if keys is not None:
+        if keys is not None and (snapshot or pending):
+            if self._place is not None:
+                rows = rows.where(near(keys.select(self._place)))
             rows = lookup(rows, keys, keys.columns, "semi")
-        return (self._combine(rows) if pending else rows).select(*self._changes.schema.names)
+        return (self._combine(rows) if pending else rows).select(*self._columns)
 
     def compact(self) -> None:
         """Store the current content as a snapshot, which reads without a shuffle."""
         if pending := self._live_batches()[1]:
-            self._snapshots.append(self.read(), pending[-1])
+            rows = self.read() if self._place is None else self.read().repartitionByRange(self._place)
+            self._snapshots.append(self._sorted(rows), pending[-1])
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the owner's retention job to expire."""
@@ -95,6 +112,9 @@ class MergeTable:
         ]
         return [folder.path for folder in folders]
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows if self._place is None else rows.withColumn(PLACE, self._place).sortWithinPartitions(PLACE)
+
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the changes made since."""
         snapshot = self._snapshots.batches()[-1:]

@@ -1,25 +1,41 @@
 """Named tables behind any Spark data source."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.day_folders import DayRange
+from ledgerloom.functions.amounts import total
+from ledgerloom.functions.rows import row_checksum
 from ledgerloom.sources.literals import no_rows
+from ledgerloom.spec import DAY, TableSpec
 from ledgerloom.storage import PARQUET_OPTIONS, Folder, Staged, clustered_by, fresh_folder
 
 # Options by which a caller could point a connector at some other table.
 _TABLE_OPTIONS = ("dbtable", "table", "query")
+# Spark files null and empty text under this name.
+_NAMELESS_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def named_by_content(rows: DataFrame) -> tuple[DataFrame, Callable[[], str]]:
+    """The rows, and a function that, once they have been written, names them by count and checksum."""
+    seen = Observation()
+    checksum = total(row_checksum(rows.columns).cast("decimal(19,0)"))
+    observed = rows.observe(seen, F.count("*").alias("rows"), checksum.alias("checksum"))
+    return observed, lambda: f"{seen.get['rows']}x{int(seen.get['checksum']) % 2**64:016x}"
 
 
 class Warehouse:
     """A data source format and its options. The job, never an option, names the table.
 
-    With a `path` option each table is a folder under that path. Otherwise the format is taken to
-    be a connector, and gets the table's name as `dbtable`.
+    With a `path` option each table is a folder under that path, kept either by day or as one folder
+    per appended batch. Whole tables and days that are taken out move to `_replaced` beside it.
+    Otherwise the format is taken to be a connector, and gets the table's name as `dbtable`. It is
+    only ever appended to and read; jobs that read need its tables to exist.
     """
 
     def __init__(self, spark: SparkSession, data_format: str, options: Mapping[str, str]):
@@ -38,30 +54,17 @@ class Warehouse:
         """Parquet tables under `root`, or under a new folder in the cluster's shared one."""
         return cls(spark, "parquet", {"path": root or fresh_folder(spark, "warehouse").path})
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, keeping those it has."""
-        self._require_flat(table)
-        self._writer(rows, table).mode("append").save()
-
-    def publish(self, staged: Staged, table: str) -> None:
-        """Append staged rows: by moving their files if they suit the table, else by rewriting them."""
-        if not self._takes_files_of(staged):
-            self.append(staged.rows, table)
-            return
-        self._require_flat(table)
-        (self._root / table).create()
-        for name in staged.folder.names():
-            if name.endswith(".parquet"):
-                (staged.folder / name).publish_as(self._root / table / name)
-
-    def replace_days(self, rows: DataFrame, table: str, day_column: str) -> None:
-        """Make `rows` the whole content of the days they fall on, and leave other days alone.
+    def fitted(self, spec: TableSpec) -> TableSpec:
+        """The spec, with the day among its columns if its table is already kept by day."""
+        return spec.by_day() if self.days(spec.target) else spec
 
-        Doing so twice, or again after a failure, gives the same table.
-        """
-        self._require_by_day(table)
-        writer = self._writer(clustered_by(rows, day_column), table).partitionBy(day_column)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+    def days(self, table: str, day_column: str = DAY.name) -> dict[str, Folder]:
+        """The folder of each day of a table kept by day; none for any other table."""
+        if self._root is None:
+            return {}
+        folder, prefix = self._root / table, f"{day_column}="
+        names = (name for name in folder.names() if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)).replace(_NAMELESS_DAY, ""): folder / name for name in names}
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table's rows, in the columns of `schema`. A folder not yet written has none."""
@@ -72,46 +75,91 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return reader.schema(schema).load().select(*schema.names)
 
-    def publish_days(self, staged: Staged, table: str, day_column: str, days: Sequence[date]) -> None:
-        """Like `replace_days`, for some days of rows that were staged by day.
+    def append(self, rows: DataFrame, table: str, by_day: bool = False) -> None:
+        """Add rows to a table, in the layout that it has. A new one is kept `by_day` if so asked."""
+        if by_day and self._root:
+            self._require_by_day(table)
+            self._writer(rows, table, DAY.name).mode("append").save()
+        else:
+            self.publish(Staged(rows), table, batch=f"x{uuid.uuid4().hex}")
 
-        A day that the table doesn't have yet is moved in, if its files suit the table.
+    def publish(self, staged: Staged, table: str, batch: str) -> None:
+        """Append staged rows as a named batch, unless the table has it.
+
+        The batch appears by one rename, so whole or not at all, and a retry doubles nothing. Only a
+        connector, or a table in another layout, gets an ordinary append with its own guarantees.
+        """
+        if self.days(table):
+            self.append(staged.rows, table, by_day=True)
+        elif self._root is None or (self._root / table).holds("[^_.]*.*"):
+            self._writer(staged.rows, table).mode("append").save()
+        elif not (target := self._root / table / f"batch={batch}").exists():
+            ready = staged.folder if self._takes_files_of(staged) else self._write_aside(staged.rows)
+            (self._root / table).create()
+            ready.publish_as(target)
+
+    def publish_days(self, staged: Staged, table: str, days: Sequence[date]) -> None:
+        """Store some days of rows that were staged by day. Doing so again doubles nothing.
+
+        A day that the table doesn't have yet is moved in, if its files suit the table, and any other
+        is replaced. A connector is sent the rows that it doesn't hold yet.
         """
+        if self._root is None:
+            chosen = F.col(DAY.name).isin(list(days))
+            held = self.read(table, staged.rows.schema).where(chosen)
+            self.append(staged.rows.where(chosen).exceptAll(held), table)
+            return
         self._require_by_day(table)
         folder, movable, to_rewrite = self._root / table, self._takes_files_of(staged), []
         folder.create()
         for day in days:
-            name = f"{day_column}={day.isoformat()}"
+            name = f"{DAY.name}={day.isoformat()}"
             if movable and not (folder / name).exists():
                 (staged.folder / name).publish_as(folder / name)
             else:
                 to_rewrite.append(day)
         if to_rewrite:
-            self.replace_days(staged.rows.where(F.col(day_column).isin(to_rewrite)), table, day_column)
+            self.replace_days(staged.rows.where(F.col(DAY.name).isin(to_rewrite)), table, DAY.name)
+
+    def replace_days(self, rows: DataFrame, table: str, day_column: str, emptied: Iterable[str] = ()) -> None:
+        """Make `rows` the whole content of the days they fall on, and take out the `emptied` days.
 
-    def rebuild_days(self, rows: DataFrame, table: str, days: DayRange | None) -> DataFrame:
-        """Replace some days, or all, of a table kept by a non-null text `date`; return the table."""
-        self.replace_days(rows.where(days.covers("date")) if days else rows, table, "date")
-        # Spark files an empty text under the folder for null.
-        return self.read(table, rows.schema).fillna("", "date")
+        Doing so twice, or again after a failure, gives the same table.
+        """
+        self._require_by_day(table)
+        self._writer(rows, table, day_column).option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+        stored = self.days(table, day_column)
+        for day in stored.keys() & emptied:
+            stored[day].retire(self._root / "_replaced" / table)
+
+    def replace(self, rows: DataFrame, table: str, day_column: str | None = None) -> None:
+        """Make `rows` the whole table. The old one stays in place until they are all written."""
+        self._require_files()
+        ready = self._write_aside(rows, day_column)
+        (self._root / table).retire(self._root / "_replaced")
+        ready.publish_as(self._root / table)
+
+    def _write_aside(self, rows: DataFrame, day_column: str | None = None) -> Folder:
+        hidden = f"_attempt-{uuid.uuid4().hex}"
+        self._writer(rows, hidden, day_column).save()
+        return self._root / hidden
 
     def _takes_files_of(self, staged: Staged) -> bool:
-        is_plain_parquet = self._root is not None and self._format == "parquet" and not self._options
-        return is_plain_parquet and staged.moves_cheaply_to(self._root)
+        return self._format == "parquet" and not self._options and staged.moves_cheaply_to(self._root)
 
-    def _require_by_day(self, table: str) -> None:
+    def _require_files(self) -> None:
         if self._root is None:
-            raise ValueError("replacing days takes a file format with a path option")
-        if (self._root / table).holds("part-*"):
-            raise ValueError(f"{table} is not kept by day; day folders would hide its rows")
+            raise ValueError("replacing rows takes a file format with a path option")
 
-    def _require_flat(self, table: str) -> None:
-        if self._root and (self._root / table).holds("*=*"):
-            raise ValueError(f"{table} is kept by day; rows appended beside its days would be lost")
+    def _require_by_day(self, table: str) -> None:
+        self._require_files()
+        if (self._root / table).holds("{part-*,batch=*}"):
+            raise ValueError(f"{table} is not kept by day; day folders would hide its rows")
 
-    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, table: str, day_column: str | None = None) -> DataFrameWriter:
+        writer = clustered_by(rows, day_column).write.partitionBy(day_column) if day_column else rows.write
         defaults = PARQUET_OPTIONS if self._format == "parquet" else {}
-        return rows.write.format(self._format).options(**defaults | self._options_for(table))
+        return writer.format(self._format).options(**defaults | self._options_for(table))
 
     def _options_for(self, table: str) -> dict[str, str]:
         location = {"path": (self._root / table).path} if self._root else {"dbtable": table}

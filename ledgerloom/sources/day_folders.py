@@ -2,21 +2,25 @@
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from ledgerloom.errors import SourceMissingError
 from ledgerloom.functions.cells import as_delivered_text, parse_day
 from ledgerloom.operators.cleaning import source_columns
 from ledgerloom.operators.reshape import union_all
+from ledgerloom.operators.schema_gate import require_columns
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.literals import no_rows
 from ledgerloom.spec import DAY, TableSpec
 from ledgerloom.storage import PARQUET_OPTIONS, Folder, clustered_by
@@ -41,12 +45,6 @@ class DayRange:
     def year(cls, year: int) -> Self:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
-    def widened(self, margin: int) -> Self:
-        """The range with so many more days at either end, as far as the calendar goes."""
-        first = max(self.first.toordinal() - margin, date.min.toordinal())
-        last = min(self.last.toordinal() + margin, date.max.toordinal())
-        return type(self)(date.fromordinal(first), date.fromordinal(last))
-
     def __contains__(self, day: date) -> bool:
         return self.first <= day <= self.last
 
@@ -86,40 +84,62 @@ class DayFolders:
         return self.read_days(spec, self.days(spec, within))
 
     def read_days(self, spec: TableSpec, days: Sequence[date]) -> DataFrame:
-        """The spec's source columns from the given days, with the list of files fixed from now on.
-
-        A column that the exporter stored in different types in different files comes as text.
+        """Like `read_complete_days`, but raises `SchemaError` if any of the days lacks a column."""
+        rows, lacking = self.read_complete_days(spec, days)
+        for day, columns in lacking.items():
+            require_columns(f"{spec.name} of {day}", columns, present=[])
+        return rows
+
+    def read_complete_days(self, spec: TableSpec, days: Sequence[date]) -> tuple[DataFrame, dict[date, list[str]]]:
+        """The spec's source columns from the days that have them all, and what each other day lacks.
+
+        Each day's footers are read on their own, since beside another day an absent column would pass
+        for nulls. Days with equal schemas share a scan, whose list of files is fixed from now on. A
+        column that the exporter stored in different types in different files comes as text.
         """
         log.info("%s: reading %d day folders under %s", spec.name, len(days), self._root.path)
-        if not days:
-            return no_rows(self.spark, spec.schema).toDF(*spec.source_columns)
-        folders = [self._root / spec.name / f"{DAY.source}={day.isoformat()}" for day in days]
-        parts = self._read_by_schema(spec, folders)
-        return parts[0] if len(parts) == 1 else _union_as_text(parts, spec)
+        folders = (self._root / spec.name / f"{DAY.source}={day.isoformat()}" for day in days)
+        layouts = side_by_side(self.spark, (partial(self._schemas, spec, [folder]) for folder in folders))
+        paths_by_schema, lacking = defaultdict(list), {}
+        for day, layout in zip(days, layouts, strict=True):
+            stored = [{name.lower() for name in schema.names} for schema, _ in layout]
+            if absent := [c for c in spec.source_columns if any(c.lower() not in names for names in stored)]:
+                lacking[day] = absent
+                continue
+            for schema, paths in layout:
+                paths_by_schema[schema] += paths
+        scans = (self._reader(spec).schema(schema).parquet(*paths) for schema, paths in paths_by_schema.items())
+        parts = [source_columns(scan, spec) for scan in scans]
+        if not parts:
+            return no_rows(self.spark, spec.schema).toDF(*spec.source_columns), lacking
+        return _union_as_text(parts, spec), lacking
 
     def land(self, spec: TableSpec, deliveries: DataFrame) -> None:
         """Add rows to the folders that their `date` names. A busy day is split over many files."""
         by_day = clustered_by(deliveries, DAY.source).write.partitionBy(DAY.source)
         by_day.options(**PARQUET_OPTIONS).mode("append").parquet((self._root / spec.name).path)
 
-    def _read_by_schema(self, spec: TableSpec, paths: Sequence[Folder]) -> list[DataFrame]:
-        """One scan for each stretch of days, or of a day's files, that agree on types.
+    def _reader(self, spec: TableSpec) -> DataFrameReader:
+        return self.spark.read.options(basePath=(self._root / spec.name).path, mergeSchema=True)
+
+    def _schemas(self, spec: TableSpec, entries: Sequence[Folder]) -> list[tuple[StructType, list[str]]]:
+        """The schema of a day, or of each stretch of its files that agree on types, with the paths.
 
         The stretches are found by halving, so one change of type costs few attempts.
         """
-        reader = self.spark.read.options(basePath=(self._root / spec.name).path, mergeSchema=True)
+        paths = [entry.path for entry in entries]
         try:
-            return [source_columns(reader.parquet(*(path.path for path in paths)), spec)]
+            return [(self._reader(spec).parquet(*paths).schema, paths)]
         except (Py4JJavaError, PySparkException) as error:
             if "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return [self.read_days(spec, [])]
+                return []
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                log.error("%s: cannot open %s to %s", spec.name, paths[0].path, paths[-1].path)
+                log.error("%s: cannot open %s", spec.name, paths[0])
                 raise
-        if len(paths) == 1:
-            paths = [paths[0] / name for name in paths[0].names() if not name.startswith(("_", "."))]
-        half = len(paths) // 2
-        return self._read_by_schema(spec, paths[:half]) + self._read_by_schema(spec, paths[half:])
+        if len(entries) == 1:
+            entries = [entries[0] / name for name in entries[0].names() if not name.startswith(("_", "."))]
+        half = len(entries) // 2
+        return self._schemas(spec, entries[:half]) + self._schemas(spec, entries[half:])
 
 
 def _day_named(folder_name: str) -> date | None:

@@ -2,27 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import value_moved
 from ledgerloom.functions.bytecode import code_id, is_code
+from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS, Delivery
 from ledgerloom.tables import TEXT
 
-# How many day folders apart the deliveries of one block and its transactions are taken to lie at most.
-_MISFILING_DAYS = 2
 
-
-def consolidate(deliveries: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def consolidate(
+    deliveries: DataFrame, keys: Sequence[str], columns: Sequence[str], dated: Column | None = None
+) -> DataFrame:
     """One row per non-null key, each column taking the greatest value that any delivery gave it.
 
-    That fills in a receipt which came late, and is the same in whatever order rows arrive.
+    That fills in a receipt which came late, and is the same in whatever order rows arrive. `dated`
+    is a condition on `date` that picks rows of the result. Only keys with such a delivery are then
+    merged, but from all their deliveries, however far apart these were filed.
     """
     keyed = deliveries.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    if dated is not None:
+        candidates = keyed.where(dated).select(*keys).distinct()
+        return consolidate(lookup(keyed, candidates, keys, "semi"), keys, columns).where(dated)
     return keyed.groupBy(*keys).agg(*(F.max(name).alias(name) for name in columns))
 
 
@@ -38,11 +42,6 @@ class Ledger:
     root: str
     days: DayRange | None = None
 
-    @classmethod
-    def around(cls, spark: SparkSession, root: str, days: DayRange | None) -> Self:
-        """Enough of the ledger to build some days, also from rows filed under a day nearby."""
-        return cls(spark, root, days.widened(_MISFILING_DAYS) if days else None)
-
     def block_deliveries(self) -> DataFrame:
         return self._trimmed(RAW_BLOCKS)
 
@@ -52,17 +51,17 @@ class Ledger:
     def contract_deliveries(self) -> DataFrame:
         return self._trimmed(RAW_CONTRACTS)
 
-    def blocks(self, *columns: str) -> DataFrame:
+    def blocks(self, *columns: str, dated: Column | None = None) -> DataFrame:
         """One row per block `hash`, side branches included."""
-        return consolidate(self.block_deliveries(), ["hash"], columns)
+        return consolidate(self.block_deliveries(), ["hash"], columns, dated)
 
-    def transactions(self, *columns: str) -> DataFrame:
+    def transactions(self, *columns: str, dated: Column | None = None) -> DataFrame:
         """One row per transaction `hash`, however many blocks included it."""
-        return consolidate(self.transaction_deliveries(), ["hash"], columns)
+        return consolidate(self.transaction_deliveries(), ["hash"], columns, dated)
 
-    def inclusions(self, *columns: str) -> DataFrame:
+    def inclusions(self, *columns: str, dated: Column | None = None) -> DataFrame:
         """One row per `hash` and `block_hash`: a transaction as one block included it."""
-        return consolidate(self.transaction_deliveries(), ["hash", "block_hash"], columns)
+        return consolidate(self.transaction_deliveries(), ["hash", "block_hash"], columns, dated)
 
     def transfers(self, *columns: str) -> DataFrame:
         """The transactions that moved a real amount between two different addresses."""

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 # File systems on which a rename changes a name. On an object store it would copy the bytes.
 _CHEAP_RENAMES = ("file", "hdfs")
-_SMALL_BYTES = 16 << 20
 
 # A ledger is mostly random hex digits. Snappy can't shrink those; zstd halves them at the same speed.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
@@ -70,6 +69,12 @@ class Folder:
         if file_system.exists(new_path) or not file_system.rename(path, new_path):
             raise FileExistsError(f"cannot publish {self.path} as {target.path}")
 
+    def retire(self, attic: "Folder") -> None:
+        """Move out of readers' sight, if there is anything to move. The owner decides when it expires."""
+        if self.exists():
+            attic.create()
+            self.publish_as(attic / f"{self.path.rpartition('/')[2]}-{uuid.uuid4().hex}")
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -111,14 +116,7 @@ def given_or_fresh(spark: SparkSession, path: str | None, purpose: str) -> Folde
 
 
 def clustered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Shuffle rows for a write with one folder per value: few files each, more for a busy value.
-
-    Rebalancing would merge a small input into one task, which then opens every file in turn. An
-    input known to be that small has no value too busy for a task, so it is just dealt out.
-    """
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes < _SMALL_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    """Shuffle rows for a write with one folder per value: few files each, more for a busy value."""
     return rows.hint("rebalance", column)
 
 

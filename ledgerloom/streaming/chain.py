@@ -74,6 +74,7 @@ class BlockCompleteness(StreamJob):
             "hash string, expected bigint, received bigint, complete_at timestamp, "
             "block_arrived_at timestamp, last_batch bigint",
             newest_row_wins("hash"),
+            located_by="hash",
         )
 
     def transform(self, blocks: DataFrame, transactions: DataFrame) -> DataFrame:

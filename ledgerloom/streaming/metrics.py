@@ -17,6 +17,7 @@ from ledgerloom.streaming.job import StreamJob, first_occurrences
 from ledgerloom.tables import TRANSACTIONS
 
 _PRICE_WINDOW, _PRICE_STEP = "1 hour", "15 minutes"
+_CONTRACT_SALTS = 16
 
 
 class RuleMonitor(StreamJob):
@@ -119,7 +120,8 @@ class ContractCalls(StreamJob):
     """Calls and failed calls per day and known contract.
 
     Being a call and having failed are counted as two facts, each the first time it is seen. So a
-    receipt that comes later marks the call as failed without counting it again.
+    receipt that comes later marks the call as failed without counting it again. Other recipients
+    are filtered out ahead of that state, by a join in which each contract is spread over several tasks.
     """
 
     has_large_state = True
@@ -131,22 +133,24 @@ class ContractCalls(StreamJob):
         self._table = MergeTable(home / "CONTRACT_CALLS", schema, self._add_up)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        facts = trim_text(feed).selectExpr(
+        sent = trim_text(feed).withColumnRenamed("to_address", "address").dropna(subset=["address", "hash"])
+        salted = sent.withColumn("salt", F.pmod(F.hash("hash"), _CONTRACT_SALTS))
+        contracts = self._contracts.withColumn("salt", F.explode(F.lit(list(range(_CONTRACT_SALTS)))))
+        facts = salted.join(contracts, ["address", "salt"], "semi").selectExpr(
             "date",
-            "to_address AS address",
+            "address",
             "hash",
             "explode(IF(receipt_status = 0, array(false, true), array(false))) AS is_failure",
         )
-        return first_occurrences(facts.dropna(subset=["address", "hash"]))
+        return first_occurrences(facts)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Contracts are matched after counting, when even the busiest is down to a row per day.
         counts = rows.groupBy("date", "address").agg(
             F.count_if(~F.col("is_failure")).alias("calls"),
             F.count_if("is_failure").alias("failed_calls"),
         )
         with Scratch(self.spark) as scratch:
-            self._table.merge(scratch.freeze(counts).join(self._contracts, "address", "semi"), batch)
+            self._table.merge(scratch.freeze(counts), batch)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -84,6 +84,15 @@ def test_a_text_export_is_refused_in_strict_mode_but_can_fill_holes(spark, run,
     assert rows(spark.read.parquet(f"{tmp_path}/out/BLOCKS"), "hash") == [("0xb1",), ("0xb3",), ("0xb5",)]
 
 
+def test_catchup_repair_and_release_share_one_warehouse(spark, run, tmp_path):
+    pq.write_table(arrow_table(TEXT_BLOCKS, [as_text(block(3))]), tmp_path / "source/text_blocks.parquet")
+    assert run("catchup --option path=~/out --journal ~/journal") == 1
+    assert run("repair --option path=~/out") == run("quarantine --first 2026-01-02 --option path=~/out") == 0
+    assert main(["release", "--waive", "nonce", "--option", f"path={tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out/BLOCKS"), "number") == [(1,), (3,), (5,)]
+    assert run("audit --tables transactions --option path=~/out") == 0
+
+
 def test_a_trained_model_scores_in_a_later_run(spark, run, tmp_path):
     assert run("train gas --before 2026-02-01 --home ~/model") == 0
     assert run("score gas --home ~/model --output ~/quotes") == 0

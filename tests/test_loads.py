@@ -11,6 +11,7 @@ from ledgerloom import (
     TRANSACTIONS,
     DayRange,
     RejectedRowsError,
+    SchemaError,
     SourceMissingError,
     Warehouse,
     backfill,
@@ -21,6 +22,7 @@ from ledgerloom.plans.quarantine import load_text_export, load_with_quarantine,
 from ledgerloom.plans.reload import audit_days, reload_days
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS, TEXT_BLOCKS
 from tests.comparing import rows
+from tests.connector import connector_warehouse
 from tests.crashing import dying_at
 from tests.exports import arrow_table, as_text, block, contract, frame, transaction
 
@@ -61,15 +63,57 @@ def test_the_rows_loaded_are_the_rows_validated(spark, tmp_path, stored):
     pq.write_table(arrow_table(RAW_BLOCKS, [block(transaction_count=2)]), export)
 
     class RacedByTheExporter(Warehouse):
-        def publish(self, validated, table):
+        def publish(self, validated, table, batch):
             pq.write_table(arrow_table(RAW_BLOCKS, [block(transaction_count=-1)]), export)
-            super().publish(validated, table)
+            super().publish(validated, table, batch)
 
     warehouse = RacedByTheExporter.parquet(spark, str(tmp_path / "warehouse"))
     load_batch(spark.read.parquet(str(export)), BLOCKS, warehouse)
     assert stored("BLOCKS", "transaction_count") == [(2,)]
 
 
+@pytest.mark.parametrize("load", [load_batch, load_with_quarantine])
+@pytest.mark.parametrize("after_commit", [False, True])
+def test_a_batch_appears_whole_or_not_at_all_and_a_retry_doubles_nothing(spark, warehouse, stored, load, after_commit):
+    raw = frame(spark, RAW_TRANSACTIONS, *map(transaction, range(40)))
+    with dying_at("TRANSACTIONS", after_commit):
+        load(raw, TRANSACTIONS, warehouse)
+    assert warehouse.read("TRANSACTIONS", TRANSACTIONS.schema).count() == 40 * after_commit
+    load(raw.repartition(3), TRANSACTIONS, warehouse)
+    assert stored("TRANSACTIONS", "hash") == rows(raw, "hash")
+
+
+def test_a_gated_load_and_an_interrupted_catch_up_reach_a_connector(spark, source, folder, deliver, tmp_path):
+    warehouse = connector_warehouse(spark, tmp_path / "remote", [BLOCKS])
+    with pytest.raises(RejectedRowsError):
+        load_batch(frame(spark, RAW_BLOCKS, block(8), block(9, gas_limit=1)), BLOCKS, warehouse)
+    load_batch(frame(spark, RAW_BLOCKS, block(1)), BLOCKS, warehouse)
+
+    deliver(RAW_BLOCKS, block(2, date=str(MONDAY)), block(3, date=str(TUESDAY), gas_limit=1))
+    with dying_at("BLOCKS"):
+        DailyCatchUp(source, warehouse, folder, [BLOCKS]).run()
+    assert len(DailyCatchUp(source, warehouse, folder, [BLOCKS]).run()) == 2
+    assert rows(pq.read_table(tmp_path / "remote/BLOCKS"), "number") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("days_per_pass", [1, 92])
+def test_a_day_that_lacks_a_column_is_never_loaded(spark, source, warehouse, folder, deliver, stored, days_per_pass):
+    deliver(RAW_BLOCKS, block(1, date=str(MONDAY)), block(3, date=str(WEDNESDAY)))
+    source.land(BLOCKS, frame(spark, RAW_BLOCKS, block(2, date=str(TUESDAY))).drop("gas_limit"))
+    with pytest.raises(SchemaError, match="2026-01-06: missing columns: gas_limit"):
+        backfill(source, DayRange.year(2026), warehouse, [BLOCKS])
+    outcomes = DailyCatchUp(source, warehouse, folder, [BLOCKS], days_per_pass).run()
+    assert [outcome.failed_rule for _, outcome in outcomes] == [None, "missing:gas_limit", None]
+    assert stored("BLOCKS", "number") == [(1,), (3,)]
+
+
+def test_typed_and_text_loads_share_one_quarantine_schema(spark, warehouse, tmp_path):
+    load_with_quarantine(frame(spark, RAW_BLOCKS, block(1, gas_limit=1)), BLOCKS, warehouse)
+    load_text_export(frame(spark, TEXT_BLOCKS, as_text(block(2), size="?")), BLOCKS, warehouse)
+    files = (tmp_path / "warehouse/BLOCKS_QUARANTINE").rglob("*.parquet")
+    assert len({tuple(pq.read_schema(file).names) for file in files}) == 1
+
+
 def test_a_rejected_table_does_not_hold_up_the_others(source, warehouse, deliver, tmp_path):
     deliver(RAW_BLOCKS, block(1), block(1), block(2, date="2025-12-31", transaction_count=-1))
     deliver(RAW_TRANSACTIONS, transaction(1), transaction(2, value=0.0, max_fee_per_gas=1))

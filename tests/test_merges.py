@@ -1,13 +1,15 @@
 """Tables that are kept current: batches may repeat, come out of order, or die halfway."""
 
 from datetime import date
+from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import BLOCKS, TRANSACTIONS, DayRange, load_batch
-from ledgerloom.analytics.addresses import address_activity_summary, read_address_table
-from ledgerloom.analytics.fees import transaction_fee_facts
-from ledgerloom.analytics.traffic import daily_chain_summary
+from ledgerloom.analytics.addresses import address_activity_summary
+from ledgerloom.analytics.fees import FEE_TABLE, transaction_fee_facts
+from ledgerloom.analytics.traffic import SUMMARY_TABLE, daily_chain_summary
 from ledgerloom.plans.code_history import CodeHistory
 from ledgerloom.plans.gap_repair import repair_gaps
 from ledgerloom.plans.incremental import IncrementalTable
@@ -16,9 +18,11 @@ from ledgerloom.plans.upsert import CurrentRows
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSACTIONS, TEXT_BLOCKS
 from ledgerloom.sources.replay import two_waves
 from ledgerloom.sql_definitions import sql_definitions
+from ledgerloom.streaming.chain import BlockCompleteness, ReorgAlerts
 from tests.comparing import assert_same_table, query, rows
 from tests.crashing import dying_at
-from tests.exports import as_text, block, contract, frame, minute, transaction
+from tests.exports import as_text, block, contract, frame, minute, transaction, write_export
+from tests.measuring import rows_read
 
 
 @pytest.fixture
@@ -83,10 +87,10 @@ def test_a_replaced_block_loses_its_transactions_even_after_a_crash(spark, folde
         merge("new", 2, (3, "old"))
     merge("new", 2, (3, "old"))
     assert rows(chain.blocks(), "hash", "replaced_blocks") == [("new", 1)]
-    assert rows(chain.transactions()) == [("0xt2", "new")]
+    assert rows(chain.transactions(), "hash", "block_hash", "gas") == [("0xt2", "new", 50_000)]
 
     merge("new", 0)
-    assert rows(chain.transactions()) == [("0xt1", "old"), ("0xt3", "old")]
+    assert rows(chain.transactions(), "hash", "block_hash") == [("0xt1", "old"), ("0xt3", "old")]
 
 
 def test_a_late_observation_splits_a_version(spark, folder):
@@ -149,8 +153,62 @@ def test_a_daily_table_can_be_built_range_by_range(spark, sample_export, warehou
     assert_same_table(whole, query(sample_export, sql_definitions()[build.__name__]))
 
 
-def test_a_new_address_table_replaces_the_old(spark, sample_export, hostile_export, folder, stated):
-    address_activity_summary(spark, sample_export, folder.path)
-    rebuilt = address_activity_summary(spark, hostile_export, folder.path)
-    assert_same_table(read_address_table(folder), rebuilt)
-    assert_same_table(rebuilt, stated("address_activity_summary"))
+@pytest.mark.parametrize("days", [None, DayRange(date(2026, 1, 31), date(2026, 2, 5))], ids=["whole", "ranged"])
+@pytest.mark.parametrize(("build", "table"), [(transaction_fee_facts, FEE_TABLE), (daily_chain_summary, SUMMARY_TABLE)])
+def test_a_key_redelivered_a_month_later_leaves_its_old_day(spark, warehouse, tmp_path, build, table, days):
+    early = [transaction(1), transaction(2), transaction(3, date="2026-01-02")]
+    withdrawn = transaction(4, date="2026-02-02")
+    build(spark, write_export(tmp_path, raw_blocks=[block()], raw_transactions=[*early, withdrawn]), warehouse)
+
+    moved = [transaction(name, date="2026-01-31", receipt_gas_used=None) for name in (2, 3)]
+    export = write_export(tmp_path, raw_blocks=[block()], raw_transactions=early + moved)
+    build(spark, export, warehouse, days)
+    expected = query(export, sql_definitions()[build.__name__])
+    plainly_read = spark.read.parquet(f"{tmp_path}/warehouse/{table}").withColumn("date", F.expr("string(date)"))
+    assert_same_table(plainly_read.select(*expected.column_names), expected)
+
+
+def test_a_new_address_table_replaces_the_old(spark, sample_export, hostile_export, warehouse, tmp_path, stated):
+    address_activity_summary(spark, sample_export, warehouse)
+    address_activity_summary(spark, hostile_export, warehouse)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/warehouse/ADDRESSES"), stated("address_activity_summary"))
+
+
+def test_a_row_stamped_in_the_future_hides_no_later_delivery(spark, folder):
+    table = IncrementalTable(folder, TRANSACTIONS)
+    first = [transaction(1), transaction(2, last_modified=minute(10**8))]
+    table.merge(frame(spark, RAW_TRANSACTIONS, *first))
+    table.merge(frame(spark, RAW_TRANSACTIONS, *first, transaction(3, last_modified=minute(5))))
+    assert rows(table.read(), "hash", "load_run") == [("0xt1", 1), ("0xt2", 1), ("0xt3", 2)]
+
+
+def stream_step(job):
+    batches = count()
+    return lambda *feeds: job.store(job.transform(*feeds), next(batches))
+
+
+INCREMENTS = {
+    "new rows": (lambda home: IncrementalTable(home, TRANSACTIONS).merge, [RAW_TRANSACTIONS]),
+    "chain": (lambda home: ChainTables(home).merge, [RAW_BLOCKS, RAW_TRANSACTIONS]),
+    "code history": (lambda home: CodeHistory(home).merge, [RAW_CONTRACTS]),
+    "alerts": (lambda home: stream_step(ReorgAlerts(home)), [RAW_BLOCKS]),
+    "completeness": (lambda home: stream_step(BlockCompleteness(home)), [RAW_BLOCKS, RAW_TRANSACTIONS]),
+}
+
+
+@pytest.mark.parametrize("name", INCREMENTS)
+def test_a_small_batch_reads_little_of_a_large_table(spark, folder, configure, name):
+    configure({"parquet.page.row.count.limit": "200"})
+    open_table, feeds = INCREMENTS[name]
+    merge, stored_heights = open_table(folder), 30_000
+
+    def at_heights(feed, first, last):
+        usual = frame(spark, feed, contract() | transaction() | block())
+        numbered = usual.withColumn("height", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last))))
+        keys = ("number", "block_number", "hash", "block_hash", "address")
+        own = {c.name: F.col("height").cast(c.dataType) for c in feed.schema if c.name in keys}
+        return numbered.withColumns(own).drop("height")
+
+    merge(*(at_heights(feed, 1, stored_heights) for feed in feeds))
+    read = rows_read(spark, lambda: merge(*(at_heights(feed, 30_001, 30_003) for feed in feeds)))
+    assert 0 < read < stored_heights / 10

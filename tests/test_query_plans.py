@@ -9,6 +9,7 @@ from ledgerloom import BLOCKS, TRANSACTIONS, DayRange, Dedup, clean, enrich
 from ledgerloom.catalog import CATALOG
 from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_TRANSACTIONS
 from tests.exports import block, frame
+from tests.measuring import rows_read
 
 JANUARY = DayRange(date(2026, 1, 1), date(2026, 1, 31))
 
@@ -62,6 +63,18 @@ def test_reports_read_only_the_columns_they_need(spark, sample_export, plan, job
     assert columns_read(plan(CATALOG[job](spark, sample_export))) == columns
 
 
+def test_sessions_merge_the_deliveries_once(spark, sample_export, plan):
+    assert "raw_transactions" not in plan(CATALOG["sender_sessions"](spark, sample_export))
+
+
+def test_orphans_are_found_in_one_scan_with_copies_combined_first(spark, sample_export, plan):
+    job = CATALOG["orphan_transactions"]
+    steps = operators(plan(job(spark, sample_export)))
+    assert steps.index("HashAggregate") < steps.index("Scan", 1)
+    delivered = RAW_TRANSACTIONS.read(spark, sample_export).count()
+    assert rows_read(spark, lambda: job(spark, sample_export).collect()) < 1.5 * delivered
+
+
 def test_each_days_top_is_cut_before_the_day_meets_in_one_task(spark, sample_export, plan):
     steps = " ".join(operators(plan(CATALOG["top_gas_recipients_daily"](spark, sample_export))))
     assert "WindowGroupLimit Exchange" in steps

@@ -1,6 +1,7 @@
 """The warehouse, the restart-safe tables and the shared folder."""
 
 import json
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -63,13 +64,17 @@ def test_replacing_days_leaves_other_days_alone(warehouse, pairs):
     assert rows(warehouse.read("T", pairs().schema)) == [("mon", 1), ("tue", 4)]
 
 
-def test_the_two_layouts_are_never_mixed_in_one_table(warehouse, pairs):
-    warehouse.append(pairs(("mon", 1)), "FLAT")
-    warehouse.replace_days(pairs(("mon", 1)), "DAILY", "key")
-    with pytest.raises(ValueError, match="not kept by day"):
-        warehouse.replace_days(pairs(("mon", 1)), "FLAT", "key")
-    with pytest.raises(ValueError, match="is kept by day"):
-        warehouse.append(pairs(("mon", 1)), "DAILY")
+def test_rows_are_appended_in_the_layout_that_the_table_has(spark, warehouse, pairs, tmp_path):
+    dated = pairs(("a", 1)).withColumn("partition_date", F.lit(date(2026, 1, 5)))
+    dated.write.parquet(str(tmp_path / "warehouse/PLAIN"))
+    warehouse.append(dated, "BATCHED")
+    warehouse.append(dated, "DAILY", by_day=True)
+    for table in ("PLAIN", "BATCHED", "DAILY"):
+        warehouse.append(dated, table)
+        assert rows(spark.read.parquet(f"{tmp_path}/warehouse/{table}"), *dated.columns) == rows(dated) * 2
+    for table in ("PLAIN", "BATCHED"):
+        with pytest.raises(ValueError, match="not kept by day"):
+            warehouse.replace_days(dated, table, "partition_date")
 
 
 def test_a_connector_is_never_asked_to_overwrite(spark, pairs):

@@ -85,6 +85,14 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, folder, tmp_
     assert rows(job.result(), "number") == [(1,)]
 
 
+def test_only_calls_of_contracts_enter_the_state(spark, source, folder, tmp_path):
+    sent = [transaction(n, to_address="0xc" if n < 3 else "0xb") for n in range(50)]
+    source.land(RAW_TRANSACTIONS.spec, frame(spark, RAW_TRANSACTIONS, *sent))
+    stream = ContractCalls(folder, spark.sql("SELECT '0xc' AS address")).start(str(tmp_path / "source"))
+    stream.awaitTermination()
+    assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [3]
+
+
 def test_a_recurring_blank_hash_does_not_reopen_old_batches(spark, source, folder, tmp_path):
     job = BlockCompleteness(folder)
     source.land(RAW_BLOCKS.spec, frame(spark, RAW_BLOCKS, block(hash="", transaction_count=3)))
