@@ -4,19 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.analytics import addresses, blocks, contracts, fees, patterns, traffic
+from ledgerloom.analytics import addresses, blocks, calls, contracts, fees, patterns, traffic
 from ledgerloom.graph import communities, components, funds, lineage, pagerank
 from ledgerloom.models import base_fee, failure, gas, senders
 from ledgerloom.plans import (
     catchup,
     code_history,
+    editions,
     gap_repair,
     gated_load,
     incremental,
+    maintenance,
     preview,
     quarantine,
     reload,
     reorg,
+    star_schema,
+    top_up,
     upsert,
 )
 from ledgerloom.quality import completeness, drift, gates, profiles, reconciliation
@@ -44,6 +48,10 @@ _JOBS = (
     reorg.blocks_reorg_merge,
     gap_repair.blocks_gap_repair,
     code_history.contracts_version_history,
+    top_up.ledger_connector_catchup,
+    maintenance.blocks_maintenance_run,
+    editions.ledger_confirmed_publish,
+    star_schema.ledger_star_schema_load,
     gates.schema_gate_report,
     gates.rule_violation_counts,
     gates.cast_failure_report,
@@ -79,6 +87,7 @@ _JOBS = (
     contracts.bytecode_clone_families,
     contracts.bytecode_opcode_counts,
     contracts.contract_code_references,
+    calls.contract_call_code_versions,
     loads.stream_blocks_load,
     loads.stream_transactions_load,
     latest.stream_contracts_upsert,

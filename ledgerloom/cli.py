@@ -63,12 +63,18 @@ def _parser() -> argparse.ArgumentParser:
     command(commands.release, _tables, _sink, _waivers)
     command(commands.reload, _source, _days, _tables, _sink)
     command(commands.audit, _source, _days, _tables, _sink)
+    command(commands.mend, _source, _days, _tables, _sink)
     command(commands.repair, _source, _sink)
+    command(commands.publish, _source, _home)
+    command(commands.topup, _source, _days, _tables, _sink, _waivers, _journal)
 
-    add = command(commands.catchup, _source, _days, _tables, _sink, _waivers)
-    add("--journal", required=True, metavar="FOLDER", help="where each day's outcome is recorded")
+    add = command(commands.catchup, _source, _days, _tables, _sink, _waivers, _journal)
     add("--retry-rejected", action="store_true", help="try rejected days again")
 
+    add = command(commands.compact)
+    add("table", metavar="FOLDER")
+    add("--max-rows", type=int, default=1_000_000, help="rows per file at most")
+
     add = command(commands.text, _source, _sink)
     add("table", choices=commands.TEXT_EXPORTS)
     add("--strict", action="store_true", help="load nothing if any cell is unreadable")
@@ -126,6 +132,10 @@ def _sink(add: Callable) -> None:
     )
 
 
+def _journal(add: Callable) -> None:
+    add("--journal", required=True, metavar="FOLDER", help="where each day's outcome is recorded")
+
+
 def _home(add: Callable) -> None:
     add("--home", required=True, metavar="FOLDER", help="where the tables, progress or model are kept")
 

@@ -20,11 +20,15 @@ from ledgerloom.operators.cleaning import Dedup
 from ledgerloom.plans import gated_load
 from ledgerloom.plans.catchup import DailyCatchUp
 from ledgerloom.plans.code_history import CodeHistory
+from ledgerloom.plans.editions import publish_edition
 from ledgerloom.plans.gap_repair import repair_gaps
 from ledgerloom.plans.incremental import IncrementalTable
 from ledgerloom.plans.quarantine import load_text_export, load_with_quarantine, release_rows
 from ledgerloom.plans.reload import CURRENT, audit_days, reload_days
 from ledgerloom.plans.reorg import ChainTables
+from ledgerloom.plans.star_schema import StarSchema
+from ledgerloom.plans.top_up import TopUp
+from ledgerloom.plans.upkeep import compact_days, mend_days
 from ledgerloom.plans.upsert import CurrentRows
 from ledgerloom.sinks.warehouse import Warehouse
 from ledgerloom.sketches.estimates import approx_active_senders
@@ -61,6 +65,7 @@ MERGES = {
     "current-transactions": (lambda home: CurrentRows(home, TRANSACTIONS, "hash"), [RAW_TRANSACTIONS]),
     "chain": (ChainTables, [RAW_BLOCKS, RAW_TRANSACTIONS]),
     "code-history": (CodeHistory, [RAW_CONTRACTS]),
+    "star": (StarSchema, [RAW_TRANSACTIONS]),
 }
 
 STREAMS = {
@@ -99,6 +104,13 @@ def catchup(spark: SparkSession, args: Namespace) -> int:
     return _report(lines, wanted=gated_load.LOADED)
 
 
+def topup(spark: SparkSession, args: Namespace) -> int:
+    """Append, day by day, the rows that the warehouse still lacks, late ones included."""
+    source, journal = DayFolders(spark, args.source), Folder(spark, args.journal)
+    batches = TopUp(source, _warehouse(spark, args), journal, _specs(spark, args)).run(_days(args))
+    return _report((batch._asdict() for batch in batches), wanted=gated_load.LOADED)
+
+
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Append the sound rows of a range of days, and set the others aside."""
     for spec in _specs(spark, args):
@@ -135,6 +147,24 @@ def audit(spark: SparkSession, args: Namespace) -> int:
     return _report(lines, wanted=CURRENT)
 
 
+def mend(spark: SparkSession, args: Namespace) -> None:
+    """Replace just those days of tables kept by day that differ from the source. No rules apply."""
+    for spec in _specs(spark, args):
+        raw = DayFolders(spark, args.source).extract(spec.by_day(), _days(args))
+        for day in sorted(mend_days(raw, spec, _days(args), _warehouse(spark, args)).collect()):
+            print(json.dumps({"target_table": spec.target, **day.asDict()}, default=str))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a Parquet table that is kept by day."""
+    compact_days(Folder(spark, args.table), args.max_rows)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the confirmed, complete blocks with their transactions and contracts as one edition."""
+    publish_edition(Ledger(spark, args.source), Folder(spark, args.home))
+
+
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Append the blocks that the warehouse lacks and the text export has."""
     repair_gaps(TEXT_BLOCKS.read(spark, args.source), _warehouse(spark, args))

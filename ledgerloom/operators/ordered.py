@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.storage import Scratch
 
@@ -83,6 +84,28 @@ def with_neighbours(
     )
 
 
+def as_of(facts: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str) -> DataFrame:
+    """Each fact with its key's version whose integer `valid_from` is greatest but not above `at`, or with nulls.
+
+    `versions` has one row per key and `valid_from`. Only distinct positions are put in order, a band
+    at a time, so neither a key with most of the facts nor one with many versions fills a task. Both
+    frames are read more than once.
+    """
+    marks = versions.select(key, F.col(valid_from).alias(at), valid_from)
+    positions = (
+        marks.unionByName(facts.select(key, at).dropna(), allowMissingColumns=True)
+        .groupBy(key, at)
+        .agg(F.max(valid_from).alias(valid_from))
+        .withColumn(BAND, F.shiftright(at, _SPAN_BITS))
+    )
+    earlier = Window.partitionBy(key).orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
+    bands = positions.groupBy(key, BAND).agg(F.max(valid_from).alias(valid_from))
+    carried = bands.select(key, BAND, F.max(valid_from).over(earlier).alias("_carried"))
+    found = F.coalesce(F.max(valid_from).over(Window.partitionBy(key, BAND).orderBy(at)), "_carried")
+    answers = positions.join(carried, [key, BAND]).select(key, at, found.alias(valid_from))
+    return lookup(facts, lookup(answers, versions, [key, valid_from]), [key, at], "left")
+
+
 def missing_ranges(rows: DataFrame, column: str) -> DataFrame:
     """The runs of absent integers between a column's least and greatest value, ends inclusive.
 

@@ -56,12 +56,13 @@ class IncrementalTable:
             deliveries = deliveries.where(delivered < before)
         credible = deliveries.where(delivered <= datetime.now(UTC))
 
-        rows = clean(deliveries, self._spec, Dedup.NORMALISED)
-        check_schema(rows, self._spec)
-        self._append_new(rows.withColumn(LOAD_RUN, F.lit(run or len(finished) + 1)))
+        self.append_new(clean(deliveries, self._spec, Dedup.NORMALISED), run or len(finished) + 1)
         self._progress.append(credible.agg(F.greatest(F.max(F.unix_micros(delivered)), F.lit(mark)).alias(_MARK)))
 
-    def _append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, run: int | None = None) -> None:
+        """Of distinct clean rows, add those that the table lacks, whatever the mark says."""
+        check_schema(rows, self._spec)
+        rows = rows.select(*self._spec.columns, F.lit(run or len(self._rows.batches()) + 1).alias(LOAD_RUN))
         # Rows without a group come in every run. As one group they would reopen every batch.
         group = F.xxhash64(F.coalesce(F.nullif(F.col(self._group), F.lit("")), F.hex(_DIGEST)))
         with Scratch(rows.sparkSession) as scratch:

@@ -39,6 +39,19 @@ def as_day_folders(
         yield source
 
 
+def land_in_waves(
+    export: str, tables: Sequence[Delivery], source: DayFolders, cutoffs: Sequence[datetime]
+) -> Iterator[None]:
+    """Copy an export into day folders, pausing at each delivery time in `cutoffs` and at the end."""
+    to_come = [table.read_as_stored(source.spark, export) for table in tables]
+    for cutoff in (*cutoffs, None):
+        waves = [two_waves(rows, cutoff) if cutoff else (rows, None) for rows in to_come]
+        arriving, to_come = zip(*waves, strict=True)
+        landings = (partial(source.land, table.spec, rows) for table, rows in zip(tables, arriving, strict=True))
+        side_by_side(source.spark, landings)
+        yield
+
+
 def two_waves(deliveries: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows delivered before `cutoff`, and all the others."""
     delivered = F.col(DELIVERED_AT)

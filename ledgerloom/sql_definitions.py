@@ -11,11 +11,13 @@ from ledgerloom.catalog import CATALOG
 _PACKAGE = Path(__file__).parent
 
 
-def sql_definitions() -> dict[str, str]:
-    """One self-contained statement per job, with the terms that all of them share put in front."""
+def with_shared_terms(statement: str) -> str:
+    """Make a statement self-contained by putting the terms that all of them may use in front."""
     terms = (_PACKAGE / "sources" / "shared_terms.sql").read_text()
-    return {
-        path.stem: f"{terms}\nSELECT * FROM (\n{path.read_text()})"
-        for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
-        if path.stem in CATALOG
-    }
+    return f"{terms}\nSELECT * FROM (\n{statement})"
+
+
+def sql_definitions() -> dict[str, str]:
+    """The statement of each job in the catalog that has one."""
+    paths = sorted(_PACKAGE.glob("*/sql/*.sql"))
+    return {path.stem: with_shared_terms(path.read_text()) for path in paths if path.stem in CATALOG}

@@ -47,6 +47,8 @@ def test_catchup_reports_only_what_this_run_decided(run, printed):
     [
         ("quarantine --option path=~/out", "TRANSACTIONS_QUARANTINE", [("0xt2",)]),
         ("reload --first 2026-01-02 --option path=~/out", "TRANSACTIONS", [("0xt2",)]),
+        ("topup --waive nonce --option path=~/out --journal ~/j", "TRANSACTIONS", [("0xt1",), ("0xt2",)]),
+        ("mend --tables blocks --option path=~/out", "BLOCKS", [("0xb1",), ("0xb5",)]),
         ("stream transactions --home ~/out", "TRANSACTIONS", [("0xt1",)]),
         ("backfill --waive nonce --option path=~/out", "TRANSACTIONS", [("0xt1",), ("0xt2",)]),
         ("build fees --first 2026-01-02 --option path=~/out", "TRANSACTION_FEES", [("0xt2",)]),
