@@ -115,5 +115,7 @@ def _rivals(documents: DataFrame, signed: DataFrame, minhash: MinHash, block_siz
 def _with_texts(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch each suspect's text from the row that stands for it."""
     texts = documents.select(_identity(_digest()).alias("identity"), valid_text())
-    fetched = lookup(texts, broadcast_if_small(suspects), "identity").drop("identity").dropDuplicates(["vertex"])
+    key = F.xxhash64("identity").alias("key")
+    wanted = lookup(texts.select("*", key), broadcast_if_small(suspects.select(key)), "key", "semi")
+    fetched = wanted.dropDuplicates(["identity"]).join(suspects, "identity").drop("identity", "key")
     return fetched.withColumn("weight", F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT))

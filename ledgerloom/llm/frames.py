@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# At up to 50 bytes a row, a broadcast of this many rows and its hash table stay below 100 MB.
-BROADCAST_ROWS = 1_000_000
+# A row of ids and digests takes up to 200 bytes in a hash table, so a broadcast stays below 100 MB.
+BROADCAST_ROWS = 500_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
