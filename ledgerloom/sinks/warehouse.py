@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.amounts import total
+from ledgerloom.functions.amounts import exact, total
 from ledgerloom.functions.rows import row_checksum
 from ledgerloom.sources.literals import no_rows
 from ledgerloom.spec import DAY, TableSpec
@@ -24,8 +24,10 @@ _NAMELESS_DAY = "__HIVE_DEFAULT_PARTITION__"
 def named_by_content(rows: DataFrame) -> tuple[DataFrame, Callable[[], str]]:
     """The rows, and a function that, once they have been written, names them by count and checksum."""
     seen = Observation()
-    checksum = total(row_checksum(rows.columns).cast("decimal(19,0)"))
-    observed = rows.observe(seen, F.count("*").alias("rows"), checksum.alias("checksum"))
+    # Observed expressions are interpreted, so the hashing is done ahead of them, in generated code.
+    summed = rows.withColumn("_checksum", row_checksum(rows.columns))
+    figures = F.count("*").alias("rows"), total(exact("_checksum")).alias("checksum")
+    observed = summed.observe(seen, *figures).drop("_checksum")
     return observed, lambda: f"{seen.get['rows']}x{int(seen.get['checksum']) % 2**64:016x}"
 
 

@@ -2,28 +2,25 @@
 
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from ledgerloom.errors import SourceMissingError
 from ledgerloom.functions.cells import as_delivered_text, parse_day
 from ledgerloom.operators.cleaning import source_columns
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.operators.schema_gate import require_columns
-from ledgerloom.session import side_by_side
 from ledgerloom.sources.literals import no_rows
 from ledgerloom.spec import DAY, TableSpec
-from ledgerloom.storage import PARQUET_OPTIONS, Folder, clustered_by
+from ledgerloom.storage import PARQUET_OPTIONS, Folder
 
 log = logging.getLogger(__name__)
 
@@ -93,53 +90,51 @@ class DayFolders:
     def read_complete_days(self, spec: TableSpec, days: Sequence[date]) -> tuple[DataFrame, dict[date, list[str]]]:
         """The spec's source columns from the days that have them all, and what each other day lacks.
 
-        Each day's footers are read on their own, since beside another day an absent column would pass
-        for nulls. Days with equal schemas share a scan, whose list of files is fixed from now on. A
-        column that the exporter stored in different types in different files comes as text.
+        Beside another day an absent column would pass for nulls, so each day is first checked alone.
+        The list of files is fixed from now on. A column that the exporter stored in different types
+        in different files comes as text.
         """
         log.info("%s: reading %d day folders under %s", spec.name, len(days), self._root.path)
-        folders = (self._root / spec.name / f"{DAY.source}={day.isoformat()}" for day in days)
-        layouts = side_by_side(self.spark, (partial(self._schemas, spec, [folder]) for folder in folders))
-        paths_by_schema, lacking = defaultdict(list), {}
-        for day, layout in zip(days, layouts, strict=True):
-            stored = [{name.lower() for name in schema.names} for schema, _ in layout]
-            if absent := [c for c in spec.source_columns if any(c.lower() not in names for names in stored)]:
-                lacking[day] = absent
-                continue
-            for schema, paths in layout:
-                paths_by_schema[schema] += paths
-        scans = (self._reader(spec).schema(schema).parquet(*paths) for schema, paths in paths_by_schema.items())
-        parts = [source_columns(scan, spec) for scan in scans]
-        if not parts:
+        folders = {day: self._root / spec.name / f"{DAY.source}={day.isoformat()}" for day in days}
+        lacking = {day: absent for day, folder in folders.items() if (absent := self._absent_columns(spec, folder))}
+        scans = self._scans(spec, [folder for day, folder in folders.items() if day not in lacking])
+        if not scans:
             return no_rows(self.spark, spec.schema).toDF(*spec.source_columns), lacking
-        return _union_as_text(parts, spec), lacking
+        parts = [source_columns(scan, spec) for scan in scans]
+        return parts[0] if len(parts) == 1 else _union_as_text(parts, spec), lacking
 
     def land(self, spec: TableSpec, deliveries: DataFrame) -> None:
-        """Add rows to the folders that their `date` names. A busy day is split over many files."""
-        by_day = clustered_by(deliveries, DAY.source).write.partitionBy(DAY.source)
+        """Add rows to the folders that their `date` names. A busy day is split as its input is."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        by_day = deliveries.repartition(tasks, DAY.source, F.spark_partition_id()).write.partitionBy(DAY.source)
         by_day.options(**PARQUET_OPTIONS).mode("append").parquet((self._root / spec.name).path)
 
-    def _reader(self, spec: TableSpec) -> DataFrameReader:
-        return self.spark.read.options(basePath=(self._root / spec.name).path, mergeSchema=True)
+    def _absent_columns(self, spec: TableSpec, day: Folder) -> list[str]:
+        """One footer usually shows that a day is complete. Only otherwise are all its footers read."""
+        wanted = [name for name in spec.source_columns if name != DAY.source]
+        if day.first_file_has(wanted):
+            return []
+        stored = [{name.lower() for name in scan.columns} for scan in self._scans(spec, [day])]
+        return [name for name in wanted if any(name.lower() not in names for names in stored)]
 
-    def _schemas(self, spec: TableSpec, entries: Sequence[Folder]) -> list[tuple[StructType, list[str]]]:
-        """The schema of a day, or of each stretch of its files that agree on types, with the paths.
+    def _scans(self, spec: TableSpec, entries: Sequence[Folder]) -> list[DataFrame]:
+        """One scan for each stretch of days, or of a day's files, that agree on types.
 
         The stretches are found by halving, so one change of type costs few attempts.
         """
-        paths = [entry.path for entry in entries]
+        reader = self.spark.read.options(basePath=(self._root / spec.name).path, mergeSchema=True)
         try:
-            return [(self._reader(spec).parquet(*paths).schema, paths)]
+            return [reader.parquet(*(entry.path for entry in entries))] if entries else []
         except (Py4JJavaError, PySparkException) as error:
             if "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return []
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                log.error("%s: cannot open %s", spec.name, paths[0])
+                log.error("%s: cannot open %s to %s", spec.name, entries[0].path, entries[-1].path)
                 raise
         if len(entries) == 1:
             entries = [entries[0] / name for name in entries[0].names() if not name.startswith(("_", "."))]
         half = len(entries) // 2
-        return self._schemas(spec, entries[:half]) + self._schemas(spec, entries[half:])
+        return self._scans(spec, entries[:half]) + self._scans(spec, entries[half:])
 
 
 def _day_named(folder_name: str) -> date | None:

@@ -6,9 +6,11 @@ outlive any executor, and they give the planner true sizes to choose join strate
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # File systems on which a rename changes a name. On an object store it would copy the bytes.
@@ -44,6 +46,18 @@ class Folder:
         file_system, path = (self / pattern)._resolve()
         return bool(file_system.globStatus(path))
 
+    def first_file_has(self, columns: Iterable[str]) -> bool:
+        """Whether the folder's first file is Parquet and has all these columns, spelled just so."""
+        file_system, pattern = (self / "[^_.]*")._resolve()
+        files, parquet = file_system.globStatus(pattern), "org.apache.parquet.hadoop.ParquetFileReader"
+        if not files:
+            return False
+        try:
+            footer = getattr(self.spark._jvm, parquet).readFooter(file_system.getConf(), files[0])
+        except Py4JJavaError:
+            return False
+        return all(map(footer.getFileMetaData().getSchema().containsField, columns))
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         file_system, path = self._resolve()
