@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import ragged
 from ledgerloom.llm.chunks import map_documents
-from ledgerloom.llm.frames import parts_for, shuffles_released
+from ledgerloom.llm.frames import dealt_into, parts_for, shuffles_released
 from ledgerloom.llm.words import Words, ngram_hashes, split_words
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.storage import Scratch, freeze
@@ -34,7 +34,7 @@ _CHUNK_COLUMNS = "doc_ids array<long>, lengths array<long>, words long, ids bina
 class BackoffSettings:
     """The model's `order` and backoff `factor`, and sizes that change no score.
 
-    Shards are worked through in `passes`, each of which frees its shuffle files before the next.
+    Shards and chunks are worked through in `passes`, each of which frees its shuffle files before the next.
     """
 
     order: int = 3
@@ -133,12 +133,12 @@ def _score(chunks: DataFrame, counts: NgramCounts, left_out: int, scratch: Scrat
     def sum_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
         return _sum_per_document(chunk, found, settings, words, left_out)
 
-    sums = (
-        chunks.groupBy("chunk")
-        .cogroup(union_all(answers).groupBy("chunk"))
-        .applyInArrow(sum_up, "doc_id long, n_words long, log_score double")
-    )
-    return freeze(sums.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words"))))
+    parts = []
+    for turn in range(len(answers)):
+        in_turn = dealt_into(len(answers), "chunk") == turn
+        texts, found = (rows.where(in_turn).groupBy("chunk") for rows in (chunks, union_all(answers)))
+        parts.append(freeze(texts.cogroup(found).applyInArrow(sum_up, "doc_id long, n_words long, log_score double")))
+    return union_all(parts).withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
 def _passes(shards: int, passes: int) -> list[range]:
