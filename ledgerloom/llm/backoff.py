@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import ragged
 from ledgerloom.llm.chunks import map_documents
 from ledgerloom.llm.frames import dealt_into, parts_for, shuffles_released
-from ledgerloom.llm.words import Words, ngram_hashes, split_words
+from ledgerloom.llm.words import Words, extended, split_words
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.storage import Scratch, freeze
 
@@ -148,12 +148,12 @@ def _passes(shards: int, passes: int) -> list[range]:
 
 def _exploded(chunks: DataFrame, order: int, shards: int, shard_range: range) -> DataFrame:
     """For each `chunk` and each `shard` in the range: the distinct `grams`, ascending, and their `counts`."""
+    least, greatest = _first_gram(shard_range.start, shards), _first_gram(shard_range.stop, shards) - 1
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            grams = np.concatenate(_ngrams(_words_of(chunk), order))
-            shard = _shard_of(grams, shards)
-            wanted = grams[(shard >= shard_range.start) & (shard < shard_range.stop)]
+            by_size = _ngrams(_words_of(chunk), order)
+            wanted = np.concatenate([grams.compress((grams >= least) & (grams <= greatest)) for grams in by_size])
             distinct, counts = np.unique(wanted, return_counts=True)
             shard, lengths = np.unique(_shard_of(distinct, shards), return_counts=True)
             yield pa.record_batch(
@@ -218,8 +218,17 @@ def _words_of(chunk: pa.RecordBatch | pa.Table) -> Words:
 def _ngrams(words: Words, order: int) -> list[np.ndarray]:
     """For each size from 1, the hashes of all n-grams that lie within a text, in order."""
     hashes, place = words.hashes, ragged.places(words.lengths)
-    return [ngram_hashes(hashes, size)[place >= size - 1].view(np.int64) for size in range(1, order + 1)]
+    grams, by_size = hashes, [hashes.view(np.int64)]
+    for context_words in range(1, order):
+        grams = extended(np.roll(grams, 1), hashes)
+        by_size.append(grams[place >= context_words].view(np.int64))
+    return by_size
 
 
 def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
     return ((grams >> 32) + (1 << 31)) * shards >> 32
+
+
+def _first_gram(shard: int, shards: int) -> int:
+    """The least hash that `_shard_of` sends to this shard or beyond."""
+    return (-(-(shard << 32) // shards) - (1 << 31)) << 32
