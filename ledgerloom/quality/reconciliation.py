@@ -12,7 +12,6 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.day_folders import DayRange
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS, TEXT_TRANSACTIONS, Delivery
 from ledgerloom.sources.ledger import Ledger, consolidate
-from ledgerloom.storage import freeze
 from ledgerloom.tables import BIGINT
 
 _COMPARED_ADDRESSES = ("from_address", "to_address")
