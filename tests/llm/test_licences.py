@@ -76,5 +76,5 @@ def test_odd_rows_have_no_licence(odd_documents, no_documents, known):
 
 
 def test_every_notice_in_the_sample_is_found(spark, sample_export):
-    mentioning = query(sample_export, "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licens|rights res')")
-    assert rows(document_licences(spark, sample_export).where("strictest IS NOT NULL"), "doc_id") == rows(mentioning)
+    naming = query(sample_export, "SELECT doc_id FROM documents WHERE regexp_matches(text, '(?i)licens|rights res')")
+    assert rows(document_licences(spark, sample_export).where("strictest IS NOT NULL"), "doc_id") == rows(naming)
