@@ -12,7 +12,7 @@ the n-grams of a chunk of documents travel as one row of arrays per shard. Each
 chunk, which also means that no word or phrase is a hot key, however common it is.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,7 +57,13 @@ class NgramCounts:
 def count_ngrams(corpus: DataFrame, settings: BackoffSettings = BackoffSettings()) -> NgramCounts:
     """Count all n-grams of all rows. Words lie between ASCII white space, with A to Z in lower case."""
     with Scratch(corpus.sparkSession) as scratch, shuffles_released(corpus.sparkSession):
-        return _count(_chunked(corpus, settings, scratch), settings, min_count=1, store=freeze)
+        chunks = _chunked(corpus, settings, scratch)
+        words, shards = _words_and_shards(chunks, settings)
+        parts = [
+            freeze(_count_table(_exploded(chunks, settings.order, shards, shard_range), min_count=1))
+            for shard_range in _passes(shards, settings.passes)
+        ]
+        return NgramCounts(union_all(parts), words, shards, settings)
 
 
 def score_documents(documents: DataFrame, counts: NgramCounts) -> DataFrame:
@@ -67,8 +73,14 @@ def score_documents(documents: DataFrame, counts: NgramCounts) -> DataFrame:
     each word of context given up. An unknown word backs off once more, to a count of 1. Contexts
     end at the start of the text. Without words, the log score is 0 and the perplexity null.
     """
+    settings, answers = counts.settings, []
     with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
-        return _score(_chunked(documents, counts.settings, scratch), counts, 0, scratch)
+        chunks = _chunked(documents, settings, scratch)
+        for shard_range in _passes(counts.shards, settings.passes):
+            asked = _exploded(chunks, settings.order, counts.shards, shard_range).drop("counts")
+            known = counts.table.where(F.col("shard").between(shard_range[0], shard_range[-1]))
+            answers.append(scratch.freeze(_with_counts(asked, known)))
+        return _document_scores(chunks, answers, settings, counts.words, left_out=0)
 
 
 def score_leaving_one_out(corpus: DataFrame, settings: BackoffSettings = BackoffSettings()) -> DataFrame:
@@ -76,10 +88,15 @@ def score_leaving_one_out(corpus: DataFrame, settings: BackoffSettings = Backoff
 
     Every n-gram of the corpus is known to that model, so each count is lowered by the occurrence
     being scored. The count table can then omit n-grams seen once, which are the great majority.
+    Counting and joining read the same shuffle, so the corpus is exploded and sent only once.
     """
     with Scratch(corpus.sparkSession) as scratch, shuffles_released(corpus.sparkSession):
-        chunks = _chunked(corpus, settings, scratch)
-        return _score(chunks, _count(chunks, settings, min_count=2, store=scratch.freeze), 1, scratch)
+        chunks, answers = _chunked(corpus, settings, scratch), []
+        words, shards = _words_and_shards(chunks, settings)
+        for shard_range in _passes(shards, settings.passes):
+            blocks = _exploded(chunks, settings.order, shards, shard_range)
+            answers.append(scratch.freeze(_with_counts(blocks, _count_table(blocks, min_count=2))))
+        return _document_scores(chunks, answers, settings, words, left_out=1)
 
 
 def _chunked(documents: DataFrame, settings: BackoffSettings, scratch: Scratch) -> DataFrame:
@@ -96,11 +113,13 @@ def _chunked(documents: DataFrame, settings: BackoffSettings, scratch: Scratch)
     return scratch.freeze(chunks.withColumn("chunk", F.monotonically_increasing_id()))
 
 
-def _count(
-    chunks: DataFrame, settings: BackoffSettings, min_count: int, store: Callable[[DataFrame], DataFrame]
-) -> NgramCounts:
+def _words_and_shards(chunks: DataFrame, settings: BackoffSettings) -> tuple[int, int]:
     words = chunks.agg(F.sum("words")).first()[0] or 0
-    shards = parts_for(words * settings.order, settings.ngrams_per_shard)
+    return words, parts_for(words * settings.order, settings.ngrams_per_shard)
+
+
+def _count_table(blocks: DataFrame, min_count: int) -> DataFrame:
+    """From exploded n-grams, the `shard`, `gram` and total `count` of those that reach `min_count`."""
 
     def add_up(key: tuple, blocks: pa.Table) -> pa.Table:
         grams, _ = ragged.from_binaries(blocks["grams"], np.int64)
@@ -113,22 +132,19 @@ def _count(
         distinct = grams[ragged.offsets(lengths)[:-1][kept]]
         return pa.table({"shard": pa.repeat(key[0], len(distinct)), "gram": distinct, "count": totals[kept]})
 
-    parts = []
-    for shard_range in _passes(shards, settings.passes):
-        blocks = _exploded(chunks, settings.order, shards, shard_range).drop("chunk")
-        parts.append(store(blocks.groupBy("shard").applyInArrow(add_up, "shard long, gram long, count long")))
-    return NgramCounts(union_all(parts), words, shards, settings)
+    return blocks.groupBy("shard").applyInArrow(add_up, "shard long, gram long, count long")
 
 
-def _score(chunks: DataFrame, counts: NgramCounts, left_out: int, scratch: Scratch) -> DataFrame:
-    settings, answers = counts.settings, []
-    for shard_range in _passes(counts.shards, settings.passes):
-        asked = _exploded(chunks, settings.order, counts.shards, shard_range).drop("counts")
-        known = counts.table.where(F.col("shard").between(shard_range[0], shard_range[-1]))
-        paired = asked.groupBy("shard").cogroup(known.groupBy("shard"))
-        answers.append(scratch.freeze(paired.applyInArrow(_join_counts, "chunk long, shard long, counts binary")))
+def _with_counts(blocks: DataFrame, table: DataFrame) -> DataFrame:
+    """Join exploded n-grams to a count table, shard by shard."""
+    paired = blocks.groupBy("shard").cogroup(table.groupBy("shard"))
+    return paired.applyInArrow(_join_counts, "chunk long, shard long, counts binary")
+
 
-    words = counts.words
+def _document_scores(
+    chunks: DataFrame, answers: list[DataFrame], settings: BackoffSettings, words: int, left_out: int
+) -> DataFrame:
+    """Return the joined counts of all passes to their chunks, and sum them up there."""
 
     def sum_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
         return _sum_per_document(chunk, found, settings, words, left_out)
@@ -170,6 +186,7 @@ def _exploded(chunks: DataFrame, order: int, shards: int, shard_range: range) ->
 
 def _join_counts(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Replace each gram by its count, or 0. Single precision is ample for a logarithm."""
+    asked = asked.select(["chunk", "shard", "grams"])
     if not len(asked):
         return asked.rename_columns({"grams": "counts"})
     grams, lengths = ragged.from_binaries(asked["grams"], np.int64)

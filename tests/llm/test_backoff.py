@@ -9,6 +9,7 @@ from ledgerloom.llm.backoff import BackoffSettings, count_ngrams, score_document
 from ledgerloom.llm.definitions import definition
 from ledgerloom.llm.queries import backoff_scores
 from ledgerloom.sources.literals import literal_rows
+from ledgerloom.storage import Scratch
 from tests.comparing import assert_same_table, query, rows
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -54,5 +55,19 @@ def test_a_corpus_without_counts_is_scored_too(spark, given):
     assert_same_table(score_leaving_one_out(documents(spark, given)), by_definition(spark, given, given, 3, 1))
 
 
+def test_counting_and_joining_share_one_shuffle_of_the_ngrams(spark, monkeypatch):
+    plans, freeze = [], Scratch.freeze
+
+    def recording(scratch, frame):
+        frame.collect()
+        plans.append(frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return freeze(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "freeze", recording)
+    score_leaving_one_out(documents(spark, [(n, prose(n)) for n in range(5)]))
+    assert "ReusedExchange" in plans[-1]
+    assert plans[-1].count("MapInArrow") == 1
+
+
 def test_the_sample_matches_its_definition(spark, sample_export):
     assert_same_table(backoff_scores(spark, sample_export), query(sample_export, definition("backoff_scores")))
