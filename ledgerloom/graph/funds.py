@@ -9,7 +9,6 @@ from ledgerloom.graph.routes import bundle, number_vertices, send, with_ends
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.sources.ledger import Ledger
-from ledgerloom.sources.literals import literal_rows
 from ledgerloom.storage import Scratch, clustered_by, freeze
 
 _DAYS_PER_WEEK = 7
@@ -46,7 +45,8 @@ def value_taint_shares(spark: SparkSession, root: str) -> DataFrame:
     """How much of the value that each address received stems from block producers.
 
     All that a producer sends is tainted. Anyone else passes on the tainted share of what it had
-    received on earlier days, so days must be taken in turn; within a day all is parallel.
+    received on earlier days, so days must be taken in turn; within a day all is parallel. Dates that
+    don't feed each other, such as stray spellings with a few rows, count as one day.
     """
     ledger = Ledger(spark, root)
     miners = ledger.miners()
@@ -58,13 +58,13 @@ def value_taint_shares(spark: SparkSession, root: str) -> DataFrame:
         )
         flows = scratch.freeze(lookup(flows, miners.toDF("dst"), "dst", "anti"))
         vertices = number_vertices(flows, scratch)
-        dates = sorted(date for (date,) in flows.select("date").distinct().collect())
-        calendar = literal_rows(spark, enumerate(dates), "day int, date string")
-        links = with_ends(_weighted_flows(flows, miners), vertices).join(calendar, "date")
+        weighted = scratch.freeze(_weighted_flows(flows, miners))
+        calendar, days = _calendar(weighted)
+        links = lookup(with_ends(weighted, vertices), calendar, "date")
         routes = bundle(links, "day").withColumn("week", F.expr(f"day div {_DAYS_PER_WEEK}"))
         routes = scratch.freeze(clustered_by(routes, "week"), partition_by="week")
         sources = vertices.join(miners.toDF("vertex"), "vertex", "semi").selectExpr("node.*", "1D AS amount")
-        taint = _spread(sources, routes, len(dates), scratch)
+        taint = _spread(sources, routes, days, scratch)
 
         received = flows.groupBy(F.col("dst").alias("vertex")).agg(F.sum("value").alias("value"))
         return freeze(
@@ -85,7 +85,7 @@ def _weighted_flows(flows: DataFrame, miners: DataFrame) -> DataFrame:
 
     It is the value sent over all the value received on earlier days, and doesn't depend on taint,
     so it is computed for all days at once. A producer counts as having received 1, all tainted,
-    before the first day.
+    before the first day. `last_funded` is the latest of those earlier days, and null for a producer.
     """
     earlier = Window.partitionBy("src").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     funded = (
@@ -94,11 +94,24 @@ def _weighted_flows(flows: DataFrame, miners: DataFrame) -> DataFrame:
         .groupBy("src", "date")
         .agg(F.sum("got").alias("got"), F.max("sends").alias("sends"))
         .withColumn("got_before", F.sum("got").over(earlier))
+        .withColumn("last_funded", F.max(F.when(F.col("got") > 0, F.col("date"))).over(earlier))
         .where("sends AND got_before > 0")
-        .select("src", "date", "got_before")
+        .select("src", "date", "got_before", "last_funded")
     )
     onward = lookup(flows, funded, ["src", "date"])
-    return onward.selectExpr("date", "src", "dst", "value / got_before AS weight")
+    return onward.selectExpr("date", "src", "dst", "value / got_before AS weight", "last_funded")
+
+
+def _calendar(weighted: DataFrame) -> tuple[DataFrame, int]:
+    """The `day`, from 0, on which each `date` is worked through, and the number of days.
+
+    A day ends only after a date that a later one waits for: the last on which one of its senders was
+    funded. Just those ends are fetched, one for each step of the plan.
+    """
+    dates = weighted.groupBy("date").agg(F.max("last_funded").alias("waits_for"))
+    ends = dates.agg(F.collect_set("waits_for")).first()[0]
+    passed = F.filter(F.lit(ends).cast("array<string>"), lambda end: end < F.col("date"))
+    return dates.select("date", F.size(passed).alias("day")), len(ends) + 1
 
 
 def _spread(sources: DataFrame, routes: DataFrame, days: int, scratch: Scratch) -> DataFrame:

@@ -3,15 +3,16 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
-from ledgerloom.graph import routes
+from ledgerloom.graph import funds, routes
 from ledgerloom.graph.communities import address_communities
 from ledgerloom.graph.components import address_components, compose, contractions
 from ledgerloom.graph.forest import find_roots
-from ledgerloom.graph.funds import value_taint_shares
-from ledgerloom.graph.lineage import main_chain_resolution
+from ledgerloom.graph.funds import miner_fund_trace, value_taint_shares
+from ledgerloom.graph.lineage import first_funder_roots, main_chain_resolution
 from ledgerloom.graph.pagerank import address_pagerank
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sql_definitions import sql_definitions
@@ -24,6 +25,31 @@ def export_of(tmp_path, edges) -> str:
     return write_export(tmp_path, raw_transactions=sent)
 
 
+def timed_export_of(tmp_path, transfers) -> str:
+    sent = [transaction(n, from_address=a, to_address=b, block_timestamp=at) for n, (a, b, at) in enumerate(transfers)]
+    return write_export(tmp_path, raw_blocks=[block()], raw_transactions=sent)
+
+
+def test_funds_move_only_forward_in_time_and_for_four_hops(spark, tmp_path):
+    chain = [("0xm", "a", 10), ("a", "b", 20), ("b", "c", 30), ("c", "d", 40), ("d", "too far", 50)]
+    export = timed_export_of(tmp_path, [*chain, ("a", "too soon", 10), ("0xm", "c", 99), ("b", "0xm", 25)])
+    traced = rows(miner_fund_trace(spark, export), "address", "hops", "earliest_time")
+    assert traced == [("a", 1, 10), ("b", 2, 20), ("c", 1, 30), ("d", 4, 40)]
+
+
+def test_an_address_descends_from_a_funder_that_was_funded_earlier_or_never(spark, tmp_path):
+    transfers = [("r", "a", 10), ("s", "a", 10), ("a", "b", 20), ("b", "c", 20), ("c", "d", 30)]
+    found = first_funder_roots(spark, timed_export_of(tmp_path, transfers))
+    assert rows(found, "address", "funder", "root", "depth", "family_size") == [
+        ("a", "r", "r", 1, 3),
+        ("b", "a", "r", 2, 3),
+        ("c", "b", "c", 0, 2),
+        ("d", "c", "c", 1, 2),
+        ("r", None, "r", 0, 3),
+        ("s", None, "s", 0, 1),
+    ]
+
+
 def test_roots_are_found_at_any_depth(spark, scratch):
     names = [f"n{n}" for n in random.Random(1).sample(range(9000), 1500)]
     path = [(names[0], None), *((child, parent) for parent, child in pairwise(names))]
@@ -91,13 +117,24 @@ def test_a_graph_without_dead_ends_is_ranked_as_by_a_plain_loop(spark, tmp_path,
 
 def test_taint_waits_with_an_idle_address_for_weeks(spark, tmp_path):
     sent = [("0xm", "a", 1, 1.0), ("x", "a", 2, 3.0), ("a", "b", 2, 2.0), ("a", "c", 16, 2.0)]
-    sent += [("x", "y", day, 1.0) for day in range(3, 16)]
+    sent += [(a, b, day, 1.0) for day in range(3, 16) for a, b in ("xy", "yz")]
     transfers = [
         transaction(n, from_address=a, to_address=b, date=f"2026-01-{day:02}", value=value)
         for n, (a, b, day, value) in enumerate(sent)
     ]
     shares = value_taint_shares(spark, write_export(tmp_path, raw_blocks=[block()], raw_transactions=transfers))
-    assert rows(shares, "address", "taint_share") == [("a", 0.25), ("b", 1), ("c", 0.25), ("y", 0)]
+    assert rows(shares, "address", "taint_share") == [("a", 0.25), ("b", 1), ("c", 0.25), ("y", 0), ("z", 0)]
+
+
+def test_dates_that_do_not_feed_each_other_share_one_step(spark, tmp_path, monkeypatch):
+    # The malformed dates are made up for the test.
+    sent = [("0xm", "a", "2026-01-01"), ("x", "a", "2026-01-02"), ("b", "c", "unknown")]
+    sent += [("a", "b", f"2026/{n}") for n in range(60)]
+    transfers = [transaction(n, from_address=a, to_address=b, date=date) for n, (a, b, date) in enumerate(sent)]
+    monkeypatch.setattr(funds, "send", send := Mock(wraps=funds.send))
+    shares = value_taint_shares(spark, write_export(tmp_path, raw_blocks=[block()], raw_transactions=transfers))
+    assert rows(shares, "address", "taint_share") == [("a", 0.5), ("b", 0.5), ("c", 0.5)]
+    assert send.call_count == 3
 
 
 def test_planted_communities_are_recovered_despite_a_hub(spark, tmp_path):
