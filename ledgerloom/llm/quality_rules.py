@@ -23,6 +23,7 @@ _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 3
 _PLACE_BITS = 32
 _MASKED = r"[\p{L}\d]{4,}"
+_BUCKETS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -73,19 +74,34 @@ class QualityRules:
 
 
 def fit_log_ratios(
-    corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, smoothing: float = 1.0
+    corpus: DataFrame, trusted: DataFrame, buckets: int = _BUCKETS, smoothing: float = 1.0
 ) -> list[float]:
     """For each bucket, the log of its share in all `trusted` texts over its share in all of the `corpus`.
 
     The trusted counts gain `smoothing` in every bucket, and the corpus is smoothed in the same
     proportion, so that little trusted text pulls ratios towards 0. With none, all are 0.
     """
-    tagged = corpus.select("text", F.lit(False).alias("is_trusted")).union(trusted.select("text", F.lit(True)))
-    hashed = _ngram_buckets(text_or_empty(), buckets)
-    totals = tagged.select("is_trusted", F.explode(hashed).alias("bucket")).groupBy("is_trusted", "bucket").count()
-    raw, target = counts = [0] * buckets, [0] * buckets
-    for is_trusted, bucket, count in totals.collect():
-        counts[is_trusted][bucket] = count
+    raw = corpus.selectExpr("text", "true AS in_corpus", "false AS is_trusted")
+    return _log_ratios(raw.union(trusted.selectExpr("text", "false", "true")), buckets, smoothing)
+
+
+def fit_log_ratios_within(
+    corpus: DataFrame, is_trusted: Column, buckets: int = _BUCKETS, smoothing: float = 1.0
+) -> list[float]:
+    """Like `fit_log_ratios`, in one scan, for trusted texts that are rows of the corpus. Null isn't trusted."""
+    tagged = corpus.select("text", F.lit(True).alias("in_corpus"), is_trusted.alias("is_trusted"))
+    return _log_ratios(tagged, buckets, smoothing)
+
+
+def _log_ratios(tagged: DataFrame, buckets: int, smoothing: float) -> list[float]:
+    totals = (
+        tagged.withColumn("bucket", F.explode(_ngram_buckets(text_or_empty(), buckets)))
+        .groupBy("bucket")
+        .agg(F.count_if("in_corpus"), F.count_if("is_trusted"))
+    )
+    raw, target = [0] * buckets, [0] * buckets
+    for bucket, in_corpus, in_trusted in totals.collect():
+        raw[bucket], target[bucket] = in_corpus, in_trusted
     scale = sum(target) / max(sum(raw), 1)
     shares = zip(target, raw, strict=True)
     return [round(math.log((own + smoothing) / (other * scale + smoothing)), 3) for own, other in shares]

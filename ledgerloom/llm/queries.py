@@ -10,15 +10,15 @@ from ledgerloom.llm.classifier.crf import ChainCrf
 from ledgerloom.llm.classifier.quality import QUALITY_THRESHOLD, fit_quality_model, quality_score
 from ledgerloom.llm.dedup.minhash import MinHash
 from ledgerloom.llm.dedup.near_duplicates import find_near_duplicates
-from ledgerloom.llm.frames import broadcast_if_small, text_or_empty
+from ledgerloom.llm.frames import text_or_empty
+from ledgerloom.llm.id_sets import IdSet
 from ledgerloom.llm.licences.catalogue import standard_catalogue
 from ledgerloom.llm.licences.scan import scan_licences
 from ledgerloom.llm.packing.sequences import cut_into_pieces, pack_pieces
-from ledgerloom.llm.quality_rules import QualityRules, fit_log_ratios, judge_documents
+from ledgerloom.llm.quality_rules import QualityRules, fit_log_ratios_within, judge_documents
 from ledgerloom.llm.search.top_k import build_index, quantised, top_k
 from ledgerloom.llm.sharding import assign_shards, share_within_groups
 from ledgerloom.llm.url_filter import UrlRule, judge_urls
-from ledgerloom.operators.joins import lookup
 from ledgerloom.storage import freeze
 
 SEQUENCE_TOKENS = 2048
@@ -124,9 +124,9 @@ def backoff_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def train_rules(documents: DataFrame, root: str) -> QualityRules:
     """The quality rules, trusting those of the documents that are labelled good."""
-    good = read_table(documents.sparkSession, root, "labels").where("quality = 1").select("doc_id").distinct()
-    trusted = lookup(documents.select("doc_id", "text"), broadcast_if_small(good), "doc_id", "semi")
-    return QualityRules(fit_log_ratios(documents, trusted))
+    good = IdSet.of(read_table(documents.sparkSession, root, "labels").where("quality = 1 AND doc_id IS NOT NULL"))
+    marked = good.mark(documents.select("doc_id", "text"), "is_good")
+    return QualityRules(fit_log_ratios_within(marked, F.col("is_good")))
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

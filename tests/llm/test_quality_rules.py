@@ -7,7 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.quality_rules import QualityRules, drop_rule_breakers, fit_log_ratios, judge_documents
+from ledgerloom.llm.quality_rules import (
+    QualityRules,
+    drop_rule_breakers,
+    fit_log_ratios,
+    fit_log_ratios_within,
+    judge_documents,
+)
 from ledgerloom.llm.queries import read_table, rule_verdicts
 from tests.comparing import rows
 from tests.llm.corpus import documents, junk, odd_rows, prose, words_of
@@ -50,6 +56,12 @@ def test_junk_goes_and_a_clean_corpus_loses_nothing(spark, junk_every):
     assert rows(drop_rule_breakers(corpus, rules)) == rows(clean)
 
 
+def test_trusted_rows_of_the_corpus_give_the_same_ratios_in_one_scan(odd_documents):
+    is_trusted = F.col("doc_id") % 2 == 0
+    in_two_scans = fit_log_ratios(odd_documents, odd_documents.where(is_trusted))
+    assert fit_log_ratios_within(odd_documents, is_trusted) == in_two_scans
+
+
 def test_a_sound_text_that_is_a_third_of_the_corpus_stays(spark):
     corpus = documents(spark, [(n, prose(min(n, 600))) for n in range(900)])
     rules = QualityRules(fit_log_ratios(corpus, corpus.where("doc_id < 300")))
