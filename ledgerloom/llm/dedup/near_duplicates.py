@@ -16,7 +16,8 @@ from ledgerloom.llm import ragged
 from ledgerloom.llm.chunks import map_documents, valid_text
 from ledgerloom.llm.dedup.minhash import MinHash
 from ledgerloom.llm.dedup.tiles import TiledComparison
-from ledgerloom.llm.frames import broadcast_if_small, digest_of, shuffles_released, text_or_empty
+from ledgerloom.llm.frames import digest_of, shuffles_released, text_or_empty
+from ledgerloom.llm.id_sets import IdSet
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage import Scratch, freeze
 
@@ -49,12 +50,35 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), blo
     """Exactly one row of each component of `find_near_duplicates`, with all its columns.
 
     It is the row with the smallest id; if several have that id, one of them. All rows without words stay.
+    Rows are dropped by their ids, in one scan. Only where an id is on a row that goes and on one that
+    stays are the texts hashed again to tell them apart.
     """
     with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
         signed = scratch.freeze(_signed(documents, minhash))
-        rivals = freeze(_rivals(documents, signed, minhash, block_size, scratch))
+        rivals = scratch.freeze(_rivals(documents, signed, minhash, block_size, scratch))
+        thinned = scratch.freeze(_thinned_ids(signed, rivals))
+        untouched, divided = IdSet.of(thinned).without(documents), thinned.where("keeps_a_row")
+        if divided.isEmpty():
+            return untouched
+        return untouched.union(_survivors(IdSet.of(divided).only(documents), freeze(rivals)))
+
+
+def _thinned_ids(signed: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Each `doc_id` that may lose a row, and whether it `keeps_a_row` too."""
+    wins = _identity(F.col("digest")) == F.col("winner")
+    return (
+        lookup(signed.select("doc_id", "digest"), rivals, "digest", "left")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.count_if(wins).alias("winning"), F.count_if(~wins).alias("losing"))
+        .where("losing > 0 OR winning > 1")
+        .select("doc_id", (F.col("losing") < F.col("rows")).alias("keeps_a_row"))
+    )
+
+
+def _survivors(documents: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The rows without rivals, and one row for each winner."""
     wrapped = documents.select(F.struct("*").alias("row"), _digest(), _identity(_digest()).alias("identity"))
-    judged = lookup(wrapped, broadcast_if_small(rivals), "digest", "left")
+    judged = lookup(wrapped, rivals, "digest", "left")
     winners = judged.where(F.col("identity") == F.col("winner")).dropDuplicates(["digest"])
     return judged.where("winner IS NULL").unionByName(winners).select("row.*")
 
@@ -114,8 +138,7 @@ def _rivals(documents: DataFrame, signed: DataFrame, minhash: MinHash, block_siz
 
 def _with_texts(suspects: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch each suspect's text from the row that stands for it."""
-    texts = documents.select(_identity(_digest()).alias("identity"), valid_text())
-    key = F.xxhash64("identity").alias("key")
-    wanted = lookup(texts.select("*", key), broadcast_if_small(suspects.select(key)), "key", "semi")
-    fetched = wanted.dropDuplicates(["identity"]).join(suspects, "identity").drop("identity", "key")
+    wanted = IdSet.of(suspects.select("identity.doc_id")).only(documents.select("doc_id", "text"))
+    texts = wanted.select(_identity(_digest()).alias("identity"), valid_text())
+    fetched = texts.dropDuplicates(["identity"]).join(suspects, "identity").drop("identity")
     return fetched.withColumn("weight", F.ceil(F.octet_length("text") / _BYTES_PER_WEIGHT))

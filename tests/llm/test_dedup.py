@@ -76,6 +76,14 @@ def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows)
     assert rows(drop_near_duplicates(documents(spark, going + staying))) == rows(documents(spark, staying))
 
 
+def test_rows_with_distinct_ids_are_dropped_in_one_scan_without_a_shuffle(spark, scratch):
+    corpus = scratch.freeze(documents(spark, [(n, prose(n % 5)) for n in range(200)]))
+    kept = drop_near_duplicates(corpus)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "sha2" not in plan and "Union" not in plan
+    assert rows(kept) == rows(corpus.where("doc_id < 5"))
+
+
 def test_the_sample_matches_its_definition(spark, sample_export):
     expected = query(sample_export, definition("near_duplicate_components"))
     assert_same_table(near_duplicate_components(spark, sample_export), expected)
