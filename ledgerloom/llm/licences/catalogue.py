@@ -55,6 +55,27 @@ _LONG_TEXT_DIGESTS = {
     "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
 }
 
+# These are often shipped without their appendix on how to apply them, which is no part of the terms.
+# The digests are of the published text up to "END OF TERMS AND CONDITIONS", with that line and without.
+_TERMS_ONLY_DIGESTS = {
+    "Apache-2.0": (
+        "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9",
+        "8fc89300d6144d798e99174525314a7abbea202e511feb0823b819c3612a6376",
+    ),
+    "GPL-2.0": (
+        "7a0458ed51d60e724cfadc3200b020e3bd9c6637fba52c6a82c59865262eab38",
+        "cfc7e18453feb1c8de0b3e12533871e84cc5512bbc4b0d7a3c6aba2533bde742",
+    ),
+    "GPL-3.0": (
+        "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d",
+        "dbb87851cec14256d7e26c612cdea702c7f05f5ed1dad90ff6b95d629115d12f",
+    ),
+    "LGPL-2.1": (
+        "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40",
+        "4cb0a757d858efdedd252d4a0eb87fd9361ad812c440caa7de4f81c9767a0988",
+    ),
+}
+
 _COLUMNS = "licence string, family string, text string"
 
 
@@ -67,11 +88,10 @@ def catalogue_of(texts: DataFrame) -> DataFrame:
 def standard_catalogue(spark: SparkSession) -> DataFrame:
     """The `licence`, `family` and `digest` of common licences' texts and notices."""
     notices = literal_rows(spark, [_RESERVED, *_notices()], _COLUMNS)
-    long_texts = [(licence, _LICENCES[licence][0], digest) for licence, digest in _LONG_TEXT_DIGESTS.items()]
     return (
         catalogue_of(literal_rows(spark, _short_texts(), _COLUMNS))
         .union(notices.withColumn("text", canonical_digest(wording(F.col("text")))))
-        .union(literal_rows(spark, long_texts, _COLUMNS))
+        .union(literal_rows(spark, _long_text_digests(), _COLUMNS))
     )
 
 
@@ -91,3 +111,9 @@ def _short_texts() -> Iterator[tuple[str, str, str]]:
         titles = map(" ".join, product(("", "The"), [path.stem, *names], _ENDINGS))
         for title in ("", *titles):
             yield path.stem, family, f"{title}\n{path.read_text()}"
+
+
+def _long_text_digests() -> Iterator[tuple[str, str, str]]:
+    for licence, whole in _LONG_TEXT_DIGESTS.items():
+        for digest in (whole, *_TERMS_ONLY_DIGESTS.get(licence, ())):
+            yield licence, _LICENCES[licence][0], digest

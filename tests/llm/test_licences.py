@@ -47,6 +47,14 @@ def test_a_long_licence_is_known_by_its_digest(spark, known):
     assert scan(spark, known, bundle[bundle.index("Apache License") :]) == [(True, ["Apache-2.0"], "permissive")]
 
 
+def test_a_long_licence_may_lack_its_appendix_but_no_clause(spark, known):
+    bundle = Path(os.environ["TOKENIZER_DIR"], "LICENSES.txt").read_text()
+    terms, last_line, _ = bundle[bundle.index("Apache License") :].partition("END OF TERMS AND CONDITIONS")
+    shortened = terms[: terms.index("9. Accepting Warranty")]
+    apache = (True, ["Apache-2.0"], "permissive")
+    assert scan(spark, known, terms, terms + last_line, shortened) == [apache, apache, (False, [], None)]
+
+
 def test_changed_terms_and_mere_mentions_match_nothing(spark, known):
     changed = [MIT.replace("and/or sell", "but not sell"), MIT + "No military use.", "Not released under MIT."]
     assert scan(spark, known, *changed) == [(False, [], None)] * 3
