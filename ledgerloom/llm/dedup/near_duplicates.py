@@ -16,7 +16,7 @@ from ledgerloom.llm import ragged
 from ledgerloom.llm.chunks import map_documents, valid_text
 from ledgerloom.llm.dedup.minhash import MinHash
 from ledgerloom.llm.dedup.tiles import TiledComparison
-from ledgerloom.llm.frames import digest_of, shuffles_released, text_or_empty
+from ledgerloom.llm.frames import broadcasts_measured, digest_of, shuffles_released, text_or_empty
 from ledgerloom.llm.id_sets import IdSet
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage import Scratch, freeze
@@ -34,7 +34,8 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), blo
     space, with A to Z in lower case. A text without words is linked with nothing, not even another.
     `block_size` bounds the documents that a task compares at once, and changes no result.
     """
-    with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, shuffles_released(spark), broadcasts_measured(spark):
         signed = scratch.freeze(_signed(documents, minhash))
         rivals = _rivals(documents, signed, minhash, block_size, scratch)
         own_id = F.col("doc_id")
@@ -53,7 +54,8 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), blo
     Rows are dropped by their ids, in one scan. Only where an id is on a row that goes and on one that
     stays are the texts hashed again to tell them apart.
     """
-    with Scratch(documents.sparkSession) as scratch, shuffles_released(documents.sparkSession):
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, shuffles_released(spark), broadcasts_measured(spark):
         signed = scratch.freeze(_signed(documents, minhash))
         rivals = scratch.freeze(_rivals(documents, signed, minhash, block_size, scratch))
         thinned = scratch.freeze(_thinned_ids(signed, rivals))

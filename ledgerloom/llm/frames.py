@@ -3,7 +3,7 @@
 import json
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ESTIMATED_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
@@ -55,12 +57,31 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values), separators=(",", ":"))), f"array<{element_type}>")
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, instead of at some later collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    return _configured(spark, {_RELEASE_SHUFFLES: "true"})
+
+
+def broadcasts_measured(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark apply its broadcast limit to the measured size of a join's side, never to an estimate.
+
+    An estimate starts from compressed files and counts an exploded array as one row. It can be a hundred
+    times too low, and the whole side is then collected in one process.
+    """
+    limit = spark.conf.get(_MEASURED_LIMIT, None) or spark.conf.get(_ESTIMATED_LIMIT)
+    return _configured(spark, {_ESTIMATED_LIMIT: "-1", _MEASURED_LIMIT: limit})
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

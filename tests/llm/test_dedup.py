@@ -11,6 +11,7 @@ from ledgerloom.llm.dedup.minhash import MinHash
 from ledgerloom.llm.dedup.near_duplicates import drop_near_duplicates, find_near_duplicates
 from ledgerloom.llm.definitions import definition
 from ledgerloom.llm.queries import near_duplicate_components
+from ledgerloom.storage import Scratch
 from tests.comparing import assert_same_table, query, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose, words_of
 
@@ -84,6 +85,21 @@ def test_rows_with_distinct_ids_are_dropped_in_one_scan_without_a_shuffle(spark,
     assert rows(kept) == rows(corpus.where("doc_id < 5"))
 
 
+@pytest.mark.parametrize("operator", [find_near_duplicates, drop_near_duplicates])
+def test_exploded_bands_are_not_broadcast_on_an_estimate(spark, monkeypatch, operator):
+    plans, freeze, settings = [], Scratch.freeze, spark.conf.getAll
+
+    def recording(scratch, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return freeze(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "freeze", recording)
+    operator(documents(spark, [(n, prose(n)) for n in range(5)]))
+    (plan,) = (plan for plan in plans if "explode(bands" in plan)
+    assert "Broadcast" not in plan
+    assert spark.conf.getAll == settings
+
+
 def test_the_sample_matches_its_definition(spark, sample_export):
     expected = query(sample_export, definition("near_duplicate_components"))
     assert_same_table(near_duplicate_components(spark, sample_export), expected)
