@@ -66,14 +66,19 @@ class IncrementalTable:
         # Rows without a group come in every run. As one group they would reopen every batch.
         group = F.xxhash64(F.coalesce(F.nullif(F.col(self._group), F.lit("")), F.hex(_DIGEST)))
         with Scratch(rows.sparkSession) as scratch:
-            rows = scratch.freeze(rows.withColumn(_DIGEST, row_digest(self._spec.schema)).withColumn(PLACE, group))
-            groups = scratch.freeze(rows.select(PLACE).distinct())
+            rows = rows.withColumn(_DIGEST, row_digest(self._spec.schema)).withColumn(PLACE, group)
+            staged = scratch.stage(rows.to(self._rows.schema))
+            groups = scratch.freeze(staged.rows.select(PLACE).distinct())
             indexed = lookup(self._index.read().where(near(groups)), groups, PLACE, "semi")
             sharing = set(indexed.agg(F.collect_set(BATCH)).first()[0]) & set(self._rows.batches())
             known = lookup(self._rows.read(sharing), groups, PLACE, "semi").select(_DIGEST)
+            repeated = scratch.freeze(known.join(staged.rows, _DIGEST, "semi"))
             # The index goes first: it may name a batch that never came to be, but never miss one.
             batch = self._index.append(groups.sortWithinPartitions(PLACE))
-            self._rows.append(rows.join(known, _DIGEST, "anti"), batch)
+            if repeated.isEmpty():
+                self._rows.publish(staged, batch)
+            else:
+                self._rows.append(staged.rows.join(repeated, _DIGEST, "anti"), batch)
 
     def read(self) -> DataFrame:
         """Every loaded row, with the run that added it."""

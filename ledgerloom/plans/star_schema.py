@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.hex_text import packed, unpacked
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import even_bands, with_neighbours
 from ledgerloom.plans.incremental import IncrementalTable
@@ -17,6 +18,7 @@ from ledgerloom.storage import Folder, Scratch, fresh_folder
 from ledgerloom.tables import BIGINT, DOUBLE, TEXT
 
 _ROLES = ("from", "to")
+_HASHES, _ADDRESSES = ("hash", "block_hash"), ("from_address", "to_address")
 _FACTS = TableSpec(
     name="transaction facts",
     target="TRANSACTION_FACTS",
@@ -45,19 +47,20 @@ class StarSchema:
         """Add the delivered transactions' new addresses and distinct facts. Rows without a hash are left out."""
         rows = trim_text(deliveries).where("hash IS NOT NULL")
         with Scratch(deliveries.sparkSession) as scratch:
-            facts = scratch.freeze(rows.select("hash", "block_hash", "from_address", "to_address", "value").distinct())
-            self._give_keys(facts.select(F.explode(F.array("from_address", "to_address")).alias("address")), scratch)
-            for role in _ROLES:
-                facts = lookup(facts, self._dimension(role), f"{role}_address", "left")
-            self._facts.append_new(facts, run)
+            self._give_keys(rows.select(F.explode(F.array(*_ADDRESSES)).alias("address")), scratch)
+        facts = packed(rows.select(*_HASHES, *_ADDRESSES, "value"), _HASHES + _ADDRESSES)
+        for role in _ROLES:
+            facts = lookup(facts, self._dimension(role), f"{role}_address", "left")
+        # Keys stand for addresses one to one, so copies can be dropped last, when the rows are narrowest.
+        self._facts.append_new(unpacked(facts.drop(*_ADDRESSES).distinct(), _HASHES), run)
 
     def read(self) -> DataFrame:
         """Every fact with the run that added it, and with the addresses that its keys stand for."""
-        facts = self._facts.read()
+        facts = packed(self._facts.read(), _HASHES)
         for role in _ROLES:
             facts = lookup(facts, self._dimension(role), f"{role}_key", "left")
-        ends = ("from_key", "to_key", "from_address", "to_address")
-        return facts.select("hash", "block_hash", *ends, "value", "load_run")
+        facts = facts.select(*_HASHES, "from_key", "to_key", *_ADDRESSES, "value", "load_run")
+        return unpacked(facts, _HASHES + _ADDRESSES)
 
     def _give_keys(self, mentioned: DataFrame, scratch: Scratch) -> None:
         known = self._addresses.read()
@@ -66,7 +69,9 @@ class StarSchema:
         self._addresses.append(numbered.withColumn("address_key", F.col("position") + known.count()))
 
     def _dimension(self, role: str) -> DataFrame:
-        return self._addresses.read().drop(BATCH).toDF(f"{role}_address", f"{role}_key")
+        """The packed addresses with their keys, to be hashed partition by partition, so that no facts are sorted."""
+        addresses = packed(self._addresses.read().drop(BATCH), ["address"])
+        return addresses.toDF(f"{role}_address", f"{role}_key").hint("shuffle_hash")
 
 
 def ledger_star_schema_load(spark: SparkSession, export: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small exports for tests. Every hash, address and amount here is made up."""
 
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -63,6 +64,24 @@ def transaction(name: int | str = 1, **cells) -> dict:
     } | cells
 
 
+def traffic(count: int, addresses: int, **cells) -> list[dict]:
+    """Deliveries of transactions over five days, with random hashes and addresses of full length."""
+    rng = random.Random(1)
+    known = [f"0x{rng.randbytes(20).hex()}" for _ in range(addresses)]
+    blocks = [f"0x{rng.randbytes(32).hex()}" for _ in range(0, count, 10)]
+    return [
+        transaction(
+            hash=f"0x{rng.randbytes(32).hex()}",
+            from_address=rng.choice(known),
+            to_address=rng.choice(known),
+            block_hash=blocks[n // 10],
+            date=f"2026-01-0{1 + 5 * n // count}",
+            **cells,
+        )
+        for n in range(count)
+    ]
+
+
 def contract(address: str | None = "0xc", **cells) -> dict:
     """A delivery of a contract, with the given cells changed."""
     usual = {"bytecode": "0x6001", "date": "2026-01-01", "block_number": 1}

@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 def rows_read(spark: SparkSession, actions: Callable[[], object]) -> int:
     """The rows that all scans of the actions take from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, actions))
+
+
+def bytes_to_disk(spark: SparkSession, actions: Callable[[], object]) -> int:
+    """The bytes that the actions shuffle, spill and write."""
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in _stages(spark, actions))
+
+
+def _stages(spark: SparkSession, actions: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     actions()
@@ -16,4 +25,4 @@ def rows_read(spark: SparkSession, actions: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     known = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+    return [core.statusStore().lastStageAttempt(stage) for stage in known]
