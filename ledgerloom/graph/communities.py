@@ -7,104 +7,113 @@ discounts the links that a hub has to everyone anyway.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import total
+from ledgerloom.functions.hex_text import packed, unpacked
+from ledgerloom.graph.adjacency import Adjacency
 from ledgerloom.graph.components import compose, connected_components, relabel
 from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.ledger import Ledger
 from ledgerloom.storage import Scratch, freeze
 
 _NEGLIGIBLE_GAIN = 0.001
+_ENDS = ("from_address", "to_address")
 
 
-def detect_communities(links: DataFrame, scratch: Scratch, min_gain: float = _NEGLIGIBLE_GAIN) -> DataFrame:
-    """Each `vertex` with the `label` of its community.
+def detect_communities(whole: Adjacency, scratch: Scratch, min_gain: float = _NEGLIGIBLE_GAIN) -> DataFrame:
+    """The graph's vertices, each with the `label` of its community.
 
-    `links` is stored and holds every edge in both directions, as bigint `src`, `dst` and `weight`.
     Each level merges and moves once, and then contracts its communities into the vertices of the
     next, so the graph shrinks quickly. At the end the original vertices move. Both phases go on until
     a pass gains at most the share `min_gain` of the modularity reached.
     """
-    ties = graph = _ties(links, scratch)
-    (total_weight,) = ties.agg(total("weight")).first()
-    levels, reached = [_singletons(ties).select("vertex", "label")], -math.inf
-    while total_weight:
-        merged = scratch.freeze(_merge_partners(graph, total_weight))
-        labels = scratch.freeze(_move_vertices(graph, merged, total_weight, len(levels))).select("vertex", "label")
-        graph = _ties(relabel(relabel(graph, labels, "src"), labels, "dst"), scratch)
-        share = f"(weight - double(degree) * degree / {total_weight}) / {total_weight}"
-        (modularity,) = graph.where("src = dst").agg(F.sum(F.expr(share))).first()
+    graph, levels, reached = whole, [], -math.inf
+    while total_weight := whole.total_weight:
+        merged = scratch.freeze(_merge_partners(graph, scratch))
+        members = _move_vertices(graph, merged, len(levels) + 1, scratch)
+        graph = Adjacency.of(_contracted(graph, members, scratch), scratch)
+        share = f"(loops - double(degree) * degree / {total_weight}) / {total_weight}"
+        (modularity,) = graph.vertices.agg(F.sum(F.expr(share))).first()
         if modularity > reached:
-            levels.append(labels)
+            levels.append(members.select("vertex", "label"))
         if modularity - reached <= min_gain * abs(modularity):
-            return _refine(ties, compose(levels[1:]), total_weight, min_gain, scratch)
+            return _refine(whole, compose(levels), min_gain, scratch)
         reached = modularity
-    return levels[0]
+    return _singletons(whole)
 
 
-def _ties(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per `src` and `dst`, with the `degree` of the first.
+def _singletons(graph: Adjacency) -> DataFrame:
+    return graph.vertices.withColumn("label", F.col("vertex"))
 
-    A tie to itself, of weight 0 if need be, gives each vertex the option to stay where it is.
-    """
-    with_loops = links.selectExpr("src", "stack(2, dst, weight, src, 0L) AS (dst, weight)")
-    summed = scratch.freeze(with_loops.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    return scratch.freeze(lookup(summed, summed.groupBy("src").agg(F.sum("weight").alias("degree")), "src"))
 
+def _contracted(graph: Adjacency, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The links between the members' labels, in both directions. Only one of the two is stored."""
+
+    def upwards(tallies: DataFrame) -> DataFrame:
+        weight = "tied + IF(home = label, loops, 0) AS weight"
+        return tallies.where("home <= label").selectExpr("home AS src", "label AS dst", weight)
+
+    links = graph.survey(members, members.withColumn("volume", F.lit(0)), upwards)
+    return _both_ways(scratch.freeze(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))))
 
-def _singletons(ties: DataFrame) -> DataFrame:
-    return ties.where("src = dst").selectExpr("src AS vertex", "degree", "src AS label")
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.where("src != dst").selectExpr("dst AS src", "src AS dst", "weight"))
 
-def _merge_partners(ties: DataFrame, total_weight: int) -> DataFrame:
+
+def _merge_partners(graph: Adjacency, scratch: Scratch) -> DataFrame:
     """Each vertex chooses the one that it is tied to most beyond chance, or else itself.
 
     Two that chose each other become a community, together with all that chose either.
     """
-    others = _singletons(ties).selectExpr("vertex AS dst", "degree AS volume")
     # Equal fits are told apart by a trace of noise, the same for both sides.
-    fit = f"IF(src = dst, 0, weight - double(degree) * volume / {total_weight} + 1e-16 * hash(src ^ dst))"
-    choices = lookup(ties, others, "dst").groupBy("src", "degree").agg(F.expr(f"max_by(dst, {fit}) AS partner"))
-    onward = choices.selectExpr("src AS partner", "partner AS further")
-    return lookup(choices, onward, "partner").selectExpr("src AS vertex", "degree", "least(partner, further) AS label")
+    beyond_chance = f"tied - double(degree) * volume / {graph.total_weight} + 1e-16 * hash(vertex ^ label)"
+    best = F.expr(f"max_by(label, IF(home = label, 0, {beyond_chance})) AS partner")
+    alone = _singletons(graph)
+    told = alone.withColumn("volume", F.col("degree"))
+    choices = scratch.freeze(graph.survey(alone, told, lambda rows: rows.groupBy(*graph.vertices.columns).agg(best)))
+    chosen = lookup(choices, choices.selectExpr("vertex AS partner", "partner AS further"), "partner")
+    return chosen.selectExpr(*graph.vertices.columns, "least(partner, further) AS label")
 
 
-def _move_vertices(ties: DataFrame, members: DataFrame, total_weight: int, step: int) -> DataFrame:
+def _move_vertices(graph: Adjacency, members: DataFrame, step: int, scratch: Scratch) -> DataFrame:
     """Each vertex with the `label` that it fits best, and its part of the `modularity` before it moved.
 
     A random fifth of them stays, since neighbours that all move at once only swap places.
     """
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    placed = lookup(members, volumes, "label").selectExpr("vertex AS dst", "label", "volume")
+    columns, total_weight = graph.vertices.columns, graph.total_weight
     may_move = f"xxhash64(vertex, 'step {step}') % 5 != 0"
-    fit = f"tied - degree / {total_weight} * (volume - IF(is_home, degree, 0)) + 1e-16 * hash(vertex, label)"
-    at_home = f"IF(is_home, tied - degree / {total_weight} * volume, 0)"
-    return (
-        lookup(ties, placed, "dst")
-        .groupBy(F.col("src").alias("vertex"), "degree", "label", "volume")
-        .agg(F.expr("sum(IF(src = dst, 0, weight)) AS tied"), F.expr("max(src = dst) AS is_home"))
-        .where(f"is_home OR {may_move}")
-        .groupBy("vertex", "degree")
-        .agg(F.expr(f"max_by(label, {fit}) AS label"), F.expr(f"sum({at_home}) / {total_weight} AS modularity"))
-    )
+    fit = f"tied - degree / {total_weight} * (volume - IF(home = label, degree, 0)) + 1e-16 * hash(vertex, label)"
+    at_home = f"IF(home = label, tied - degree / {total_weight} * volume, 0)"
+
+    def choose(tallies: DataFrame) -> DataFrame:
+        return (
+            tallies.where(f"home = label OR {may_move}")
+            .groupBy(*columns)
+            .agg(F.expr(f"max_by(label, {fit}) AS label"), F.expr(f"sum({at_home}) / {total_weight} AS modularity"))
+        )
+
+    volumes = scratch.freeze(members.groupBy("label").agg(F.sum("degree").alias("volume")))
+    return scratch.freeze(graph.survey(members, lookup(members, volumes, "label"), choose))
 
 
-def _refine(ties: DataFrame, labels: DataFrame, total_weight: int, min_gain: float, scratch: Scratch) -> DataFrame:
-    members = best = scratch.freeze(relabel(_singletons(ties), labels, "label"))
+def _refine(graph: Adjacency, labels: DataFrame, min_gain: float, scratch: Scratch) -> DataFrame:
+    members = best = scratch.freeze(relabel(_singletons(graph), labels, "label"))
     reached = -math.inf
     for step in count():
-        moved = scratch.freeze(_move_vertices(ties, members, total_weight, -step))
+        moved = _move_vertices(graph, members, -step, scratch)
         (modularity,) = moved.agg(F.sum("modularity")).first()
         if modularity > reached:
             best = members
         if modularity - reached <= min_gain * abs(modularity):
             break
         members, reached = moved, modularity
-    return best.select("vertex", "label")
+    return best
 
 
 def address_communities(spark: SparkSession, root: str, min_gain: float = _NEGLIGIBLE_GAIN) -> DataFrame:
@@ -114,27 +123,24 @@ def address_communities(spark: SparkSession, root: str, min_gain: float = _NEGLI
     its smallest address. `internal_share` is the part of an address's transactions that stay inside
     it, and `community_internal_share` is the same for all its members together.
     """
-    ends = "least(from_address, to_address) AS low", "greatest(from_address, to_address) AS high"
+    ledger = Ledger(spark, root)
     with Scratch(spark) as scratch:
-        # The search runs on 64-bit hashes. A collision would merely put two addresses in one community.
+        mentioned = ledger.transaction_deliveries().select(F.explode(F.array(*_ENDS)).alias("address"))
+        names = scratch.freeze(unpacked(packed(mentioned.dropna(), ["address"]).distinct(), ["address"]))
+        vertex = _unique_hash(names)
+        ends = list(map(vertex, _ENDS))
         links = scratch.freeze(
-            Ledger(spark, root)
-            .transactions("from_address", "to_address")
+            ledger.transactions(*_ENDS)
             .where("from_address != to_address")
-            .groupBy(*map(F.expr, ends))
+            .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
             .agg(F.count("*").alias("weight"))
-            .selectExpr("stack(2, low, high, high, low) AS (address, other)", "weight")
-            .selectExpr("address", "xxhash64(address) AS src", "xxhash64(other) AS dst", "weight")
-        )
-        labels = detect_communities(links.drop("address"), scratch, min_gain)
-        links = relabel(relabel(links, labels, "src"), labels, "dst")
-        addresses = scratch.freeze(
-            links.groupBy("address", F.col("src").alias("label")).agg(
-                F.sum("weight").alias("transactions"),
-                F.expr("sum(IF(src = dst, weight, 0)) AS inside"),
-            )
         )
-        between = scratch.freeze(links.select("src", "dst").where("src <= dst").distinct())
+        with Adjacency.of(_both_ways(links), scratch).cached() as graph:
+            members = detect_communities(graph, scratch, min_gain)
+            placed = scratch.freeze(graph.survey(members, members.withColumn("volume", F.lit(0)), _surroundings))
+        addresses = placed.join(names.withColumn("vertex", vertex("address")), "vertex")
+        addresses = scratch.freeze(addresses.drop("vertex", "nearby"))
+        between = scratch.freeze(placed.selectExpr("label AS src", "explode(nearby) AS dst").distinct())
         communities = addresses.groupBy("label").agg(
             F.min("address").alias("community"),
             F.count("*").alias("community_size"),
@@ -153,6 +159,28 @@ def address_communities(spark: SparkSession, root: str, min_gain: float = _NEGLI
         )
 
 
+def _unique_hash(names: DataFrame) -> Callable[[str], Column]:
+    """A 64-bit hash of a column that differs for every `address`, salted only if two would collide."""
+
+    def salted(salts: int, column: str) -> Column:
+        return F.xxhash64(column, *[F.lit(0)] * salts)
+
+    hashes = (partial(salted, salts) for salts in count())
+    return next(vertex for vertex in hashes if names.groupBy(vertex("address")).count().where("count > 1").isEmpty())
+
+
+def _surroundings(tallies: DataFrame) -> DataFrame:
+    """Each vertex with the weight `inside` its community, and the labels `nearby` that aren't below its own."""
+    return (
+        tallies.groupBy("number", "vertex", "home", "degree")
+        .agg(
+            F.expr("sum(IF(home = label, tied, 0)) AS inside"),
+            F.expr("collect_list(IF(home <= label, label, NULL)) AS nearby"),
+        )
+        .selectExpr("vertex", "home AS label", "degree AS transactions", "inside", "nearby")
+    )
+
+
 def _of_largest_component(communities: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """No community spans two components, so these are found on the small graph of communities."""
     components = connected_components(links, scratch).toDF("label", "component")

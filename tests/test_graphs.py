@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from ledgerloom.graph import funds, routes
+from ledgerloom.graph import adjacency, funds, routes
 from ledgerloom.graph.communities import address_communities
 from ledgerloom.graph.components import address_components, compose, contractions
 from ledgerloom.graph.forest import find_roots
@@ -17,7 +17,8 @@ from ledgerloom.graph.pagerank import address_pagerank
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.sql_definitions import sql_definitions
 from tests.comparing import assert_same_table, query, rows
-from tests.exports import block, transaction, write_export
+from tests.exports import block, traffic, transaction, write_export
+from tests.measuring import bytes_to_disk
 
 
 def export_of(tmp_path, edges) -> str:
@@ -172,5 +173,18 @@ def test_communities_of_the_sample_are_far_denser_than_chance(spark, sample_expo
         assert share == pytest.approx(2 * inside[name] / volume[name])
 
 
+def test_communities_stay_the_same_when_hubs_are_divided(spark, tmp_path, monkeypatch):
+    export = write_export(tmp_path, raw_transactions=traffic(100, addresses=30))
+    whole = rows(address_communities(spark, export, min_gain=0.5))
+    monkeypatch.setattr(adjacency, "_TIES_PER_SHARD", 6)
+    assert rows(address_communities(spark, export, min_gain=0.5)) == whole
+
+
+def test_the_search_for_communities_moves_few_bytes_per_transaction(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    export = write_export(tmp_path, raw_transactions=traffic(20_000, addresses=2000))
+    assert bytes_to_disk(spark, lambda: address_communities(spark, export, min_gain=0.5)) / 20_000 < 800
+
+
 def test_no_transactions_give_no_communities(spark, empty_export):
     assert address_communities(spark, empty_export).isEmpty()
