@@ -1,7 +1,7 @@
 """From delivered rows to clean ones: drop copies, convert, trim, rename and derive.
 
-Every step is lazy. The only shuffle is the one that drops copies, and it does so on the map side
-first, so a row that was delivered a billion times crosses the network once per input split.
+Every step is lazy, except that cleaning by day counts the rows first. The only shuffle is the one that drops
+copies, and a row that was delivered a billion times crosses the network once per input split.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,10 @@ from pyspark.sql.types import DataType, StructType
 
 from ledgerloom.functions.cells import can_be_unreadable, read_cell
 from ledgerloom.functions.rows import names_where
+from ledgerloom.operators.clustering import distinct_clustered_by
 from ledgerloom.operators.schema_gate import require_columns
 from ledgerloom.sources.literals import no_rows
-from ledgerloom.spec import Field, TableSpec
+from ledgerloom.spec import DAY, Field, TableSpec
 
 BAD_COLUMNS = "bad_columns"
 
@@ -71,12 +72,23 @@ def convert(
 
 
 def clean(
-    raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW, unreadable: Unreadable = Unreadable.FAIL
+    raw: DataFrame,
+    spec: TableSpec,
+    dedup: Dedup = Dedup.RAW,
+    unreadable: Unreadable = Unreadable.FAIL,
+    clustered: bool = False,
 ) -> DataFrame:
-    """The distinct rows of a delivery in the spec's shape."""
+    """The distinct rows of a delivery in the spec's shape.
+
+    If the spec has the day, they can come `clustered` by it, ready to be written by day without another shuffle.
+    """
+
+    def distinct(rows: DataFrame, day_column: str) -> DataFrame:
+        return distinct_clustered_by(rows, day_column) if clustered else rows.distinct()
+
     if Dedup(dedup) == Dedup.RAW:
-        return convert(source_columns(raw, spec).distinct(), spec, unreadable)
-    return convert(raw, spec, unreadable).distinct()
+        return convert(distinct(source_columns(raw, spec), DAY.source), spec, unreadable)
+    return distinct(convert(raw, spec, unreadable), DAY.name)
 
 
 def enrich(rows: DataFrame, spec: TableSpec) -> DataFrame:

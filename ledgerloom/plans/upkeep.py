@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.rows import row_digest
 from ledgerloom.operators.cleaning import Unreadable, clean, finish
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.schema_gate import check_schema
@@ -22,7 +23,8 @@ def mend_days(raw: DataFrame, spec: TableSpec, days: DayRange, warehouse: Wareho
     No rules apply. Mending again replaces nothing, or just what a stopped run left undone.
     """
     daily = spec.by_day()
-    expected = finish(clean(raw.where(days.covers(DAY.source)), daily, unreadable=Unreadable.NULL), daily)
+    delivered = raw.where(days.covers(DAY.source))
+    expected = finish(clean(delivered, daily, unreadable=Unreadable.NULL, clustered=True), daily)
     check_schema(expected, daily)
 
     def stored() -> DataFrame:
@@ -33,15 +35,17 @@ def mend_days(raw: DataFrame, spec: TableSpec, days: DayRange, warehouse: Wareho
         findings = freeze(_differences(stored(), expected))
         sizes = dict(findings.where(F.col("action") == REPLACED).select(DAY.name, "expected_rows").collect())
         emptied = [day.isoformat() for day, size in sizes.items() if not size]
-        warehouse.replace_days(expected.where(F.col(DAY.name).isin(list(sizes))), spec.target, DAY.name, emptied)
+        replacing = expected.where(F.col(DAY.name).isin(list(sizes)))
+        warehouse.replace_days(replacing, spec.target, DAY.name, emptied, clustered=True)
     final = stored().groupBy(DAY.name).agg(F.count("*").alias("final_rows"))
     return freeze(findings.join(final, DAY.name, "left").fillna(0))
 
 
 def _differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Rows are paired off by their digests, so that they needn't be shuffled themselves."""
     sides = stored.withColumn("is_stored", F.lit(True)).unionByName(expected.withColumn("is_stored", F.lit(False)))
     return (
-        sides.groupBy(*expected.columns)
+        sides.groupBy(DAY.name, row_digest(expected.schema))
         .agg(F.count_if("is_stored").alias("have"), F.count_if(~F.col("is_stored")).alias("want"))
         .groupBy(DAY.name)
         .agg(

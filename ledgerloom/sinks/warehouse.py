@@ -77,11 +77,14 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return reader.schema(schema).load().select(*schema.names)
 
-    def append(self, rows: DataFrame, table: str, by_day: bool = False) -> None:
-        """Add rows to a table, in the layout that it has. A new one is kept `by_day` if so asked."""
+    def append(self, rows: DataFrame, table: str, by_day: bool = False, clustered: bool = False) -> None:
+        """Add rows to a table, in the layout that it has. A new one is kept `by_day` if so asked.
+
+        Rows that are `clustered` by day already are written as they lie, without a shuffle.
+        """
         if by_day and self._root:
             self._require_by_day(table)
-            self._writer(rows, table, DAY.name).mode("append").save()
+            self._writer(rows, table, DAY.name, clustered).mode("append").save()
         else:
             self.publish(Staged(rows), table, batch=f"x{uuid.uuid4().hex}")
 
@@ -123,13 +126,16 @@ class Warehouse:
         if to_rewrite:
             self.replace_days(staged.rows.where(F.col(DAY.name).isin(to_rewrite)), table, DAY.name)
 
-    def replace_days(self, rows: DataFrame, table: str, day_column: str, emptied: Iterable[str] = ()) -> None:
+    def replace_days(
+        self, rows: DataFrame, table: str, day_column: str, emptied: Iterable[str] = (), clustered: bool = False
+    ) -> None:
         """Make `rows` the whole content of the days they fall on, and take out the `emptied` days.
 
-        Doing so twice, or again after a failure, gives the same table.
+        Doing so twice, or again after a failure, gives the same table. `clustered` is as in `append`.
         """
         self._require_by_day(table)
-        self._writer(rows, table, day_column).option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+        writer = self._writer(rows, table, day_column, clustered)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
         stored = self.days(table, day_column)
         for day in stored.keys() & emptied:
             stored[day].retire(self._root / "_replaced" / table)
@@ -158,8 +164,12 @@ class Warehouse:
         if (self._root / table).holds("{part-*,batch=*}"):
             raise ValueError(f"{table} is not kept by day; day folders would hide its rows")
 
-    def _writer(self, rows: DataFrame, table: str, day_column: str | None = None) -> DataFrameWriter:
-        writer = clustered_by(rows, day_column).write.partitionBy(day_column) if day_column else rows.write
+    def _writer(
+        self, rows: DataFrame, table: str, day_column: str | None = None, clustered: bool = False
+    ) -> DataFrameWriter:
+        if day_column and not clustered:
+            rows = clustered_by(rows, day_column)
+        writer = rows.write.partitionBy(day_column) if day_column else rows.write
         defaults = PARQUET_OPTIONS if self._format == "parquet" else {}
         return writer.format(self._format).options(**defaults | self._options_for(table))
 
