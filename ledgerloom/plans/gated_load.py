@@ -110,10 +110,10 @@ def backfill(
     return side_by_side(source.spark, attempts)
 
 
-def prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW) -> DataFrame:
+def prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW, clustered: bool = False) -> DataFrame:
     """Rows as the warehouse will hold them, plus `bad_columns` if a conversion can fail."""
     unreadable = Unreadable.FLAG if may_be_unreadable(raw, spec) else Unreadable.NULL
-    rows = clean(raw, spec, dedup, unreadable)
+    rows = clean(raw, spec, dedup, unreadable, clustered)
     check_schema(rows, spec)
     return enrich(rows, spec)
 

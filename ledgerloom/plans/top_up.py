@@ -80,8 +80,13 @@ class TopUp:
         with Scratch(self._spark) as scratch:
             stored = scratch.freeze(stored.where(F.col(DAY.name).isin([*days, *lacking])))
             held = dict(stored.groupBy(DAY.name).count().collect())
-            rows = prepare(raw.where(delivered_on.isin(days)), spec)
-            missing = scratch.freeze(rows.exceptAll(stored.withColumn(BAD_COLUMNS, F.lit("")).select(*rows.columns)))
+            # A day of which the sink holds nothing is missing whole. Only the others are compared.
+            untouched, begun = [day for day in days if day not in held], [day for day in days if day in held]
+            missing = prepare(raw.where(delivered_on.isin(untouched)), spec, clustered=True)
+            if begun:
+                rows = prepare(raw.where(delivered_on.isin(begun)), spec, clustered=True)
+                missing = missing.union(rows.exceptAll(stored.withColumn(BAD_COLUMNS, F.lit("")).select(*rows.columns)))
+            missing = scratch.freeze(missing)
             counts = missing.groupBy(DAY.name).agg(F.struct(F.count("*"), F.count_if(is_faulty(missing, spec))))
             found = dict(counts.collect())
             if accepted := [day for day, (_, bad) in found.items() if not bad]:

@@ -25,6 +25,8 @@ from ledgerloom.storage import PARQUET_OPTIONS, Folder
 log = logging.getLogger(__name__)
 
 _DAY_FOLDER = re.compile(rf"{DAY.source}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})")
+# A task sorts its rows by day before it writes them, and can do that in memory for so many.
+_ROWS_PER_LANDING_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ class DayFolders:
 
     def land(self, spec: TableSpec, deliveries: DataFrame) -> None:
         """Add rows to the folders that their `date` names. A busy day is split as its input is."""
-        tasks = self.spark.sparkContext.defaultParallelism
+        tasks = max(self.spark.sparkContext.defaultParallelism, deliveries.count() // _ROWS_PER_LANDING_TASK)
         by_day = deliveries.repartition(tasks, DAY.source, F.spark_partition_id()).write.partitionBy(DAY.source)
         by_day.options(**PARQUET_OPTIONS).mode("append").parquet((self._root / spec.name).path)
 

@@ -17,7 +17,8 @@ from ledgerloom.sql_definitions import with_shared_terms
 from tests.comparing import assert_same_table, query, rows
 from tests.connector import connector_warehouse
 from tests.crashing import dying_at
-from tests.exports import as_text, block, contract, frame, transaction, write_export
+from tests.exports import as_text, block, contract, frame, traffic, transaction, write_export
+from tests.measuring import bytes_to_disk
 
 DISTINCT_FACTS = """
 SELECT hash, block_hash, from_address, to_address, value,
@@ -37,6 +38,13 @@ def test_a_top_up_stopped_before_its_record_sends_only_late_rows_next_time(spark
     assert rows(pq.read_table(tmp_path / "remote/BLOCKS"), "number") == [(1,), (1,), (2,)]
 
 
+def test_a_top_up_shuffles_new_days_only_once(spark, source, folder, warehouse):
+    source.land(TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, *traffic(20_000, addresses=2000)))
+    job = TopUp(source, warehouse, folder, [TRANSACTIONS])
+    assert bytes_to_disk(spark, job.run) / 20_000 < 350
+    assert rows(job.outcomes(), "status", "rows_held") == [("loaded", 4000)] * 5
+
+
 def test_maintenance_stopped_in_its_release_can_be_run_again(spark, warehouse, tmp_path):
     raw = [block(1), block(2, base_fee_per_gas=84_000), block(3, gas_limit=1)]
     export = write_export(tmp_path, raw_blocks=raw, text_blocks=[as_text(block(3)), as_text(block(4))])
