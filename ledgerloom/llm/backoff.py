@@ -14,6 +14,7 @@ chunk, which also means that no word or phrase is a hot key, however common it i
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import ragged
 from ledgerloom.llm.chunks import map_documents
 from ledgerloom.llm.frames import dealt_into, parts_for, shuffles_released
-from ledgerloom.llm.words import Words, extended, split_words
+from ledgerloom.llm.words import Words, extended, sorted_hashes, split_words
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.storage import Scratch, freeze
 
@@ -54,6 +55,13 @@ class NgramCounts:
     settings: BackoffSettings
 
 
+class _PerWord(NamedTuple):
+    """A value for the n-gram of some size that ends in each word, and whether it lies within one text."""
+
+    values: np.ndarray
+    is_whole: np.ndarray
+
+
 def count_ngrams(corpus: DataFrame, settings: BackoffSettings = BackoffSettings()) -> NgramCounts:
     """Count all n-grams of all rows. Words lie between ASCII white space, with A to Z in lower case."""
     with Scratch(corpus.sparkSession) as scratch, shuffles_released(corpus.sparkSession):
@@ -124,8 +132,7 @@ def _count_table(blocks: DataFrame, min_count: int) -> DataFrame:
     def add_up(key: tuple, blocks: pa.Table) -> pa.Table:
         grams, _ = ragged.from_binaries(blocks["grams"], np.int64)
         counts, _ = ragged.from_binaries(blocks["counts"], np.int32)
-        order = np.argsort(grams)
-        grams = grams[order]
+        grams, order = sorted_hashes(grams)
         lengths = ragged.run_lengths(grams)
         totals = ragged.row_sums(counts[order], lengths)
         kept = totals >= min_count
@@ -164,14 +171,14 @@ def _passes(shards: int, passes: int) -> list[range]:
 
 def _exploded(chunks: DataFrame, order: int, shards: int, shard_range: range) -> DataFrame:
     """For each `chunk` and each `shard` in the range: the distinct `grams`, ascending, and their `counts`."""
-    least, greatest = _first_gram(shard_range.start, shards), _first_gram(shard_range.stop, shards) - 1
+    firsts = np.array([_first_gram(shard, shards) for shard in shard_range])
+    greatest = _first_gram(shard_range.stop, shards) - 1
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            by_size = _ngrams(_words_of(chunk), order)
-            wanted = np.concatenate([grams.compress((grams >= least) & (grams <= greatest)) for grams in by_size])
-            distinct, counts = np.unique(wanted, return_counts=True)
-            shard, lengths = np.unique(_shard_of(distinct, shards), return_counts=True)
+            distinct, counts = _counted_between(_words_of(chunk), order, firsts[0], greatest)
+            lengths = np.diff(np.searchsorted(distinct, firsts), append=len(distinct))
+            shard, lengths = shard_range.start + np.flatnonzero(lengths), lengths[lengths > 0]
             yield pa.record_batch(
                 {
                     "chunk": pa.repeat(chunk["chunk"][0], len(shard)),
@@ -184,6 +191,22 @@ def _exploded(chunks: DataFrame, order: int, shards: int, shard_range: range) ->
     return chunks.mapInArrow(explode, "chunk long, shard long, grams binary, counts binary")
 
 
+def _counted_between(words: Words, order: int, least: int, greatest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams whose hashes lie in a range, ascending, and their counts."""
+
+    def is_wanted(grams: np.ndarray) -> np.ndarray:
+        return (grams >= least) & (grams <= greatest)
+
+    # Single words are counted by their ids, and so are sorted once each instead of once per use.
+    uses = np.bincount(words.ids, minlength=len(words.vocabulary))
+    chosen = np.flatnonzero(is_wanted(words.vocabulary) & (uses > 0))
+    longer = (grams.compress(is_wanted(grams) & is_whole) for grams, is_whole in _longer_ngrams(words, order))
+    distinct, counts = np.unique(np.concatenate([words.vocabulary[chosen], *longer]), return_counts=True)
+    singles, by_hash = sorted_hashes(words.vocabulary[chosen])
+    np.add.at(counts, np.searchsorted(distinct, singles), uses[chosen[by_hash]] - 1)
+    return distinct, counts
+
+
 def _join_counts(asked: pa.Table, known: pa.Table) -> pa.Table:
     """Replace each gram by its count, or 0. Single precision is ample for a logarithm."""
     asked = asked.select(["chunk", "shard", "grams"])
@@ -206,46 +229,62 @@ def _sum_per_document(
     if len(answers):
         # Shards are ranges of hashes, so their answers line up with the chunk's distinct grams, ascending.
         found, _ = ragged.from_binaries(answers.sort_by("shard")["counts"], np.float32)
-        grams = _ngrams(text, settings.order)
-        counts = found[np.unique(np.concatenate(grams), return_inverse=True)[1]].astype(float) - left_out
-        by_size = ragged.split(counts, [len(of_size) for of_size in grams])
-        log_scores = _back_off(by_size, ragged.places(text.lengths), max(words - left_out, 1), settings.factor)
+        singles, longer = _counts_in_place(text, settings.order, found.astype(float) - left_out)
+        log_scores = _back_off(singles, longer, max(words - left_out, 1), settings.factor)
     sums = np.bincount(ragged.owners(text.lengths), log_scores, len(text.lengths)).astype(float)
     return pa.table({"doc_id": chunk["doc_ids"][0].values, "n_words": text.lengths, "log_score": sums})
 
 
-def _back_off(counts_by_size: list[np.ndarray], place: np.ndarray, words: int, factor: float) -> np.ndarray:
-    """Each word's log score, from the counts of the n-grams of each size that end in it."""
-    shorter = counts_by_size[0]
-    score = np.where(shorter > 0, shorter, factor) / words
-    for context_words, counts in enumerate(counts_by_size[1:], 1):
-        at = np.flatnonzero(place >= context_words)
-        score[at] = np.where(counts > 0, counts / np.maximum(shorter[at - 1], 1), factor * score[at])
-        shorter = np.zeros(len(place))
-        shorter[at] = counts
-    return np.log(score)
+def _counts_in_place(words: Words, order: int, found: np.ndarray) -> tuple[np.ndarray, list[_PerWord]]:
+    """From the counts of the distinct n-grams, ascending: that of each word, and of the longer ones ending in it."""
+    used = np.flatnonzero(np.bincount(words.ids))
+    longer = list(_longer_ngrams(words, order))
+    by_size = [words.vocabulary[used], *(grams[is_whole] for grams, is_whole in longer)]
+    grams, by_hash = sorted_hashes(np.concatenate(by_size))
+    counts = np.empty(len(grams))
+    counts[by_hash] = np.repeat(found, ragged.run_lengths(grams))
+    of_used, *of_longer = ragged.split(counts, list(map(len, by_size)))
 
+    def spread(values: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+        full = np.zeros(length)
+        full[places] = values
+        return full
 
-def _words_of(chunk: pa.RecordBatch | pa.Table) -> Words:
-    ids = np.frombuffer(chunk["ids"][0].as_buffer(), np.uint8).reshape(4, -1)
-    vocabulary = np.frombuffer(chunk["vocabulary"][0].as_buffer(), np.uint64)
-    return Words(vocabulary, np.column_stack(ids).view(np.int32).ravel(), chunk["lengths"][0].values.to_numpy())
+    wholes = (is_whole for _, is_whole in longer)
+    placed = [_PerWord(spread(own, at, len(at)), at) for own, at in zip(of_longer, wholes, strict=True)]
+    return spread(of_used, used, len(words.vocabulary)).take(words.ids), placed
 
 
-def _ngrams(words: Words, order: int) -> list[np.ndarray]:
-    """For each size from 1, the hashes of all n-grams that lie within a text, in order."""
-    hashes, place = words.hashes, ragged.places(words.lengths)
-    grams, by_size = hashes, [hashes.view(np.int64)]
-    for context_words in range(1, order):
-        grams = extended(np.roll(grams, 1), hashes)
-        by_size.append(grams[place >= context_words].view(np.int64))
-    return by_size
+def _back_off(singles: np.ndarray, longer: list[_PerWord], words: int, factor: float) -> np.ndarray:
+    """Each word's log score, from the counts of the n-grams of each size that end in it."""
+    score, shorter = np.where(singles > 0, singles, factor) / words, singles
+    for counts, is_whole in longer:
+        np.multiply(score, factor, out=score, where=is_whole)
+        score[1:] = np.where(counts[1:] > 0, counts[1:] / np.maximum(shorter[:-1], 1), score[1:])
+        shorter = counts
+    return np.log(score, out=score)
 
 
-def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
-    return ((grams >> 32) + (1 << 31)) * shards >> 32
+def _words_of(chunk: pa.RecordBatch | pa.Table) -> Words:
+    *lower, highest = np.frombuffer(chunk["ids"][0].as_buffer(), np.uint8).reshape(4, -1)
+    ids = highest.astype(np.int32)
+    for byte in reversed(lower):
+        ids <<= 8
+        ids |= byte
+    vocabulary = np.frombuffer(chunk["vocabulary"][0].as_buffer(), np.int64)
+    return Words(vocabulary, ids.astype(np.intp), chunk["lengths"][0].values.to_numpy())
+
+
+def _longer_ngrams(words: Words, order: int) -> Iterator[_PerWord]:
+    """For each size from 2, the hash of the n-gram that ends in each word."""
+    grams = hashes = words.vocabulary.take(words.ids).view(np.uint64)
+    starts, is_whole = ragged.offsets(words.lengths)[:-1], np.ones(len(hashes), bool)
+    for place in range(order - 1):
+        grams = extended(np.roll(grams, 1), hashes)
+        is_whole[starts[words.lengths > place] + place] = False
+        yield _PerWord(grams.view(np.int64), is_whole.copy())
 
 
 def _first_gram(shard: int, shards: int) -> int:
-    """The least hash that `_shard_of` sends to this shard or beyond."""
+    """The least hash of a shard. Shards are near-equal ranges of the signed hashes."""
     return (-(-(shard << 32) // shards) - (1 << 31)) << 32

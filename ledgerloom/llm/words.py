@@ -57,6 +57,27 @@ def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return grams
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signed 64-bit hashes in ascending order, and where each one was.
+
+    A sort is several times as fast as an argsort, so each hash's low bits give way to its place. The few
+    hashes that agree in all the other bits are put right afterwards.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low
+    ordered = hashes.take(order)
+    high = np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low)
+    starts = np.searchsorted(ordered, high)
+    lengths = np.searchsorted(ordered, high | low, "right") - starts
+    places = np.repeat(starts, lengths) + ragged.places(lengths)
+    sources = places[np.argsort(ordered[places])]
+    ordered[places], order[places] = ordered[sources], order[sources]
+    return ordered, order
+
+
 def byte_classes(utf8: np.ndarray, classify: Callable[[str], bytes]) -> np.ndarray:
     """Give every byte the class of its character. `classify` sees each distinct character once."""
     ascii_table = classify("".join(map(chr, range(128)))).ljust(256)

@@ -3,11 +3,13 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm.backoff import BackoffSettings, count_ngrams, score_documents, score_leaving_one_out
 from ledgerloom.llm.definitions import definition
 from ledgerloom.llm.queries import backoff_scores
+from ledgerloom.llm.words import sorted_hashes
 from ledgerloom.sources.literals import literal_rows
 from ledgerloom.storage import Scratch
 from tests.comparing import assert_same_table, query, rows
@@ -69,5 +71,14 @@ def test_counting_and_joining_share_one_shuffle_of_the_ngrams(spark, monkeypatch
     assert plans[-1].count("MapInArrow") == 1
 
 
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("bits", [3, 20, 63])
+def test_hashes_are_sorted_exactly_even_if_only_their_low_bits_differ(size, bits):
+    hashes = np.tile(np.random.default_rng(1).integers(-(2**bits), 2**bits, size), 2)
+    ordered, order = sorted_hashes(hashes)
+    assert ordered.tolist() == hashes[order].tolist() == sorted(hashes.tolist())
+    assert sorted(order.tolist()) == list(range(len(hashes)))
+
+
 def test_the_sample_matches_its_definition(spark, sample_export):
     assert_same_table(backoff_scores(spark, sample_export), query(sample_export, definition("backoff_scores")))
