@@ -1,6 +1,6 @@
 """From delivered rows to clean ones: drop copies, convert, trim, rename and derive.
 
-Every step is lazy, except that cleaning by day counts the rows first. The only shuffle is the one that drops
+Every step is lazy, except that cleaning by day measures the rows first. The only shuffle is the one that drops
 copies, and a row that was delivered a billion times crosses the network once per input split.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 
 from ledgerloom.functions.cells import can_be_unreadable, read_cell
 from ledgerloom.functions.rows import names_where
-from ledgerloom.operators.clustering import distinct_clustered_by
+from ledgerloom.operators.clustering import Clustering, distinct_clustered_by
 from ledgerloom.operators.schema_gate import require_columns
 from ledgerloom.sources.literals import no_rows
 from ledgerloom.spec import DAY, Field, TableSpec
@@ -76,15 +76,17 @@ def clean(
     spec: TableSpec,
     dedup: Dedup = Dedup.RAW,
     unreadable: Unreadable = Unreadable.FAIL,
-    clustered: bool = False,
+    clustered: bool | Clustering = False,
 ) -> DataFrame:
     """The distinct rows of a delivery in the spec's shape.
 
     If the spec has the day, they can come `clustered` by it, ready to be written by day without another shuffle.
+    True stands for `distinct_clustered_by`; a caller that has measured the days passes a clustering with their sizes.
     """
+    cluster = distinct_clustered_by if clustered is True else clustered
 
     def distinct(rows: DataFrame, day_column: str) -> DataFrame:
-        return distinct_clustered_by(rows, day_column) if clustered else rows.distinct()
+        return cluster(rows, day_column) if cluster else rows.distinct()
 
     if Dedup(dedup) == Dedup.RAW:
         return convert(distinct(source_columns(raw, spec), DAY.source), spec, unreadable)

@@ -1,33 +1,93 @@
 """Dropping copies and laying rows out for a write by folders, both in one shuffle."""
 
 import math
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.hex_text import packed, unpacked
+from ledgerloom.sources.literals import literal_rows
 
-_SLOT = "_slot"
-_SLOTS = 4096
+_TASK = "_task"
+_SLOTS = 64
 _ROWS_PER_TASK = 250_000
+_LEAST_BYTES_PER_TASK = 16 * 2**20
+# The share of a task that copies of one row may fill before they are combined ahead of the shuffle.
+_CROWD = 0.25
 
 
-def distinct_clustered_by(rows: DataFrame, column: str) -> DataFrame:
+class Size(NamedTuple):
+    """A value's hash, its rows, how many tasks they fill, and whether a crowd of copies is among them."""
+
+    key: int
+    rows: int
+    tasks: float
+    crowded: bool
+
+
+type Sizes = Mapping[str | None, Size]
+type Clustering = Callable[[DataFrame, str], DataFrame]
+
+
+def sizes_by(rows: DataFrame, column: str) -> Sizes:
+    """The size of each value of a column that has few, such as the day, under that value as text.
+
+    A value's rows are hashed into slots. Copies share one, so a crowd of them stands out.
+    """
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in _texts(rows)), F.lit(8 * len(rows.columns)))
+    share = F.greatest(row_bytes / _bytes_per_task(rows.sparkSession), F.lit(1 / _ROWS_PER_TASK))
+    slot = F.pmod(F.xxhash64(*rows.columns), F.lit(_SLOTS))
+    slots = rows.groupBy(column, slot).agg(F.count("*").alias("_rows"), total(share).alias("_tasks"))
+    crowded = F.max("_tasks") > total("_tasks") / _SLOTS + _CROWD
+    values = slots.groupBy(F.col(column).cast("string"), F.xxhash64(column))
+    return {value: Size(*size) for value, *size in values.agg(total("_rows"), total("_tasks"), crowded).collect()}
+
+
+def distinct_clustered_by(rows: DataFrame, column: str, sizes: Sizes | None = None) -> DataFrame:
     """The distinct rows, those of each value of `column` in few tasks, and in more for a busy value.
 
-    A value's rows are dealt into slots by the first of the other columns, and each task takes a range
-    of slots, so copies meet. The slots are counted at once. If one would overfill a task, copies are
-    combined before they are shuffled, and the remaining rows are dealt by all their columns.
+    The rows are measured at once, unless the caller has their `sizes_by` the column already. If a crowd
+    of copies would overfill a task, copies are combined before they are shuffled.
     """
-    others = [name for name in rows.columns if name != column]
-    texts = [name for name in others if rows.schema[name].dataType == StringType()]
-    slot = F.pmod(F.hash(column, *others[:1]), F.lit(_SLOTS))
-    sizes = rows.groupBy(slot).count()
-    size, fullest = sizes.agg(total("count"), F.max("count")).first()
-    if size and fullest > size / _SLOTS + _ROWS_PER_TASK:
-        rows, slot = rows.distinct(), F.pmod(F.hash(*rows.columns), F.lit(_SLOTS))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _ROWS_PER_TASK))
-    dealt = packed(rows.withColumn(_SLOT, slot), texts).repartitionByRange(tasks, column, _SLOT)
-    return unpacked(dealt.distinct().drop(_SLOT), texts)
+    if sizes is None:
+        sizes = sizes_by(rows, column)
+    texts = [name for name in _texts(rows) if name != column]
+    rows = packed(rows, texts)
+    if any(size.crowded for size in sizes.values()):
+        rows = rows.distinct()
+    return unpacked(_dealt(rows, column, sizes).distinct().drop(_TASK), texts)
+
+
+def _dealt(rows: DataFrame, column: str, sizes: Sizes) -> DataFrame:
+    """Lay the values end to end, each as long as its size, and give every task an equal stretch.
+
+    A row's place within its value is its hash, so copies meet. A range partitioning would do much
+    the same, but computes all rows a second time to sample its bounds.
+    """
+    spark, filled = rows.sparkSession, sum(size.tasks for size in sizes.values())
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(filled))
+    stretches, start = {}, 0.0
+    for value in sorted(sizes, key=str):
+        key, length = sizes[value].key, sizes[value].tasks / filled * tasks
+        # Values with the same hash share a stretch, so the join never doubles a row.
+        stretches[key] = key, start, length
+        start += length
+    one_row_per_value = literal_rows(spark, stretches.values(), "_key bigint, _start double, _length double")
+    placed = rows.join(F.broadcast(one_row_per_value), F.xxhash64(column) == F.col("_key"), "left")
+    fraction = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    task = F.zeroifnull(F.col("_start") + F.col("_length") * fraction).cast("int")
+    return placed.select(*rows.columns, task.alias(_TASK)).repartitionById(tasks, _TASK)
+
+
+def _texts(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
+def _bytes_per_task(spark: SparkSession) -> int:
+    """The size that the session wants of a shuffle partition, unless that would make tiny files."""
+    utils = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    advised = utils.byteStringAsBytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return max(advised, _LEAST_BYTES_PER_TASK)

@@ -23,6 +23,7 @@ from ledgerloom.operators.cleaning import (
     loaded_schema,
     may_be_unreadable,
 )
+from ledgerloom.operators.clustering import Clustering
 from ledgerloom.operators.rules import count_violations, rejection, validate
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.session import side_by_side
@@ -110,7 +111,9 @@ def backfill(
     return side_by_side(source.spark, attempts)
 
 
-def prepare(raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW, clustered: bool = False) -> DataFrame:
+def prepare(
+    raw: DataFrame, spec: TableSpec, dedup: Dedup = Dedup.RAW, clustered: bool | Clustering = False
+) -> DataFrame:
     """Rows as the warehouse will hold them, plus `bad_columns` if a conversion can fail."""
     unreadable = Unreadable.FLAG if may_be_unreadable(raw, spec) else Unreadable.NULL
     rows = clean(raw, spec, dedup, unreadable, clustered)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import BAD_COLUMNS, loaded_schema
+from ledgerloom.operators.clustering import distinct_clustered_by, sizes_by
 from ledgerloom.operators.rules import is_faulty
 from ledgerloom.plans.gated_load import LOADED, REJECTED, prepare
 from ledgerloom.session import side_by_side
@@ -72,9 +73,17 @@ class TopUp:
         last = {day: batch for (table, day), batch in recorded.items() if table == spec.target}
         raw, lacking = self._source.read_complete_days(spec, self._source.days(spec, within))
         delivered_on = F.col(DAY.source).cast("date")
-        rows_read = dict(raw.groupBy(delivered_on).count().collect())
-        settled = {(day, batch.rows_read) for day, batch in last.items() if batch.status == LOADED}
-        days = sorted(day for day, _ in rows_read.items() - settled)
+        # Loaded days are only counted, which reads no column. The others are measured, once for all that follows.
+        loaded = {day: batch.rows_read for day, batch in last.items() if batch.status == LOADED}
+        recounted = raw.where(delivered_on.isin(list(loaded))).groupBy(delivered_on).count().collect()
+        settled = [day for day, count in recounted if count == loaded[day]]
+        sizes = sizes_by(raw.where(~delivered_on.isin(settled)), DAY.source)
+        rows_read = {date.fromisoformat(day): size.rows for day, size in sizes.items()}
+        days = sorted(rows_read)
+
+        def prepared(chosen: list[date]) -> DataFrame:
+            as_measured = partial(distinct_clustered_by, sizes={day: sizes[day] for day in map(str, chosen)})
+            return prepare(raw.where(delivered_on.isin(chosen)), spec, clustered=as_measured)
 
         stored = self._warehouse.read(spec.target, loaded_schema(self._spark, spec))
         with Scratch(self._spark) as scratch:
@@ -82,11 +91,11 @@ class TopUp:
             held = dict(stored.groupBy(DAY.name).count().collect())
             # A day of which the sink holds nothing is missing whole. Only the others are compared.
             untouched, begun = [day for day in days if day not in held], [day for day in days if day in held]
-            missing = prepare(raw.where(delivered_on.isin(untouched)), spec, clustered=True)
+            missing = scratch.freeze(prepared(untouched))
             if begun:
-                rows = prepare(raw.where(delivered_on.isin(begun)), spec, clustered=True)
-                missing = missing.union(rows.exceptAll(stored.withColumn(BAD_COLUMNS, F.lit("")).select(*rows.columns)))
-            missing = scratch.freeze(missing)
+                rows = prepared(begun)
+                late = rows.exceptAll(stored.withColumn(BAD_COLUMNS, F.lit("")).select(*rows.columns))
+                missing = missing.union(scratch.freeze(late))
             counts = missing.groupBy(DAY.name).agg(F.struct(F.count("*"), F.count_if(is_faulty(missing, spec))))
             found = dict(counts.collect())
             if accepted := [day for day, (_, bad) in found.items() if not bad]:

@@ -9,7 +9,7 @@ from ledgerloom.plans.upkeep import mend_days
 from ledgerloom.sources.deliveries import RAW_TRANSACTIONS
 from tests.comparing import rows
 from tests.exports import traffic, write_export
-from tests.measuring import bytes_to_disk
+from tests.measuring import bytes_to_disk, rows_read
 
 
 @pytest.mark.parametrize(
@@ -27,6 +27,31 @@ def test_a_busy_day_is_spread_over_tasks_without_its_copies(spark, monkeypatch,
     assert len(files) <= found.rdd.getNumPartitions() + 2
 
 
+@pytest.mark.parametrize("count", [0, 2000])
+@pytest.mark.parametrize("measured", ["true", "day = '2026-01-01'", "false"])
+def test_odd_rows_come_out_as_from_distinct_even_if_they_were_not_measured(spark, count, measured):
+    given = spark.range(count).selectExpr(
+        "array('2026-01-01', 'None', NULL)[id % 3] AS day",
+        "array('0xab', '0xAB', ' 0xab', '0xa', '0x', '', NULL)[id % 7] AS k",
+        "double(array('0.0', '-0.0', 'NaN', '-Infinity', NULL)[id % 5]) AS v",
+    )
+    found = clustering.distinct_clustered_by(given, "day", clustering.sizes_by(given.where(measured), "day"))
+    assert repr(rows(found)) == repr(rows(given.distinct()))
+
+
+def test_rows_are_read_once_to_be_measured_and_once_to_be_dealt(spark, scratch):
+    given = scratch.freeze(spark.range(6000).selectExpr("id % 5 AS day", "string(id) AS k"))
+    assert rows_read(spark, lambda: clustering.distinct_clustered_by(given, "day").collect()) == 2 * 6000
+
+
+def test_long_rows_are_spread_over_more_tasks(spark, monkeypatch, configure):
+    monkeypatch.setattr(clustering, "_LEAST_BYTES_PER_TASK", 0)
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
+    given = spark.range(4000).selectExpr("id % 2 AS day", "rpad(id, IF(id % 2 = 0, 2000, 10), 'x') AS k")
+    tasks = clustering.distinct_clustered_by(given, "day").groupBy(F.spark_partition_id())
+    assert max(rows(tasks.agg(F.sum(F.length("k")).alias("bytes")), "bytes")) < (160_000,)
+
+
 def test_mending_shuffles_whole_rows_only_once(spark, warehouse, tmp_path):
     raw = RAW_TRANSACTIONS.read(spark, write_export(tmp_path, raw_transactions=traffic(20_000, addresses=2000)))
     assert bytes_to_disk(spark, lambda: mend_days(raw, TRANSACTIONS, DayRange(), warehouse)) / 20_000 < 400

@@ -18,7 +18,7 @@ from tests.comparing import assert_same_table, query, rows
 from tests.connector import connector_warehouse
 from tests.crashing import dying_at
 from tests.exports import as_text, block, contract, frame, traffic, transaction, write_export
-from tests.measuring import bytes_to_disk
+from tests.measuring import bytes_to_disk, rows_read
 
 DISTINCT_FACTS = """
 SELECT hash, block_hash, from_address, to_address, value,
@@ -45,6 +45,26 @@ def test_a_top_up_shuffles_new_days_only_once(spark, source, folder, warehouse):
     assert rows(job.outcomes(), "status", "rows_held") == [("loaded", 4000)] * 5
 
 
+def test_a_top_up_measures_new_days_once_and_only_counts_loaded_ones(spark, source, folder, warehouse):
+    source.land(TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, *traffic(2000, addresses=200)))
+    job = TopUp(source, warehouse, folder, [TRANSACTIONS])
+    assert rows_read(spark, job.run) / 2000 < 4.1
+    assert rows_read(spark, job.run) / 2000 < 1.1
+
+
+def test_a_top_up_tells_late_rows_from_late_copies_when_cells_are_null(spark, source, folder, warehouse):
+    blank, faulty = block(None, hash=None, difficulty=float("nan")), block(2, date="2026-01-02", gas_limit=1)
+    job = TopUp(source, warehouse, folder, [BLOCKS])
+
+    def deliver_and_run(*delivered: dict) -> list[tuple]:
+        source.land(BLOCKS, frame(spark, RAW_BLOCKS, *delivered))
+        return [batch[2:] for batch in job.run()]
+
+    assert deliver_and_run(blank, blank, faulty) == [(2, 1, 0, "loaded", 1), (1, 1, 1, "rejected", 0)]
+    assert deliver_and_run(blank, faulty) == [(2, 1, 1, "rejected", 0)]
+    assert deliver_and_run(blank | {"hash": ""}) == [(4, 1, 0, "loaded", 2), (2, 1, 1, "rejected", 0)]
+
+
 def test_maintenance_stopped_in_its_release_can_be_run_again(spark, warehouse, tmp_path):
     raw = [block(1), block(2, base_fee_per_gas=84_000), block(3, gas_limit=1)]
     export = write_export(tmp_path, raw_blocks=raw, text_blocks=[as_text(block(3)), as_text(block(4))])
