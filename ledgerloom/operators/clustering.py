Shuffle each row once in ledger_daily_catchup

Symptom: ledger_daily_catchup wrote and read 732 MB of shuffle for 0.09 GB of input.
Evidence: Every row crossed the network twice, first to drop copies (182 MB of transactions) and then to be gathered by day (180 MB). Another 231 MB is the copy of the export into day folders, which stays as it is.
Fix: The count by day now also measures the days, so one shuffle deals them to even tasks, and copies are dropped in the sort that the write needs anyway. Only one row per day is broadcast. A single day, or one with a crowd of copies, still combines copies before it shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 605 -> 622 s, shuffle 7.77 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 2.75 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 252 MB; at 6 GB of input CPU 2118 -> 1960 s, shuffle 46.60 -> 28.27 GB, spill 0.00 -> 0.00 GB, read 11.08 -> 16.33 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 552 -> 640 s, shuffle 7.48 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.66 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 252 MB.

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
@@ -55,10 +55,21 @@ def distinct_clustered_by(rows: DataFrame, column: str, sizes: Sizes | None = No
     if sizes is None:
         sizes = sizes_by(rows, column)
     texts = [name for name in _texts(rows) if name != column]
-    rows = packed(rows, texts)
-    if any(size.crowded for size in sizes.values()):
-        rows = rows.distinct()
-    return unpacked(_dealt(rows, column, sizes).distinct().drop(_TASK), texts)
+    return unpacked(_dealt(packed(rows, texts), column, sizes).distinct().drop(_TASK), texts)
+
+
+def distinct_sorted_by(rows: DataFrame, column: str, sizes: Sizes) -> DataFrame:
+    """Like `distinct_clustered_by`, with less memory and CPU but with texts shuffled as they are.
+
+    Copies are dropped in the sort by `column` that a write by folders needs anyway, where `distinct`
+    would hold a task's rows in two hash tables besides.
+    """
+    dealt = _dealt(rows, column, sizes)
+    copies = Window.partitionBy(column, *(name for name in dealt.columns if name != column)).orderBy(column)
+    # Adding 0 turns -0.0 into 0.0, as `distinct` does.
+    unsigned_zeros = {name: (F.col(name) + 0).cast(kind) for name, kind in rows.dtypes if kind in ("float", "double")}
+    numbered = dealt.withColumns(unsigned_zeros).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").select(*rows.columns)
 
 
 def _dealt(rows: DataFrame, column: str, sizes: Sizes) -> DataFrame:
@@ -67,6 +78,8 @@ def _dealt(rows: DataFrame, column: str, sizes: Sizes) -> DataFrame:
     A row's place within its value is its hash, so copies meet. A range partitioning would do much
     the same, but computes all rows a second time to sample its bounds.
     """
+    if any(size.crowded for size in sizes.values()):
+        rows = rows.distinct()
     spark, filled = rows.sparkSession, sum(size.tasks for size in sizes.values())
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(filled))
     stretches, start = {}, 0.0

@@ -8,6 +8,7 @@ from itertools import batched, chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.clustering import distinct_sorted_by, sizes_by
 from ledgerloom.operators.reshape import union_all
 from ledgerloom.operators.rules import count_violations
 from ledgerloom.plans.gated_load import LOADED, OUTCOME_COLUMNS, REJECTED, LoadOutcome, prepare
@@ -30,8 +31,8 @@ _JOURNAL_COLUMNS = f"{DAY.name} date, {OUTCOME_COLUMNS}"
 class DailyCatchUp:
     """Loads the delivered days that its journal doesn't list yet.
 
-    Days are judged one by one but processed together: a pass reads up to `days_per_pass` of them in
-    one scan, stages them by day and counts violations grouped by day. A day that lacks a column is
+    Days are judged one by one but processed together: a pass takes up to `days_per_pass` of them through
+    one shuffle, stages them by day and counts violations grouped by day. A day that lacks a column is
     rejected unread. Accepted days are stored, in a way that bears repeating, before the journal records
     them, so a pass that was cut short is simply done again. The sink may be files or a connector.
     """
@@ -84,21 +85,34 @@ class DailyCatchUp:
         raw, lacking = self._source.read_complete_days(spec, days)
         for day, columns in lacking.items():
             outcomes[day] = LoadOutcome(spec.target, status=REJECTED, failed_rule=f"missing:{','.join(columns)}")
-        rows_read = dict(raw.groupBy(F.col(DAY.source).cast("date")).count().collect())
-        rows = prepare(raw, spec)
-        if len(days) > 1:
-            rows = clustered_by(rows, DAY.name)
-        with Scratch(self._source.spark) as scratch:
-            staged = scratch.stage(rows, partition_by=DAY.name)
-            for counts in count_violations(staged.rows, spec, by=[DAY.name]).collect():
-                day = counts[DAY.name]
-                outcomes[day] = LoadOutcome.decide(spec, rows_read[day], counts)
-            if accepted := [day for day in days if outcomes[day].rows_loaded]:
-                loadable = staged.narrowed(spec.loaded_columns)
-                self._warehouse.publish_days(loadable, spec.target, accepted)
+        rows_read, parts = _prepared_by_day(raw, spec, days)
+        for rows in parts:
+            with Scratch(self._source.spark) as scratch:
+                staged = scratch.stage(rows, partition_by=DAY.name)
+                found = {row[DAY.name]: row for row in count_violations(staged.rows, spec, by=[DAY.name]).collect()}
+                outcomes |= {day: LoadOutcome.decide(spec, rows_read[day], counts) for day, counts in found.items()}
+                if accepted := [day for day in sorted(found) if outcomes[day].rows_loaded]:
+                    loadable = staged.narrowed(spec.loaded_columns)
+                    self._warehouse.publish_days(loadable, spec.target, accepted)
         return outcomes
 
 
+def _prepared_by_day(raw: DataFrame, spec: TableSpec, days: Sequence[date]) -> tuple[dict[date, int], list[DataFrame]]:
+    """Each day's number of delivered rows, and the prepared rows in parts of whole days, ready to be written by day.
+
+    One shuffle both drops copies and gathers the days. A single day needs no gathering, and days with
+    a crowd of copies are gathered only after those have been combined.
+    """
+    if len(days) == 1:
+        return {days[0]: raw.count()}, [prepare(raw, spec)]
+    sizes, delivered_on = sizes_by(raw, DAY.source), F.col(DAY.source).cast("string")
+    usual = {day: size for day, size in sizes.items() if not size.crowded}
+    parts = [prepare(raw.where(delivered_on.isin([*usual])), spec, clustered=partial(distinct_sorted_by, sizes=usual))]
+    if crowded := [day for day in sizes if day not in usual]:
+        parts.append(clustered_by(prepare(raw.where(delivered_on.isin(crowded)), spec), DAY.name))
+    return {date.fromisoformat(day): size.rows for day, size in sizes.items()}, parts
+
+
 def ledger_daily_catchup(spark: SparkSession, export: str) -> DataFrame:
     """Load every day of the three tables as its own batch and return the journal of outcomes."""
     with as_day_folders(spark, export, RAW_TABLES) as source:

@@ -16,6 +16,11 @@ def bytes_to_disk(spark: SparkSession, actions: Callable[[], object]) -> int:
     return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in _stages(spark, actions))
 
 
+def rows_shuffled(spark: SparkSession, actions: Callable[[], object]) -> int:
+    """The rows that the actions write to all their shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, actions))
+
+
 def _stages(spark: SparkSession, actions: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

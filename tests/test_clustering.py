@@ -11,6 +11,8 @@ from tests.comparing import rows
 from tests.exports import traffic, write_export
 from tests.measuring import bytes_to_disk, rows_read
 
+CLUSTERINGS = [clustering.distinct_clustered_by, clustering.distinct_sorted_by]
+
 
 @pytest.mark.parametrize(
     ("key", "amount"),
@@ -27,15 +29,16 @@ def test_a_busy_day_is_spread_over_tasks_without_its_copies(spark, monkeypatch,
     assert len(files) <= found.rdd.getNumPartitions() + 2
 
 
+@pytest.mark.parametrize("cluster", CLUSTERINGS)
 @pytest.mark.parametrize("count", [0, 2000])
 @pytest.mark.parametrize("measured", ["true", "day = '2026-01-01'", "false"])
-def test_odd_rows_come_out_as_from_distinct_even_if_they_were_not_measured(spark, count, measured):
+def test_odd_rows_come_out_as_from_distinct_even_if_they_were_not_measured(spark, cluster, count, measured):
     given = spark.range(count).selectExpr(
         "array('2026-01-01', 'None', NULL)[id % 3] AS day",
         "array('0xab', '0xAB', ' 0xab', '0xa', '0x', '', NULL)[id % 7] AS k",
         "double(array('0.0', '-0.0', 'NaN', '-Infinity', NULL)[id % 5]) AS v",
     )
-    found = clustering.distinct_clustered_by(given, "day", clustering.sizes_by(given.where(measured), "day"))
+    found = cluster(given, "day", clustering.sizes_by(given.where(measured), "day"))
     assert repr(rows(found)) == repr(rows(given.distinct()))
 
 

@@ -17,6 +17,7 @@ from ledgerloom import (
     backfill,
     load_batch,
 )
+from ledgerloom.operators import clustering
 from ledgerloom.plans.catchup import DailyCatchUp
 from ledgerloom.plans.quarantine import load_text_export, load_with_quarantine, release_rows
 from ledgerloom.plans.reload import audit_days, reload_days
@@ -24,7 +25,8 @@ from ledgerloom.sources.deliveries import RAW_BLOCKS, RAW_CONTRACTS, RAW_TRANSAC
 from tests.comparing import rows
 from tests.connector import connector_warehouse
 from tests.crashing import dying_at
-from tests.exports import arrow_table, as_text, block, contract, frame, transaction
+from tests.exports import arrow_table, as_text, block, contract, frame, traffic, transaction
+from tests.measuring import rows_shuffled
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (5, 6, 7))
 
@@ -146,6 +148,26 @@ def test_catching_up_loads_each_sound_day_once(source, warehouse, folder, delive
     assert job.outcomes().count() == 3
 
 
+@pytest.mark.parametrize("copies", [0, 5000])
+def test_catching_up_shuffles_a_row_once_and_no_crowd_of_copies(
+    spark, source, warehouse, folder, deliver, stored, monkeypatch, copies
+):
+    monkeypatch.setattr(clustering, "_ROWS_PER_TASK", 2000)
+    deliver(RAW_TRANSACTIONS, *traffic(10_000, addresses=200), *[transaction(date=str(TUESDAY))] * (1 + copies))
+    job = DailyCatchUp(source, warehouse, folder, [TRANSACTIONS])
+    assert rows_shuffled(spark, job.run) / 10_000 < 1.2
+    assert rows(job.outcomes(), "rows_loaded", "rows_read") == [(1, 1 + copies), *[(2000, 2000)] * 5]
+    assert len(stored("TRANSACTIONS", "hash")) == 10_001
+
+
+def test_catching_up_judges_copies_as_delivered_also_with_odd_cells(source, warehouse, folder, deliver, stored):
+    blank, unknown = block(None, hash=None, difficulty=-0.0), block(1, difficulty=float("nan"))
+    deliver(RAW_BLOCKS, blank, blank, blank | {"difficulty": 0.0}, unknown, unknown, unknown | {"hash": " 0xb1"})
+    ((_, outcome),) = DailyCatchUp(source, warehouse, folder, [BLOCKS]).run()
+    assert outcome == ("BLOCKS", 6, 3, "loaded", None, 0, 3)
+    assert repr(stored("BLOCKS", "hash", "difficulty")) == "[(None, 0.0), ('0xb1', nan), ('0xb1', nan)]"
+
+
 def test_a_day_with_an_unreadable_cell_is_rejected_alone(spark, source, warehouse, folder, stored):
     delivered = [as_text(block(1, date=MONDAY)), as_text(block(2, date=TUESDAY), size="N/A")]
     source.land(BLOCKS, frame(spark, TEXT_BLOCKS, *delivered, *delivered))
