@@ -9,10 +9,10 @@ from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, FloatType, StringType, StructType
 
 from ledgerloom.functions.cells import can_be_unreadable, read_cell
-from ledgerloom.functions.rows import names_where
+from ledgerloom.functions.rows import names_where, row_digest
 from ledgerloom.operators.clustering import Clustering, distinct_clustered_by
 from ledgerloom.operators.schema_gate import require_columns
 from ledgerloom.sources.literals import no_rows
@@ -93,6 +93,29 @@ def clean(
     return distinct(convert(raw, spec, unreadable), DAY.name)
 
 
+def clean_digests(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The day and the `digest` of each row that loading real days would store, unreadable cells being null.
+
+    No whole row is shuffled. Copies are judged as delivered, as in `clean`: a row that converting may
+    have made equal to another also carries a digest of its delivered cells until copies are dropped.
+    """
+    cells, altered = {}, F.lit(False)
+    for field, stored in _stored_types(raw, spec).items():
+        cell = F.col(field.source)
+        if field != DAY and stored != field.data_type:
+            altered |= cell.isNotNull()
+        elif isinstance(field.data_type, StringType):
+            altered |= (cell != read_cell(cell, stored, field.data_type)) | ~F.is_valid_utf8(cell)
+        # As bytes, invalid texts keep apart in a digest; as doubles, the two zeros of a float are one.
+        exact_type = {StringType(): "binary", FloatType(): "double"}.get(stored, stored)
+        cells[f"_delivered_{field.name}"] = cell.cast(exact_type)
+    spelt = raw.withColumns(cells)
+    spelling = F.when(altered, row_digest(spelt.select(*cells).schema)).alias("_spelling")
+    rows = enrich(convert(spelt, spec, Unreadable.NULL, keep=[spelling]), spec)
+    digest = row_digest(rows.select(*spec.loaded_columns).schema).alias("digest")
+    return rows.select(DAY.name, digest, "_spelling").distinct().drop("_spelling")
+
+
 def enrich(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Append the spec's derived columns."""
     return rows.select("*", *(build().alias(name) for name, build in spec.derived.items()))

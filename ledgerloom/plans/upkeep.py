@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.rows import row_digest
-from ledgerloom.operators.cleaning import Unreadable, clean, finish
+from ledgerloom.operators.cleaning import Unreadable, clean, clean_digests, convert, finish
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.schema_gate import check_schema
 from ledgerloom.sinks.warehouse import Warehouse
@@ -24,28 +24,31 @@ def mend_days(raw: DataFrame, spec: TableSpec, days: DayRange, warehouse: Wareho
     """
     daily = spec.by_day()
     delivered = raw.where(days.covers(DAY.source))
-    expected = finish(clean(delivered, daily, unreadable=Unreadable.NULL, clustered=True), daily)
-    check_schema(expected, daily)
+    converted = finish(convert(delivered, daily, Unreadable.NULL), daily)
+    check_schema(converted, daily)
 
     def stored() -> DataFrame:
-        return warehouse.read(spec.target, expected.schema).where(days.covers(DAY.name))
+        return warehouse.read(spec.target, converted.schema).where(days.covers(DAY.name))
 
     with Scratch(warehouse.spark) as scratch:
-        expected = scratch.freeze(expected)
-        findings = freeze(_differences(stored(), expected))
+        held = stored().select(DAY.name, row_digest(converted.schema).alias("digest"))
+        findings = scratch.freeze(_differences(held, clean_digests(delivered, daily)))
         sizes = dict(findings.where(F.col("action") == REPLACED).select(DAY.name, "expected_rows").collect())
         emptied = [day.isoformat() for day, size in sizes.items() if not size]
-        replacing = expected.where(F.col(DAY.name).isin(list(sizes)))
+        # Only the days that differ are loaded, and only they need counting afterwards.
+        differing = delivered.where(F.col(DAY.source).cast("string").isin([day.isoformat() for day in sizes]))
+        replacing = finish(clean(differing, daily, unreadable=Unreadable.NULL, clustered=True), daily)
         warehouse.replace_days(replacing, spec.target, DAY.name, emptied, clustered=True)
-    final = stored().groupBy(DAY.name).agg(F.count("*").alias("final_rows"))
-    return freeze(findings.join(final, DAY.name, "left").fillna(0))
+        recounted = stored().where(F.col(DAY.name).isin(list(sizes))).groupBy(DAY.name).count()
+        final_rows = F.when(F.col("action") == KEPT, F.col("stored_rows")).otherwise(F.zeroifnull("count"))
+        return freeze(findings.join(recounted, DAY.name, "left").withColumn("final_rows", final_rows).drop("count"))
 
 
 def _differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Rows are paired off by their digests, so that they needn't be shuffled themselves."""
     sides = stored.withColumn("is_stored", F.lit(True)).unionByName(expected.withColumn("is_stored", F.lit(False)))
     return (
-        sides.groupBy(DAY.name, row_digest(expected.schema))
+        sides.groupBy(DAY.name, "digest")
         .agg(F.count_if("is_stored").alias("have"), F.count_if(~F.col("is_stored")).alias("want"))
         .groupBy(DAY.name)
         .agg(

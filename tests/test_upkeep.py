@@ -3,6 +3,7 @@
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import BLOCKS, TRANSACTIONS, DayRange
@@ -126,6 +127,34 @@ def test_mending_replaces_changed_and_withdrawn_days_once(spark, warehouse):
     assert rows(mend_days(source, TRANSACTIONS, DayRange(), warehouse), "action") == [("kept",)] * 2
 
 
+def test_mending_reads_the_days_that_it_keeps_once_on_each_side(spark, source, warehouse):
+    source.land(TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, *traffic(5000, addresses=200)))
+    reload_days(source.extract(TRANSACTIONS.by_day()), TRANSACTIONS, DayRange(), warehouse)
+    source.land(TRANSACTIONS, frame(spark, RAW_TRANSACTIONS, transaction(date="2026-01-06")))
+    raw = source.extract(TRANSACTIONS.by_day())
+    assert rows_read(spark, lambda: mend_days(raw, TRANSACTIONS, DayRange(), warehouse)) / 5000 < 2.1
+
+
+@pytest.mark.parametrize(
+    ("column", "cells", "distinct"),
+    [
+        ("hash", "'a', ' a', 'a ', '', ' ', NULL", 6),
+        # Text that is not UTF-8, made up for the test.
+        ("hash", "string(X'FE'), string(X'FF')", 2),
+        ("value", "double('0'), double('-0'), double('NaN'), NULL", 3),
+        ("value", "float('0'), float('-0'), float('NaN'), NULL", 3),
+        ("gas", "'7', '07', 'N/A', '?', NULL", 5),
+    ],
+    ids=["padded", "invalid", "doubles", "floats", "numbers as text"],
+)
+def test_mending_expects_the_rows_that_are_distinct_as_delivered(spark, warehouse, column, cells, distinct):
+    delivered = frame(spark, RAW_TRANSACTIONS, transaction(), transaction(), transaction(date="2026-02-30"))
+    raw = delivered.withColumn(column, F.expr(f"explode(array({cells}))"))
+    first, second = (rows(mend_days(raw, TRANSACTIONS, DayRange(), warehouse)) for _ in range(2))
+    assert first == [(date(2026, 1, 1), 0, distinct, distinct, 0, "replaced", distinct)]
+    assert second == [(date(2026, 1, 1), distinct, distinct, 0, 0, "kept", distinct)]
+
+
 def test_a_compaction_stopped_between_two_renames_loses_no_row(spark, folder):
     day = F.when(F.col("id") < 25, date(2026, 1, 1)).otherwise(date(2026, 1, 2))
     table = spark.range(30).select((F.col("id") % 7).alias("amount"), day.alias("partition_date"))
